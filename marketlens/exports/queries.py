@@ -22,7 +22,7 @@ def dashboard_document(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write the dashboard's JSON document, and list every number in it."""
-    market = Marketplace.open(spark, data_dir).store("fact_orders", "fact_reviews", "customers")
+    market = Marketplace.open(spark, data_dir).share_facts()
     market.store("delivered_orders", "seller_health").store("purchase_history")
     return dashboard.figures(layers.publish_document(market, Output(spark, output_dir)))
 

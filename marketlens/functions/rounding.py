@@ -22,7 +22,7 @@ def nearest_whole(numerator: Column, denominator: Column | int) -> Column:
     """The quotient rounded to a bigint."""
     divisor = F.lit(denominator)
     halves = whole_quotient(numerator * 2, F.when(divisor != 0, divisor))
-    return halves - whole_quotient(halves, 2)
+    return F.round(halves * Decimal("0.5")).cast("bigint")
 
 
 def ratio(numerator: Column, denominator: Column | int, digits: int) -> Column:

@@ -8,8 +8,12 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A date, optionally followed by a time of day with a fraction and a zone offset.
-READABLE_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d([ T]\d\d:\d\d:\d\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)?)?\z"
+_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
+_TIME = r"[ T]\d\d:\d\d:\d\d(?:\.\d{1,6})?"
+
+# The readable forms: a date or time in UTC, and a time with a zone offset.
+UTC_TEXT = rf"\A *{_DATE}(?:{_TIME}Z?)? *\z"
+OFFSET_TEXT = rf"\A *{_DATE}{_TIME}[+-]\d\d:\d\d *\z"
 
 
 def parse_utc(column: str) -> Column:
@@ -18,12 +22,11 @@ def parse_utc(column: str) -> Column:
     Spark's own cast accepts many looser forms and drops a zone offset without applying it, so the
     form is checked first and the offset is taken off afterwards.
     """
-    text = F.trim(F.col(column).cast("string"))
+    text = F.col(column).cast("string")
     wall_clock = text.try_cast("timestamp_ntz")
-    ending = F.substring(text, -6, 6)
-    has_offset = F.substring(text, -6, 1).isin("+", "-") & ending.contains(":")
-    utc = F.when(has_offset, wall_clock - ending.try_cast("interval hour to minute"))
-    return F.when(text.rlike(READABLE_TIME), utc.otherwise(wall_clock))
+    offset = F.substring(F.rtrim(text), -6, 6).try_cast("interval hour to minute")
+    in_utc = F.when(text.rlike(UTC_TEXT), wall_clock)
+    return in_utc.when(text.rlike(OFFSET_TEXT), wall_clock - offset)
 
 
 def utc_literal(moment: datetime | None) -> Column:

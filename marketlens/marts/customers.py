@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from marketlens.functions.labels import first_match
 from marketlens.functions.rounding import mean, money_ratio, percent, total_money
 from marketlens.functions.times import utc_literal, whole_days
+from marketlens.operators.joins import join_summary
 from marketlens.star.columns import ADDRESS, PERSON, PURCHASED_AT
 from marketlens.star.dimensions import with_coordinates
 from marketlens.star.facts import is_delivered
@@ -25,33 +26,32 @@ def delivered_orders(fact: DataFrame, customers: DataFrame) -> DataFrame:
 
     Where repeated order or customer rows disagree, the smallest by the output columns counts.
     """
+    # Separate aggregates let Spark skip payments, lateness and addresses for readers that don't
+    # use them. The payment total is the same on all rows of an order, so it never breaks a tie.
+    payment_total = F.max("total_payment_value").alias("total_payment_value")
     orders = (
         fact.where(is_delivered() & F.col(PURCHASED_AT).isNotNull())
-        .groupBy("order_id", "customer_id", PURCHASED_AT, "is_late")
-        .agg(F.max("total_payment_value").alias("total_payment_value"))
+        .groupBy("order_id", "customer_id", PURCHASED_AT)
+        .agg(payment_total, F.min("is_late").alias("is_late"))
     )
-    buyers = customers.where(F.col(PERSON).isNotNull()).select("customer_id", PERSON, *ADDRESS)
-    identity = ["customer_id", PERSON, PURCHASED_AT, "is_late"]
-    # Separate aggregates let Spark skip payments and addresses for readers that use neither.
-    # The payment total is the same on all rows of an order, so it never decides between them.
+    buyers = (
+        customers.where(F.col(PERSON).isNotNull())
+        .groupBy("customer_id")
+        .agg(F.min(PERSON).alias(PERSON), F.min(F.struct(PERSON, *ADDRESS)).alias("home"))
+    )
+    identity = ["customer_id", PERSON, PURCHASED_AT]
+    address = [F.col("home")[name].alias(name) for name in ADDRESS]
     chosen = (
-        orders.join(buyers, "customer_id")
+        join_summary(orders, buyers, "customer_id")
         .groupBy("order_id")
         .agg(
-            F.min(F.struct(*identity)).alias("order"),
-            F.max("total_payment_value").alias("total_payment_value"),
-            F.min(F.struct(*identity, *ADDRESS)).alias("addressed"),
+            F.min(F.struct(*identity)).alias("identity"),
+            payment_total,
+            F.min(F.struct("customer_id", PURCHASED_AT, "is_late", *address)).alias("details"),
         )
     )
-    return chosen.select(
-        "order_id",
-        "order.customer_id",
-        f"order.{PERSON}",
-        f"order.{PURCHASED_AT}",
-        "total_payment_value",
-        "order.is_late",
-        *[f"addressed.{name}" for name in ADDRESS],
-    )
+    details = [f"details.{name}" for name in ("is_late", *ADDRESS)]
+    return chosen.select("order_id", "identity.*", "total_payment_value", *details)
 
 
 def purchase_history(orders: DataFrame) -> DataFrame:
@@ -94,11 +94,12 @@ def customer_summary(
 ) -> DataFrame:
     """One row per person: location, orders, spend, satisfaction, lateness and lifecycle segment.
 
-    Satisfaction covers all of the person's reviews, whatever the order's status or their date.
+    Satisfaction covers all of the person's reviews, whatever the order's status or their date, and
+    counts each once however many addresses its customer id has.
     """
     satisfaction = (
         reviews.select("customer_id", "review_score")
-        .join(customers.select("customer_id", PERSON), "customer_id")
+        .join(customers.select("customer_id", PERSON).distinct(), "customer_id")
         .groupBy(PERSON)
         .agg(mean("review_score", 2).alias("avg_review_score"))
     )

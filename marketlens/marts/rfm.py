@@ -21,6 +21,7 @@ SECOND_PURCHASE_DAYS = (30, 60)
 
 MEASURES = ("recency_days", "frequency", "monetary")
 SCORES = ("recency_score", "frequency_score", "monetary_score")
+TILES = 5
 
 
 def rfm_measures(history: DataFrame, as_of: datetime | None) -> DataFrame:
@@ -34,23 +35,32 @@ def rfm_measures(history: DataFrame, as_of: datetime | None) -> DataFrame:
     )
 
 
-def rfm_scores(history: DataFrame, as_of: datetime | None, tiles: int = 5) -> DataFrame:
+def worst_to_best(prefix: str = "") -> dict[str, Column]:
+    """For each score, the whole number that it ranks by. ``prefix`` goes before all names."""
+    recency, frequency, monetary = (F.col(prefix + name) for name in MEASURES)
+    ranked_by = (-recency, frequency, (monetary * 100).cast("bigint"))
+    return {prefix + score: value for score, value in zip(SCORES, ranked_by, strict=True)}
+
+
+def rfm_scores(history: DataFrame, as_of: datetime | None, tiles: int = TILES) -> DataFrame:
     """Score each measure in exact quintiles, breaking ties by person so that reruns agree.
 
     Most persons order once, so the lower frequency scores mostly reflect the order of their ids.
     """
-    return with_tiles(rfm_measures(history, as_of), _worst_to_best(), PERSON, tiles)
+    return with_tiles(rfm_measures(history, as_of), worst_to_best(), PERSON, tiles)
 
 
-def approximate_rfm_scores(history: DataFrame, as_of: datetime | None, tiles: int = 5) -> DataFrame:
+def approximate_rfm_scores(
+    history: DataFrame, as_of: datetime | None, tiles: int = TILES
+) -> DataFrame:
     """Score each measure from sketched cut points. Equal values get equal scores."""
     measures = rfm_measures(history, as_of).select(PERSON, *MEASURES)
-    return with_approximate_tiles(measures, _worst_to_best(), tiles)
+    return with_approximate_tiles(measures, worst_to_best(), tiles)
 
 
-def rfm_segment() -> Column:
-    """The segment of a person's three scores from 1 to 5."""
-    recency, frequency, monetary = map(F.col, SCORES)
+def rfm_segment(prefix: str = "") -> Column:
+    """The segment of a person's three scores from 1 to 5, whose names may have a ``prefix``."""
+    recency, frequency, monetary = (F.col(prefix + name) for name in SCORES)
     frequent = frequency >= 3
     return first_match(
         {
@@ -91,8 +101,3 @@ def rfm_segments(scores: DataFrame, as_of: datetime | None) -> DataFrame:
         ratio(sum(map(F.col, SCORES)), len(SCORES), 2).alias("rfm_score"),
         rfm_segment().alias("rfm_segment"),
     ).withColumn("campaign_type", campaign)
-
-
-def _worst_to_best() -> dict[str, Column]:
-    recency, frequency, monetary = map(F.col, MEASURES)
-    return dict(zip(SCORES, (-recency, frequency, monetary), strict=True))

@@ -1,7 +1,8 @@
 -- uses: delivered_orders, latest_location, fact_reviews, analysis_date
 WITH satisfaction AS (
     SELECT customer_unique_id, round(avg(review_score)::DECIMAL(28, 9), 2)::DOUBLE AS score
-    FROM fact_reviews JOIN stg_customers USING (customer_id)
+    FROM fact_reviews
+    JOIN (SELECT DISTINCT customer_id, customer_unique_id FROM stg_customers) USING (customer_id)
     GROUP BY ALL
 ),
 persons AS (

@@ -1,14 +1,20 @@
 """Joins that stay balanced when one key holds much of a table."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.storage.files import Location
 from marketlens.storage.scratch import materialize
 
 ANY_NUMBER_OF_PARTITIONS = 2**24
-BROADCAST_ROW_LIMIT = 1_000_000
+BROADCAST_ROW_LIMIT = 500_000
+
+# A key with this many rows is hot. A table within these limits is no burden for one task anyway.
+HOT_KEY_ROWS = 10_000
+SMALL_TABLE_FILES, SMALL_TABLE_BYTES = 16, 8 * 2**20
 
 
 def join_summary(
@@ -24,6 +30,31 @@ def join_summary(
     return rows.join(summary.coalesce(ANY_NUMBER_OF_PARTITIONS), on, how)
 
 
+def hot_keys(table: DataFrame, key: str, most: int = 100) -> list:
+    """The ``most`` common values of ``key`` among those that are hot, from one sketched scan."""
+    files = table.inputFiles()
+    if 0 < len(files) <= SMALL_TABLE_FILES:
+        size = sum(Location(table.sparkSession, unquote(file)).size() for file in files)
+        if size <= SMALL_TABLE_BYTES:
+            return []
+    sketch = F.call_function("approx_top_k", F.col(key), F.lit(most))
+    [common] = table.where(F.col(key).isNotNull()).agg(sketch).first()
+    return [value for value, rows in common if rows >= HOT_KEY_ROWS]
+
+
+def left_join(rows: DataFrame, details: DataFrame, key: str, hot: Collection = ()) -> DataFrame:
+    """A left join that stays balanced when the ``hot`` values of ``key`` fill much of ``details``.
+
+    Adaptive execution can split either side of an inner join, but only the left side of a left one.
+    The hot values must occur in ``details``, so for them the two joins give the same rows.
+    """
+    if not hot:
+        return rows.join(details, key, "left")
+    is_hot = F.col(key).isNotNull() & F.col(key).isin(*hot)
+    ordinary = rows.where(~is_hot).join(details.where(~is_hot), key, "left")
+    return ordinary.unionByName(rows.where(is_hot).join(details.where(is_hot), key))
+
+
 def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Count narrow ``rows`` and mark them for broadcast only if there are at most ``limit``."""
     rows = materialize(rows)

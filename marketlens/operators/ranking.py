@@ -1,18 +1,28 @@
 """Exact positions, tiles and medians for tables too large for one task.
 
 A window without partitions sorts everything in one task, and a window by group does the same to a
-hot group. These operators sort by ranges instead, and add up the sizes of the ranges.
+hot group. These operators cut the order into ranges instead, and add up the sizes of the ranges.
 """
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.rounding import whole_quotient
 from marketlens.operators.joins import broadcast_if_small
+from marketlens.operators.rows import literal_rows
 from marketlens.storage.scratch import materialize
 
+# Values are counted in bands of equal width on a log scale, about 22,000 in all. A whole number up
+# to SMALL_VALUE has a band to itself, so its many ties can be cut further by the start of the key.
+BANDS_PER_LOG_UNIT = 256
+SMALL_VALUE = 100
+KEY_START_LENGTH = 2
+
+# The most rows that are sorted in a single task.
+ONE_TASK_ROWS = 200_000
+
 
 def with_position(
     rows: DataFrame, order_by: Sequence[Column | str], within: Sequence[str] = ()
@@ -44,33 +54,24 @@ def with_position(
     return ranged.join(shifts, ["_range", *within]).select(*rows.columns, position, "out_of")
 
 
-def with_tiles(
-    rows: DataFrame, measures: Mapping[str, Column], key: str, tiles: int
-) -> DataFrame:
+def with_tiles(rows: DataFrame, measures: Mapping[str, Column], key: str, tiles: int) -> DataFrame:
     """Add a column per measure that equals ``ntile(tiles)`` ordered by the measure, then ``key``.
 
-    ``key`` must be unique, and neither it nor the numeric measures null. All measures share one
-    sort, which finds the last row of each tile; each row is then compared with those few rows.
+    Measures are whole numbers, and ``key`` is unique, non-null text. A row whose measure is null
+    takes no part in that ordering and gets no tile. The table is never sorted: the last row of each
+    tile is looked up, and every row is compared with those few.
     """
     rows = materialize(rows)
-    values = rows.select(F.posexplode(F.array(*measures.values())).alias("measure", "value"), key)
-    count = whole_quotient(F.col("out_of"), len(measures))
-    size, larger_tiles = whole_quotient(count, tiles), count % tiles
-    tile_ends = [size * tile + F.least(larger_tiles, F.lit(tile)) for tile in range(1, tiles)]
-    borders = (
-        with_position(values, ["measure", "value", key])
-        .withColumn("tile_end", F.explode(F.array(*tile_ends)))
-        .where(F.col("position") - F.col("measure") * count == F.col("tile_end"))
-        .collect()
-    )
+    numbered = F.posexplode(F.array(*measures.values())).alias("measure", "value")
+    borders = _tile_borders(rows.select(numbered, F.col(key).alias("key")).dropna(), tiles)
 
     def tile(index: int, measure: Column) -> Column:
         passed = [
-            (measure > border.value) | ((measure == border.value) & (F.col(key) > border[key]))
+            (measure > border.value) | ((measure == border.value) & (F.col(key) > border.key))
             for border in borders
             if border.measure == index
         ]
-        return _one_plus_count(passed)
+        return F.when(measure.isNotNull(), _one_plus_count(passed))
 
     return rows.withColumns(
         {name: tile(index, measure) for index, (name, measure) in enumerate(measures.items())}
@@ -112,5 +113,46 @@ def exact_medians(rows: DataFrame, group: str, value: str, spread_by: str) -> Da
     return ranked.where(in_middle).groupBy(group).agg(F.avg(value).alias("median"))
 
 
+def _tile_borders(values: DataFrame, tiles: int) -> list[Row]:
+    """The ``measure``, ``value`` and ``key`` of the row that ends each tile but the last.
+
+    Rows are counted in cells that follow their order. The running count shows which cell a tile
+    ends in and at which place, so only the rows of those few cells have to be ranked.
+    """
+    cell, magnitude = ["measure", "band", "key_start"], F.abs("value")
+    band = F.floor(F.signum("value") * F.log1p(magnitude) * BANDS_PER_LOG_UNIT)
+    key_start = F.when(magnitude <= SMALL_VALUE, F.substring("key", 1, KEY_START_LENGTH))
+    values = values.withColumns({"band": band, "key_start": key_start.otherwise("")})
+
+    measure = Window.partitionBy("measure")
+    size, total, tile = F.col("count"), F.col("total"), F.col("tile")
+    tile_end = whole_quotient(total, tiles) * tile + F.least(total % tiles, tile)
+    border_cells = (
+        values.groupBy(*cell)
+        .count()
+        .select(
+            "*",
+            (F.sum(size).over(measure.orderBy(*cell)) - size).alias("before"),
+            F.sum(size).over(measure).alias("total"),
+        )
+        .withColumn("tile", F.explode(F.lit(list(range(1, tiles))).cast("array<int>")))
+        .select(*cell, "tile", size, (tile_end - F.col("before")).alias("place"))
+        .where(F.col("place").between(1, size))
+        .collect()
+    )
+    if not border_cells:
+        return []
+
+    schema = "measure int, band bigint, key_start string, tile int, count bigint, place bigint"
+    wanted = F.broadcast(literal_rows(values.sparkSession, border_cells, schema))
+    candidates, border, order = values.join(wanted, cell), ["measure", "tile"], ["value", "key"]
+    if max(found["count"] for found in border_cells) <= ONE_TASK_ROWS:
+        in_cell = Window.partitionBy(*border).orderBy(*order)
+        ranked = candidates.withColumn("position", F.row_number().over(in_cell))
+    else:
+        ranked = with_position(candidates, order, within=border)
+    return ranked.where(F.col("position") == F.col("place")).select("measure", *order).collect()
+
+
 def _one_plus_count(conditions: Sequence[Column]) -> Column:
     return sum((condition.cast("int") for condition in conditions), F.lit(1))

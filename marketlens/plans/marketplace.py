@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from marketlens.concurrency import for_each
 from marketlens.functions.times import utc_literal
 from marketlens.marts import cohorts, customers, rfm, sellers
+from marketlens.operators.joins import hot_keys
 from marketlens.reports import categories, sales, states
 from marketlens.session import apply_defaults
 from marketlens.sources.raw import RawTables
@@ -28,13 +29,23 @@ EXTENDS = {
     "dim_sellers": "current_sellers",
 }
 
+# All that the marts and the dashboard read of the two facts.
+SHARED_COLUMNS = {
+    "fact_orders": (
+        *("order_id", "order_item_id", "customer_id", "product_id", "seller_id", "order_status"),
+        *(PURCHASED_AT, "price", "freight_value", "total_payment_value", "delivery_days", "is_late"),
+    ),
+    "fact_reviews": ("order_id", "customer_id", "review_score", "review_creation_date"),
+}
+
 
 class Marketplace:
     """Every model as an attribute, planned on first use from the models that it depends on.
 
     ``as_of`` replaces the analysis date taken from the data. Later orders still count unless
     ``cutoff`` is set, which keeps only items purchased before it. ``excluded_orders`` are left
-    out of the sales reports, but not out of the marts.
+    out of the sales reports, but not out of the marts. With ``once_per_item``, an order's second
+    review no longer counts its items a second time in the dashboard's figures.
     """
 
     def __init__(
@@ -45,6 +56,7 @@ class Marketplace:
         *,
         cutoff: bool = False,
         excluded_orders: Collection[str] = (),
+        once_per_item: bool = False,
         health_policy: sellers.HealthPolicy = sellers.DEFAULT_POLICY,
     ) -> None:
         if cutoff and as_of is None:
@@ -55,6 +67,8 @@ class Marketplace:
         self._chosen_as_of = as_of
         self._cutoff = cutoff
         self._excluded_orders = excluded_orders
+        self._once_per_item = once_per_item
+        self._has_ready_fact = False
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str, **options) -> Marketplace:
@@ -73,6 +87,8 @@ class Marketplace:
             setattr(self, name, table)
             if name in EXTENDS:
                 setattr(self, EXTENDS[name], table)
+            if name in ("fact_orders", "ordered_items"):
+                self._has_ready_fact = True
         return self
 
     def store(self, *names: str, warehouse: Warehouse | None = None) -> Marketplace:
@@ -85,6 +101,25 @@ class Marketplace:
         stored = for_each(self.spark, names, lambda name: target.replace(name, getattr(self, name)))
         return self.use(**stored)
 
+    def share_facts(self) -> Marketplace:
+        """Compute the facts once, in scratch space, for building several marts without the star."""
+        narrow = {name: getattr(self, name).select(*kept) for name, kept in SHARED_COLUMNS.items()}
+        return self.use(**narrow).store(*narrow, "customers")
+
+    # Ids that a source table repeats so often that joins must set them apart
+
+    @cached_property
+    def hot_orders(self) -> list[str]:
+        return hot_keys(self.raw["raw_orders"], "order_id")
+
+    @cached_property
+    def hot_customers(self) -> list[str]:
+        return hot_keys(self.raw["raw_customers"], "customer_id")
+
+    @cached_property
+    def hot_products(self) -> list[str]:
+        return hot_keys(self.raw["raw_products"], "product_id")
+
     # Staging
 
     @cached_property
@@ -159,7 +194,7 @@ class Marketplace:
 
     @cached_property
     def ordered_items(self) -> DataFrame:
-        items = facts.ordered_items(self.stg_order_items, self.stg_orders)
+        items = facts.ordered_items(self.stg_order_items, self.stg_orders, self.hot_orders)
         before_cutoff = F.col(PURCHASED_AT) < utc_literal(self._chosen_as_of)
         return items.where(before_cutoff) if self._cutoff else items
 
@@ -169,7 +204,7 @@ class Marketplace:
 
     @cached_property
     def fact_reviews(self) -> DataFrame:
-        return facts.fact_reviews(self.stg_order_reviews, self.stg_orders)
+        return facts.fact_reviews(self.stg_order_reviews, self.stg_orders, self.hot_orders)
 
     @cached_property
     def sales(self) -> DataFrame:
@@ -177,7 +212,10 @@ class Marketplace:
 
     @cached_property
     def as_of(self) -> datetime | None:
-        return self._chosen_as_of or facts.analysis_date(self.ordered_items)
+        date = self._chosen_as_of
+        if date is None and not self._has_ready_fact:
+            date = facts.analysis_date(facts.newest_items(self.stg_order_items, self.stg_orders))
+        return date or facts.analysis_date(self.ordered_items)
 
     # Analytical marts
 
@@ -223,7 +261,7 @@ class Marketplace:
 
     @cached_property
     def weighted_sales(self) -> DataFrame:
-        return sales.weigh_by_reviews(self.sales, self.fact_reviews)
+        return sales.weigh_by_reviews(self.sales, self.fact_reviews, self._once_per_item)
 
     @cached_property
     def state_scorecard(self) -> DataFrame:

@@ -49,7 +49,7 @@ def build_analytical_marts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the four analytical marts, and list how their 47 assertions came out."""
-    market, output = _with_stored_facts(spark, data_dir), Output(spark, output_dir)
+    market, output = Marketplace.open(spark, data_dir).share_facts(), Output(spark, output_dir)
     layers.store_marts(market, output)
     return _assertions(layers.check_marts(market, output))
 
@@ -64,7 +64,7 @@ def marts_as_of_date(
 
     Orders after that date are kept and count as recent.
     """
-    market = _with_stored_facts(spark, data_dir, as_of)
+    market = Marketplace.open(spark, data_dir, as_of=as_of).share_facts()
     layers.store_marts(market, Output(spark, output_dir), list(DATED_LABELS))
     labels = union_all(
         mart.unpivot([], DATED_LABELS[name], "dimension", "label")
@@ -111,13 +111,6 @@ def daily_refresh_restart(
     return daily_refresh(spark, data_dir, interrupted.output.folder)
 
 
-def _with_stored_facts(
-    spark: SparkSession, data_dir: str, as_of: datetime | None = None
-) -> Marketplace:
-    market = Marketplace.open(spark, data_dir, as_of=as_of)
-    return market.store("fact_orders", "fact_reviews", "customers")
-
-
 def _assertions(verdict: layers.Verdict) -> DataFrame:
     model = F.col("table_name").alias("model")
     return verdict.results.select(model, "check_name", "column_name", "unexpected", "success")

@@ -1,5 +1,7 @@
 """How distance, routes and moves affect delivery, and how delivery affects reviews."""
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from marketlens.functions.geo import great_circle_km, point
 from marketlens.functions.labels import first_match
 from marketlens.functions.statistics import correlation
 from marketlens.functions.times import days
-from marketlens.operators.joins import join_summary, join_version_at
+from marketlens.operators.joins import join_summary, join_version_at, left_join
 from marketlens.star.columns import PURCHASED_AT
 from marketlens.star.facts import is_delivered, is_valid_review
 from marketlens.storage.scratch import materialize
@@ -19,18 +21,21 @@ PERCENTILE_ACCURACY = 1000
 
 
 def shipping_distance_bands(
-    sales: DataFrame, customers: DataFrame, seller_versions: DataFrame
+    sales: DataFrame,
+    customers: DataFrame,
+    seller_versions: DataFrame,
+    hot_customers: Collection[str] = (),
 ) -> DataFrame:
     """Freight, delivery days and lateness by kilometres from where the seller was at the time.
 
-    Takes the customer dimension and the seller history dimension, for their coordinates.
+    Takes the customer dimension and the seller history dimension, for their coordinates, and any
+    customer ids that the first repeats very often.
     """
     origins = seller_versions.select("seller_id", "valid_from", "valid_to", point().alias("origin"))
     destinations = customers.select("customer_id", point().alias("destination"))
-    shipments = (
-        join_version_at(sales, origins, "seller_id", PURCHASED_AT, "left")
-        .join(destinations, "customer_id", "left")
-        .withColumn("km", great_circle_km(F.col("origin"), F.col("destination")))
+    addressed = left_join(sales, destinations, "customer_id", hot_customers)
+    shipments = join_version_at(addressed, origins, "seller_id", PURCHASED_AT, "left").withColumn(
+        "km", great_circle_km(F.col("origin"), F.col("destination"))
     )
     km = F.col("km")
     bands = {"0-100": km < 100, "100-500": km < 500, "500-1000": km < 1000, "1000+": km >= 1000}

@@ -32,7 +32,9 @@ def monthly_seller_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and lateness by month, category and customer state, with every subtotal."""
     market = Marketplace.open(spark, data_dir)
-    return sales.revenue_cube(market.sales, market.dim_products, market.customers)
+    return sales.revenue_cube(
+        market.sales, market.dim_products, market.customers, market.hot_products, market.hot_customers
+    )
 
 
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -223,7 +225,7 @@ def shipping_distance_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """How freight, delivery time and lateness grow with the distance from the seller."""
     market = Marketplace.open(spark, data_dir)
     return logistics.shipping_distance_bands(
-        market.sales, market.dim_customers, market.dim_sellers_history
+        market.sales, market.dim_customers, market.dim_sellers_history, market.hot_customers
     )
 
 

@@ -3,13 +3,14 @@
 ``sales`` always means the completed sales of ``marketlens.star.facts``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.labels import UNKNOWN, or_all
 from marketlens.functions.rounding import (
+    MONEY,
     money_ratio,
     percent,
     percent_where,
@@ -18,7 +19,7 @@ from marketlens.functions.rounding import (
     whole_money,
 )
 from marketlens.functions.times import month_label, month_start
-from marketlens.operators.joins import join_summary
+from marketlens.operators.joins import join_summary, left_join
 from marketlens.operators.rows import smallest_per_key
 from marketlens.reports.summaries import overall
 from marketlens.star.columns import PERSON, PURCHASED_AT
@@ -27,55 +28,68 @@ from marketlens.star.facts import is_valid_review
 # Sketches of 2 ** 14 registers estimate a distinct count with a standard error of 0.8%.
 SKETCH_PRECISION = 14
 
+# The columns of weighted sales that add up over any set of rows.
+TALLIES = (
+    "counted",
+    "late",
+    "priced",
+    "price_sum",
+    "freighted",
+    "freight_sum",
+    "days_sum",
+    "scores",
+    "score_sum",
+)
+
 
 def weigh_by_reviews(
     sales: DataFrame, reviews: DataFrame, once_per_item: bool = False
 ) -> DataFrame:
-    """Add the ``weight`` with which each item counts, and its ``scores`` and ``score_sum``.
+    """The sales with the ``TALLIES`` that each adds to the dashboard's figures.
 
     The dashboard counts an item once per valid review of its order, or once if there is none, so
-    two reviews double its revenue. Weights give that result without multiplying rows. With
-    ``once_per_item`` every item has weight 1, while all of its reviews still enter the mean score.
+    two reviews double its revenue. Here the reviews of one day become a weight, and are not paired
+    with the items one by one. With ``once_per_item``, all of an order's reviews count as a single
+    one, dated by the latest, while each of their scores still enters the mean.
     """
-    score = F.col("review_score")
-    # An order's list holds one entry per calendar date, however many reviews it has.
-    by_date = (
-        reviews.groupBy("order_id", F.to_date("review_creation_date").alias("date"))
-        .agg(
-            F.count("*").alias("reviews"), F.count(score).alias("scores"), F.sum(score).alias("sum")
-        )
-        .groupBy("order_id")
-        .agg(F.collect_list(F.struct("date", "reviews", "scores", "sum")).alias("reviewed"))
+    score, date = F.col("review_score"), F.to_date("review_creation_date")
+    by_day = reviews.groupBy(
+        F.col("order_id").alias("reviewed_order"), F.lit(None) if once_per_item else date
+    ).agg(
+        F.max(date).alias("reviewed_on"),
+        (F.lit(1) if once_per_item else F.count("*")).alias("reviews"),
+        F.count(score).alias("scores"),
+        F.sum(score).alias("score_sum"),
+    )
+    is_valid = (F.col("order_id") == F.col("reviewed_order")) & is_valid_review("reviewed_on")
+    weight, price, freight = F.coalesce("reviews", F.lit(1)), F.col("price"), F.col("freight_value")
+    return join_summary(sales, by_day, is_valid, "left").select(
+        *sales.columns,
+        weight.alias("counted"),
+        (F.col("is_late").cast("int") * weight).alias("late"),
+        F.when(price.isNotNull(), weight).alias("priced"),
+        (price * weight).cast(MONEY).alias("price_sum"),
+        F.when(freight.isNotNull(), weight).alias("freighted"),
+        (freight * weight).cast(MONEY).alias("freight_sum"),
+        (F.col("delivery_days") * weight).alias("days_sum"),
+        "scores",
+        "score_sum",
     )
-
-    def valid_total(field: str) -> Column:
-        def add(total: Column, day: Column) -> Column:
-            return total + F.coalesce(F.when(is_valid_review(day["date"]), day[field]), F.lit(0))
-
-        return F.aggregate("reviewed", F.lit(0).cast("bigint"), add)
-
-    weight = F.lit(1) if once_per_item else F.greatest(valid_total("reviews"), F.lit(1))
-    added = {"weight": weight, "scores": valid_total("scores"), "score_sum": valid_total("sum")}
-    return join_summary(sales, by_date, "order_id", "left").withColumns(added).drop("reviewed")
-
-
-def weighted_sum(column: str) -> Column:
-    """Aggregate over weighted sales: the sum of a column."""
-    return F.sum(F.col(column) * F.col("weight"))
 
 
-def weighted_count(column: str) -> Column:
-    """Aggregate over weighted sales: how many have a value in a column."""
-    return F.sum(F.when(F.col(column).isNotNull(), F.col("weight")))
+def tallies_by_order(weighted: DataFrame) -> DataFrame:
+    """Weighted sales summed per order and customer id, so that fewer rows meet the customers."""
+    totals = [F.sum(name).alias(name) for name in TALLIES]
+    return weighted.groupBy("order_id", "customer_id").agg(*totals)
 
 
-def weighted_late_pct() -> Column:
-    """Aggregate over weighted sales: the percentage delivered late."""
-    return percent(F.sum(F.col("is_late").cast("int") * F.col("weight")), F.sum("weight"))
+def late_pct() -> Column:
+    """Aggregate over tallies: the percentage delivered late."""
+    return percent(F.sum("late"), F.sum("counted"))
 
 
-def weighted_review_score() -> Column:
-    """Aggregate over weighted sales: the mean score of their valid reviews."""
+def review_score() -> Column:
+    """Aggregate over tallies: the mean score of the valid reviews."""
     return ratio(F.sum("score_sum"), F.sum("scores"), 2)
 
 
@@ -106,14 +120,15 @@ def kpi_overview(weighted: DataFrame, customers: DataFrame, history: DataFrame)
     """One row of headline figures. ``avg_order_value`` is the mean price of an item."""
     repeat_pct = repeat_purchase_rate(history).select("repeat_pct").scalar()
     return (
-        weighted.join(customers.select("customer_id", PERSON), "customer_id")
+        tallies_by_order(weighted)
+        .join(customers.select("customer_id", PERSON), "customer_id")
         .agg(
             F.count_distinct("order_id").alias("total_orders"),
             F.count_distinct(PERSON).alias("unique_customers"),
-            whole_money(weighted_sum("price")).alias("total_revenue"),
-            money_ratio(weighted_sum("price"), weighted_count("price")).alias("avg_order_value"),
-            weighted_late_pct().alias("late_pct"),
-            weighted_review_score().alias("avg_review_score"),
+            whole_money(F.sum("price_sum")).alias("total_revenue"),
+            money_ratio(F.sum("price_sum"), F.sum("priced")).alias("avg_order_value"),
+            late_pct().alias("late_pct"),
+            review_score().alias("avg_review_score"),
         )
         .withColumn("repeat_pct", repeat_pct)
     )
@@ -126,8 +141,8 @@ def monthly_revenue(weighted: DataFrame) -> DataFrame:
         .groupBy("month")
         .agg(
             F.count_distinct("order_id").alias("orders"),
-            whole_money(weighted_sum("price")).alias("revenue"),
-            weighted_review_score().alias("avg_review"),
+            whole_money(F.sum("price_sum")).alias("revenue"),
+            review_score().alias("avg_review"),
         )
         .withColumn("month", month_label("month"))
     )
@@ -140,37 +155,60 @@ def monthly_seller_activity(weighted: DataFrame) -> DataFrame:
         .groupBy("month")
         .agg(
             F.count_distinct("seller_id").alias("active_sellers"),
-            weighted_review_score().alias("avg_review_score"),
-            weighted_late_pct().alias("late_delivery_pct"),
+            review_score().alias("avg_review_score"),
+            late_pct().alias("late_delivery_pct"),
         )
     )
 
 
-def revenue_cube(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
-    """Sales by month, category and customer state, with every subtotal.
+def revenue_cube(
+    sales: DataFrame,
+    products: DataFrame,
+    customers: DataFrame,
+    hot_products: Collection[str] = (),
+    hot_customers: Collection[str] = (),
+) -> DataFrame:
+    """Sales by month, category and customer state, with every subtotal and exact order counts.
 
-    An order can span several cells, so ``orders`` is counted anew, exactly, at each level.
+    Nearly every order lies in one month and one state. Those orders can be counted before the cube,
+    once per category and once as a whole, so only the ids of the rest are copied to all its levels.
+    The ``hot_`` arguments name ids that a dimension repeats very often.
     """
     dimensions = ["month", "category", "state"]
     category = F.col("product_category_name_english").alias("category")
-    placed = sales.join(products.select("product_id", category), "product_id", "left").join(
-        customers.select("customer_id", "state"), "customer_id", "left"
+    placed = left_join(sales, customers.select("customer_id", "state"), "customer_id", hot_customers)
+    placed = left_join(placed, products.select("product_id", category), "product_id", hot_products)
+    amounts = {
+        "items": F.lit(1),
+        "late_items": F.col("is_late").cast("int"),
+        "revenue": F.col("price"),
+        "freight": F.col("freight_value"),
+    }
+    # This leaves an order at most one row per cell of the cube, which bounds its window.
+    cells = placed.withColumn("month", month_start(PURCHASED_AT)).fillna(UNKNOWN, dimensions)
+    cells = cells.groupBy("order_id", *dimensions).agg(
+        *[F.sum(amount).alias(name) for name, amount in amounts.items()]
     )
-    # Collapsing items first leaves the cube fewer rows to copy eight times.
-    per_order = (
-        placed.groupBy("order_id", month_start(PURCHASED_AT).alias("month"), "category", "state")
+
+    in_order = Window.partitionBy("order_id").orderBy("month", "state")
+    whole_order = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    place = F.struct("month", "state")
+    is_simple = F.first(place).over(whole_order) == F.last(place).over(whole_order)
+    counted = (
+        cells.withColumns({"is_simple": is_simple, "is_first": F.row_number().over(in_order) == 1})
+        .groupBy(*dimensions, F.when(~F.col("is_simple"), F.col("order_id")).alias("split_order"))
         .agg(
-            F.count("*").alias("items"),
-            F.count_if("is_late").alias("late_items"),
-            F.sum("price").alias("revenue"),
-            F.sum("freight_value").alias("freight"),
+            *[F.sum(name).alias(name) for name in amounts],
+            F.count_if("is_simple").alias("orders_in_category"),
+            F.count_if(F.col("is_simple") & F.col("is_first")).alias("whole_orders"),
         )
-        .withColumn("month", month_label("month"))
-        .fillna(UNKNOWN, dimensions)
+        .withColumn("month", F.coalesce(month_label("month"), F.lit(UNKNOWN)))
     )
-    cube = per_order.cube(*dimensions).agg(
+    simple_orders = F.when(F.grouping("category") == 1, F.sum("whole_orders"))
+    simple_orders = simple_orders.otherwise(F.sum("orders_in_category"))
+    cube = counted.cube(*dimensions).agg(
         F.sum("items").alias("items"),
-        F.count_distinct("order_id").alias("orders"),
+        (simple_orders + F.count_distinct("split_order")).alias("orders"),
         F.sum("late_items").alias("late_items"),
         total_money("revenue").alias("revenue"),
         total_money("freight").alias("freight"),

@@ -79,16 +79,16 @@ def state_scorecard(
     min_customers: int = MIN_CUSTOMERS,
 ) -> DataFrame:
     """One row per state for the map. Here ``churn_rate_pct`` is the share of one-time buyers."""
-    total, count = sales_reports.weighted_sum, sales_reports.weighted_count
     service = (
-        _timed_deliveries(weighted, customers)
+        sales_reports.tallies_by_order(_timed(weighted))
+        .join(customers.select("customer_id", "state"), "customer_id")
         .groupBy("state")
         .agg(
             F.count_distinct("order_id").alias("orders"),
-            ratio(total("delivery_days"), count("delivery_days"), 1).alias("avg_delivery_days"),
-            money_ratio(total("freight_value"), count("freight_value")).alias("avg_freight"),
-            sales_reports.weighted_late_pct().alias("late_pct"),
-            sales_reports.weighted_review_score().alias("avg_review_score"),
+            ratio(F.sum("days_sum"), F.sum("counted"), 1).alias("avg_delivery_days"),
+            money_ratio(F.sum("freight_sum"), F.sum("freighted")).alias("avg_freight"),
+            sales_reports.late_pct().alias("late_pct"),
+            sales_reports.review_score().alias("avg_review_score"),
         )
     )
     seller_health = health.groupBy("state").agg(
@@ -165,7 +165,8 @@ def underserved_states(
 ) -> DataFrame:
     """States ranked by persons per seller, those without sellers last, with days and freight."""
     service = (
-        _timed_deliveries(sales, customers)
+        _timed(sales)
+        .join(customers.select("customer_id", "state"), "customer_id")
         .groupBy("state")
         .agg(
             mean("delivery_days", 1).alias("avg_delivery_days"),
@@ -218,6 +219,5 @@ def churn_drivers(churn_by_state: DataFrame) -> DataFrame:
     )
 
 
-def _timed_deliveries(sales: DataFrame, customers: DataFrame) -> DataFrame:
-    timed = sales.where(F.col("delivery_days").isNotNull())
-    return timed.join(customers.select("customer_id", "state"), "customer_id")
+def _timed(sales: DataFrame) -> DataFrame:
+    return sales.where(F.col("delivery_days").isNotNull())

@@ -10,12 +10,15 @@ from marketlens.functions.labels import first_match
 from marketlens.functions.rounding import MONEY
 from marketlens.functions.text import surrogate_key
 from marketlens.functions.times import whole_days
-from marketlens.operators.joins import join_summary, join_version_at
+from marketlens.operators.joins import join_summary, join_version_at, left_join
 from marketlens.staging.models import ORDER_TIMES
 from marketlens.star.columns import ADDRESS, DELIVERED_AT, PROMISED_AT, PURCHASED_AT
 
 SENTIMENTS = ("positive", "neutral", "negative")
 
+# How many of the newest orders are tried for the analysis date before all of them are.
+NEWEST_ORDERS = 200
+
 
 def order_payment_totals(payments: DataFrame) -> DataFrame:
     """One row per order that has payments: their sum and the most installments."""
@@ -29,11 +32,11 @@ def order_payment_totals(payments: DataFrame) -> DataFrame:
     )
 
 
-def ordered_items(items: DataFrame, orders: DataFrame) -> DataFrame:
+def ordered_items(items: DataFrame, orders: DataFrame, hot_ids: Collection[str] = ()) -> DataFrame:
     """One row per item and row of its order, with delivery measures; an orphaned item stays.
 
     This is the order fact without its key and payments. An order that lacks a delivery time or a
-    promised date is not late.
+    promised date is not late. ``hot_ids`` are order ids that ``orders`` repeats very often.
     """
     purchased, delivered, promised = F.col(PURCHASED_AT), F.col(DELIVERED_AT), F.col(PROMISED_AT)
     measured = orders.withColumns(
@@ -43,7 +46,7 @@ def ordered_items(items: DataFrame, orders: DataFrame) -> DataFrame:
             "is_late": delivered > promised,
         }
     )
-    return items.join(measured, "order_id", "left").fillna(False, "is_late")
+    return left_join(items, measured, "order_id", hot_ids).fillna(False, "is_late")
 
 
 def fact_orders(items: DataFrame, payment_totals: DataFrame) -> DataFrame:
@@ -71,14 +74,14 @@ def fact_orders(items: DataFrame, payment_totals: DataFrame) -> DataFrame:
     )
 
 
-def fact_reviews(reviews: DataFrame, orders: DataFrame) -> DataFrame:
+def fact_reviews(reviews: DataFrame, orders: DataFrame, hot_ids: Collection[str] = ()) -> DataFrame:
     """One row per review and row of its order, with the customer and a sentiment.
 
     A review without a score counts as negative.
     """
     score = F.col("review_score")
     sentiment = first_match({"positive": score >= 4, "neutral": score == 3}, "negative")
-    return reviews.join(orders.select("order_id", "customer_id"), "order_id", "left").select(
+    return left_join(reviews, orders.select("order_id", "customer_id"), "order_id", hot_ids).select(
         "review_id",
         "order_id",
         "customer_id",
@@ -97,6 +100,16 @@ def analysis_date(fact: DataFrame) -> datetime | None:
     return latest and latest + timedelta(days=1)
 
 
+def newest_items(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """The items of the few newest orders, with their purchase time, found without a shuffle.
+
+    If there are any, the latest purchase of the whole order fact is among them.
+    """
+    dated = orders.select("order_id", PURCHASED_AT).where(F.col("order_id").isNotNull())
+    newest = dated.orderBy(F.desc_nulls_last(PURCHASED_AT)).limit(NEWEST_ORDERS)
+    return items.join(F.broadcast(newest), "order_id")
+
+
 def is_delivered() -> Column:
     """Whether the order's status is exactly ``delivered``."""
     return F.col("order_status") == "delivered"

@@ -30,6 +30,10 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._handle))
 
+    def size(self) -> int:
+        """The bytes in the file, or in all files of the folder."""
+        return self._system.getContentSummary(self._handle).getLength()
+
     def signature(self) -> str:
         """Text that changes when the file, or the files in the folder, are replaced."""
         if not self.exists():

@@ -6,6 +6,8 @@ from marketlens.concurrency import for_each
 from marketlens.storage.files import Location
 from marketlens.storage.scratch import new_folder
 
+ID_ENDINGS = ("_id", "_sk")
+
 
 class IncompleteTableError(RuntimeError):
     """The table was never stored, or the job that wrote it did not finish."""
@@ -16,6 +18,14 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
+def write_parquet(rows: DataFrame, path: str) -> None:
+    """Write the rows in place of the folder's content."""
+    # Ids rarely repeat, and trying to build a dictionary of them nearly doubles the time to write.
+    ids = [name for name, kind in rows.dtypes if kind == "string" and name.endswith(ID_ENDINGS)]
+    options = {f"parquet.enable.dictionary#{name}": False for name in ids}
+    rows.write.mode("overwrite").options(**options).parquet(path)
+
+
 class Warehouse:
     """A folder of Parquet tables. Without a folder, it takes a new one in the shared space."""
 
@@ -26,7 +36,7 @@ class Warehouse:
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Store ``rows`` in place of the table's earlier content and return the stored table."""
         path = table_path(self.folder, name)
-        rows.write.mode("overwrite").parquet(path)
+        write_parquet(rows, path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def read(self, name: str) -> DataFrame:

@@ -6,13 +6,14 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+from marketlens.definitions import definition_sql
 from marketlens.sources.schemas import RAW_SCHEMAS
 from marketlens.storage.warehouse import table_path
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each raw table of the folder."""
-    connection = duckdb.connect()
+    connection = duckdb.connect(config={"threads": 2})
     for name in RAW_SCHEMAS:
         path = Path(table_path(data_dir, name))
         files = path / "*.parquet" if path.is_dir() else path
@@ -20,11 +21,17 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def defined_rows(name: str, data_dir: str) -> list[tuple]:
+    """The rows that the SQL definition called ``name`` gives."""
+    with connect(data_dir) as connection:
+        return connection.sql(definition_sql(name)).fetchall()
+
+
 def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
     """The result has the SQL's columns, in order, and its rows, in any order."""
     with connect(data_dir) as connection:
         expected = connection.sql(sql)
-        assert actual.columns == expected.columns
+        assert actual.columns == expected.columns, f"{actual.columns} != {expected.columns}"
         assert_same_rows(rows_of(actual), expected.fetchall())
 
 
@@ -35,12 +42,20 @@ def rows_of(table: DataFrame, *columns: str) -> list[tuple]:
     return sorted(rows, key=_sort_key)
 
 
+def by_key(table: DataFrame, key: str, *columns: str) -> dict:
+    """For each value of a unique ``key``: its value in one column, or a tuple for several."""
+    rows = rows_of(table, key, *columns)
+    found = {row[0]: row[1] if len(columns) == 1 else row[1:] for row in rows}
+    assert len(found) == len(rows), f"{key} is not unique"
+    return found
+
+
 def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     """Both hold the same rows equally often; doubles may differ in their last digits."""
     pairs = zip(sorted(actual, key=_sort_key), sorted(expected, key=_sort_key), strict=False)
     for found, wanted in pairs:
         assert _same(found, wanted), f"found {found}, expected {wanted}"
-    assert len(actual) == len(expected)
+    assert len(actual) == len(expected), f"found {len(actual)} rows, expected {len(expected)}"
 
 
 def _same(found: object, wanted: object) -> bool:
