@@ -2,8 +2,9 @@
 
 from collections.abc import Callable, Collection
 from concurrent.futures import ThreadPoolExecutor
-from functools import partial
-from typing import TypeVar
+from functools import cached_property, partial
+from threading import Lock
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -26,3 +27,13 @@ def for_each(
     """Call ``action`` for all names at once and return the results by name."""
     results = together(spark, *[partial(action, name) for name in names])
     return dict(zip(names, results, strict=True))
+
+
+class shared_property(cached_property):
+    """A cached property that concurrent jobs can share: one computes it and the others wait."""
+
+    def __get__(self, instance: object, owner: type | None = None) -> Any:
+        if instance is None:
+            return self
+        with vars(instance).setdefault(f"_{self.attrname}_lock", Lock()):
+            return super().__get__(instance, owner)

@@ -11,6 +11,21 @@ from pathlib import Path
 USES = "-- uses:"
 LIBRARY_FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
+# A definition is named for its result. These queries are named for the job that produces it.
+RESULT_OF_JOB = {
+    "build_staging_layer": "staging_assertions",
+    "build_star_schema": "star_assertions",
+    "build_analytical_marts": "mart_assertions",
+    "daily_refresh": "refreshed_table_profile",
+    "daily_refresh_gated": "gated_stage_results",
+    "daily_refresh_restart": "refreshed_table_profile",
+    "load_raw_overwrite": "newest_seller_extract",
+    "dashboard_document": "dashboard_figures",
+    "export_customers_json": "winback_list",
+    "export_customers_csv": "customer_downloads",
+    "export_sellers_csv": "seller_downloads",
+}
+
 
 def definition_sql(name: str, more_files: Iterable[Path] = ()) -> str:
     """One statement that computes ``name`` from views of the raw tables."""

@@ -50,9 +50,9 @@ def dashboard_reports(market: Marketplace) -> dict[str, DataFrame]:
     scorecard = market.state_scorecard
     is_total = (F.col("health_tier") == ALL) | (F.col("trend_status") == ALL)
     return {
-        "kpi": sales.kpi_overview(market.weighted_sales, market.customers, market.purchase_history),
+        "kpi": sales.kpi_overview(market.order_tallies, market.customers, market.purchase_history),
         "geo": scorecard.join(segment_counts, "state", "left").join(tier_counts, "state", "left"),
-        "monthly": sales.monthly_revenue(market.weighted_sales),
+        "monthly": sales.monthly_revenue(market.order_tallies),
         "rfm": customers.rfm_segment_summary(segments),
         "campaigns": customers.campaign_summary(segments),
         "cohort": customers.cohort_matrix(market.cohort_retention),

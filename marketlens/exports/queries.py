@@ -45,7 +45,7 @@ def export_customers_csv(
     """Write the win-back list as one CSV download per segment and state."""
     market = Marketplace.open(spark, data_dir)
     folder = Output(spark, output_dir).published("customer_downloads")
-    customers.write_downloads(customers.winback_list(market.rfm_segments, market.customers), folder)
+    customers.write_downloads(customers.winback_list(market.rfm_segments, market.addresses), folder)
     return union_all(customers.read_download(spark, folder, name) for name in WINBACK_SEGMENTS)
 
 

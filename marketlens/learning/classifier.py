@@ -23,6 +23,9 @@ MOST_LABELS = 1000
 # stays near the average while a common one is free to differ.
 PRIOR_PRECISION = 4.0
 
+# Numbers are rounded to this step for training, but not for scoring.
+TRAINING_STEP = 0.125
+
 # Probabilities that agree to this many decimals count as tied in the area under the ROC curve.
 RANKING_DIGITS = 4
 
@@ -43,21 +46,22 @@ class Features:
 
 
 def fit_and_score(examples: DataFrame, outcome: str, features: Features, folder: str) -> DataFrame:
-    """Add each example's ``probability`` of the boolean ``outcome``.
+    """Replace each example's features by its ``probability`` of the boolean ``outcome``.
 
     The model learns from the rows whose ``split`` is ``train``. It is stored in ``folder`` with its
     quality on the ``test`` rows.
     """
     examples, spark = materialize(examples), examples.sparkSession
     model = fit(examples.where(F.col("split") == TRAIN), outcome, features)
-    scored = score(model, examples, features)
-    quality = prediction_quality(scored.where(F.col("split") == TEST), outcome)
-    together(
-        spark,
-        lambda: model.write().overwrite().save(f"{folder}/model"),
-        lambda: Warehouse(spark, folder).replace("test_quality", quality),
-    )
-    return scored
+
+    def score_and_measure() -> DataFrame:
+        scored = materialize(score(model, examples, features).drop(*features.columns))
+        quality = prediction_quality(scored.where(F.col("split") == TEST), outcome)
+        Warehouse(spark, folder).replace("test_quality", quality)
+        return scored
+
+    writer = model.write().overwrite()
+    return together(spark, score_and_measure, lambda: writer.save(f"{folder}/model"))[0]
 
 
 def fit(examples: DataFrame, outcome: str, features: Features) -> PipelineModel:
@@ -65,21 +69,28 @@ def fit(examples: DataFrame, outcome: str, features: Features) -> PipelineModel:
     # One blank example of each outcome keeps the fit defined if either outcome never occurs.
     blanks = literal_rows(examples.sparkSession, [(0.0,), (1.0,)], "label double")
     labelled = examples.select(F.col(outcome).cast("double").alias("label"), *features.columns)
-    training = _with_inputs(union_all([labelled, blanks]), features)
-    # Spark scales the penalty by the examples' total weight, which is about this variance.
-    weight = training.agg(F.count("*") * F.var_pop("label")).first()[0]
+    # Alike examples become one weighted example, so the passes read far fewer rows than there are.
+    steps = {name: F.rint(F.col(name) / TRAINING_STEP) * TRAINING_STEP for name in features.numbers}
+    alike = union_all([labelled, blanks]).withColumns(steps).groupBy(*labelled.columns).count()
+    training = materialize(_with_inputs(alike, features))
+
     inputs = [*[f"input_{name}" for name in features.numbers], "input_indicators"]
-    stages = [
+    encoders = [
         CountVectorizer(inputCol="input_labels", outputCol=inputs[-1], vocabSize=MOST_LABELS),
         VectorAssembler(inputCols=inputs, outputCol="features"),
-        GeneralizedLinearRegression(
-            family="binomial",
-            regParam=PRIOR_PRECISION / weight,
-            tol=1e-3,
-            predictionCol="probability",
-        ),
     ]
-    return Pipeline(stages=stages).fit(training)
+    encoding = Pipeline(stages=encoders).fit(training)
+    total, hits = training.agg(F.sum("count"), F.sum(F.col("count") * F.col("label"))).first()
+    regression = GeneralizedLinearRegression(
+        family="binomial",
+        weightCol="count",
+        # Spark scales the penalty by the working weights, whose total is about this variance.
+        regParam=PRIOR_PRECISION / (hits * (1 - hits / total)),
+        tol=1e-3,
+        predictionCol="probability",
+    )
+    vectors = materialize(encoding.transform(training).select("label", "features", "count"))
+    return PipelineModel([*encoding.stages, regression.fit(vectors)])
 
 
 def score(model: PipelineModel, examples: DataFrame, features: Features) -> DataFrame:

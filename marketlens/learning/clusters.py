@@ -65,8 +65,8 @@ def _find_centres(persons: DataFrame, features: list[Column], clusters: int) ->
         )
         .select("features", "persons")
     )
-    if cells.isEmpty():
-        return [[0.0] * len(features)]
+    if len(few := cells.take(clusters + 1)) <= clusters:
+        return sorted(cell.features.toArray().tolist() for cell in few) or [[0.0] * len(features)]
     searches = [
         KMeans(k=clusters, weightCol="persons", seed=seed, maxIter=100, tol=5e-3) for seed in SEEDS
     ]

@@ -69,8 +69,8 @@ def seller_churn_model(
 def nurture_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five products for each buyer in the nurture campaign, from what similar buyers purchased."""
     market = Marketplace.open(spark, data_dir).store("delivered_orders")
-    owned = recommendations.owned_products(
+    bought = recommendations.purchases(
         market.delivered_orders, market.stg_order_items, market.dim_products
     )
     audience = market.rfm_segments.where(F.col("campaign_type") == "nurture")
-    return recommendations.recommend(owned, audience)
+    return recommendations.recommend(bought, audience)

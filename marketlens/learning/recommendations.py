@@ -1,9 +1,9 @@
-"""Product recommendations from what a person's peers bought.
+"""Product recommendations from what a person's peers went on to buy.
 
-A person's peers are everyone who bought in one of their categories, and as a fallback everyone at
-all. A product scores the share of a peer group that bought it, in whichever of the person's groups
-that is highest. Persons are never compared with each other or with the catalogue: each group's
-products are ranked once, and a person reads only the first places that they don't already own.
+A person's peers are those who started with the same product, and those who started in the same
+category. A product scores the share of such peers who chose it when they bought something more, or
+its share of all buyers if that is higher. Persons are never compared with each other or with the
+catalogue: each group's products are ranked once, and a person reads only the top of three rankings.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -12,79 +12,92 @@ from pyspark.sql import functions as F
 from marketlens.functions.labels import ALL
 from marketlens.operators.joins import join_summary
 from marketlens.operators.ranking import with_position
-from marketlens.operators.rows import union_all
-from marketlens.star.columns import PERSON
+from marketlens.operators.rows import numbered_copies, union_all
+from marketlens.star.columns import PERSON, PURCHASED_AT
 from marketlens.storage.scratch import materialize
 
-# Added to the size of every peer group, so that a tiny group's chance purchases don't lead.
-PRIOR_PEERS = 50
+# Added to the size of every peer group, so that a small group's chance purchases don't lead.
+PRIOR_PEERS = 200
 
 
-def owned_products(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
-    """One row per person and catalogued product in their delivered orders, with its category."""
+def purchases(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
+    """The items of the delivered ``orders`` that are in the catalogue, with person and category."""
     catalogue = products.groupBy("product_id").agg(
         F.min("product_category_name_english").alias("category")
     )
-    bought = join_summary(items, orders.select("order_id", PERSON), "order_id")
-    return join_summary(bought.select(PERSON, "product_id").distinct(), catalogue, "product_id")
+    bought = join_summary(items, orders.select("order_id", PERSON, PURCHASED_AT), "order_id")
+    return join_summary(bought, catalogue, "product_id").select(
+        PERSON, PURCHASED_AT, "order_item_id", "product_id", "category"
+    )
 
 
-def recommend(owned: DataFrame, audience: DataFrame, count: int = 5) -> DataFrame:
-    """The ``count`` best products that each person of the ``audience`` does not own yet.
+def recommend(bought: DataFrame, audience: DataFrame, count: int = 5) -> DataFrame:
+    """The ``count`` best products that each person of the ``audience`` has not ``bought`` yet.
 
     Returns the person, ``position``, ``product_id``, ``category``, ``score`` and the ``peer_group``
-    that the score comes from.
+    that the score comes from. A person with no known purchase gets the most popular products.
     """
-    owned = materialize(owned)
-    groups = F.explode(F.array("category", F.lit(ALL))).alias("peer_group")
-    members = materialize(owned.select(PERSON, groups).dropna().distinct())
-    # A person is in at most one group per category, which bounds the copies of each purchase.
-    peer_purchases = owned.join(members, PERSON)
-    ranking = _rank_products(peer_purchases, members)
-
-    def for_audience(rows: DataFrame) -> DataFrame:
-        return join_summary(rows, audience.select(PERSON), PERSON, "left_semi")
-
-    places = ranking.select("peer_group", "product_id", "position")
-    taken = for_audience(peer_purchases).join(places, ["peer_group", "product_id"])
-    free = _first_free_places(for_audience(members), taken, count)
-    offers = (
-        free.join(ranking, ["peer_group", "position"])
+    bought = materialize(bought)
+    persons = materialize(_persons(bought))
+    ranking = _rank_products(bought, persons)
+
+    # Even if everything that a person owns heads a ranking, this many places leave enough.
+    wanted = audience.select(PERSON).join(persons, PERSON, "left")
+    depths = wanted.withColumn("position", F.coalesce("products", F.lit(0)) + count)
+    places = numbered_copies(depths.select(PERSON, "start", "position"), "position")
+    offers = _in_peer_groups(places).drop("start").join(ranking, ["peer_group", "position"])
+    owned = join_summary(bought, audience.select(PERSON), PERSON, "left_semi")
+    candidates = (
+        union_all([offers, owned.withColumn("is_owned", F.lit(True))])
         .groupBy(PERSON, "product_id", "category")
-        .agg(F.max(F.struct("score", "peer_group")).alias("best"))
+        .agg(F.max(F.struct("score", "peer_group")).alias("best"), F.count("is_owned").alias("own"))
+        .where(F.col("own") == 0)
         .select(PERSON, "product_id", "category", "best.*")
     )
     best_first = Window.partitionBy(PERSON).orderBy(F.desc("score"), "product_id")
     position = F.row_number().over(best_first).alias("position")
-    ranked = offers.select(PERSON, position, "product_id", "category", "score", "peer_group")
+    ranked = candidates.select(PERSON, position, "product_id", "category", "score", "peer_group")
     return ranked.where(F.col("position") <= count)
 
 
-def _rank_products(peer_purchases: DataFrame, members: DataFrame) -> DataFrame:
-    sizes = members.groupBy("peer_group").agg(F.count("*").alias("peers"))
-    buyers = peer_purchases.groupBy("peer_group", "product_id", "category").count()
-    score = (F.col("count") / (F.col("peers") + PRIOR_PEERS)).alias("score")
-    scored = join_summary(buyers, sizes, "peer_group").select(
-        "peer_group", "product_id", "category", score
+def _persons(bought: DataFrame) -> DataFrame:
+    """One row per person: the item that they made their ``start`` with, and their ``products``."""
+    earliest = F.min(F.struct(PURCHASED_AT, "order_item_id")).alias("earliest")
+    return (
+        bought.groupBy(PERSON, "product_id", "category")
+        .agg(earliest)
+        .groupBy(PERSON)
+        .agg(
+            F.min(F.struct("earliest", "product_id", "category")).alias("start"),
+            F.count("*").alias("products"),
+        )
+        .withColumn("start", F.col("start").dropFields("earliest"))
     )
-    return with_position(scored, [F.desc("score"), "product_id"], within=["peer_group"])
 
 
-def _first_free_places(members: DataFrame, taken: DataFrame, count: int) -> DataFrame:
-    """For each member of a group, the first ``count`` positions in it that are not ``taken``.
+def _in_peer_groups(rows: DataFrame) -> DataFrame:
+    starts = [F.concat(F.lit(f"{name}="), f"start.{name}") for name in ("product_id", "category")]
+    groups = F.explode(F.array(*starts, F.lit(ALL)))
+    return rows.withColumn("peer_group", groups).where(F.col("peer_group").isNotNull())
 
-    Each of them lies at most ``count`` places after the start or after a taken position, so no
-    other position needs to be looked at.
-    """
-    membership = [PERSON, "peer_group"]
-    starts = members.withColumn("position", F.lit(0))
-    steps = union_all([starts, taken.select(*starts.columns)]).withColumn(
-        "step", F.explode(F.sequence(F.lit(0), F.lit(count)))
+
+def _rank_products(bought: DataFrame, persons: DataFrame) -> DataFrame:
+    is_everyone = F.col("peer_group") == ALL
+    sizes = (
+        _in_peer_groups(persons)
+        .where(is_everyone | (F.col("products") > 1))
+        .groupBy("peer_group")
+        .agg(F.count("*").alias("peers"))
     )
-    free = (
-        steps.groupBy(*membership, (F.col("position") + F.col("step")).alias("position"))
-        .agg(F.min("step").alias("after_taken"))
-        .where(F.col("after_taken") > 0)
+    owned = bought.select(PERSON, "product_id", "category").distinct()
+    buyers = (
+        _in_peer_groups(join_summary(owned, persons, PERSON))
+        .where(is_everyone | (F.col("product_id") != F.col("start.product_id")))
+        .groupBy("peer_group", "product_id", "category")
+        .agg(F.count("*").alias("buyers"))
     )
-    nth = F.row_number().over(Window.partitionBy(*membership).orderBy("position"))
-    return free.withColumn("nth", nth).where(F.col("nth") <= count).select(*membership, "position")
+    score = (F.col("buyers") / (F.col("peers") + PRIOR_PEERS)).alias("score")
+    scored = join_summary(buyers, sizes, "peer_group").select(
+        "peer_group", "product_id", "category", score
+    )
+    return with_position(scored, [F.desc("score"), "product_id"], within=["peer_group"])

@@ -9,7 +9,7 @@ from marketlens.domains import PAYMENT_TYPES
 from marketlens.functions.labels import first_match
 from marketlens.functions.times import days, utc_literal
 from marketlens.learning.classifier import TEST, TRAIN, Features, fit_and_score
-from marketlens.operators.joins import join_summary
+from marketlens.marts.customers import first_two_orders
 from marketlens.operators.rows import smallest_per_key
 from marketlens.star.columns import PERSON, PURCHASED_AT
 from marketlens.star.dimensions import categorised
@@ -70,11 +70,6 @@ def first_order_examples(
 def _first_orders(orders: DataFrame) -> DataFrame:
     details = [PURCHASED_AT, "order_id", "total_payment_value", "state"]
     orders = materialize(orders.select(PERSON, *details))
-    starts = orders.groupBy(PERSON).agg(F.min(PURCHASED_AT).alias("started_at"))
-    wait = F.col(PURCHASED_AT) - F.col("started_at")
-    outcomes = (
-        join_summary(orders, starts, PERSON)
-        .groupBy(PERSON)
-        .agg(F.bool_or((wait > days(0)) & (wait <= days(RETURN_DAYS))).alias("returned"))
-    )
+    in_time = F.col("next_order_at") - F.col("first_order_at") <= days(RETURN_DAYS)
+    outcomes = first_two_orders(orders).select(PERSON, in_time.eqNullSafe(True).alias("returned"))
     return smallest_per_key(orders, [PERSON], details).join(outcomes, PERSON)

@@ -68,6 +68,21 @@ def purchase_history(orders: DataFrame) -> DataFrame:
     return totals.select("*", *[f"latest.{name}" for name in ADDRESS]).drop("latest")
 
 
+def first_two_orders(orders: DataFrame) -> DataFrame:
+    """One row per person: ``first_order_at``, and ``next_order_at`` if they ordered again later.
+
+    This reads the orders twice, where a window would gather all of a reseller's in one task.
+    """
+    purchased = F.col(PURCHASED_AT)
+    starts = orders.groupBy(PERSON).agg(F.min(purchased).alias("first_order_at"))
+    later = F.when(purchased > F.col("first_order_at"), purchased)
+    return (
+        join_summary(orders, starts, PERSON)
+        .groupBy(PERSON, "first_order_at")
+        .agg(F.min(later).alias("next_order_at"))
+    )
+
+
 def latest_location(history: DataFrame, centroids: DataFrame) -> DataFrame:
     """One row per person: the address and coordinates of their latest delivered order."""
     return with_coordinates(history.select(PERSON, *ADDRESS), centroids)

@@ -7,14 +7,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.storage.files import Location
-from marketlens.storage.scratch import materialize
 
 ANY_NUMBER_OF_PARTITIONS = 2**24
 BROADCAST_ROW_LIMIT = 500_000
 
 # A key with this many rows is hot. A table within these limits is no burden for one task anyway.
 HOT_KEY_ROWS = 10_000
-SMALL_TABLE_FILES, SMALL_TABLE_BYTES = 16, 8 * 2**20
+SMALL_TABLE_FILES, SMALL_TABLE_BYTES = 16, 4 * 2**20
 
 
 def join_summary(
@@ -56,8 +55,7 @@ def left_join(rows: DataFrame, details: DataFrame, key: str, hot: Collection = (
 
 
 def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Count narrow ``rows`` and mark them for broadcast only if there are at most ``limit``."""
-    rows = materialize(rows)
+    """Count narrow, materialized ``rows``, and mark them for broadcast if they are few enough."""
     return F.broadcast(rows) if rows.count() <= limit else rows
 
 

@@ -49,7 +49,7 @@ def with_position(
         F.sum("size").over(group).alias("out_of"),
     )
     # Without groups there is one shift per shuffle partition.
-    shifts = broadcast_if_small(shifts) if within else F.broadcast(shifts)
+    shifts = broadcast_if_small(materialize(shifts)) if within else F.broadcast(shifts)
     position = (F.col("_serial") + F.col("_shift")).alias("position")
     return ranged.join(shifts, ["_range", *within]).select(*rows.columns, position, "out_of")
 

@@ -43,13 +43,13 @@ def flag_rows(rows: DataFrame, conditions: Mapping[str, Column], label: str) ->
     return flagged.where(F.col(label).isNotNull())
 
 
-def repeat_rows(rows: DataFrame, times: str, chunk: int = 100_000) -> DataFrame:
-    """Each row as often as its ``times`` column says, without that column.
+def numbered_copies(rows: DataFrame, column: str, chunk: int = 100_000) -> DataFrame:
+    """Each row as often as ``column`` says, which then numbers the copies from 1.
 
     A large count is first cut into chunks, which are dealt out to all tasks.
     """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    remaining = F.explode(F.sequence(F.col(times), F.lit(1), F.lit(-chunk)))
-    chunks = rows.where(F.col(times) > 0).withColumn(times, remaining)
-    copies = F.explode(F.sequence(F.lit(1), F.least(F.col(times), F.lit(chunk))))
-    return chunks.repartition(tasks, *chunks.columns).withColumn(times, copies).drop(times)
+    tasks, last = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), F.col(column)
+    chunk_ends = F.explode(F.sequence(last, F.lit(1), F.lit(-chunk)))
+    chunks = rows.where(last > 0).withColumn(column, chunk_ends)
+    numbers = F.explode(F.sequence(F.greatest(last - chunk + 1, F.lit(1)), last))
+    return chunks.repartition(tasks, *chunks.columns).withColumn(column, numbers)

@@ -8,6 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.concurrency import together
 from marketlens.exports import alert, customers, dashboard
 from marketlens.plans.marketplace import Marketplace
 from marketlens.plans.output import Output
@@ -27,7 +28,9 @@ from marketlens.star.dimensions import open_versions
 log = logging.getLogger(__name__)
 
 STAGING_VIEWS = tuple(STAGING_SUITES)
-STAR_TABLES = tuple(STAR_SUITES)
+DIMENSIONS = ("dim_customers", "dim_products", "dim_sellers", "dim_sellers_history")
+FACTS = ("fact_orders", "fact_reviews")
+STAR_TABLES = (*DIMENSIONS, *FACTS)
 MART_TABLES = tuple(MART_SUITES)
 
 
@@ -72,6 +75,18 @@ def report_anomalies(market: Marketplace, output: Output) -> DataFrame:
     return output.quality.replace("raw_anomaly_report", anomalies.anomaly_report(findings, buyers))
 
 
+def validate_raw(
+    market: Marketplace, output: Output, row_bounds: RowBounds | None = None
+) -> Verdict:
+    """Run the raw gate and the anomaly report side by side. Only the gate decides."""
+    verdict, _ = together(
+        market.spark,
+        lambda: check_raw(market, output, row_bounds),
+        lambda: report_anomalies(market, output),
+    )
+    return verdict
+
+
 def publish_staging(market: Marketplace, output: Output) -> Verdict:
     """Expose the staging models as temporary views of the same names, and check them."""
     views = market.models(*STAGING_VIEWS)
@@ -97,16 +112,30 @@ def store_model(spark: SparkSession, data_dir: str, output_dir: str | None, name
 
 def store_star(market: Marketplace, output: Output) -> None:
     """Replace the dimensions and facts. Both seller dimensions come from the stored history."""
-    market.use(seller_snapshot=output.seller_history.read())
-    market.store("seller_snapshot", "zip_centroids")
-    market.use(current_sellers=open_versions(market.seller_snapshot))
-    market.store(*STAR_TABLES, warehouse=output.marts)
+
+    def store_dimensions() -> None:
+        market.use(seller_snapshot=output.seller_history.read())
+        market.store("seller_snapshot", "zip_centroids", warehouse=output.work)
+        market.use(current_sellers=open_versions(market.seller_snapshot))
+        market.store(*DIMENSIONS, warehouse=output.marts)
+
+    together(market.spark, store_dimensions, lambda: market.store(*FACTS, warehouse=output.marts))
 
 
 def store_marts(market: Marketplace, output: Output, names: Sequence[str] = MART_TABLES) -> None:
     """Replace the analytical marts, all built from the same orders and for one analysis date."""
-    log.info("Building the marts as of %s", market.as_of)
-    market.store("delivered_orders").store(*names, warehouse=output.marts)
+    seller_marts = [name for name in names if name == "seller_health"]
+    customer_marts = [name for name in names if name not in seller_marts]
+
+    def store_customer_marts() -> None:
+        market.store("delivered_orders", warehouse=output.work)
+        market.store(*customer_marts, warehouse=output.marts)
+
+    def store_seller_marts() -> None:
+        log.info("Building the marts as of %s", market.as_of)
+        market.store(*seller_marts, warehouse=output.marts)
+
+    together(market.spark, store_customer_marts, store_seller_marts)
 
 
 def check_star(market: Marketplace, output: Output) -> Verdict:
@@ -121,6 +150,7 @@ def check_marts(market: Marketplace, output: Output) -> Verdict:
 
 def publish_document(market: Marketplace, output: Output) -> DataFrame:
     """Write the dashboard document and return it as read back."""
+    market.store("order_tallies", warehouse=output.work)
     document = dashboard.assemble(dashboard.dashboard_reports(market), utc_now())
     return dashboard.write_document(document, output.published("dashboard"))
 
@@ -128,7 +158,7 @@ def publish_document(market: Marketplace, output: Output) -> DataFrame:
 def publish_winback_list(market: Marketplace, output: Output) -> DataFrame:
     """Write the customer JSON export and return it as read back."""
     folder = output.published("customers")
-    customers.write_json(customers.winback_list(market.rfm_segments, market.customers), folder)
+    customers.write_json(customers.winback_list(market.rfm_segments, market.addresses), folder)
     return customers.read_json(market.spark, folder)
 
 

@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping
 from datetime import datetime
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.concurrency import for_each
+from marketlens.concurrency import for_each, shared_property
 from marketlens.functions.times import utc_literal
 from marketlens.marts import cohorts, customers, rfm, sellers
 from marketlens.operators.joins import hot_keys
@@ -32,8 +31,18 @@ EXTENDS = {
 # All that the marts and the dashboard read of the two facts.
 SHARED_COLUMNS = {
     "fact_orders": (
-        *("order_id", "order_item_id", "customer_id", "product_id", "seller_id", "order_status"),
-        *(PURCHASED_AT, "price", "freight_value", "total_payment_value", "delivery_days", "is_late"),
+        "order_id",
+        "order_item_id",
+        "customer_id",
+        "product_id",
+        "seller_id",
+        "order_status",
+        PURCHASED_AT,
+        "price",
+        "freight_value",
+        "total_payment_value",
+        "delivery_days",
+        "is_late",
     ),
     "fact_reviews": ("order_id", "customer_id", "review_score", "review_creation_date"),
 }
@@ -44,8 +53,10 @@ class Marketplace:
 
     ``as_of`` replaces the analysis date taken from the data. Later orders still count unless
     ``cutoff`` is set, which keeps only items purchased before it. ``excluded_orders`` are left
-    out of the sales reports, but not out of the marts. With ``once_per_item``, an order's second
-    review no longer counts its items a second time in the dashboard's figures.
+    out of the sales reports, but not out of the marts.
+
+    By default the dashboard counts an item once per review of its order, and lists a person once
+    per order. ``once_per_item`` and ``once_per_person`` turn those repeats off.
     """
 
     def __init__(
@@ -57,6 +68,7 @@ class Marketplace:
         cutoff: bool = False,
         excluded_orders: Collection[str] = (),
         once_per_item: bool = False,
+        once_per_person: bool = False,
         health_policy: sellers.HealthPolicy = sellers.DEFAULT_POLICY,
     ) -> None:
         if cutoff and as_of is None:
@@ -68,6 +80,7 @@ class Marketplace:
         self._cutoff = cutoff
         self._excluded_orders = excluded_orders
         self._once_per_item = once_per_item
+        self._once_per_person = once_per_person
         self._has_ready_fact = False
 
     @classmethod
@@ -82,7 +95,7 @@ class Marketplace:
     def use(self, **tables: DataFrame) -> Marketplace:
         """Let ready tables stand in for the models of the same name in all that is planned next."""
         for name, table in tables.items():
-            if not isinstance(getattr(Marketplace, name, None), cached_property):
+            if not isinstance(getattr(Marketplace, name, None), shared_property):
                 raise AttributeError(f"There is no model called {name}.")
             setattr(self, name, table)
             if name in EXTENDS:
@@ -108,109 +121,109 @@ class Marketplace:
 
     # Ids that a source table repeats so often that joins must set them apart
 
-    @cached_property
+    @shared_property
     def hot_orders(self) -> list[str]:
         return hot_keys(self.raw["raw_orders"], "order_id")
 
-    @cached_property
+    @shared_property
     def hot_customers(self) -> list[str]:
         return hot_keys(self.raw["raw_customers"], "customer_id")
 
-    @cached_property
+    @shared_property
     def hot_products(self) -> list[str]:
         return hot_keys(self.raw["raw_products"], "product_id")
 
     # Staging
 
-    @cached_property
+    @shared_property
     def stg_customers(self) -> DataFrame:
         return staging.stg_customers(self.raw["raw_customers"])
 
-    @cached_property
+    @shared_property
     def stg_sellers(self) -> DataFrame:
         return staging.stg_sellers(self.raw["raw_sellers"])
 
-    @cached_property
+    @shared_property
     def stg_geolocation(self) -> DataFrame:
         return staging.stg_geolocation(self.raw["raw_geolocation"])
 
-    @cached_property
+    @shared_property
     def stg_orders(self) -> DataFrame:
         return staging.stg_orders(self.raw["raw_orders"])
 
-    @cached_property
+    @shared_property
     def stg_order_items(self) -> DataFrame:
         return staging.stg_order_items(self.raw["raw_order_items"])
 
-    @cached_property
+    @shared_property
     def stg_order_payments(self) -> DataFrame:
         return staging.stg_order_payments(self.raw["raw_order_payments"])
 
-    @cached_property
+    @shared_property
     def stg_order_reviews(self) -> DataFrame:
         return staging.stg_order_reviews(self.raw["raw_order_reviews"])
 
-    @cached_property
+    @shared_property
     def stg_products(self) -> DataFrame:
         return staging.stg_products(self.raw["raw_products"], self.raw["raw_category_translation"])
 
     # Star schema
 
-    @cached_property
+    @shared_property
     def zip_centroids(self) -> DataFrame:
         return dimensions.zip_centroids(self.stg_geolocation)
 
-    @cached_property
+    @shared_property
     def customers(self) -> DataFrame:
         return self.stg_customers
 
-    @cached_property
+    @shared_property
     def dim_customers(self) -> DataFrame:
         return dimensions.dim_customers(self.stg_customers, self.zip_centroids)
 
-    @cached_property
+    @shared_property
     def dim_products(self) -> DataFrame:
         return dimensions.dim_products(self.stg_products)
 
-    @cached_property
+    @shared_property
     def current_sellers(self) -> DataFrame:
         return dimensions.current_sellers(self.stg_sellers)
 
-    @cached_property
+    @shared_property
     def dim_sellers(self) -> DataFrame:
         return dimensions.dim_sellers(self.current_sellers, self.zip_centroids)
 
-    @cached_property
+    @shared_property
     def seller_snapshot(self) -> DataFrame:
         return replay_history(self.raw["raw_seller_extracts"], self.stg_sellers)
 
-    @cached_property
+    @shared_property
     def dim_sellers_history(self) -> DataFrame:
         return dimensions.dim_sellers_history(self.seller_snapshot, self.zip_centroids)
 
-    @cached_property
+    @shared_property
     def order_payment_totals(self) -> DataFrame:
         return facts.order_payment_totals(self.stg_order_payments)
 
-    @cached_property
+    @shared_property
     def ordered_items(self) -> DataFrame:
         items = facts.ordered_items(self.stg_order_items, self.stg_orders, self.hot_orders)
         before_cutoff = F.col(PURCHASED_AT) < utc_literal(self._chosen_as_of)
         return items.where(before_cutoff) if self._cutoff else items
 
-    @cached_property
+    @shared_property
     def fact_orders(self) -> DataFrame:
         return facts.fact_orders(self.ordered_items, self.order_payment_totals)
 
-    @cached_property
+    @shared_property
     def fact_reviews(self) -> DataFrame:
         return facts.fact_reviews(self.stg_order_reviews, self.stg_orders, self.hot_orders)
 
-    @cached_property
+    @shared_property
     def sales(self) -> DataFrame:
         return facts.completed_sales(self.fact_orders, self._excluded_orders)
 
-    @cached_property
+    @shared_property
     def as_of(self) -> datetime | None:
         date = self._chosen_as_of
         if date is None and not self._has_ready_fact:
@@ -219,54 +232,58 @@ class Marketplace:
 
     # Analytical marts
 
-    @cached_property
+    @shared_property
     def delivered_orders(self) -> DataFrame:
         return customers.delivered_orders(self.fact_orders, self.customers)
 
-    @cached_property
+    @shared_property
     def purchase_history(self) -> DataFrame:
         return customers.purchase_history(self.delivered_orders)
 
-    @cached_property
+    @shared_property
     def customer_summary(self) -> DataFrame:
         return customers.customer_summary(
             self.purchase_history, self.fact_reviews, self.customers, self.zip_centroids, self.as_of
         )
 
-    @cached_property
+    @shared_property
     def rfm_scores(self) -> DataFrame:
         return rfm.rfm_scores(self.purchase_history, self.as_of)
 
-    @cached_property
+    @shared_property
     def rfm_segments(self) -> DataFrame:
         return rfm.rfm_segments(self.rfm_scores, self.as_of)
 
-    @cached_property
+    @shared_property
     def cohort_retention(self) -> DataFrame:
         return cohorts.cohort_retention(self.delivered_orders)
 
-    @cached_property
+    @shared_property
     def seller_orders(self) -> DataFrame:
         return sellers.seller_orders(self.ordered_items, self.fact_reviews, self.health_policy)
 
-    @cached_property
+    @shared_property
     def seller_measures(self) -> DataFrame:
         return sellers.seller_measures(self.seller_orders, self.as_of, self.health_policy)
 
-    @cached_property
+    @shared_property
     def seller_health(self) -> DataFrame:
         return sellers.seller_health(self.seller_measures, self.current_sellers, self.health_policy)
 
     # Reports that other reports build on
 
-    @cached_property
+    @shared_property
     def weighted_sales(self) -> DataFrame:
         return sales.weigh_by_reviews(self.sales, self.fact_reviews, self._once_per_item)
 
-    @cached_property
+    @shared_property
+    def order_tallies(self) -> DataFrame:
+        return sales.tallies_by_order(self.weighted_sales)
+
+    @shared_property
     def state_scorecard(self) -> DataFrame:
         return states.state_scorecard(
-            self.weighted_sales,
+            self.order_tallies,
             self.customers,
             self.current_sellers,
             self.seller_health,
@@ -274,12 +291,20 @@ class Marketplace:
             self.raw["state_lookup"],
         )
 
-    @cached_property
+    @shared_property
+    def addresses(self) -> DataFrame:
+        return self.purchase_history if self._once_per_person else self.customers
+
+    @shared_property
     def rfm_by_state(self) -> DataFrame:
-        return states.rfm_by_state(self.rfm_segments, self.customers)
+        return states.rfm_by_state(self.rfm_segments, self.addresses)
+
+    @shared_property
+    def category_sales(self) -> DataFrame:
+        return categories.category_sales(self.sales, self.dim_products)
 
-    @cached_property
+    @shared_property
     def category_repeat_rate(self) -> DataFrame:
         return categories.category_repeat_rate(
-            self.sales, self.dim_products, self.customers, self.purchase_history
+            self.category_sales, self.customers, self.purchase_history
         )

@@ -14,6 +14,7 @@ class Output:
         self.folder = folder or new_folder(spark, "output")
         self.raw = Warehouse(spark, f"{self.folder}/raw")
         self.marts = Warehouse(spark, f"{self.folder}/marts")
+        self.work = Warehouse(spark, f"{self.folder}/work")
         self.quality = Warehouse(spark, f"{self.folder}/quality")
         self.seller_history = SellerHistory(spark, f"{self.folder}/history/seller_snapshot")
 

@@ -1,9 +1,17 @@
-"""What sells, what brings buyers back and what they think of it, by product category."""
+"""What sells, what brings buyers back and what they think of it, by product and category."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions.rounding import MONEY, mean, percent_where, total_money, whole_money
+from marketlens.functions.rounding import (
+    MONEY,
+    mean,
+    percent,
+    percent_where,
+    ratio,
+    total_money,
+    whole_money,
+)
 from marketlens.functions.statistics import correlation, intercept, slope
 from marketlens.functions.text import title_case
 from marketlens.functions.times import hours_between
@@ -11,19 +19,26 @@ from marketlens.operators.joins import join_summary
 from marketlens.operators.ranking import exact_medians
 from marketlens.reports.sales import first_purchases
 from marketlens.reports.summaries import overall, position
+from marketlens.star.columns import PURCHASED_AT
 from marketlens.star.dimensions import categorised
-from marketlens.star.facts import SENTIMENTS
+from marketlens.star.facts import NEUTRAL_SCORE, SENTIMENTS, is_valid_review
 from marketlens.storage.scratch import materialize
 
 # Categories that were the first purchase of fewer persons get no repeat rate.
 MIN_COHORT = 50
 
 
-def category_revenue(sales: DataFrame, products: DataFrame) -> DataFrame:
+def category_sales(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """What was ``sold``: one row per sale and row of its product that has a category."""
+    return sales.join(categorised(products), "product_id").select(
+        "order_id", "order_item_id", "customer_id", PURCHASED_AT, "category", "price"
+    )
+
+
+def category_revenue(sold: DataFrame) -> DataFrame:
     """Categories ranked by revenue. An order counts in each of its categories."""
     return (
-        sales.join(categorised(products), "product_id")
-        .groupBy("category")
+        sold.groupBy("category")
         .agg(
             F.count_distinct("order_id").alias("order_count"),
             whole_money(F.sum("price")).alias("total_revenue"),
@@ -38,17 +53,12 @@ def category_revenue(sales: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def category_repeat_rate(
-    sales: DataFrame,
-    products: DataFrame,
-    customers: DataFrame,
-    history: DataFrame,
-    min_cohort: int = MIN_COHORT,
+    sold: DataFrame, customers: DataFrame, history: DataFrame, min_cohort: int = MIN_COHORT
 ) -> DataFrame:
     """How many persons ordered again, by the category of their first item that has one."""
-    with_category = sales.join(categorised(products), "product_id")
     returned = F.col("total_orders") > 1
     cohorts = (
-        first_purchases(with_category, customers, history, ["category"])
+        first_purchases(sold, customers, history, ["category"])
         .groupBy("category")
         .agg(
             F.count("*").alias("cohort_size"),
@@ -106,7 +116,7 @@ def category_review_profile(reviews: DataFrame, fact: DataFrame, products: DataF
         "sentiment",
         "review_score",
         waited.alias("hours"),
-        F.xxhash64("review_id", "order_id").alias("spread"),
+        F.xxhash64(*reviews.columns).alias("spread"),
     )
     credited = materialize(measured.join(sold, "order_id").drop("order_id"))
     profile = credited.groupBy("category").agg(
@@ -118,6 +128,35 @@ def category_review_profile(reviews: DataFrame, fact: DataFrame, products: DataF
     return profile.join(medians.toDF("category", "median_response_hours"), "category", "left")
 
 
+def product_review_scores(fact: DataFrame, reviews: DataFrame) -> DataFrame:
+    """One row per product whose orders have scored, valid ``reviews``, each counted once for it."""
+    score = F.col("review_score")
+    orders = (
+        fact.where(F.col("product_id").isNotNull())
+        .groupBy("order_id", "product_id")
+        .agg(F.min(PURCHASED_AT).alias(PURCHASED_AT))
+    )
+    by_day = (
+        reviews.where(score.isNotNull())
+        .groupBy("order_id", F.to_date("review_creation_date").alias("day"))
+        .agg(
+            F.count("*").alias("reviews"),
+            F.count_if(score < NEUTRAL_SCORE).alias("negative"),
+            F.sum(score).alias("score_sum"),
+        )
+    )
+    return (
+        join_summary(orders, by_day, "order_id")
+        .where(is_valid_review("day"))
+        .groupBy("product_id")
+        .agg(
+            F.sum("reviews").alias("reviews"),
+            ratio(F.sum("score_sum"), F.sum("reviews"), 2).alias("avg_review_score"),
+            percent(F.sum("negative"), F.sum("reviews")).alias("negative_pct"),
+        )
+    )
+
+
 def freight_weight_fit(sales: DataFrame, products: DataFrame) -> DataFrame:
     """The line of freight against weight in kilograms in each category, and how well it fits."""
     weighed = categorised(products, "product_weight_g").where(F.col("product_weight_g") > 0)
@@ -155,7 +194,7 @@ def photo_count_effect(sales: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def category_bundles(sales: DataFrame, products: DataFrame) -> DataFrame:
+def category_bundles(sold: DataFrame) -> DataFrame:
     """For each ordered pair of categories bought together: shared orders, confidence and lift.
 
     Neither items nor orders are paired. Each order shrinks to its set of categories, equal sets
@@ -163,8 +202,7 @@ def category_bundles(sales: DataFrame, products: DataFrame) -> DataFrame:
     the list of categories and not by the size of any order.
     """
     baskets = materialize(
-        sales.join(categorised(products), "product_id")
-        .groupBy("order_id")
+        sold.groupBy("order_id")
         .agg(F.sort_array(F.collect_set("category")).alias("basket"))
         .groupBy("basket")
         .agg(F.count("*").alias("orders"))

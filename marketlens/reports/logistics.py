@@ -68,6 +68,27 @@ def approx_delivery_percentiles(
     return routes.withColumns(estimates).drop("days")
 
 
+def late_delivery_causes(fact: DataFrame) -> DataFrame:
+    """Each seller's late items, by whether the seller had already missed the shipping deadline.
+
+    Health scores hold every late order against its seller. This tells outreach whether to talk to
+    the seller or to the carrier. Sellers with no late item have no row.
+    """
+    is_late = F.col("is_late")
+    shipped_late = F.col("order_delivered_carrier_date") > F.col("shipping_limit_date")
+    causes = {"seller": shipped_late, "carrier": ~shipped_late, "unknown": shipped_late.isNull()}
+    return (
+        fact.where(is_delivered() & F.col("seller_id").isNotNull())
+        .groupBy("seller_id")
+        .agg(
+            F.count("*").alias("delivered_items"),
+            F.count_if(is_late).alias("late_items"),
+            *[F.count_if(is_late & holds).alias(f"by_{cause}") for cause, holds in causes.items()],
+        )
+        .where(F.col("late_items") > 0)
+    )
+
+
 def seller_moves(snapshot: DataFrame) -> DataFrame:
     """One row per version that directly follows one with another zip code."""
     in_order = Window.partitionBy("seller_id").orderBy("valid_from")

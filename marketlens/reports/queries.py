@@ -11,7 +11,7 @@ from marketlens.reports import categories, customers, logistics, sales, sellers,
 def kpi_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures: orders, buyers, revenue, lateness, score and repeat rate."""
     market = Marketplace.open(spark, data_dir)
-    return sales.kpi_overview(market.weighted_sales, market.customers, market.purchase_history)
+    return sales.kpi_overview(market.order_tallies, market.customers, market.purchase_history)
 
 
 def repeat_purchase_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,9 +32,8 @@ def monthly_seller_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and lateness by month, category and customer state, with every subtotal."""
     market = Marketplace.open(spark, data_dir)
-    return sales.revenue_cube(
-        market.sales, market.dim_products, market.customers, market.hot_products, market.hot_customers
-    )
+    hot_ids = (market.hot_products, market.hot_customers)
+    return sales.revenue_cube(market.sales, market.dim_products, market.customers, *hot_ids)
 
 
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,6 +77,12 @@ def retention_dropoff(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.retention_dropoff(Marketplace.open(spark, data_dir).cohort_retention)
 
 
+def second_order_timing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long returning buyers take to place their second order, for timing campaigns."""
+    market = Marketplace.open(spark, data_dir)
+    return customers.second_order_timing(market.delivered_orders)
+
+
 # Sellers
 
 
@@ -132,6 +137,11 @@ def rfm_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return Marketplace.open(spark, data_dir).rfm_by_state
 
 
+def lifecycle_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buyers per state: new, active, at risk or churned, and how many ordered again."""
+    return states.lifecycle_by_state(Marketplace.open(spark, data_dir).customer_summary)
+
+
 def health_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sellers per state and health tier, with each state's share of weak sellers."""
     return states.health_by_state(Marketplace.open(spark, data_dir).seller_health)
@@ -171,8 +181,7 @@ def churn_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product categories ranked by delivered revenue."""
-    market = Marketplace.open(spark, data_dir)
-    return categories.category_revenue(market.sales, market.dim_products)
+    return categories.category_revenue(Marketplace.open(spark, data_dir).category_sales)
 
 
 def category_repeat_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,8 +196,8 @@ def top_repeat_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_opportunity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The categories where retention spending pays most: high revenue and a high repeat rate."""
-    market = Marketplace.open(spark, data_dir)
-    revenue = categories.category_revenue(market.sales, market.dim_products)
+    market = Marketplace.open(spark, data_dir).store("category_sales")
+    revenue = categories.category_revenue(market.category_sales)
     return categories.category_opportunity(revenue, market.category_repeat_rate)
 
 
@@ -200,6 +209,12 @@ def category_review_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def product_review_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's number of reviews, mean score and share of negative ones."""
+    market = Marketplace.open(spark, data_dir)
+    return categories.product_review_scores(market.ordered_items, market.stg_order_reviews)
+
+
 def freight_weight_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Freight cost fitted against product weight in each category."""
     market = Marketplace.open(spark, data_dir)
@@ -214,8 +229,7 @@ def photo_count_effect(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Categories that are bought together, for bundles and cross-category offers."""
-    market = Marketplace.open(spark, data_dir)
-    return categories.category_bundles(market.sales, market.dim_products)
+    return categories.category_bundles(Marketplace.open(spark, data_dir).category_sales)
 
 
 # Logistics
@@ -237,6 +251,11 @@ def approx_delivery_percentiles(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+def late_delivery_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each seller's late items were held up by the seller or by the carrier."""
+    return logistics.late_delivery_causes(Marketplace.open(spark, data_dir).ordered_items)
+
+
 def seller_move_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """A seller's delivery performance in the 90 days before and after each change of address."""
     market = Marketplace.open(spark, data_dir)

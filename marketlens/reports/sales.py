@@ -1,6 +1,7 @@
 """Revenue, orders and payments: headline figures, months and their breakdowns.
 
-``sales`` always means the completed sales of ``marketlens.star.facts``.
+``sales`` always means the completed sales of ``marketlens.star.facts``. ``tallies`` are those sales
+weighted by their reviews, either item by item or summed by order.
 """
 
 from collections.abc import Collection, Sequence
@@ -78,9 +79,9 @@ def weigh_by_reviews(
 
 
 def tallies_by_order(weighted: DataFrame) -> DataFrame:
-    """Weighted sales summed per order and customer id, so that fewer rows meet the customers."""
+    """Weighted sales summed per order, or per version of it where its rows disagree."""
     totals = [F.sum(name).alias(name) for name in TALLIES]
-    return weighted.groupBy("order_id", "customer_id").agg(*totals)
+    return weighted.groupBy("order_id", "customer_id", PURCHASED_AT, "delivery_days").agg(*totals)
 
 
 def late_pct() -> Column:
@@ -116,12 +117,11 @@ def repeat_purchase_rate(history: DataFrame) -> DataFrame:
     )
 
 
-def kpi_overview(weighted: DataFrame, customers: DataFrame, history: DataFrame) -> DataFrame:
+def kpi_overview(tallies: DataFrame, customers: DataFrame, history: DataFrame) -> DataFrame:
     """One row of headline figures. ``avg_order_value`` is the mean price of an item."""
     repeat_pct = repeat_purchase_rate(history).select("repeat_pct").scalar()
     return (
-        tallies_by_order(weighted)
-        .join(customers.select("customer_id", PERSON), "customer_id")
+        tallies.join(customers.select("customer_id", PERSON), "customer_id")
         .agg(
             F.count_distinct("order_id").alias("total_orders"),
             F.count_distinct(PERSON).alias("unique_customers"),
@@ -134,10 +134,10 @@ def kpi_overview(weighted: DataFrame, customers: DataFrame, history: DataFrame)
     )
 
 
-def monthly_revenue(weighted: DataFrame) -> DataFrame:
+def monthly_revenue(tallies: DataFrame) -> DataFrame:
     """One row per month with sales: orders, revenue and review score."""
     return (
-        _with_month(weighted)
+        _with_month(tallies)
         .groupBy("month")
         .agg(
             F.count_distinct("order_id").alias("orders"),
@@ -176,7 +176,8 @@ def revenue_cube(
     """
     dimensions = ["month", "category", "state"]
     category = F.col("product_category_name_english").alias("category")
-    placed = left_join(sales, customers.select("customer_id", "state"), "customer_id", hot_customers)
+    states = customers.select("customer_id", "state")
+    placed = left_join(sales, states, "customer_id", hot_customers)
     placed = left_join(placed, products.select("product_id", category), "product_id", hot_products)
     amounts = {
         "items": F.lit(1),

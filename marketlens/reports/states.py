@@ -18,6 +18,7 @@ from marketlens.functions.rounding import (
     percent_where,
     ratio,
 )
+from marketlens.marts.customers import LIFECYCLE_SEGMENTS
 from marketlens.marts.rfm import SEGMENTS, needs_winback
 from marketlens.marts.sellers import TIERS
 from marketlens.operators.joins import join_summary
@@ -70,7 +71,7 @@ def demand_and_supply(
 
 
 def state_scorecard(
-    weighted: DataFrame,
+    tallies: DataFrame,
     customers: DataFrame,
     sellers: DataFrame,
     health: DataFrame,
@@ -80,7 +81,7 @@ def state_scorecard(
 ) -> DataFrame:
     """One row per state for the map. Here ``churn_rate_pct`` is the share of one-time buyers."""
     service = (
-        sales_reports.tallies_by_order(_timed(weighted))
+        _timed(tallies)
         .join(customers.select("customer_id", "state"), "customer_id")
         .groupBy("state")
         .agg(
@@ -127,6 +128,21 @@ def rfm_by_state(segments: DataFrame, addresses: DataFrame, shown: int = 4) -> D
     )
 
 
+def lifecycle_by_state(summary: DataFrame) -> DataFrame:
+    """Persons by their latest state: how many are in each lifecycle segment, and who came back."""
+    segment, came_back = F.col("customer_segment"), F.col("total_orders") > 1
+    return (
+        summary.where(F.col("state").isNotNull())
+        .groupBy("state")
+        .agg(
+            F.count("*").alias("customers"),
+            *[F.count_if(segment == name).alias(name) for name in LIFECYCLE_SEGMENTS],
+            F.count_if(came_back).alias("repeat_customers"),
+            percent_where(came_back).alias("repeat_pct"),
+        )
+    )
+
+
 def health_by_state(health: DataFrame) -> DataFrame:
     """Current sellers per state and tier, with the share that is at risk or critical."""
     tier = F.col("health_tier")

@@ -22,6 +22,11 @@ def overall(aggregate: Column, *per: str) -> Column:
     return aggregate.over(Window.partitionBy(*per))
 
 
+def so_far(aggregate: Column, *order_by: str) -> Column:
+    """An aggregate over the row and all that come before it in the given order."""
+    return aggregate.over(Window.orderBy(*order_by))
+
+
 def fitted_lines(rows: DataFrame, label: str, lines: Mapping[str, tuple[str, str]]) -> DataFrame:
     """One row per entry of ``lines``, a name and its ``(y, x)`` columns, even for an empty table.
 

@@ -15,6 +15,7 @@ from marketlens.staging.models import ORDER_TIMES
 from marketlens.star.columns import ADDRESS, DELIVERED_AT, PROMISED_AT, PURCHASED_AT
 
 SENTIMENTS = ("positive", "neutral", "negative")
+NEUTRAL_SCORE = 3
 
 # How many of the newest orders are tried for the analysis date before all of them are.
 NEWEST_ORDERS = 200
@@ -80,7 +81,8 @@ def fact_reviews(reviews: DataFrame, orders: DataFrame, hot_ids: Collection[str]
     A review without a score counts as negative.
     """
     score = F.col("review_score")
-    sentiment = first_match({"positive": score >= 4, "neutral": score == 3}, "negative")
+    rules = {"positive": score > NEUTRAL_SCORE, "neutral": score == NEUTRAL_SCORE}
+    sentiment = first_match(rules, "negative")
     return left_join(reviews, orders.select("order_id", "customer_id"), "order_id", hot_ids).select(
         "review_id",
         "order_id",

@@ -13,6 +13,7 @@ from marketlens.sources.schemas import TEXT, TIME, columns
 from marketlens.staging.models import address
 from marketlens.star.columns import ADDRESS
 from marketlens.storage.incremental import IncrementalTable
+from marketlens.storage.scratch import materialize
 
 SNAPSHOT_SCHEMA = columns(
     scd_id=TEXT,
@@ -49,22 +50,26 @@ class SellerHistory:
         last_run = self.last_run() or datetime.min
         new_runs = [time for time in extraction_times(raw_extracts) if time > last_run]
         if new_runs:
-            self._merge(_cleaned(raw_extracts), new_runs)
+            self._commit(_versions(_cleaned(raw_extracts), new_runs, self.read()), new_runs[-1])
 
     def merge_current(self, sellers: DataFrame, run_time: datetime | None = None) -> None:
         """Merge the staged current sellers at ``run_time``, by default a day after the last run.
 
-        Repeating the last run changes nothing, and an earlier time is refused.
+        If no seller has changed, nothing is stored and the last run stays what it was. Changes
+        cannot be dated at or before the last run.
         """
         last_run = self.last_run()
         run_time = run_time or _run_after(last_run)
-        if last_run and run_time < last_run:
-            raise ValueError(f"The history runs to {last_run}; cannot merge at {run_time}.")
-        self._merge(sellers.withColumn("extracted_at", utc_literal(run_time)), [run_time])
-
-    def _merge(self, extracts: DataFrame, run_times: Sequence[datetime]) -> None:
-        changes = _versions(extracts, run_times, self.read())
-        self._table.upsert(changes, commit=(run_times[-1] - datetime.min) // TICK)
+        extract = sellers.withColumn("extracted_at", utc_literal(run_time))
+        changes = materialize(_versions(extract, [run_time], self.read()))
+        if changes.isEmpty():
+            return
+        if last_run and run_time <= last_run:
+            raise ValueError(f"The history runs to {last_run}; cannot change it at {run_time}.")
+        self._commit(changes, run_time)
+
+    def _commit(self, changes: DataFrame, run_time: datetime) -> None:
+        self._table.upsert(changes, commit=(run_time - datetime.min) // TICK)
 
 
 def replay_history(raw_extracts: DataFrame, sellers: DataFrame) -> DataFrame:

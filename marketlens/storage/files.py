@@ -17,6 +17,10 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The absolute address, which is the same however the path was spelled."""
+        return self._system.makeQualified(self._handle).toString()
+
     def exists(self) -> bool:
         return self._system.exists(self._handle)
 

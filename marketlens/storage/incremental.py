@@ -9,6 +9,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from marketlens.operators.joins import join_summary
 from marketlens.operators.rows import no_rows
 from marketlens.storage.files import Location
+from marketlens.storage.warehouse import write_parquet
 
 VERSION = "_version"
 FULL, CHANGES = "full", "changes"
@@ -19,7 +20,8 @@ class IncrementalTable:
 
     Each commit adds a numbered folder and touches no other, so a job that stops half-way leaves
     the previous state readable, and a commit that is repeated is ignored. Most folders hold only
-    the changed rows; after ``compact_after`` of those, a new full copy is written as well.
+    the changed rows; after ``compact_after`` of those, a new full copy is written as well. Folders
+    older than the newest full copy are no longer read, and their owner may remove them.
 
     Keys of upserted rows must not be null. A row that fails ``keep`` withdraws its key.
     """
@@ -46,37 +48,40 @@ class IncrementalTable:
         live = self._live_folders()
         return _number(live[-1]) if live else None
 
-    def upsert(self, rows: DataFrame, commit: int, version: Column | None = None) -> bool:
-        """Replace the stored rows of each key in ``rows``; false if ``commit`` is already stored.
+    def has_commit(self, commit: int) -> bool:
+        """Whether this commit, or a later one, is complete."""
+        last = self.last_commit()
+        return last is not None and commit <= last
+
+    def upsert(self, rows: DataFrame, commit: int, version: Column | None = None) -> None:
+        """Replace the stored rows of each key in ``rows``, unless ``commit`` is already stored.
 
         Of the rows of one key, the one with the highest ``version`` counts, whenever it came; by
         default that is the latest commit's. The first commit stores its rows as they are.
         """
+        if self.has_commit(commit):
+            return
         live = self._live_folders()
-        if live and commit <= _number(live[-1]):
-            return False
         version = F.lit(commit) if version is None else version
         content = rows.select(*self._columns, version.cast("bigint").alias(VERSION))
         if not live:
             self._write(content.where(self._keep), commit, FULL)
-            return True
+            return
         self._write(content, commit, CHANGES)
         if len(live) >= self._compact_after:
             self._write(self._current_rows(), commit, FULL)
-        return True
 
     def read(self) -> DataFrame:
         """The table as of its newest complete commit."""
         return self._current_rows().select(*self._columns)
 
-    def superseded(self) -> list[str]:
-        """Folders that no new reader needs. Removing them is left to the owner's retention rule."""
-        folders, live = self._folders(), self._live_folders()
-        older = folders[: folders.index(live[0])] if live else []
-        return [f"{self._location.path}/{name}" for name in older]
+    def read_keys(self, keys: DataFrame) -> DataFrame:
+        """The current row of each of the ``keys`` that has one. Other rows are not merged."""
+        rivals = self._scan(self._live_folders()).join(keys, self._keys, "left_semi")
+        return self._winners(rivals).select(*self._columns)
 
     def _write(self, rows: DataFrame, commit: int, kind: str) -> None:
-        rows.write.mode("overwrite").parquet(f"{self._location.path}/{commit}.{kind}")
+        write_parquet(rows, f"{self._location.path}/{commit}.{kind}")
 
     def _folders(self) -> list[str]:
         names = [name for name in self._location.names() if name.endswith((FULL, CHANGES))]
@@ -107,10 +112,12 @@ class IncrementalTable:
         changed_keys = changes.select(*self._keys).distinct()
         untouched = join_summary(full, changed_keys, self._keys, "left_anti")
         rivals = join_summary(full, changed_keys, self._keys, "left_semi").unionByName(changes)
+        return untouched.unionByName(self._winners(rivals))
+
+    def _winners(self, rivals: DataFrame) -> DataFrame:
         # Inside a struct a null version is the lowest; on its own, max_by would skip the row.
         newest = F.max_by(F.struct(*rivals.columns), F.struct(VERSION)).alias("row")
-        winners = rivals.groupBy(*self._keys).agg(newest).select("row.*")
-        return untouched.unionByName(winners.where(self._keep))
+        return rivals.groupBy(*self._keys).agg(newest).select("row.*").where(self._keep)
 
 
 def _number(folder_name: str) -> int:

@@ -19,10 +19,11 @@ def table_path(folder: str, name: str) -> str:
 
 
 def write_parquet(rows: DataFrame, path: str) -> None:
-    """Write the rows in place of the folder's content."""
+    """Write the rows in place of the folder's content, and then mark the folder as complete."""
     # Ids rarely repeat, and trying to build a dictionary of them nearly doubles the time to write.
     ids = [name for name, kind in rows.dtypes if kind == "string" and name.endswith(ID_ENDINGS)]
     options = {f"parquet.enable.dictionary#{name}": False for name in ids}
+    options["mapreduce.fileoutputcommitter.marksuccessfuljobs"] = True
     rows.write.mode("overwrite").options(**options).parquet(path)
 
 

@@ -4,24 +4,28 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from marketlens.operators.joins import broadcast_if_small
 from marketlens.session import apply_defaults
 from marketlens.sources.schemas import RAW_SCHEMAS
 from marketlens.storage.incremental import IncrementalTable
+from marketlens.storage.scratch import materialize
 
 
 def read_inbox(
-    spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession, inbox: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files that arrive anywhere under ``folder``, as a stream of raw table ``name``.
+    """The Parquet files that arrive under ``<inbox>/<name>``, as a stream of that raw table.
 
     A file must be complete when it appears, so write it elsewhere and move it in.
     """
     reader = spark.readStream.schema(RAW_SCHEMAS[name]).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(f"{inbox}/{name}")
 
 
 @dataclass(frozen=True)
@@ -59,10 +63,44 @@ def keep_aggregate(
     """
     spark = aggregate.sparkSession
     table = IncrementalTable(spark, f"{folder}/table", aggregate.schema, keys, keep)
+    return _upserting(aggregate, lambda changed: changed, table, folder)
 
-    def merge(changed: DataFrame, batch_id: int) -> None:
-        if not table.upsert(changed, batch_id):
-            # The stream's state advances only when the batch is computed.
-            changed.write.format("noop").mode("overwrite").save()
 
-    return LiveTable(folder, aggregate, merge, table.read)
+def keep_totals(
+    stream: DataFrame,
+    totals_of: Callable[[DataFrame], DataFrame],
+    schema: StructType,
+    keys: Sequence[str],
+    folder: str,
+) -> LiveTable:
+    """Store sums by adding the ``totals_of`` each batch to the stored rows of the same keys.
+
+    Unlike a streaming aggregate, a batch is summed by an ordinary job. It can therefore shrink its
+    rows before it joins them to a static table, and have hot keys split.
+    """
+    table = IncrementalTable(stream.sparkSession, f"{folder}/table", schema, keys)
+    summed = [field for field in schema if field.name not in keys]
+    sums = [F.sum(field.name).cast(field.dataType).alias(field.name) for field in summed]
+
+    def new_totals(batch: DataFrame) -> DataFrame:
+        added = materialize(totals_of(batch))
+        earlier = table.read_keys(broadcast_if_small(added))
+        return earlier.unionByName(added).groupBy(*keys).agg(*sums)
+
+    return _upserting(stream, new_totals, table, folder)
+
+
+def _upserting(
+    stream: DataFrame,
+    changes_of: Callable[[DataFrame], DataFrame],
+    table: IncrementalTable,
+    folder: str,
+) -> LiveTable:
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        if table.has_commit(batch_id):
+            # The stream's own state advances only when the batch is computed.
+            batch.write.format("noop").mode("overwrite").save()
+        else:
+            table.upsert(changes_of(batch), batch_id)
+
+    return LiveTable(folder, stream, merge, table.read)

@@ -1,20 +1,21 @@
 """Tables kept from the streams of order items and payments."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from marketlens.functions.labels import first_match
 from marketlens.functions.rounding import total_money
 from marketlens.functions.times import month_label, month_start
+from marketlens.operators.joins import broadcast_if_small
 from marketlens.quality.anomalies import is_mismatched, order_balances
 from marketlens.sources.schemas import TEXT, WHOLE, columns
 from marketlens.staging.models import stg_order_items, stg_order_payments
 from marketlens.star.columns import PURCHASED_AT
 from marketlens.star.dimensions import categorised
 from marketlens.star.facts import is_delivered
-from marketlens.storage.incremental import IncrementalTable
-from marketlens.streaming.live_table import LiveTable, keep_aggregate
+from marketlens.storage.scratch import materialize
+from marketlens.streaming.live_table import LiveTable, keep_aggregate, keep_totals
 
 REVENUE_KEYS = ("month", "category")
 REVENUE_SCHEMA = columns(
@@ -27,28 +28,21 @@ def category_revenue(
 ) -> LiveTable:
     """Items, revenue and freight of delivered orders by purchase month and category.
 
-    ``orders`` are the staged orders and ``products`` the product dimension; both are static. The
-    stored totals are the only state: each batch is summed as a batch job, where a hot order or
-    product can be split, and added to the totals that it touches.
+    ``orders`` are the staged orders and ``products`` the product dimension. Both are static, and
+    are only scanned, not shuffled, as long as a batch is small enough to be broadcast to them.
     """
-    table = IncrementalTable(orders.sparkSession, f"{folder}/table", REVENUE_SCHEMA, REVENUE_KEYS)
     delivered = orders.where(is_delivered() & F.col(PURCHASED_AT).isNotNull())
     months = delivered.select("order_id", month_start(PURCHASED_AT).alias("month"))
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        items = stg_order_items(batch).select(
-            "order_id",
-            "product_id",
-            F.lit(1).alias("items"),
-            F.col("price").alias("revenue"),
-            F.col("freight_value").alias("freight"),
-        )
-        sold = months.join(items, "order_id").join(categorised(products), "product_id")
-        added = _totals(sold).withColumn("month", month_label("month"))
-        totals = table.read().unionByName(added.withColumn("is_new", F.lit(True)), True)
-        table.upsert(_totals(totals, F.max("is_new").alias("is_new")).where("is_new"), batch_id)
+    def totals_of(batch: DataFrame) -> DataFrame:
+        amounts = {"items": F.lit(1), "revenue": F.col("price"), "freight": F.col("freight_value")}
+        items = _totals(stg_order_items(batch).withColumns(amounts), "order_id", "product_id")
+        items = broadcast_if_small(materialize(items))
+        categories = categorised(products).join(items, "product_id", "left_semi")
+        sold = months.join(items, "order_id").join(categories, "product_id")
+        return _totals(sold, *REVENUE_KEYS).withColumn("month", month_label("month"))
 
-    return LiveTable(folder, raw_items, merge, table.read)
+    return keep_totals(raw_items, totals_of, REVENUE_SCHEMA, REVENUE_KEYS, folder)
 
 
 def unbalanced_orders(raw_payments: DataFrame, raw_items: DataFrame, folder: str) -> LiveTable:
@@ -69,10 +63,9 @@ def unbalanced_orders(raw_payments: DataFrame, raw_items: DataFrame, folder: str
     return keep_aggregate(findings, ["order_id"], folder, keep=F.col("finding").isNotNull())
 
 
-def _totals(rows: DataFrame, *extra: Column) -> DataFrame:
-    return rows.groupBy(*REVENUE_KEYS).agg(
+def _totals(rows: DataFrame, *keys: str) -> DataFrame:
+    return rows.groupBy(*keys).agg(
         F.sum("items").alias("items"),
         total_money("revenue").alias("revenue"),
         total_money("freight").alias("freight"),
-        *extra,
     )

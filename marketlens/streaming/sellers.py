@@ -1,17 +1,27 @@
 """Seller tables kept from the streams of extracts and reviews."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
 from marketlens.functions.text import surrogate_key
+from marketlens.operators.joins import broadcast_if_small
+from marketlens.sources.schemas import TEXT, WHOLE, columns
 from marketlens.staging.models import typed_reviews
 from marketlens.star.columns import PURCHASED_AT
-from marketlens.star.facts import is_valid_review
+from marketlens.star.facts import NEUTRAL_SCORE, is_valid_review
 from marketlens.star.seller_history import SellerHistory
+from marketlens.storage.scratch import materialize
 from marketlens.storage.warehouse import Warehouse
-from marketlens.streaming.live_table import LiveTable, keep_aggregate
+from marketlens.streaming.live_table import LiveTable, keep_totals
 
 PERIOD, PERIOD_STEP = "90 days", "30 days"
+PERIOD_KEYS = ("seller_id", "period_start")
+PERIOD_SCHEMA = columns(
+    seller_id=TEXT, period_start=DateType(), reviews=WHOLE, negative_reviews=WHOLE, score_sum=WHOLE
+)
 
 
 def seller_snapshot(raw_extracts: DataFrame, folder: str) -> LiveTable:
@@ -40,22 +50,40 @@ def seller_review_trend(raw_reviews: DataFrame, fact: DataFrame, folder: str) ->
         .groupBy("order_id", "seller_id")
         .agg(F.min(PURCHASED_AT).alias(PURCHASED_AT))
     )
-    # Every batch reads the static side anew, so it is computed once and stored.
-    sellers_of_orders = Warehouse(fact.sparkSession).replace("sellers_of_orders", sellers_of_orders)
+    # Every batch scans the static side, so it is computed once and stored.
+    sold = Warehouse(fact.sparkSession, folder).replace("sellers_of_orders", sellers_of_orders)
 
     score, created = F.col("review_score"), F.col("review_creation_date")
     reviews = typed_reviews(raw_reviews).where(score.isNotNull() & created.isNotNull())
-    periods = (
-        reviews.select(surrogate_key(*reviews.columns).alias("digest"), "order_id", score, created)
-        .dropDuplicates(["digest"])
-        .join(sellers_of_orders, "order_id")
-        .where(is_valid_review())
-        .groupBy("seller_id", F.window(created, PERIOD, PERIOD_STEP).alias("period_start"))
-        .agg(
-            F.count("*").alias("reviews"),
-            F.count_if(score < 3).alias("negative_reviews"),
-            F.avg(score).alias("avg_review_score"),
+    new_reviews = reviews.select(
+        surrogate_key(*reviews.columns).alias("digest"),
+        "order_id",
+        F.to_date(created).alias("day"),
+        score,
+    ).dropDuplicates(["digest"])
+
+    def totals_of(batch: DataFrame) -> DataFrame:
+        counts = {
+            "reviews": F.count("*"),
+            "negative_reviews": F.count_if(score < NEUTRAL_SCORE),
+            "score_sum": F.sum(score),
+        }
+        by_day = batch.groupBy("order_id", "day").agg(
+            *[count.alias(name) for name, count in counts.items()]
         )
-        .withColumn("period_start", F.to_date("period_start.start"))
-    )
-    return keep_aggregate(periods, ["seller_id", "period_start"], folder)
+        period = F.window(F.col("day").cast("timestamp_ntz"), PERIOD, PERIOD_STEP)
+        return (
+            sold.join(broadcast_if_small(materialize(by_day)), "order_id")
+            .where(is_valid_review("day"))
+            .withColumn("period", period)
+            .groupBy("seller_id", F.to_date("period.start").alias("period_start"))
+            .agg(*[F.sum(name).alias(name) for name in counts])
+        )
+
+    totals = keep_totals(new_reviews, totals_of, PERIOD_SCHEMA, PERIOD_KEYS, folder)
+
+    def read() -> DataFrame:
+        mean_score = F.col("score_sum") / F.col("reviews")
+        return totals.read().withColumn("avg_review_score", mean_score).drop("score_sum")
+
+    return replace(totals, read=read)

@@ -1,10 +1,13 @@
-"""Comparing a Spark result with what DuckDB computes from the same Parquet tables."""
+"""Looking at Spark results, and comparing them with what DuckDB computes from the same tables."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from marketlens.definitions import definition_sql
 from marketlens.sources.schemas import RAW_SCHEMAS
@@ -50,6 +53,19 @@ def by_key(table: DataFrame, key: str, *columns: str) -> dict:
     return found
 
 
+def plan_of(table: DataFrame, mode: str = "formatted") -> str:
+    """The text of the table's physical plan."""
+    with redirect_stdout(io.StringIO()) as text:
+        table.explain(mode=mode)
+    return text.getvalue()
+
+
+def largest_task_share(table: DataFrame) -> float:
+    """The largest share of the table's rows that one task of its last stage produces."""
+    tasks = table.select("*", F.spark_partition_id().alias("task")).toArrow()["task"]
+    return max(tasks.value_counts().field("counts").to_pylist()) / len(tasks)
+
+
 def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     """Both hold the same rows equally often; doubles may differ in their last digits."""
     pairs = zip(sorted(actual, key=_sort_key), sorted(expected, key=_sort_key), strict=False)

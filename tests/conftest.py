@@ -1,7 +1,7 @@
 """The Spark session and the folders of raw tables that all tests share."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
 
 import pytest
 from pyspark.sql import SparkSession
@@ -15,6 +15,8 @@ from tests.tables import Source, write_tables
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.driver.memory": "8g",
+        # The tests run thousands of tiny jobs, for which the optimising compiler only costs time.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.log.level": "ERROR",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
@@ -51,6 +53,35 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture
+def configure(spark: SparkSession) -> Iterator[Callable[[Mapping[str, str]], None]]:
+    """A function that changes session settings until the end of the test."""
+    earlier = {}
+
+    def change(settings: Mapping[str, str]) -> None:
+        for key, value in settings.items():
+            earlier.setdefault(key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in earlier.items():
+        spark.conf.set(key, value)
+
+
+@pytest.fixture
+def as_on_a_cluster(configure: Callable[[Mapping[str, str]], None]) -> None:
+    """Scale Spark's size thresholds down, so that it treats a test's tables as very large."""
+    configure(
+        {
+            "spark.sql.shuffle.partitions": "32",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        }
+    )
+
+
 @pytest.fixture
 def source(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Source:
     """Empty raw tables for the test to fill by hand."""
