@@ -12,7 +12,13 @@ from pyspark.sql import DataFrame
 
 from marketlens.catalogue import QUERIES
 from marketlens.plans import layers
-from marketlens.plans.marketplace import Marketplace
+from marketlens.plans.marketplace import (
+    MART_TABLES,
+    STAGING_VIEWS,
+    STAR_TABLES,
+    Marketplace,
+    marketplace_in,
+)
 from marketlens.plans.output import Output
 from marketlens.plans.refresh import DailyRefresh, RefreshOptions, succeeded
 from marketlens.quality.suites import RAW_VALUE_RULES
@@ -81,7 +87,7 @@ def _queries(_arguments: Namespace) -> int:
 
 
 def _query(arguments: Namespace) -> int:
-    """Run one query on the raw tables, and show or save its result."""
+    """Run one query, and show or save its result."""
     query, spark = QUERIES[arguments.name], build_session()
     stores = "output_dir" in inspect.signature(query).parameters
     result = query(spark, arguments.tables, **({"output_dir": arguments.output} if stores else {}))
@@ -91,6 +97,14 @@ def _query(arguments: Namespace) -> int:
     return OK
 
 
+def _sql(arguments: Namespace) -> int:
+    """Run Spark SQL on the staging views, dimensions, facts and marts."""
+    spark = build_session()
+    marketplace_in(spark, arguments.tables).create_views(*STAGING_VIEWS, *STAR_TABLES, *MART_TABLES)
+    spark.sql(arguments.statement).show(arguments.rows, truncate=False)
+    return OK
+
+
 def _stream(arguments: Namespace) -> int:
     """Merge the files that have arrived in an inbox into a live table."""
     feeds = Feeds(arguments.inbox, Marketplace.open(build_session(), arguments.tables))
@@ -164,9 +178,11 @@ def _parser() -> ArgumentParser:
 
     query = add("query", _query)
     query.add_argument("name", choices=QUERIES, metavar="name", help="see the queries command")
-    query.add_argument("tables", help=tables)
+    query.add_argument("tables", help="raw tables; for a report, also a refresh's output folder")
     query.add_argument("--output", help="folder for the result and all that the query stores")
 
+    sql = add("sql", _sql, tables="output folder of a refresh, or raw tables", statement="the SQL")
+
     stream = add("stream", _stream)
     stream.add_argument("name", choices=JOBS)
     stream.add_argument("inbox", help="folder in which each arriving table has its own folder")
@@ -174,6 +190,6 @@ def _parser() -> ArgumentParser:
     stream.add_argument("output", help="folder for the live table and the stream's progress")
     stream.add_argument("--every", help="keep running, with a batch every e.g. '5 minutes'")
 
-    for shows_rows in (query, stream):
+    for shows_rows in (query, sql, stream):
         shows_rows.add_argument("--rows", type=int, default=20, help="number of rows to show")
     return parser

@@ -1,4 +1,4 @@
-"""The exports over a folder of raw tables.
+"""The exports over a folder of raw tables, or over an output folder of the daily job.
 
 Each writes under ``output_dir``, by default a new folder in the shared space, and returns what it
 wrote, read back.
@@ -12,7 +12,7 @@ from marketlens.exports import customers, dashboard, sellers
 from marketlens.marts.rfm import WINBACK_SEGMENTS
 from marketlens.operators.rows import union_all
 from marketlens.plans import layers
-from marketlens.plans.marketplace import Marketplace
+from marketlens.plans.marketplace import marketplace_in
 from marketlens.plans.output import Output
 from marketlens.reports.sellers import seller_priority_list
 from marketlens.storage.scratch import materialize
@@ -22,28 +22,28 @@ def dashboard_document(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write the dashboard's JSON document, and list every number in it."""
-    market = Marketplace.open(spark, data_dir).share_facts()
+    market = marketplace_in(spark, data_dir).share_facts()
     market.store("delivered_orders", "seller_health").store("purchase_history")
     return dashboard.figures(layers.publish_document(market, Output(spark, output_dir)))
 
 
 def seller_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the daily alert, and list the declining and inactive sellers in it."""
-    return layers.publish_alert(Marketplace.open(spark, data_dir), Output(spark, output_dir))
+    return layers.publish_alert(marketplace_in(spark, data_dir), Output(spark, output_dir))
 
 
 def export_customers_json(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write the win-back list as JSON, for the dashboard and for campaigns."""
-    return layers.publish_winback_list(Marketplace.open(spark, data_dir), Output(spark, output_dir))
+    return layers.publish_winback_list(marketplace_in(spark, data_dir), Output(spark, output_dir))
 
 
 def export_customers_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write the win-back list as one CSV download per segment and state."""
-    market = Marketplace.open(spark, data_dir)
+    market = marketplace_in(spark, data_dir)
     folder = Output(spark, output_dir).published("customer_downloads")
     customers.write_downloads(customers.winback_list(market.rfm_segments, market.addresses), folder)
     return union_all(customers.read_download(spark, folder, name) for name in WINBACK_SEGMENTS)
@@ -53,7 +53,7 @@ def export_sellers_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write the standard selections of sellers as CSV downloads, in priority order."""
-    market, output = Marketplace.open(spark, data_dir), Output(spark, output_dir)
+    market, output = marketplace_in(spark, data_dir), Output(spark, output_dir)
     ranked = materialize(seller_priority_list(market.seller_health, market.current_sellers))
 
     def export(name: str) -> DataFrame:

@@ -18,6 +18,12 @@ def first_match(rules: Mapping[str, Column], otherwise: str | None = None) -> Co
     return chosen.otherwise(otherwise)
 
 
+def looked_up(labels: Mapping[str, str], column: str) -> Column:
+    """The label that ``labels`` gives for the column's value; null if it gives none."""
+    table = F.map_from_arrays(F.lit(list(labels)), F.lit(list(labels.values())))
+    return F.try_element_at(table, F.col(column))
+
+
 def place_in(labels: Sequence[str], column: str) -> Column:
     """The place of the column's value among ``labels``, from 1; 0 if it is not among them."""
     return F.array_position(F.lit(list(labels)), F.col(column))

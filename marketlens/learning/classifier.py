@@ -74,11 +74,13 @@ def fit(examples: DataFrame, outcome: str, features: Features) -> PipelineModel:
     alike = union_all([labelled, blanks]).withColumns(steps).groupBy(*labelled.columns).count()
     training = materialize(_with_inputs(alike, features))
 
-    inputs = [*[f"input_{name}" for name in features.numbers], "input_indicators"]
-    encoders = [
-        CountVectorizer(inputCol="input_labels", outputCol=inputs[-1], vocabSize=MOST_LABELS),
-        VectorAssembler(inputCols=inputs, outputCol="features"),
-    ]
+    inputs, encoders = [f"input_{name}" for name in features.numbers], []
+    if features.labels:
+        inputs.append("input_indicators")
+        encoders.append(
+            CountVectorizer(inputCol="input_labels", outputCol=inputs[-1], vocabSize=MOST_LABELS)
+        )
+    encoders.append(VectorAssembler(inputCols=inputs, outputCol="features"))
     encoding = Pipeline(stages=encoders).fit(training)
     total, hits = training.agg(F.sum("count"), F.sum(F.col("count") * F.col("label"))).first()
     regression = GeneralizedLinearRegression(
@@ -121,4 +123,4 @@ def prediction_quality(scored: DataFrame, outcome: str) -> DataFrame:
 def _with_inputs(examples: DataFrame, features: Features) -> DataFrame:
     numbers = {f"input_{name}": F.coalesce(name, F.lit(0.0)) for name in features.numbers}
     labels = [F.concat_ws("=", F.lit(name), F.col(name).cast("string")) for name in features.labels]
-    return examples.withColumns({**numbers, "input_labels": F.array(F.lit("any"), *labels)})
+    return examples.withColumns({**numbers, "input_labels": F.array(*labels)})

@@ -1,4 +1,4 @@
-"""The learned models over a folder of raw tables.
+"""The learned models over a folder of raw tables, or over an output folder of the daily job.
 
 Those that store a model do so under ``output_dir``, by default a new folder in the shared space.
 """
@@ -13,7 +13,7 @@ from marketlens.learning import (
     repeat_purchase,
     seller_churn,
 )
-from marketlens.plans.marketplace import Marketplace
+from marketlens.plans.marketplace import marketplace_in
 from marketlens.plans.output import Output
 
 
@@ -22,14 +22,14 @@ def customer_clusters(
 ) -> DataFrame:
     """Six buyer segments learned from recency, frequency and spend."""
     folder = Output(spark, output_dir).model("customer_clusters")
-    return clusters.customer_clusters(Marketplace.open(spark, data_dir).rfm_segments, folder)
+    return clusters.customer_clusters(marketplace_in(spark, data_dir).rfm_segments, folder)
 
 
 def repeat_purchase_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Each buyer's probability of ordering again within 120 days of their first order."""
-    market = Marketplace.open(spark, data_dir)
+    market = marketplace_in(spark, data_dir)
     examples = repeat_purchase.first_order_examples(
         market.delivered_orders,
         market.stg_order_items,
@@ -45,7 +45,7 @@ def late_delivery_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Each order's probability, at the time of purchase, of arriving after its promised date."""
-    market = Marketplace.open(spark, data_dir)
+    market = marketplace_in(spark, data_dir)
     examples = late_delivery.order_examples(
         market.delivered_orders,
         market.ordered_items,
@@ -61,14 +61,14 @@ def seller_churn_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Each active seller's probability of going 90 days without an order."""
-    market = Marketplace.open(spark, data_dir)
+    market = marketplace_in(spark, data_dir)
     examples = seller_churn.seller_examples(market.ordered_items, market.as_of)
     return seller_churn.predict_churn(examples, Output(spark, output_dir).model("seller_churn"))
 
 
 def nurture_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five products for each buyer in the nurture campaign, from what similar buyers purchased."""
-    market = Marketplace.open(spark, data_dir).store("delivered_orders")
+    market = marketplace_in(spark, data_dir).store("delivered_orders")
     bought = recommendations.purchases(
         market.delivered_orders, market.stg_order_items, market.dim_products
     )

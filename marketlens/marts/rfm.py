@@ -5,16 +5,24 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions.labels import first_match
+from marketlens.functions.labels import first_match, looked_up
 from marketlens.functions.rounding import ratio
 from marketlens.functions.times import calendar_months, month_start, utc_literal, whole_days
 from marketlens.operators.ranking import with_approximate_tiles, with_tiles
 from marketlens.star.columns import PERSON
 
-# Segments from best to worst, which is the order that the dashboard shows them in.
-SEGMENTS = ("champions", "loyal_customers", "promising", "potential_loyalists", "at_risk", "lost")
+# Segments from best to worst, which is the order that the dashboard shows, with their campaigns.
+CAMPAIGN_OF_SEGMENT = {
+    "champions": "loyalty_reward",
+    "loyal_customers": "loyalty_reward",
+    "promising": "nurture",
+    "potential_loyalists": "nurture",
+    "at_risk": "winback",
+    "lost": "reactivation",
+}
+SEGMENTS = tuple(CAMPAIGN_OF_SEGMENT)
 WINBACK_SEGMENTS = ("at_risk", "lost")
-CAMPAIGNS = ("second_purchase", "winback", "reactivation", "nurture", "loyalty_reward")
+CAMPAIGNS = ("second_purchase", *dict.fromkeys(CAMPAIGN_OF_SEGMENT.values()))
 
 # Days after a first order in which the buyer is invited to place a second.
 SECOND_PURCHASE_DAYS = (30, 60)
@@ -81,17 +89,9 @@ def needs_winback() -> Column:
 
 def rfm_segments(scores: DataFrame, as_of: datetime | None) -> DataFrame:
     """One row per scored person, with tenure, mean score, segment and campaign."""
-    segment = F.col("rfm_segment")
-    in_second_purchase_days = F.col("recency_days").between(*SECOND_PURCHASE_DAYS)
-    campaign = first_match(
-        {
-            "second_purchase": (F.col("frequency") == 1) & in_second_purchase_days,
-            "winback": segment == "at_risk",
-            "reactivation": segment == "lost",
-            "nurture": segment.isin("promising", "potential_loyalists"),
-        },
-        "loyalty_reward",
-    )
+    is_due = (F.col("frequency") == 1) & F.col("recency_days").between(*SECOND_PURCHASE_DAYS)
+    usual = looked_up(CAMPAIGN_OF_SEGMENT, "rfm_segment")
+    campaign = F.when(is_due, "second_purchase").otherwise(usual)
     return scores.select(
         PERSON,
         "cohort_month",

@@ -15,7 +15,7 @@ from marketlens.functions.labels import first_match
 from marketlens.functions.rounding import as_units, nearest_whole, percent, ratio
 from marketlens.functions.times import days, month_start, utc_literal, whole_days
 from marketlens.operators.joins import join_summary
-from marketlens.operators.rows import union_all
+from marketlens.operators.rows import union_all, with_computed_once
 from marketlens.star.columns import PURCHASED_AT
 from marketlens.star.facts import is_delivered, is_valid_review
 from marketlens.storage.scratch import materialize
@@ -279,9 +279,8 @@ def _score_in_tenths(period: str, policy: HealthPolicy) -> Column:
 
 
 def _with_health(measures: DataFrame, policy: HealthPolicy) -> DataFrame:
-    scored = measures.withColumns(
-        {period + "tenths": _score_in_tenths(period, policy) for period in (ALL_TIME, RECENT)}
-    )
+    tenths = {period + "tenths": _score_in_tenths(period, policy) for period in (ALL_TIME, RECENT)}
+    scored = with_computed_once(measures, tenths)
     score = F.col("tenths") / 10
     delta = (F.col("recent_tenths") - F.col("tenths")) / 10
     tiers = {

@@ -1,19 +1,15 @@
 """Joins that stay balanced when one key holds much of a table."""
 
 from collections.abc import Collection, Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.storage.files import Location
-
 ANY_NUMBER_OF_PARTITIONS = 2**24
 BROADCAST_ROW_LIMIT = 500_000
 
-# A key with this many rows is hot. A table within these limits is no burden for one task anyway.
+# A key with this many rows is hot.
 HOT_KEY_ROWS = 10_000
-SMALL_TABLE_FILES, SMALL_TABLE_BYTES = 16, 4 * 2**20
 
 
 def join_summary(
@@ -31,13 +27,11 @@ def join_summary(
 
 def hot_keys(table: DataFrame, key: str, most: int = 100) -> list:
     """The ``most`` common values of ``key`` among those that are hot, from one sketched scan."""
-    files = table.inputFiles()
-    if 0 < len(files) <= SMALL_TABLE_FILES:
-        size = sum(Location(table.sparkSession, unquote(file)).size() for file in files)
-        if size <= SMALL_TABLE_BYTES:
-            return []
-    sketch = F.call_function("approx_top_k", F.col(key), F.lit(most))
-    [common] = table.where(F.col(key).isNotNull()).agg(sketch).first()
+    keys = table.select(key).dropna()
+    if keys.rdd.getNumPartitions() <= 1:
+        # A table that a single task can read is no burden for a single task to join.
+        return []
+    [common] = keys.agg(F.call_function("approx_top_k", F.col(key), F.lit(most))).first()
     return [value for value, rows in common if rows >= HOT_KEY_ROWS]
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.rounding import whole_quotient
 from marketlens.operators.joins import broadcast_if_small
-from marketlens.operators.rows import literal_rows
+from marketlens.operators.rows import literal_rows, with_computed_once
 from marketlens.storage.scratch import materialize
 
 # Values are counted in bands of equal width on a log scale, about 22,000 in all. A whole number up
@@ -61,21 +61,23 @@ def with_tiles(rows: DataFrame, measures: Mapping[str, Column], key: str, tiles:
     takes no part in that ordering and gets no tile. The table is never sorted: the last row of each
     tile is looked up, and every row is compared with those few.
     """
-    rows = materialize(rows)
-    numbered = F.posexplode(F.array(*measures.values())).alias("measure", "value")
+    if tiles < 2:
+        raise ValueError("There must be at least two tiles.")
+    # Each measure is stored under the name of its tile, which keeps the comparisons cheap.
+    rows = materialize(rows.withColumns(dict(measures)))
+    numbered = F.posexplode(F.array(*measures)).alias("measure", "value")
     borders = _tile_borders(rows.select(numbered, F.col(key).alias("key")).dropna(), tiles)
 
-    def tile(index: int, measure: Column) -> Column:
+    def tile(index: int, value: Column) -> Column:
         passed = [
-            (measure > border.value) | ((measure == border.value) & (F.col(key) > border.key))
+            (value > border.value) | ((value == border.value) & (F.col(key) > border.key))
             for border in borders
             if border.measure == index
         ]
-        return F.when(measure.isNotNull(), _one_plus_count(passed))
+        return _one_plus_count(passed) if passed else F.lit(None).cast("int")
 
-    return rows.withColumns(
-        {name: tile(index, measure) for index, (name, measure) in enumerate(measures.items())}
-    )
+    tiled = {name: tile(index, F.col(name)) for index, name in enumerate(measures)}
+    return with_computed_once(rows, tiled)
 
 
 def with_approximate_tiles(

@@ -26,6 +26,18 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)
 
 
+def with_computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Append or replace columns so that later filters use their values, not their expressions.
+
+    Spark pushes a filter below a projection by copying an expression wherever its column is named.
+    With long expressions, the generated method outgrows what the JVM compiles and runs many times
+    slower. A filter cannot pass the generator that makes its columns.
+    """
+    values = F.struct(*[column.alias(name) for name, column in columns.items()])
+    kept = [name for name in rows.columns if name not in columns]
+    return rows.select(*kept, F.inline(F.array(values)))
+
+
 def smallest_per_key(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """One row per key: the smallest by ``columns`` in order, nulls first.
 

@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 
 from marketlens.concurrency import together
 from marketlens.exports import alert, customers, dashboard
-from marketlens.plans.marketplace import Marketplace
+from marketlens.plans.marketplace import (
+    DIMENSIONS,
+    FACTS,
+    MART_TABLES,
+    STAGING_VIEWS,
+    STAR_TABLES,
+    Marketplace,
+)
 from marketlens.plans.output import Output
 from marketlens.quality import anomalies
 from marketlens.quality.rules import Suites, Tables, evaluate, summarise
@@ -27,12 +34,6 @@ from marketlens.star.dimensions import open_versions
 
 log = logging.getLogger(__name__)
 
-STAGING_VIEWS = tuple(STAGING_SUITES)
-DIMENSIONS = ("dim_customers", "dim_products", "dim_sellers", "dim_sellers_history")
-FACTS = ("fact_orders", "fact_reviews")
-STAR_TABLES = (*DIMENSIONS, *FACTS)
-MART_TABLES = tuple(MART_SUITES)
-
 
 @dataclass(frozen=True)
 class Verdict:
@@ -89,10 +90,8 @@ def validate_raw(
 
 def publish_staging(market: Marketplace, output: Output) -> Verdict:
     """Expose the staging models as temporary views of the same names, and check them."""
-    views = market.models(*STAGING_VIEWS)
-    for name, view in views.items():
-        view.createOrReplaceTempView(name)
-    return _check(output, "staging_assertions", views, STAGING_SUITES)
+    market.create_views(*STAGING_VIEWS)
+    return _check(output, "staging_assertions", market.models(*STAGING_VIEWS), STAGING_SUITES)
 
 
 def update_seller_history(

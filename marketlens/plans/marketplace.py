@@ -12,6 +12,7 @@ from marketlens.concurrency import for_each, shared_property
 from marketlens.functions.times import utc_literal
 from marketlens.marts import cohorts, customers, rfm, sellers
 from marketlens.operators.joins import hot_keys
+from marketlens.plans.output import Output
 from marketlens.reports import categories, sales, states
 from marketlens.session import apply_defaults
 from marketlens.sources.raw import RawTables
@@ -19,8 +20,25 @@ from marketlens.staging import models as staging
 from marketlens.star import dimensions, facts
 from marketlens.star.columns import PURCHASED_AT
 from marketlens.star.seller_history import replay_history
+from marketlens.storage.files import Location
 from marketlens.storage.warehouse import Warehouse
 
+# The models that the daily job exposes as views, and those that it stores.
+STAGING_VIEWS = (
+    "stg_customers",
+    "stg_sellers",
+    "stg_geolocation",
+    "stg_orders",
+    "stg_order_items",
+    "stg_order_payments",
+    "stg_order_reviews",
+    "stg_products",
+)
+DIMENSIONS = ("dim_customers", "dim_products", "dim_sellers", "dim_sellers_history")
+FACTS = ("fact_orders", "fact_reviews")
+STAR_TABLES = (*DIMENSIONS, *FACTS)
+MART_TABLES = ("customer_summary", "rfm_segments", "cohort_retention", "seller_health")
+
 # Tables that only add columns to another model, so that a stored one can serve as both.
 EXTENDS = {
     "fact_orders": "ordered_items",
@@ -88,10 +106,25 @@ class Marketplace:
         """The marketplace whose raw tables lie in ``data_dir``."""
         return cls(spark, RawTables(spark, data_dir), **options)
 
+    @classmethod
+    def stored(cls, spark: SparkSession, output: Output) -> Marketplace:
+        """The marketplace as the daily job left it. What the job stored is read, not computed."""
+        market = cls.open(spark, output.raw.folder)
+        market.use(**output.marts.read_all(*STAR_TABLES, *MART_TABLES))
+        # The stored summary has all that the reports need to know of a person's purchases.
+        return market.use(
+            purchase_history=market.customer_summary, seller_snapshot=output.seller_history.read()
+        )
+
     def models(self, *names: str) -> dict[str, DataFrame]:
         """The named models, by name."""
         return {name: getattr(self, name) for name in names}
 
+    def create_views(self, *names: str) -> None:
+        """Make the named models available to ``spark.sql``, as temporary views."""
+        for name, model in self.models(*names).items():
+            model.createOrReplaceTempView(name)
+
     def use(self, **tables: DataFrame) -> Marketplace:
         """Let ready tables stand in for the models of the same name in all that is planned next."""
         for name, table in tables.items():
@@ -116,6 +149,8 @@ class Marketplace:
 
     def share_facts(self) -> Marketplace:
         """Compute the facts once, in scratch space, for building several marts without the star."""
+        if self._has_ready_fact:
+            return self
         narrow = {name: getattr(self, name).select(*kept) for name, kept in SHARED_COLUMNS.items()}
         return self.use(**narrow).store(*narrow, "customers")
 
@@ -308,3 +343,11 @@ class Marketplace:
         return categories.category_repeat_rate(
             self.category_sales, self.customers, self.purchase_history
         )
+
+
+def marketplace_in(spark: SparkSession, data_dir: str) -> Marketplace:
+    """The marketplace in a folder of raw tables, or in an output folder of the daily job."""
+    output = Output(spark, data_dir)
+    if Location(spark, output.raw.folder).exists():
+        return Marketplace.stored(spark, output)
+    return Marketplace.open(spark, data_dir)

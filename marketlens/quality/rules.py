@@ -20,6 +20,11 @@ from marketlens.operators.rows import union_all
 Bound = int | float | Decimal | None
 Tables = Mapping[str, DataFrame]
 
+OUTCOME = (
+    "struct<check_name string, column_name string, "
+    "evaluated bigint, unexpected bigint, observed double, success boolean>"
+)
+
 
 class Rule(ABC):
     """Something that must hold for a table."""
@@ -29,7 +34,7 @@ class Rule(ABC):
 
     @abstractmethod
     def outcome(self) -> Column:
-        """Aggregate: the rule's row of results, as a struct."""
+        """Aggregate: the rule's row of results, with the fields of ``OUTCOME`` in order."""
 
     def _result(
         self,
@@ -38,14 +43,8 @@ class Rule(ABC):
         success: Column,
         unexpected: Column | None = None,
     ) -> Column:
-        return F.struct(
-            F.lit(self.check_name).alias("check_name"),
-            F.lit(self.column).alias("column_name"),
-            evaluated.alias("evaluated"),
-            F.lit(unexpected).cast("bigint").alias("unexpected"),
-            observed.cast("double").alias("observed"),
-            success.alias("success"),
-        )
+        names = (F.lit(self.check_name), F.lit(self.column))
+        return F.struct(*names, evaluated, F.lit(unexpected), observed, success)
 
     def _no_offenders(self, evaluated: Column, offenders: Column) -> Column:
         return self._result(evaluated, offenders, offenders == 0, offenders)
@@ -88,7 +87,8 @@ class NotNull(Rule):
     check_name = "not_null"
 
     def outcome(self) -> Column:
-        return self._no_offenders(F.count("*"), F.count("*") - F.count(self.column))
+        rows = F.count("*")
+        return self._no_offenders(rows, rows - F.count(self.column))
 
 
 @dataclass(frozen=True)
@@ -204,9 +204,9 @@ def evaluate(tables: Tables, suites: Suites) -> DataFrame:
         if row_rules := [rule for rule in rules if not isinstance(rule, KeyRule)]:
             passes.append((table, row_rules))
         for rows, fused in passes:
-            outcomes = rows.agg(F.array(*[rule.outcome() for rule in fused]).alias("outcomes"))
-            results.append(outcomes.select(F.lit(name).alias("table_name"), F.inline("outcomes")))
-    return union_all(results)
+            outcomes = F.array(*[rule.outcome() for rule in fused]).cast(f"array<{OUTCOME}>")
+            results.append(rows.agg(F.lit(name).alias("table_name"), outcomes.alias("outcomes")))
+    return union_all(results).select("table_name", F.inline("outcomes"))
 
 
 def summarise(results: DataFrame) -> DataFrame:

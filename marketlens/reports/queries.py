@@ -1,8 +1,11 @@
-"""The reports over a folder of raw tables."""
+"""The reports over a folder of raw tables, or over an output folder of the daily job.
+
+On the latter they start from the stored facts and marts, which is far cheaper.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.plans.marketplace import Marketplace
+from marketlens.plans.marketplace import marketplace_in
 from marketlens.reports import categories, customers, logistics, sales, sellers, states
 
 # Sales
@@ -10,41 +13,41 @@ from marketlens.reports import categories, customers, logistics, sales, sellers,
 
 def kpi_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures: orders, buyers, revenue, lateness, score and repeat rate."""
-    market = Marketplace.open(spark, data_dir)
+    market = marketplace_in(spark, data_dir)
     return sales.kpi_overview(market.order_tallies, market.customers, market.purchase_history)
 
 
 def repeat_purchase_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many buyers there are, and how many of them ordered more than once."""
-    return sales.repeat_purchase_rate(Marketplace.open(spark, data_dir).purchase_history)
+    return sales.repeat_purchase_rate(marketplace_in(spark, data_dir).purchase_history)
 
 
 def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered orders, revenue and review score for each month."""
-    return sales.monthly_revenue(Marketplace.open(spark, data_dir).weighted_sales)
+    return sales.monthly_revenue(marketplace_in(spark, data_dir).weighted_sales)
 
 
 def monthly_seller_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active sellers, review score and late deliveries for each month."""
-    return sales.monthly_seller_activity(Marketplace.open(spark, data_dir).weighted_sales)
+    return sales.monthly_seller_activity(marketplace_in(spark, data_dir).weighted_sales)
 
 
 def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and lateness by month, category and customer state, with every subtotal."""
-    market = Marketplace.open(spark, data_dir)
+    market = marketplace_in(spark, data_dir)
     hot_ids = (market.hot_products, market.hot_customers)
     return sales.revenue_cube(market.sales, market.dim_products, market.customers, *hot_ids)
 
 
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct buyers and sellers by month and state, for fast dashboards."""
-    market = Marketplace.open(spark, data_dir)
+    market = marketplace_in(spark, data_dir)
     return sales.approx_active_customers(market.sales, market.customers)
 
 
 def installment_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """How buyers pay in each month: payment types, installments and their share of the money."""
-    market = Marketplace.open(spark, data_dir)
+    market = marketplace_in(spark, data_dir)
     return sales.installment_patterns(market.stg_order_payments, market.stg_orders)
 
 
@@ -53,33 +56,33 @@ def installment_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rfm_segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and value of each RFM segment, and the size of the win-back audience."""
-    return customers.rfm_segment_summary(Marketplace.open(spark, data_dir).rfm_segments)
+    return customers.rfm_segment_summary(marketplace_in(spark, data_dir).rfm_segments)
 
 
 def campaign_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and mean spend of each campaign's audience."""
-    return customers.campaign_summary(Marketplace.open(spark, data_dir).rfm_segments)
+    return customers.campaign_summary(marketplace_in(spark, data_dir).rfm_segments)
 
 
 def rfm_segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How buyers moved between RFM segments over the last 180 days."""
-    market = Marketplace.open(spark, data_dir)
+    market = marketplace_in(spark, data_dir)
     return customers.rfm_segment_migration(market.delivered_orders, market.as_of)
 
 
 def cohort_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retention as a matrix of cohorts by months since the first order."""
-    return customers.cohort_matrix(Marketplace.open(spark, data_dir).cohort_retention)
+    return customers.cohort_matrix(marketplace_in(spark, data_dir).cohort_retention)
 
 
 def retention_dropoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fall in retention from the first month to the second, the window for campaigns."""
-    return customers.retention_dropoff(Marketplace.open(spark, data_dir).cohort_retention)
+    return customers.retention_dropoff(marketplace_in(spark, data_dir).cohort_retention)
 
 
 def second_order_timing(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long returning buyers take to place their second order, for timing campaigns."""
-    market = Marketplace.open(spark, data_dir)
+    market = marketplace_in(spark, data_dir)
     return customers.second_order_timing(market.delivered_orders)
 
 
@@ -88,39 +91,39 @@ def second_order_timing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seller_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many sellers there are, their mean health, and how many need attention."""
-    market = Marketplace.open(spark, data_dir)
+    market = marketplace_in(spark, data_dir)
     return sellers.seller_kpis(market.seller_health, market.current_sellers)
 
 
 def health_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of health scores, on the fixed scale and on the observed range."""
-    return sellers.health_histograms(Marketplace.open(spark, data_dir).seller_health)
+    return sellers.health_histograms(marketplace_in(spark, data_dir).seller_health)
 
 
 def health_tier_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seller tiers crossed with trends, with totals."""
-    return sellers.health_tier_trend(Marketplace.open(spark, data_dir).seller_health)
+    return sellers.health_tier_trend(marketplace_in(spark, data_dir).seller_health)
 
 
 def seller_priority_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """All current sellers, ranked for outreach."""
-    market = Marketplace.open(spark, data_dir)
+    market = marketplace_in(spark, data_dir)
     return sellers.seller_priority_list(market.seller_health, market.current_sellers)
 
 
 def top_declining_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten declining sellers whose score fell most."""
-    return sellers.top_declining_sellers(Marketplace.open(spark, data_dir).seller_health)
+    return sellers.top_declining_sellers(marketplace_in(spark, data_dir).seller_health)
 
 
 def seller_volume_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sellers by their number of delivered orders, to show how many sold only once."""
-    return sellers.seller_volume_buckets(Marketplace.open(spark, data_dir).ordered_items)
+    return sellers.seller_volume_buckets(marketplace_in(spark, data_dir).ordered_items)
 
 
 def top_sellers_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's ten largest sellers, and how much of its sales they hold."""
-    market = Marketplace.open(spark, data_dir)
+    market = marketplace_in(spark, data_dir)
     return sellers.top_sellers_by_state(market.sales, market.current_sellers)
 
 
@@ -129,45 +132,45 @@ def top_sellers_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def state_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """States compared on demand, supply, delivery, reviews, seller health and one-time buyers."""
-    return Marketplace.open(spark, data_dir).state_scorecard
+    return marketplace_in(spark, data_dir).state_scorecard
 
 
 def rfm_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """RFM segments by customer state, with each state's share of at-risk and lost buyers."""
-    return Marketplace.open(spark, data_dir).rfm_by_state
+    return marketplace_in(spark, data_dir).rfm_by_state
 
 
 def lifecycle_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Buyers per state: new, active, at risk or churned, and how many ordered again."""
-    return states.lifecycle_by_state(Marketplace.open(spark, data_dir).customer_summary)
+    return states.lifecycle_by_state(marketplace_in(spark, data_dir).customer_summary)
 
 
 def health_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sellers per state and health tier, with each state's share of weak sellers."""
-    return states.health_by_state(Marketplace.open(spark, data_dir).seller_health)
+    return states.health_by_state(marketplace_in(spark, data_dir).seller_health)
 
 
 def state_metric_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six state metrics on a common scale from 0 to 1, for colouring the map."""
-    market = Marketplace.open(spark, data_dir).store("purchase_history")
+    market = marketplace_in(spark, data_dir).store("purchase_history")
     return states.state_metric_index(market.state_scorecard, market.rfm_by_state)
 
 
 def underserved_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """States ranked by buyers per seller, with the 15 most underserved marked."""
-    market = Marketplace.open(spark, data_dir)
+    market = marketplace_in(spark, data_dir)
     return states.underserved_states(market.sales, market.customers, market.current_sellers)
 
 
 def supply_gap_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """How freight and delivery time rise with the number of buyers per seller."""
-    lookup = Marketplace.open(spark, data_dir).raw["state_lookup"]
+    lookup = marketplace_in(spark, data_dir).raw["state_lookup"]
     return states.supply_gap_trend(underserved_states(spark, data_dir), lookup)
 
 
 def first_order_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """By state, lateness and freight on a first order beside the share who never return."""
-    market = Marketplace.open(spark, data_dir)
+    market = marketplace_in(spark, data_dir)
     return states.first_order_churn(market.sales, market.customers, market.purchase_history)
 
 
@@ -181,12 +184,12 @@ def churn_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product categories ranked by delivered revenue."""
-    return categories.category_revenue(Marketplace.open(spark, data_dir).category_sales)
+    return categories.category_revenue(marketplace_in(spark, data_dir).category_sales)
 
 
 def category_repeat_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often buyers return, by the category of their first purchase."""
-    return Marketplace.open(spark, data_dir).category_repeat_rate
+    return marketplace_in(spark, data_dir).category_repeat_rate
 
 
 def top_repeat_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,14 +199,14 @@ def top_repeat_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_opportunity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The categories where retention spending pays most: high revenue and a high repeat rate."""
-    market = Marketplace.open(spark, data_dir).store("category_sales")
+    market = marketplace_in(spark, data_dir).store("category_sales")
     revenue = categories.category_revenue(market.category_sales)
     return categories.category_opportunity(revenue, market.category_repeat_rate)
 
 
 def category_review_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Review scores, sentiment mix and answer time for each category."""
-    market = Marketplace.open(spark, data_dir)
+    market = marketplace_in(spark, data_dir)
     return categories.category_review_profile(
         market.fact_reviews, market.ordered_items, market.dim_products
     )
@@ -211,25 +214,25 @@ def category_review_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_review_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's number of reviews, mean score and share of negative ones."""
-    market = Marketplace.open(spark, data_dir)
+    market = marketplace_in(spark, data_dir)
     return categories.product_review_scores(market.ordered_items, market.stg_order_reviews)
 
 
 def freight_weight_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Freight cost fitted against product weight in each category."""
-    market = Marketplace.open(spark, data_dir)
+    market = marketplace_in(spark, data_dir)
     return categories.freight_weight_fit(market.sales, market.dim_products)
 
 
 def photo_count_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether products with more photos sell more, within each category."""
-    market = Marketplace.open(spark, data_dir)
+    market = marketplace_in(spark, data_dir)
     return categories.photo_count_effect(market.sales, market.dim_products)
 
 
 def category_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Categories that are bought together, for bundles and cross-category offers."""
-    return categories.category_bundles(Marketplace.open(spark, data_dir).category_sales)
+    return categories.category_bundles(marketplace_in(spark, data_dir).category_sales)
 
 
 # Logistics
@@ -237,7 +240,7 @@ def category_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shipping_distance_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """How freight, delivery time and lateness grow with the distance from the seller."""
-    market = Marketplace.open(spark, data_dir)
+    market = marketplace_in(spark, data_dir)
     return logistics.shipping_distance_bands(
         market.sales, market.dim_customers, market.dim_sellers_history, market.hot_customers
     )
@@ -245,7 +248,7 @@ def shipping_distance_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_delivery_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical and worst delivery times for every route between states."""
-    market = Marketplace.open(spark, data_dir)
+    market = marketplace_in(spark, data_dir)
     return logistics.approx_delivery_percentiles(
         market.sales, market.current_sellers, market.customers
     )
@@ -253,18 +256,18 @@ def approx_delivery_percentiles(spark: SparkSession, data_dir: str) -> DataFrame
 
 def late_delivery_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each seller's late items were held up by the seller or by the carrier."""
-    return logistics.late_delivery_causes(Marketplace.open(spark, data_dir).ordered_items)
+    return logistics.late_delivery_causes(marketplace_in(spark, data_dir).ordered_items)
 
 
 def seller_move_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """A seller's delivery performance in the 90 days before and after each change of address."""
-    market = Marketplace.open(spark, data_dir)
+    market = marketplace_in(spark, data_dir)
     return logistics.seller_move_impact(market.ordered_items, market.seller_snapshot)
 
 
 def delivery_review_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How delivery time and lateness go with review scores, by customer state."""
-    market = Marketplace.open(spark, data_dir)
+    market = marketplace_in(spark, data_dir)
     return logistics.delivery_review_correlation(
         market.delivered_orders, market.ordered_items, market.stg_order_reviews
     )

@@ -10,13 +10,15 @@ from marketlens.session import build_session
 from tests.messy_tables import messy_tables
 from tests.tables import Source, write_tables
 
+# The tests run thousands of tiny jobs, for which the optimising compiler only costs time.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.driver.memory": "8g",
-        # The tests run thousands of tiny jobs, for which the optimising compiler only costs time.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": JVM_OPTIONS,
         "spark.log.level": "ERROR",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

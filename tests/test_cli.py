@@ -53,6 +53,12 @@ def test_a_query_saves_its_result_beside_what_it_stores(run, messy_dir, tmp_path
     assert saved == {f"{name}.parquet" for name in names}
 
 
+def test_sql_sees_the_models_by_name(run, source):
+    source.order("o", prices=[40, 2])
+    statement = "SELECT sum(price) FROM fact_orders JOIN seller_health USING (seller_id)"
+    assert "|42.00     |" in run("sql", source.write(), statement)[1]
+
+
 def test_csv_files_are_loaded_and_counted(run, tmp_path):
     for name, schema in SOURCE_SCHEMAS.items():
         content = [",".join(schema.names), ",".join("1" * len(schema))]

@@ -37,7 +37,7 @@ def test_a_download_holds_exactly_one_segment_of_one_state(spark, messy_dir, tmp
     customers.write_downloads(records, str(tmp_path))
     lost = rows_of(records.where("segment = 'lost'"), *customers.CSV_SCHEMA.names)
 
-    for state in ("SP", "sp", " SP", "a/b=c"):
+    for state in ("SP", "sp", " SP", "ã/b=c"):
         download = rows_of(customers.read_download(spark, str(tmp_path), "lost", state))
         assert download
         assert download == [row for row in lost if row[2] == state]
