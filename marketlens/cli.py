@@ -25,6 +25,7 @@ from marketlens.quality.suites import RAW_VALUE_RULES
 from marketlens.session import build_session
 from marketlens.sources.csv_files import ingest_csv
 from marketlens.sources.database import SourceDatabase, extract_schema
+from marketlens.sources.schemas import SOURCE_SCHEMAS
 from marketlens.storage.warehouse import Warehouse
 from marketlens.streaming.jobs import JOBS, Feeds
 
@@ -68,7 +69,8 @@ def _check(arguments: Namespace) -> int:
 
 def _ingest_csv(arguments: Namespace) -> int:
     """Load the nine source CSV files as raw tables."""
-    return _report_load(ingest_csv(arguments.csv, Warehouse(build_session(), arguments.tables)))
+    warehouse = Warehouse(build_session(), arguments.tables)
+    return _report_load(ingest_csv(arguments.csv, warehouse, splittable=arguments.splittable))
 
 
 def _extract(arguments: Namespace) -> int:
@@ -169,7 +171,15 @@ def _parser() -> ArgumentParser:
             help="accepted number of rows; by default at least one",
         )
 
-    add("ingest-csv", _ingest_csv, csv="folder with a <table>.csv for each table", tables=tables)
+    ingest = add("ingest-csv", _ingest_csv, csv="folder with each <table>.csv", tables=tables)
+    ingest.add_argument(
+        "--splittable",
+        nargs="+",
+        choices=SOURCE_SCHEMAS,
+        default=[],
+        metavar="TABLE",
+        help="tables with no line breaks inside values, whose files many tasks can share",
+    )
 
     extract = add("extract", _extract, url="JDBC URL", schema="schema to extract", tables=tables)
     extract.add_argument("--properties", type=Path, help="JSON file of JDBC properties, e.g. user")

@@ -28,7 +28,10 @@ RESULT_OF_JOB = {
 
 
 def definition_sql(name: str, more_files: Iterable[Path] = ()) -> str:
-    """One statement that computes ``name`` from views of the raw tables."""
+    """One statement that computes ``name`` from views of the raw tables.
+
+    ``more_files`` add definitions, or replace those of the same name.
+    """
     files = LIBRARY_FILES | {path.stem: path for path in more_files}
     steps: dict[str, str] = {}
 

@@ -71,5 +71,4 @@ def seller_health(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 def seller_health_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each seller's health and trend as of every month end, to show when a decline began."""
-    market = Marketplace.open(spark, data_dir)
-    return sellers.seller_health_backfill(market.seller_orders, market.ordered_items)
+    return sellers.seller_health_backfill(Marketplace.open(spark, data_dir).seller_orders)

@@ -69,10 +69,10 @@ def seller_orders(
     """One row per seller, order and purchase time, with what it adds to each counter.
 
     Every seller on an order is credited with each distinct score among its valid reviews. Without
-    ``reviews`` the two review counters are zero.
+    ``reviews`` the two review counters are zero. Items that name no seller keep their rows.
     """
     grain = ["seller_id", "order_id", PURCHASED_AT]
-    outcomes = fact.where(F.col("seller_id").isNotNull()).select(*grain, "order_status", "is_late")
+    outcomes = fact.select(*grain, "order_status", "is_late")
     cancelled = F.col("order_status").isin(*policy.cancelled_statuses)
     orders = (
         outcomes.distinct()
@@ -104,7 +104,8 @@ def seller_measures(
     """One row per seller: counters, rates and review mean, all-time and as ``recent_`` columns."""
     is_recent = whole_days(F.col(PURCHASED_AT), utc_literal(as_of)) <= policy.recent_days
     counted = (
-        orders.withColumn("is_recent", is_recent)
+        orders.where(F.col("seller_id").isNotNull())
+        .withColumn("is_recent", is_recent)
         .groupBy("seller_id")
         .agg(
             *[F.sum(name).alias(name) for name in COUNTERS],
@@ -187,9 +188,7 @@ def seller_health(
     )
 
 
-def seller_health_backfill(
-    orders: DataFrame, fact: DataFrame, policy: HealthPolicy = DEFAULT_POLICY
-) -> DataFrame:
+def seller_health_backfill(orders: DataFrame, policy: HealthPolicy = DEFAULT_POLICY) -> DataFrame:
     """Each seller's health as of the end of every trading month, from their first sale on.
 
     ``as_of`` is the first day of the following month. Instead of scoring the orders once per month,
@@ -207,7 +206,8 @@ def seller_health_backfill(
         )
         .agg(*[F.sum(name).alias(name) for name in COUNTERS])
     )
-    month_ends = fact.agg(F.collect_set(_next_month(purchased))).scalar()
+    month_ends = spans.agg(F.collect_set("enters")).scalar()
+    spans = spans.where(F.col("seller_id").isNotNull())
 
     entering = [F.col(name).alias(RECENT + name) for name in COUNTERS]
     leaving = [(-F.col(name)).alias(RECENT + name) for name in COUNTERS]

@@ -12,7 +12,7 @@ measured AS (
         date_sub('day', max(order_purchase_timestamp), any_value(as_of)) AS recency_days,
         count(*) AS frequency,
         coalesce(sum(total_payment_value), 0)::DECIMAL(18, 2) AS monetary
-    FROM delivered_orders JOIN dates ON order_purchase_timestamp < as_of
+    FROM delivered_orders JOIN dates ON days_back = 0 OR order_purchase_timestamp < as_of
     GROUP BY ALL
 ),
 scored AS (

@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.concurrency import for_each, shared_property
+from marketlens.concurrency import for_each, shared_property, together
 from marketlens.functions.times import utc_literal
 from marketlens.marts import cohorts, customers, rfm, sellers
 from marketlens.operators.joins import hot_keys
@@ -154,6 +154,10 @@ class Marketplace:
         narrow = {name: getattr(self, name).select(*kept) for name, kept in SHARED_COLUMNS.items()}
         return self.use(**narrow).store(*narrow, "customers")
 
+    def _with_date(self, name: str) -> list:
+        """A model and the analysis date. The one is planned while the other is looked up."""
+        return together(self.spark, lambda: getattr(self, name), lambda: self.as_of)
+
     # Ids that a source table repeats so often that joins must set them apart
 
     @shared_property
@@ -283,7 +287,7 @@ class Marketplace:
 
     @shared_property
     def rfm_scores(self) -> DataFrame:
-        return rfm.rfm_scores(self.purchase_history, self.as_of)
+        return rfm.rfm_scores(*self._with_date("purchase_history"))
 
     @shared_property
     def rfm_segments(self) -> DataFrame:
@@ -299,7 +303,7 @@ class Marketplace:
 
     @shared_property
     def seller_measures(self) -> DataFrame:
-        return sellers.seller_measures(self.seller_orders, self.as_of, self.health_policy)
+        return sellers.seller_measures(*self._with_date("seller_orders"), self.health_policy)
 
     @shared_property
     def seller_health(self) -> DataFrame:

@@ -1,6 +1,6 @@
 """CSV as RFC 4180 defines it, with every character of every value preserved."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,11 +10,12 @@ from marketlens.sources.raw import load_extracts
 from marketlens.sources.schemas import SOURCE_SCHEMAS
 from marketlens.storage.warehouse import Warehouse
 
-# By default Spark escapes with a backslash and trims values as it writes them.
+# By default Spark escapes with a backslash, drops NUL from quoted values and trims what it writes.
 DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -26,14 +27,16 @@ def write_csv(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) ->
     writer.partitionBy(*partition_by).csv(folder)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType, multi_line: bool = True
+) -> DataFrame:
     """Read a CSV file or folder with a declared schema. Empty text is read as null.
 
     A header that does not match, or a value that does not fit its type, fails the job instead of
-    turning into nulls. Values may span lines, so each file is read by one task: deliver a large
-    table as a folder of files.
+    turning into nulls. A file whose values may span lines has to be read by one task, so deliver a
+    large table as a folder of files, or turn ``multi_line`` off if it has no such values.
     """
-    strict = {"multiLine": True, "mode": "FAILFAST", "enforceSchema": False}
+    strict = {"multiLine": multi_line, "mode": "FAILFAST", "enforceSchema": False}
     return spark.read.schema(schema).options(**DIALECT, **strict).csv(path)
 
 
@@ -42,10 +45,15 @@ def ingest_csv(
     warehouse: Warehouse,
     schemas: Mapping[str, StructType] = SOURCE_SCHEMAS,
     extracted_at: datetime | None = None,
+    splittable: Collection[str] = (),
 ) -> dict[str, DataFrame]:
-    """Load ``<table>.csv``, a file or a folder, into a raw table for each declared schema."""
+    """Load ``<table>.csv``, a file or a folder, into a raw table for each declared schema.
+
+    The ``splittable`` tables have no line breaks inside values, so many tasks can share one file.
+    """
 
     def read(name: str) -> DataFrame:
-        return read_csv(warehouse.spark, f"{csv_dir}/{name}.csv", schemas[name])
+        path = f"{csv_dir}/{name}.csv"
+        return read_csv(warehouse.spark, path, schemas[name], multi_line=name not in splittable)
 
     return load_extracts(warehouse, schemas, read, extracted_at)

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlens.functions.text import surrogate_key
 from marketlens.functions.times import utc_literal
@@ -47,9 +48,9 @@ class SellerHistory:
 
     def merge_extracts(self, raw_extracts: DataFrame) -> None:
         """Merge the whole extracts that are newer than the last run, each at its own time."""
-        last_run = self.last_run() or datetime.min
-        new_runs = [time for time in extraction_times(raw_extracts) if time > last_run]
-        if new_runs:
+        if last_run := self.last_run():
+            raw_extracts = raw_extracts.where(F.col("extracted_at") > utc_literal(last_run))
+        if new_runs := extraction_times(raw_extracts):
             self._commit(_versions(_cleaned(raw_extracts), new_runs, self.read()), new_runs[-1])
 
     def merge_current(self, sellers: DataFrame, run_time: datetime | None = None) -> None:

@@ -12,16 +12,21 @@ from marketlens.storage.files import Location
 from marketlens.storage.warehouse import write_parquet
 
 VERSION = "_version"
-FULL, CHANGES = "full", "changes"
+
+# A folder holds the changes of one commit, all changes since the last full copy, or a full copy.
+CHANGES, MERGED, FULL = KINDS = ("changes", "merged", "full")
+
+# The table is copied anew only once its changes have reached this share of its size.
+FULL_COPY_SHARE = 0.25
 
 
 class IncrementalTable:
     """A keyed Parquet table that takes upserts at a cost that follows the change, not the table.
 
     Each commit adds a numbered folder and touches no other, so a job that stops half-way leaves
-    the previous state readable, and a commit that is repeated is ignored. Most folders hold only
-    the changed rows; after ``compact_after`` of those, a new full copy is written as well. Folders
-    older than the newest full copy are no longer read, and their owner may remove them.
+    the previous state readable, and a commit that is repeated is ignored. Every ``compact_after``
+    commits, the changes are gathered into one folder. Folders older than the newest full copy are
+    no longer read, and their owner may remove them.
 
     Keys of upserted rows must not be null. A row that fails ``keep`` withdraws its key.
     """
@@ -69,7 +74,7 @@ class IncrementalTable:
             return
         self._write(content, commit, CHANGES)
         if len(live) >= self._compact_after:
-            self._write(self._current_rows(), commit, FULL)
+            self._compact(commit)
 
     def read(self) -> DataFrame:
         """The table as of its newest complete commit."""
@@ -78,23 +83,28 @@ class IncrementalTable:
     def read_keys(self, keys: DataFrame) -> DataFrame:
         """The current row of each of the ``keys`` that has one. Other rows are not merged."""
         rivals = self._scan(self._live_folders()).join(keys, self._keys, "left_semi")
-        return self._winners(rivals).select(*self._columns)
+        return self._newest(rivals).where(self._keep).select(*self._columns)
+
+    def _compact(self, commit: int) -> None:
+        live = self._live_folders()
+        full_size, *change_sizes = ((self._location / name).size() for name in live)
+        if sum(change_sizes) >= full_size * FULL_COPY_SHARE:
+            self._write(self._current_rows(), commit, FULL)
+        else:
+            self._write(self._newest(self._scan(live[1:])), commit, MERGED)
 
     def _write(self, rows: DataFrame, commit: int, kind: str) -> None:
         write_parquet(rows, f"{self._location.path}/{commit}.{kind}")
 
-    def _folders(self) -> list[str]:
-        names = [name for name in self._location.names() if name.endswith((FULL, CHANGES))]
-        return sorted(names, key=lambda name: (_number(name), name.endswith(FULL)))
-
     def _live_folders(self) -> list[str]:
         """The newest complete full copy, followed by the complete changes made after it."""
-        live = []
-        for name in reversed(self._folders()):
-            if (self._location / name).is_complete():
+        names = [name for name in self._location.names() if _kind(name) in KINDS]
+        names.sort(key=lambda name: (_number(name), KINDS.index(_kind(name))), reverse=True)
+        live, still_wanted = [], KINDS
+        for name in names:
+            if _kind(name) in still_wanted and (self._location / name).is_complete():
                 live.insert(0, name)
-                if name.endswith(FULL):
-                    break
+                still_wanted = {CHANGES: KINDS, MERGED: (FULL,), FULL: ()}[_kind(name)]
         return live
 
     def _scan(self, names: Sequence[str]) -> DataFrame:
@@ -112,13 +122,17 @@ class IncrementalTable:
         changed_keys = changes.select(*self._keys).distinct()
         untouched = join_summary(full, changed_keys, self._keys, "left_anti")
         rivals = join_summary(full, changed_keys, self._keys, "left_semi").unionByName(changes)
-        return untouched.unionByName(self._winners(rivals))
+        return untouched.unionByName(self._newest(rivals).where(self._keep))
 
-    def _winners(self, rivals: DataFrame) -> DataFrame:
+    def _newest(self, rivals: DataFrame) -> DataFrame:
         # Inside a struct a null version is the lowest; on its own, max_by would skip the row.
         newest = F.max_by(F.struct(*rivals.columns), F.struct(VERSION)).alias("row")
-        return rivals.groupBy(*self._keys).agg(newest).select("row.*").where(self._keep)
+        return rivals.groupBy(*self._keys).agg(newest).select("row.*")
 
 
 def _number(folder_name: str) -> int:
     return int(folder_name.partition(".")[0])
+
+
+def _kind(folder_name: str) -> str:
+    return folder_name.partition(".")[2]

@@ -1,6 +1,8 @@
 """The command line."""
 
+import re
 from datetime import datetime
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -8,6 +10,7 @@ import pytest
 from marketlens import cli
 from marketlens.catalogue import QUERIES
 from marketlens.sources.schemas import SOURCE_SCHEMAS
+from marketlens.streaming.jobs import JOBS
 
 
 @pytest.fixture
@@ -45,6 +48,11 @@ def test_every_query_is_listed_with_its_purpose(run):
     assert all(line.endswith(".") for line in lines)
 
 
+def test_the_documentation_lists_every_query_and_stream():
+    text = (Path(__file__).parents[1] / "docs" / "queries.md").read_text("utf-8")
+    assert sorted(re.findall(r"^\| `(\w+)`", text, re.MULTILINE)) == sorted([*QUERIES, *JOBS])
+
+
 def test_a_query_saves_its_result_beside_what_it_stores(run, messy_dir, tmp_path):
     assert run("query", "dim_products", messy_dir, "--output", tmp_path)[0] == cli.OK
     assert run("query", "stg_sellers", messy_dir, "--output", tmp_path)[0] == cli.OK

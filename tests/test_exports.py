@@ -45,6 +45,13 @@ def test_a_download_holds_exactly_one_segment_of_one_state(spark, messy_dir, tmp
     assert header.split(",") == customers.CSV_SCHEMA.names
 
 
+def test_a_person_whose_id_is_empty_keeps_it_in_the_download(spark, source):
+    source.order("o")
+    source.rows["raw_customers"] = [("c-o", "", None, "", "")]
+    download = queries.export_customers_csv(spark, source.write())
+    assert rows_of(download, "customer_id", "zip_code", "state", "city") == [("", "—", None, "—")]
+
+
 def test_seller_downloads_keep_the_priority_order(spark, sample_dir, tmp_path):
     queries.export_sellers_csv(spark, sample_dir, str(tmp_path))
     rows = list(csv.DictReader(lines(tmp_path / "published" / "seller_downloads" / "state")))

@@ -6,11 +6,12 @@ from datetime import date, datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from marketlens.definitions import definition_sql
 from marketlens.marts import rfm, sellers
 from marketlens.plans.marketplace import Marketplace
-from marketlens.plans.queries import marts_as_of_date
+from marketlens.plans.queries import DATED_LABELS, DEFAULT_REBUILD_DATE, marts_as_of_date
 from marketlens.star.columns import PERSON
-from tests.comparison import by_key, rows_of
+from tests.comparison import assert_matches_sql, by_key, rows_of
 from tests.tables import DAY, frame, money
 
 AS_OF = datetime(2018, 10, 1, 12)
@@ -142,6 +143,15 @@ def test_orders_after_a_chosen_date_count_as_recent(spark, source):
     )
 
 
+def test_marts_for_a_chosen_date_match_their_definitions(spark, messy_dir, tmp_path):
+    chosen_date = tmp_path / "analysis_date.sql"
+    chosen_date.write_text(f"SELECT TIMESTAMP '{DEFAULT_REBUILD_DATE}' AS as_of")
+    marts_as_of_date(spark, messy_dir, str(tmp_path))
+    for name in DATED_LABELS:
+        stored = spark.read.parquet(f"{tmp_path}/marts/{name}.parquet")
+        assert_matches_sql(stored, definition_sql(name, [chosen_date]), messy_dir)
+
+
 def test_a_cutoff_drops_the_orders_from_the_chosen_date_on(spark, source):
     source.order("before", AS_OF - SECOND)
     source.order("after", AS_OF)

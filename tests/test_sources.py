@@ -22,7 +22,8 @@ STAMP = datetime(2018, 10, 17, 18)
 # Made-up text with everything that tends to break a file format.
 AWKWARD_TEXTS = [
     *['a,b "c"', '"', '""', "\\", 'x\\"', "null", "NULL", "#note", " padded ", " ", "\t"],
-    *["one\ntwo", "one\r\ntwo", "one\rtwo", "\r", "\n", "ação 👍", "﻿mark", "x" * 40_000],
+    *["one\ntwo", "one\r\ntwo", "one\rtwo", "\r", "\n", "\0", '\0,\0"'],
+    *["ação 👍", "\N{ZERO WIDTH NO-BREAK SPACE}mark", "x" * 40_000],
 ]
 
 
@@ -50,6 +51,15 @@ def test_ingested_tables_equal_their_source_but_for_empty_text(spark, messy_dir,
         assert rows_of(stored[name]) == [(*row, STAMP) for row in rows_of(table.replace("", None))]
 
 
+def test_a_file_without_line_breaks_in_values_is_shared_by_tasks(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "8k"})
+    rows = spark.range(5000, numPartitions=1).withColumn("text", F.lit('a "b", c'))
+    write_csv(rows, str(tmp_path))
+    read = read_csv(spark, str(tmp_path), rows.schema, multi_line=False)
+    assert rows_of(read) == rows_of(rows)
+    assert largest_task_share(read) < 0.2
+
+
 @pytest.mark.parametrize("content", ["amount,name\n1,2\n", "name,amount\na,many\n"])
 def test_a_wrong_header_or_value_fails_the_load(spark, tmp_path, content):
     (tmp_path / "table.csv").write_text(content)

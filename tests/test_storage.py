@@ -36,15 +36,16 @@ def test_a_half_written_table_is_refused(spark, tmp_path):
         warehouse.read("numbers")
 
 
-def test_upserts_act_like_updates_of_a_dictionary(spark, table, tmp_path):
-    batches = [{"a": 1, "b": 2, "z": -1}, {"a": 3}, {"b": -1, "c": 4}, {}, {"b": 5}, {"a": -1}]
+@pytest.mark.parametrize(("resting_rows", "compacted"), [(0, "3.full"), (20_000, "3.merged")])
+def test_upserts_act_like_updates_of_a_dictionary(spark, table, tmp_path, resting_rows, compacted):
+    start = {"a": 1, "b": 2, "z": -1} | {f"resting {row}": row for row in range(resting_rows)}
     expected = {}
-    for commit, batch in enumerate(batches):
+    for commit, batch in enumerate([start, {"a": 3}, {"b": -1, "c": 4}, {}, {"b": 5}, {"a": -1}]):
         table.upsert(frame(spark, SCHEMA, list(batch.items())), commit)
         expected = {key: value for key, value in (expected | batch).items() if value >= 0}
         assert rows_of(table.read()) == sorted(expected.items())
 
-    assert (tmp_path / "3.full").exists()
+    assert (tmp_path / compacted).exists()
     keys = frame(spark, "key string", [("a",), ("b",), ("never seen",)])
     assert rows_of(table.read_keys(keys)) == [("b", 5)]
 
