@@ -19,8 +19,9 @@ from marketlens.plans.marketplace import (
     Marketplace,
     marketplace_in,
 )
+from marketlens.plans.options import ModelOptions, RefreshOptions
 from marketlens.plans.output import Output
-from marketlens.plans.refresh import DailyRefresh, RefreshOptions, succeeded
+from marketlens.plans.refresh import DailyRefresh, succeeded
 from marketlens.quality.suites import RAW_VALUE_RULES
 from marketlens.session import build_session
 from marketlens.sources.csv_files import ingest_csv
@@ -43,7 +44,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _refresh(arguments: Namespace) -> int:
     """Run the daily job, or resume one that was interrupted."""
     options = RefreshOptions(
-        as_of=arguments.as_of,
+        models=ModelOptions(arguments.as_of, arguments.cutoff, tuple(arguments.exclude_orders)),
         snapshot_time=arguments.snapshot_time,
         enforce_checks=not arguments.record_only,
         row_bounds=dict(arguments.row_bounds),
@@ -109,7 +110,8 @@ def _sql(arguments: Namespace) -> int:
 
 def _stream(arguments: Namespace) -> int:
     """Merge the files that have arrived in an inbox into a live table."""
-    feeds = Feeds(arguments.inbox, Marketplace.open(build_session(), arguments.tables))
+    market = Marketplace.open(build_session(), arguments.tables)
+    feeds = Feeds(arguments.inbox, market, arguments.files_per_batch)
     table = JOBS[arguments.name](feeds, arguments.output)
     if arguments.every:
         table.start(processingTime=arguments.every).awaitTermination()
@@ -155,6 +157,8 @@ def _parser() -> ArgumentParser:
 
     refresh = add("refresh", _refresh, tables=tables, output="folder for all that the job stores")
     refresh.add_argument("--as-of", type=utc_time, help="analysis date; by default from the data")
+    refresh.add_argument("--cutoff", action="store_true", help="drop orders from that date on")
+    refresh.add_argument("--exclude-orders", nargs="+", default=[], help="ids that reports omit")
     refresh.add_argument("--snapshot-time", type=utc_time, help="time to give address changes")
     refresh.add_argument("--record-only", action="store_true", help="go on after failed checks")
 
@@ -199,6 +203,7 @@ def _parser() -> ArgumentParser:
     stream.add_argument("tables", help="folder of the raw tables that are taken as static")
     stream.add_argument("output", help="folder for the live table and the stream's progress")
     stream.add_argument("--every", help="keep running, with a batch every e.g. '5 minutes'")
+    stream.add_argument("--files-per-batch", type=int, help="work off a backlog in steps")
 
     for shows_rows in (query, sql, stream):
         shows_rows.add_argument("--rows", type=int, default=20, help="number of rows to show")

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 ANY_NUMBER_OF_PARTITIONS = 2**24
 BROADCAST_ROW_LIMIT = 500_000
 
-# A key with this many rows is hot.
+# A key with this many rows is hot, which this share of a table is enough to show.
 HOT_KEY_ROWS = 10_000
+SAMPLED_SHARE = 0.003
 
 
 def join_summary(
@@ -26,13 +27,17 @@ def join_summary(
 
 
 def hot_keys(table: DataFrame, key: str, most: int = 100) -> list:
-    """The ``most`` common values of ``key`` among those that are hot, from one sketched scan."""
+    """The ``most`` common values of ``key`` among those that are hot.
+
+    They are estimated from a sample. That decides only how a join is run, never what it returns.
+    """
     keys = table.select(key).dropna()
     if keys.rdd.getNumPartitions() <= 1:
         # A table that a single task can read is no burden for a single task to join.
         return []
-    [common] = keys.agg(F.call_function("approx_top_k", F.col(key), F.lit(most))).first()
-    return [value for value, rows in common if rows >= HOT_KEY_ROWS]
+    counts = keys.sample(SAMPLED_SHARE, seed=0).groupBy(key).count()
+    hot = counts.where(F.col("count") >= HOT_KEY_ROWS * SAMPLED_SHARE)
+    return [row[key] for row in hot.orderBy(F.desc("count")).take(most)]
 
 
 def left_join(rows: DataFrame, details: DataFrame, key: str, hot: Collection = ()) -> DataFrame:

@@ -81,7 +81,7 @@ def with_tiles(rows: DataFrame, measures: Mapping[str, Column], key: str, tiles:
 
 
 def with_approximate_tiles(
-    rows: DataFrame, measures: Mapping[str, Column], tiles: int, accuracy: int = 10_000
+    rows: DataFrame, measures: Mapping[str, Column], tiles: int, accuracy: int = 500
 ) -> DataFrame:
     """Add a tile per measure from sketched cut points, without sorting the rows.
 

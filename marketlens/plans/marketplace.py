@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +12,7 @@ from marketlens.concurrency import for_each, shared_property, together
 from marketlens.functions.times import utc_literal
 from marketlens.marts import cohorts, customers, rfm, sellers
 from marketlens.operators.joins import hot_keys
+from marketlens.plans.options import ModelOptions
 from marketlens.plans.output import Output
 from marketlens.reports import categories, sales, states
 from marketlens.session import apply_defaults
@@ -67,49 +68,27 @@ SHARED_COLUMNS = {
 
 
 class Marketplace:
-    """Every model as an attribute, planned on first use from the models that it depends on.
-
-    ``as_of`` replaces the analysis date taken from the data. Later orders still count unless
-    ``cutoff`` is set, which keeps only items purchased before it. ``excluded_orders`` are left
-    out of the sales reports, but not out of the marts.
-
-    By default the dashboard counts an item once per review of its order, and lists a person once
-    per order. ``once_per_item`` and ``once_per_person`` turn those repeats off.
-    """
+    """Every model as an attribute, planned on first use from the models that it depends on."""
 
     def __init__(
-        self,
-        spark: SparkSession,
-        raw: Mapping[str, DataFrame],
-        as_of: datetime | None = None,
-        *,
-        cutoff: bool = False,
-        excluded_orders: Collection[str] = (),
-        once_per_item: bool = False,
-        once_per_person: bool = False,
-        health_policy: sellers.HealthPolicy = sellers.DEFAULT_POLICY,
+        self, spark: SparkSession, raw: Mapping[str, DataFrame], options: ModelOptions | None = None
     ) -> None:
-        if cutoff and as_of is None:
-            raise ValueError("A cutoff needs an analysis date.")
         self.spark = apply_defaults(spark)
         self.raw = raw
-        self.health_policy = health_policy
-        self._chosen_as_of = as_of
-        self._cutoff = cutoff
-        self._excluded_orders = excluded_orders
-        self._once_per_item = once_per_item
-        self._once_per_person = once_per_person
+        self.options = options or ModelOptions()
         self._has_ready_fact = False
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str, **options) -> Marketplace:
-        """The marketplace whose raw tables lie in ``data_dir``."""
-        return cls(spark, RawTables(spark, data_dir), **options)
+        """The marketplace whose raw tables lie in ``data_dir``, with any ``ModelOptions``."""
+        return cls(spark, RawTables(spark, data_dir), ModelOptions(**options))
 
     @classmethod
-    def stored(cls, spark: SparkSession, output: Output) -> Marketplace:
+    def stored(
+        cls, spark: SparkSession, output: Output, options: ModelOptions | None = None
+    ) -> Marketplace:
         """The marketplace as the daily job left it. What the job stored is read, not computed."""
-        market = cls.open(spark, output.raw.folder)
+        market = cls(spark, RawTables(spark, output.raw.folder), options)
         market.use(**output.marts.read_all(*STAR_TABLES, *MART_TABLES))
         # The stored summary has all that the reports need to know of a person's purchases.
         return market.use(
@@ -247,8 +226,8 @@ class Marketplace:
     @shared_property
     def ordered_items(self) -> DataFrame:
         items = facts.ordered_items(self.stg_order_items, self.stg_orders, self.hot_orders)
-        before_cutoff = F.col(PURCHASED_AT) < utc_literal(self._chosen_as_of)
-        return items.where(before_cutoff) if self._cutoff else items
+        before_cutoff = F.col(PURCHASED_AT) < utc_literal(self.options.as_of)
+        return items.where(before_cutoff) if self.options.cutoff else items
 
     @shared_property
     def fact_orders(self) -> DataFrame:
@@ -260,11 +239,11 @@ class Marketplace:
 
     @shared_property
     def sales(self) -> DataFrame:
-        return facts.completed_sales(self.fact_orders, self._excluded_orders)
+        return facts.completed_sales(self.fact_orders, self.options.excluded_orders)
 
     @shared_property
     def as_of(self) -> datetime | None:
-        date = self._chosen_as_of
+        date = self.options.as_of
         if date is None and not self._has_ready_fact:
             date = facts.analysis_date(facts.newest_items(self.stg_order_items, self.stg_orders))
         return date or facts.analysis_date(self.ordered_items)
@@ -299,21 +278,24 @@ class Marketplace:
 
     @shared_property
     def seller_orders(self) -> DataFrame:
-        return sellers.seller_orders(self.ordered_items, self.fact_reviews, self.health_policy)
+        policy = self.options.health_policy
+        return sellers.seller_orders(self.ordered_items, self.fact_reviews, policy)
 
     @shared_property
     def seller_measures(self) -> DataFrame:
-        return sellers.seller_measures(*self._with_date("seller_orders"), self.health_policy)
+        policy = self.options.health_policy
+        return sellers.seller_measures(*self._with_date("seller_orders"), policy)
 
     @shared_property
     def seller_health(self) -> DataFrame:
-        return sellers.seller_health(self.seller_measures, self.current_sellers, self.health_policy)
+        policy = self.options.health_policy
+        return sellers.seller_health(self.seller_measures, self.current_sellers, policy)
 
     # Reports that other reports build on
 
     @shared_property
     def weighted_sales(self) -> DataFrame:
-        return sales.weigh_by_reviews(self.sales, self.fact_reviews, self._once_per_item)
+        return sales.weigh_by_reviews(self.sales, self.fact_reviews, self.options.once_per_item)
 
     @shared_property
     def order_tallies(self) -> DataFrame:
@@ -332,7 +314,9 @@ class Marketplace:
 
     @shared_property
     def addresses(self) -> DataFrame:
-        return self.purchase_history if self._once_per_person else self.customers
+        if self.options.once_per_person:
+            return customers.purchase_history(self.delivered_orders)
+        return self.customers
 
     @shared_property
     def rfm_by_state(self) -> DataFrame:

@@ -15,8 +15,9 @@ from marketlens.operators.profile import null_profile
 from marketlens.operators.rows import literal_rows, union_all
 from marketlens.plans import layers
 from marketlens.plans.marketplace import Marketplace
+from marketlens.plans.options import ModelOptions, RefreshOptions
 from marketlens.plans.output import Output
-from marketlens.plans.refresh import STAR_SCHEMA, DailyRefresh, RefreshOptions, RunStopped
+from marketlens.plans.refresh import STAR_SCHEMA, DailyRefresh, RunStopped
 
 # The marts that depend on the analysis date, and the labels that they assign.
 DATED_LABELS = {
@@ -77,7 +78,7 @@ def daily_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime | None = None
 ) -> DataFrame:
     """Run the daily job, recording failed checks, and count rows and nulls in what it stored."""
-    refresh = DailyRefresh(spark, data_dir, output_dir, RefreshOptions(as_of=as_of))
+    refresh = DailyRefresh(spark, data_dir, output_dir, RefreshOptions(ModelOptions(as_of)))
     refresh.run()
     return null_profile(refresh.tables())
 

@@ -18,7 +18,7 @@ SENTIMENTS = ("positive", "neutral", "negative")
 NEUTRAL_SCORE = 3
 
 # How many of the newest orders are tried for the analysis date before all of them are.
-NEWEST_ORDERS = 200
+NEWEST_ORDERS = 50
 
 
 def order_payment_totals(payments: DataFrame) -> DataFrame:

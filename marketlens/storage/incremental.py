@@ -25,8 +25,8 @@ class IncrementalTable:
 
     Each commit adds a numbered folder and touches no other, so a job that stops half-way leaves
     the previous state readable, and a commit that is repeated is ignored. Every ``compact_after``
-    commits, the changes are gathered into one folder. Folders older than the newest full copy are
-    no longer read, and their owner may remove them.
+    commits, the changes are gathered into one folder. Folders that a later one has taken in are no
+    longer read, and their owner may remove them.
 
     Keys of upserted rows must not be null. A row that fails ``keep`` withdraws its key.
     """

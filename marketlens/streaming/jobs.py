@@ -1,7 +1,7 @@
 """The streaming jobs by name, each wired to its inbox and to the static tables that it needs."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -12,13 +12,17 @@ from marketlens.streaming.live_table import LiveTable, read_inbox
 
 @dataclass(frozen=True)
 class Feeds:
-    """What a job reads: an ``inbox`` with a folder per raw table, and the static ``market``."""
+    """What a job reads: an ``inbox`` with a folder per raw table, and the static ``market``.
+
+    ``files_per_batch`` cuts a long backlog into batches, each of which is saved when it is done.
+    """
 
     inbox: str
     market: Marketplace
+    files_per_batch: int | None = None
 
     def arriving(self, name: str) -> DataFrame:
-        return read_inbox(self.market.spark, self.inbox, name)
+        return read_inbox(self.market.spark, self.inbox, name, self.files_per_batch)
 
 
 def order_upsert(feeds: Feeds, folder: str) -> LiveTable:
@@ -33,7 +37,8 @@ def daily_order_status(feeds: Feeds, folder: str) -> LiveTable:
 
 def seller_snapshot(feeds: Feeds, folder: str) -> LiveTable:
     """Extend the seller history with each full extract."""
-    return sellers.seller_snapshot(feeds.arriving("raw_seller_extracts"), folder)
+    whole_extracts = replace(feeds, files_per_batch=None).arriving("raw_seller_extracts")
+    return sellers.seller_snapshot(whole_extracts, folder)
 
 
 def payment_reconciliation(feeds: Feeds, folder: str) -> LiveTable:

@@ -1,6 +1,6 @@
 """Stored tables that a stream keeps current, exactly once, across restarts."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,6 +28,18 @@ def read_inbox(
     return reader.parquet(f"{inbox}/{name}")
 
 
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, in the batch in which it first arrives, however late copies come.
+
+    ``dropDuplicates`` would send all copies of a row to one task, whereas an aggregate merges them
+    before the shuffle. A row is new if every sighting of it bears the same batch time. The state
+    keeps all rows seen, so they should be narrow.
+    """
+    seen = stream.withColumn("batch_time", F.current_timestamp()).groupBy(*stream.columns)
+    is_new = (F.min("batch_time") == F.max("batch_time")).alias("is_new")
+    return seen.agg(is_new).where("is_new").drop("is_new")
+
+
 @dataclass(frozen=True)
 class LiveTable:
     """A stream of ``updates``, how to ``merge`` a batch of them, and how to ``read`` the result.
@@ -72,20 +84,24 @@ def keep_totals(
     schema: StructType,
     keys: Sequence[str],
     folder: str,
+    maxima: Collection[str] = (),
 ) -> LiveTable:
     """Store sums by adding the ``totals_of`` each batch to the stored rows of the same keys.
 
-    Unlike a streaming aggregate, a batch is summed by an ordinary job. It can therefore shrink its
-    rows before it joins them to a static table, and have hot keys split.
+    The columns in ``maxima`` keep their highest value instead. Unlike a streaming aggregate, a
+    batch is summed by an ordinary job, which can shrink rows before a join and have hot keys split.
     """
     table = IncrementalTable(stream.sparkSession, f"{folder}/table", schema, keys)
-    summed = [field for field in schema if field.name not in keys]
-    sums = [F.sum(field.name).cast(field.dataType).alias(field.name) for field in summed]
+    combined = [
+        (F.max if name in maxima else F.sum)(name).cast(schema[name].dataType).alias(name)
+        for name in schema.names
+        if name not in keys
+    ]
 
     def new_totals(batch: DataFrame) -> DataFrame:
         added = materialize(totals_of(batch))
         earlier = table.read_keys(broadcast_if_small(added))
-        return earlier.unionByName(added).groupBy(*keys).agg(*sums)
+        return earlier.unionByName(added).groupBy(*keys).agg(*combined)
 
     return _upserting(stream, new_totals, table, folder)
 

@@ -2,12 +2,19 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
 from marketlens.concurrency import together
+from marketlens.sources.schemas import TEXT, WHOLE, columns
 from marketlens.staging.models import stg_orders
 from marketlens.star.columns import DELIVERED_AT, PROMISED_AT
 from marketlens.storage.incremental import IncrementalTable
-from marketlens.streaming.live_table import LiveTable, keep_aggregate
+from marketlens.streaming.live_table import LiveTable, first_sightings, keep_totals
+
+STATUS_KEYS = ("day", "order_status")
+STATUS_SCHEMA = columns(
+    day=DateType(), order_status=TEXT, changes=WHOLE, late_deliveries=WHOLE, last_sequence=WHOLE
+)
 
 
 def current_orders(feed: DataFrame, starting_orders: DataFrame, folder: str) -> LiveTable:
@@ -36,28 +43,27 @@ def current_orders(feed: DataFrame, starting_orders: DataFrame, folder: str) ->
 def daily_order_status(feed: DataFrame, folder: str) -> LiveTable:
     """Order changes and late deliveries per day and status, counting each message once.
 
-    A copy may come any time later, so there is no watermark: the state keeps one number for each
+    A copy may come any time later, so there is no watermark: the state keeps a few bytes for each
     message seen.
     """
     usable = feed.where(_names_an_order() & F.col("record.order_status").isNotNull())
     records = usable.select("record.*", "feed_sequence", "extracted_at")
-    counts = (
-        stg_orders(records, "feed_sequence", "extracted_at")
-        .select(
-            "feed_sequence",
-            F.to_date("extracted_at").alias("day"),
-            "order_status",
-            (F.col(DELIVERED_AT) > F.col(PROMISED_AT)).alias("is_late"),
-        )
-        .dropDuplicates(["feed_sequence"])
-        .groupBy("day", "order_status")
-        .agg(
+    changes = stg_orders(records, "feed_sequence", "extracted_at").select(
+        "feed_sequence",
+        F.to_date("extracted_at").alias("day"),
+        "order_status",
+        (F.col(DELIVERED_AT) > F.col(PROMISED_AT)).alias("is_late"),
+    )
+
+    def totals_of(batch: DataFrame) -> DataFrame:
+        return batch.groupBy(*STATUS_KEYS).agg(
             F.count("*").alias("changes"),
             F.count_if("is_late").alias("late_deliveries"),
             F.max("feed_sequence").alias("last_sequence"),
         )
-    )
-    return keep_aggregate(counts, ["day", "order_status"], folder)
+
+    unseen = first_sightings(changes)
+    return keep_totals(unseen, totals_of, STATUS_SCHEMA, STATUS_KEYS, folder, ["last_sequence"])
 
 
 def _names_an_order() -> Column:

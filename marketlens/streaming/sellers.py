@@ -15,7 +15,7 @@ from marketlens.star.facts import NEUTRAL_SCORE, is_valid_review
 from marketlens.star.seller_history import SellerHistory
 from marketlens.storage.scratch import materialize
 from marketlens.storage.warehouse import Warehouse
-from marketlens.streaming.live_table import LiveTable, keep_totals
+from marketlens.streaming.live_table import LiveTable, first_sightings, keep_totals
 
 PERIOD, PERIOD_STEP = "90 days", "30 days"
 PERIOD_KEYS = ("seller_id", "period_start")
@@ -55,12 +55,8 @@ def seller_review_trend(raw_reviews: DataFrame, fact: DataFrame, folder: str) ->
 
     score, created = F.col("review_score"), F.col("review_creation_date")
     reviews = typed_reviews(raw_reviews).where(score.isNotNull() & created.isNotNull())
-    new_reviews = reviews.select(
-        surrogate_key(*reviews.columns).alias("digest"),
-        "order_id",
-        F.to_date(created).alias("day"),
-        score,
-    ).dropDuplicates(["digest"])
+    digest = surrogate_key(*reviews.columns).alias("digest")
+    narrow = reviews.select(digest, "order_id", F.to_date(created).alias("day"), score)
 
     def totals_of(batch: DataFrame) -> DataFrame:
         counts = {
@@ -80,7 +76,7 @@ def seller_review_trend(raw_reviews: DataFrame, fact: DataFrame, folder: str) ->
             .agg(*[F.sum(name).alias(name) for name in counts])
         )
 
-    totals = keep_totals(new_reviews, totals_of, PERIOD_SCHEMA, PERIOD_KEYS, folder)
+    totals = keep_totals(first_sightings(narrow), totals_of, PERIOD_SCHEMA, PERIOD_KEYS, folder)
 
     def read() -> DataFrame:
         mean_score = F.col("score_sum") / F.col("reviews")

@@ -10,8 +10,8 @@ from marketlens.session import build_session
 from tests.messy_tables import messy_tables
 from tests.tables import Source, write_tables
 
-# The tests run thousands of tiny jobs, for which the optimising compiler only costs time.
-JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+# One JVM compiles the generated code of thousands of small jobs.
+JVM_OPTIONS = "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
 @pytest.fixture(scope="session")

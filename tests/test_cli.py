@@ -75,12 +75,19 @@ def test_csv_files_are_loaded_and_counted(run, tmp_path):
     assert [line.split() for line in lines] == [[name, "1", "rows"] for name in SOURCE_SCHEMAS]
 
 
-def test_a_stream_catches_up_and_shows_its_table(run, messy_dir, tmp_path):
+def test_a_stream_gives_the_same_table_in_one_batch_or_several(run, messy_dir, tmp_path):
     arriving = tmp_path / "inbox" / "raw_order_feed"
     arriving.mkdir(parents=True)
-    pq.write_table(pq.read_table(f"{messy_dir}/raw_order_feed.parquet"), arriving / "1.parquet")
-    _, lines = run("stream", "daily_order_status", arriving.parent, messy_dir, tmp_path / "live")
-    assert any("2017-01-" in line for line in lines)
+    feed = pq.read_table(f"{messy_dir}/raw_order_feed.parquet")
+    pq.write_table(feed[:300], arriving / "1.parquet")
+    pq.write_table(feed[200:], arriving / "2.parquet")
+    command = ("stream", "daily_order_status", arriving.parent, messy_dir)
+
+    _, at_once = run(*command, tmp_path / "once", "--rows", 1000)
+    _, stepwise = run(*command, tmp_path / "steps", "--rows", 1000, "--files-per-batch", 1)
+    assert any("2017-01-" in line for line in at_once)
+    assert sorted(stepwise) == sorted(at_once)
+    assert (tmp_path / "steps" / "progress" / "commits" / "1").exists()
 
 
 def test_times_are_read_as_utc():

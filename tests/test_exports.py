@@ -4,6 +4,8 @@ import csv
 import json
 from pathlib import Path
 
+from pyspark.sql import functions as F
+
 from marketlens.exports import alert, customers, queries, sellers
 from marketlens.exports.sellers import SellerSelection
 from marketlens.plans.marketplace import Marketplace
@@ -31,6 +33,14 @@ def test_json_records_are_complete_and_in_order(spark, messy_dir, tmp_path, as_o
     assert order == sorted(order)
 
 
+def test_identical_records_of_one_buyer_are_written_by_many_tasks(spark, tmp_path, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    values = [F.lit(1).cast(field.dataType).alias(field.name) for field in customers.JSON_SCHEMA]
+    customers.write_json(spark.range(4000, numPartitions=8).select(*values), str(tmp_path))
+    assert len(lines(tmp_path)) == 4000
+    assert len(parts(tmp_path)) > 4
+
+
 def test_a_download_holds_exactly_one_segment_of_one_state(spark, messy_dir, tmp_path):
     market = Marketplace.open(spark, messy_dir)
     records = customers.winback_list(market.rfm_segments, market.customers)

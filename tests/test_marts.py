@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from marketlens.definitions import definition_sql
 from marketlens.marts import rfm, sellers
-from marketlens.plans.marketplace import Marketplace
 from marketlens.plans.queries import DATED_LABELS, DEFAULT_REBUILD_DATE, marts_as_of_date
 from marketlens.star.columns import PERSON
 from tests.comparison import assert_matches_sql, by_key, rows_of
@@ -152,10 +151,10 @@ def test_marts_for_a_chosen_date_match_their_definitions(spark, messy_dir, tmp_p
         assert_matches_sql(stored, definition_sql(name, [chosen_date]), messy_dir)
 
 
-def test_a_cutoff_drops_the_orders_from_the_chosen_date_on(spark, source):
+def test_a_cutoff_drops_the_orders_from_the_chosen_date_on(source):
     source.order("before", AS_OF - SECOND)
     source.order("after", AS_OF)
     market = source.market(as_of=AS_OF, cutoff=True)
     assert rows_of(market.delivered_orders, "order_id") == [("before",)]
     with pytest.raises(ValueError, match="analysis date"):
-        Marketplace(spark, {}, cutoff=True)
+        source.market(cutoff=True)

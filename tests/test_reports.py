@@ -27,7 +27,7 @@ def test_a_second_review_doubles_revenue_unless_items_count_once(source):
 
     assert figures() == [("2018-03", 2, money(210), 3.5)]
     assert figures(once_per_item=True) == [("2018-03", 2, money(110), 3.5)]
-    assert figures(excluded_orders=["twice"]) == [("2018-03", 1, money(10), None)]
+    assert figures(excluded_orders=("twice",)) == [("2018-03", 1, money(10), None)]
 
 
 def test_a_repeat_buyer_counts_in_every_state_unless_persons_count_once(source):
