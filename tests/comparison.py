@@ -78,7 +78,8 @@ def _same(found: object, wanted: object) -> bool:
     if type(found) is not type(wanted):
         return False
     if isinstance(found, float):
-        return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-9)
+        neither_is_a_number = math.isnan(found) and math.isnan(wanted)
+        return neither_is_a_number or math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-9)
     if isinstance(found, tuple | list):
         return len(found) == len(wanted) and all(map(_same, found, wanted))
     return found == wanted
@@ -89,7 +90,7 @@ def _sort_key(row: tuple) -> list[tuple]:
         if value is None:
             return (0,)
         if isinstance(value, float):
-            return (1, round(value, 7))
+            return (2,) if math.isnan(value) else (1, round(value, 7))
         return (1, repr(value) if isinstance(value, list | dict) else value)
 
     return [part(value) for value in row]

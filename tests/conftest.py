@@ -1,6 +1,7 @@
 """The Spark session and the folders of raw tables that all tests share."""
 
 import os
+import uuid
 from collections.abc import Callable, Iterator, Mapping
 
 import pytest
@@ -84,6 +85,14 @@ def as_on_a_cluster(configure: Callable[[Mapping[str, str]], None]) -> None:
     )
 
 
+@pytest.fixture
+def database_url(spark: SparkSession) -> str:
+    """A new database in the memory of this process, which opens no port and writes no log."""
+    java = spark._jvm.java
+    java.lang.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
+    return f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+
+
 @pytest.fixture
 def source(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Source:
     """Empty raw tables for the test to fill by hand."""

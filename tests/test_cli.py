@@ -75,6 +75,14 @@ def test_csv_files_are_loaded_and_counted(run, tmp_path):
     assert [line.split() for line in lines] == [[name, "1", "rows"] for name in SOURCE_SCHEMAS]
 
 
+def test_a_database_schema_is_extracted_and_counted(spark, run, database_url, tmp_path):
+    spark.range(3).write.jdbc(database_url, "SHOP.RAW_THINGS")
+    properties = tmp_path / "jdbc.json"
+    properties.write_text('{"fetchsize": "2"}')
+    _, lines = run("extract", database_url, "SHOP", tmp_path, "--properties", properties)
+    assert [line.split() for line in lines] == [["raw_things", "3", "rows"]]
+
+
 def test_a_stream_gives_the_same_table_in_one_batch_or_several(run, messy_dir, tmp_path):
     arriving = tmp_path / "inbox" / "raw_order_feed"
     arriving.mkdir(parents=True)

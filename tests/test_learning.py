@@ -137,6 +137,16 @@ def test_models_cope_with_nothing_to_learn_from(spark, source, query, orders):
     assert all(0 <= result <= 1 for result in results)
 
 
+@pytest.mark.parametrize(
+    "query",
+    [queries.repeat_purchase_model, queries.late_delivery_model, queries.seller_churn_model],
+)
+def test_dirt_never_leaves_a_row_without_a_probability(spark, messy_dir, query):
+    rows = query(spark, messy_dir).collect()
+    assert len({row[0] for row in rows}) == len(rows) > 50
+    assert all(0 < row.probability < 1 for row in rows)
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "large_sample_dir"])
 def test_clusters_are_tight_and_settled(spark, request, tables, tmp_path):
     folder = request.getfixturevalue(tables)

@@ -1,6 +1,5 @@
 """Raw tables arrive whole from CSV, a database and nested messages."""
 
-import uuid
 from datetime import datetime
 
 import pytest
@@ -27,14 +26,6 @@ AWKWARD_TEXTS = [
 ]
 
 
-@pytest.fixture
-def database_url(spark) -> str:
-    """A new database in the memory of this process, which opens no port and writes no log."""
-    java = spark._jvm.java
-    java.lang.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
-    return f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
-
-
 def test_awkward_text_survives_csv(spark, tmp_path):
     rows = frame(spark, "first string, last string", [(text, text) for text in AWKWARD_TEXTS])
     rows = rows.union(frame(spark, "first string, last string", [(None, None)] * 2))
