@@ -79,7 +79,8 @@ def _extract(arguments: Namespace) -> int:
     spark = build_session()
     properties = json.loads(arguments.properties.read_text()) if arguments.properties else {}
     database = SourceDatabase(spark, arguments.url, arguments.schema, properties)
-    return _report_load(extract_schema(database, Warehouse(spark, arguments.tables)))
+    warehouse = Warehouse(spark, arguments.tables)
+    return _report_load(extract_schema(database, warehouse, renames=dict(arguments.rename)))
 
 
 def _queries(_arguments: Namespace) -> int:
@@ -187,6 +188,14 @@ def _parser() -> ArgumentParser:
 
     extract = add("extract", _extract, url="JDBC URL", schema="schema to extract", tables=tables)
     extract.add_argument("--properties", type=Path, help="JSON file of JDBC properties, e.g. user")
+    extract.add_argument(
+        "--rename",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("SOURCE", "RAW"),
+        help="load a source table under another name",
+    )
 
     add("queries", _queries)
 

@@ -76,7 +76,7 @@ class Marketplace:
         self.spark = apply_defaults(spark)
         self.raw = raw
         self.options = options or ModelOptions()
-        self._has_ready_fact = False
+        self._ready: dict[str, DataFrame] = {}
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str, **options) -> Marketplace:
@@ -109,11 +109,9 @@ class Marketplace:
         for name, table in tables.items():
             if not isinstance(getattr(Marketplace, name, None), shared_property):
                 raise AttributeError(f"There is no model called {name}.")
-            setattr(self, name, table)
-            if name in EXTENDS:
-                setattr(self, EXTENDS[name], table)
-            if name in ("fact_orders", "ordered_items"):
-                self._has_ready_fact = True
+            for served in (name, EXTENDS.get(name, name)):
+                self._ready[served] = table
+                setattr(self, served, table)
         return self
 
     def store(self, *names: str, warehouse: Warehouse | None = None) -> Marketplace:
@@ -128,7 +126,7 @@ class Marketplace:
 
     def share_facts(self) -> Marketplace:
         """Compute the facts once, in scratch space, for building several marts without the star."""
-        if self._has_ready_fact:
+        if "fact_orders" in self._ready:
             return self
         narrow = {name: getattr(self, name).select(*kept) for name, kept in SHARED_COLUMNS.items()}
         return self.use(**narrow).store(*narrow, "customers")
@@ -145,11 +143,13 @@ class Marketplace:
 
     @shared_property
     def hot_customers(self) -> list[str]:
-        return hot_keys(self.raw["raw_customers"], "customer_id")
+        is_ready = "customers" in self._ready
+        return hot_keys(self.customers if is_ready else self.raw["raw_customers"], "customer_id")
 
     @shared_property
     def hot_products(self) -> list[str]:
-        return hot_keys(self.raw["raw_products"], "product_id")
+        is_ready = "dim_products" in self._ready
+        return hot_keys(self.dim_products if is_ready else self.raw["raw_products"], "product_id")
 
     # Staging
 
@@ -244,7 +244,7 @@ class Marketplace:
     @shared_property
     def as_of(self) -> datetime | None:
         date = self.options.as_of
-        if date is None and not self._has_ready_fact:
+        if date is None and "ordered_items" not in self._ready:
             date = facts.analysis_date(facts.newest_items(self.stg_order_items, self.stg_orders))
         return date or facts.analysis_date(self.ordered_items)
 

@@ -4,7 +4,8 @@ from collections.abc import Callable, Collection
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType, TimestampType
 
 from marketlens.concurrency import for_each
 from marketlens.functions.times import utc_literal
@@ -14,6 +15,8 @@ from marketlens.storage.warehouse import Warehouse, table_path
 # Tables whose numbers some extractors deliver as text. Staging converts either form.
 NUMBERS_MAY_BE_TEXT = ("raw_order_payments",)
 
+TIME_WITH_OFFSET = "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"
+
 
 def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read the raw table ``name`` from a folder of Parquet tables, with its declared schema."""
@@ -26,6 +29,22 @@ def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def with_declared_types(rows: DataFrame, name: str) -> DataFrame:
+    """Convert the columns that raw table ``name`` declares, so that ``read_raw`` can read them.
+
+    As in staging, a value that does not fit its type becomes null, for the checks to find. Other
+    columns and unknown tables pass unchanged.
+    """
+    converted = {}
+    for field in RAW_SCHEMAS.get(name, []):
+        if field.name in rows.columns:
+            value = F.col(field.name)
+            if rows.schema[field.name].dataType == TimestampType():
+                value = F.date_format(value, TIME_WITH_OFFSET)
+            converted[field.name] = value.try_cast(field.dataType)
+    return rows.withColumns(converted)
+
+
 class RawTables(dict[str, DataFrame]):
     """The raw tables of a folder by name. Each is opened when it is first asked for."""
 

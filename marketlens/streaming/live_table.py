@@ -14,6 +14,9 @@ from marketlens.sources.schemas import RAW_SCHEMAS
 from marketlens.storage.incremental import IncrementalTable
 from marketlens.storage.scratch import materialize
 
+# By default Spark skips a file that was written over a week before the newest one it has seen.
+INBOX_OPTIONS = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
+
 
 def read_inbox(
     spark: SparkSession, inbox: str, name: str, files_per_batch: int | None = None
@@ -22,7 +25,7 @@ def read_inbox(
 
     A file must be complete when it appears, so write it elsewhere and move it in.
     """
-    reader = spark.readStream.schema(RAW_SCHEMAS[name]).option("recursiveFileLookup", True)
+    reader = spark.readStream.schema(RAW_SCHEMAS[name]).options(**INBOX_OPTIONS)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(f"{inbox}/{name}")

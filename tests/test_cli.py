@@ -76,10 +76,11 @@ def test_csv_files_are_loaded_and_counted(run, tmp_path):
 
 
 def test_a_database_schema_is_extracted_and_counted(spark, run, database_url, tmp_path):
-    spark.range(3).write.jdbc(database_url, "SHOP.RAW_THINGS")
+    spark.range(3).write.jdbc(database_url, "SHOP.THINGS")
     properties = tmp_path / "jdbc.json"
     properties.write_text('{"fetchsize": "2"}')
-    _, lines = run("extract", database_url, "SHOP", tmp_path, "--properties", properties)
+    options = ("--properties", properties, "--rename", "THINGS", "raw_things")
+    _, lines = run("extract", database_url, "SHOP", tmp_path, *options)
     assert [line.split() for line in lines] == [["raw_things", "3", "rows"]]
 
 

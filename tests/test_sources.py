@@ -7,14 +7,16 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from marketlens.functions.times import parse_utc
 from marketlens.sources.csv_files import ingest_csv, read_csv, write_csv
 from marketlens.sources.database import SourceDatabase, extract_schema
 from marketlens.sources.flatten import flatten_records
-from marketlens.sources.raw import read_raw
+from marketlens.sources.raw import read_raw, with_declared_types
 from marketlens.sources.schemas import SOURCE_SCHEMAS
+from marketlens.staging.queries import stg_order_items
 from marketlens.storage.warehouse import Warehouse
 from tests.comparison import largest_task_share, rows_of
-from tests.tables import frame
+from tests.tables import frame, money
 
 STAMP = datetime(2018, 10, 17, 18)
 
@@ -72,6 +74,24 @@ def test_every_table_of_the_schema_is_extracted_unchanged(spark, database_url, t
     assert rows_of(stored["notes"]) == [(*row, STAMP) for row in rows_of(notes)]
 
 
+def test_a_table_with_other_column_types_can_be_staged(spark, database_url, tmp_path):
+    schema = (
+        "ORDER_ID int, ORDER_ITEM_ID int, PRODUCT_ID string, SELLER_ID string, "
+        "SHIPPING_LIMIT_DATE timestamp_ntz, PRICE double, FREIGHT_VALUE string"
+    )
+    items = frame(spark, schema, [(7, 1, "p", "s", STAMP, 19.99, "n/a")])
+    items.write.jdbc(database_url, "SHOP.RAW_ORDER_ITEMS")
+    extract_schema(SourceDatabase(spark, database_url, "SHOP"), Warehouse(spark, str(tmp_path)))
+    staged = stg_order_items(spark, str(tmp_path))
+    assert rows_of(staged) == [("7", 1, "p", "s", STAMP, money("19.99"), None)]
+
+
+def test_a_time_with_a_zone_keeps_its_instant_as_text(spark):
+    instant = F.lit(f"{STAMP}Z").cast("timestamp").alias("shipping_limit_date")
+    text = with_declared_types(spark.range(1).select(instant), "raw_order_items")
+    assert text.select(parse_utc("shipping_limit_date")).first() == (STAMP,)
+
+
 @pytest.mark.parametrize("key", ["id - 1500", "md5(string(id))"])
 def test_a_table_with_hot_and_null_keys_is_read_in_even_parts(spark, database_url, key):
     number = F.col("id")

@@ -86,6 +86,15 @@ def test_the_analysis_date_follows_the_latest_order_that_has_items(source):
     assert source.market().as_of == latest + DAY
 
 
+def test_hot_ids_are_those_of_a_ready_dimension_where_there_is_one(spark, messy_dir):
+    rows = spark.range(30_000, numPartitions=4)
+    market = Marketplace.open(spark, messy_dir).use(
+        dim_customers=rows.withColumn("customer_id", F.lit("c")),
+        dim_products=rows.withColumn("product_id", F.lit("p")),
+    )
+    assert (market.hot_customers, market.hot_products) == (["c"], ["p"])
+
+
 def test_setting_hot_orders_apart_does_not_change_the_facts(spark, messy_dir):
     plain, split = Marketplace.open(spark, messy_dir), Marketplace.open(spark, messy_dir)
     repeated = plain.stg_orders.groupBy("order_id").count().where("count > 2").dropna()

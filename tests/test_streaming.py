@@ -1,5 +1,6 @@
 """Live tables under late rows, copies, restarts and a crash between storing and committing."""
 
+import os
 from datetime import date, datetime
 from pathlib import Path
 
@@ -84,6 +85,25 @@ def test_a_message_counts_once_however_late_its_copy_comes(live):
     ]
 
 
+def test_a_batch_that_was_seen_but_not_stored_is_counted_on_the_retry(live, tmp_path):
+    def deliver(*messages: tuple) -> list[tuple]:
+        return live.deliver(jobs.daily_order_status, "changes", raw_order_feed=messages)
+
+    deliver(message(1, "a", "shipped"))
+    deliver(message(1, "a", "shipped"), message(2, "b", "shipped"))
+    live.crash_before_commit()
+    (tmp_path / "live" / "table" / "1.changes" / "_SUCCESS").unlink()
+    assert deliver(message(2, "b", "shipped")) == [(2,)]
+
+
+def test_a_file_that_was_written_long_ago_is_still_read(live, tmp_path):
+    live.deliver(jobs.daily_order_status, raw_order_feed=[message(2, "a", "shipped")])
+    stale = tmp_path / "inbox" / "raw_order_feed" / "held-up.parquet"
+    pq.write_table(arrow_table(RAW_SCHEMAS["raw_order_feed"], [message(1, "b", "shipped")]), stale)
+    os.utime(stale, (MONDAY.timestamp(), MONDAY.timestamp()))
+    assert live.deliver(jobs.daily_order_status, "changes") == [(2,)]
+
+
 def test_an_extract_that_is_delivered_again_changes_nothing(live):
     def deliver(*days: int) -> list[tuple]:
         rows = [("s", 1037, f"city {day // 2}", "SP", MONDAY + day * DAY) for day in days]
