@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 ANY_NUMBER_OF_PARTITIONS = 2**24
 BROADCAST_ROW_LIMIT = 500_000
+BROADCAST_TEXT_LIMIT = 32 * 2**20
 
 # A key with this many rows is hot, which this share of a table is enough to show.
 HOT_KEY_ROWS = 10_000
@@ -54,8 +55,11 @@ def left_join(rows: DataFrame, details: DataFrame, key: str, hot: Collection = (
 
 
 def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Count narrow, materialized ``rows``, and mark them for broadcast if they are few enough."""
-    return F.broadcast(rows) if rows.count() <= limit else rows
+    """Measure flat, materialized ``rows``, and mark them for broadcast if they are small enough."""
+    lengths = [F.sum(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string"]
+    count, *text_bytes = rows.agg(F.count("*"), *lengths).first()
+    is_small = count <= limit and sum(filter(None, text_bytes)) <= BROADCAST_TEXT_LIMIT
+    return F.broadcast(rows) if is_small else rows
 
 
 def join_version_at(

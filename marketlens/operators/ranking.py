@@ -1,4 +1,4 @@
-"""Exact positions, tiles and medians for tables too large for one task.
+"""Exact positions, running totals, tiles and medians for tables too large for one task.
 
 A window without partitions sorts everything in one task, and a window by group does the same to a
 hot group. These operators cut the order into ranges instead, and add up the sizes of the ranges.
@@ -32,12 +32,7 @@ def with_position(
     With ``within``, each group of those non-null columns is numbered on its own. The order should
     end in a unique column: that makes the result repeatable and lets ties span several ranges.
     """
-    # Range borders are sampled anew on each evaluation, so the sorted rows are fixed in storage.
-    ranged = materialize(
-        rows.orderBy(*within, *order_by).withColumns(
-            {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
-        )
-    )
+    ranged = _in_ranges(rows, [*within, *order_by])
     group = Window.partitionBy(*within)
     sizes = ranged.groupBy("_range", *within).agg(
         F.count("*").alias("size"), F.max("_serial").alias("last_serial")
@@ -54,6 +49,25 @@ def with_position(
     return ranged.join(shifts, ["_range", *within]).select(*rows.columns, position, "out_of")
 
 
+def with_total_before(
+    rows: DataFrame, value: str, order_by: Sequence[Column | str], within: Sequence[str] = ()
+) -> DataFrame:
+    """Add ``total_before``, the sum of the non-null column ``value`` over all earlier rows.
+
+    With ``within``, each group of those non-null columns is summed on its own.
+    """
+    ranged, piece = _in_ranges(rows, [*within, *order_by]), ["_range", *within]
+    so_far = F.sum("total").over(Window.partitionBy(*within).orderBy("_range"))
+    totals = ranged.groupBy(*piece).agg(F.sum(value).alias("total"))
+    shifts = totals.select(*piece, (so_far - F.col("total")).alias("_shift"))
+    shifts = broadcast_if_small(materialize(shifts)) if within else F.broadcast(shifts)
+
+    in_range = F.sum(value).over(Window.partitionBy(*piece).orderBy("_serial"))
+    before = (F.col("_shift") + in_range - F.col(value)).alias("total_before")
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return ranged.join(shifts, piece).repartitionById(tasks, "_range").select(*rows.columns, before)
+
+
 def with_tiles(rows: DataFrame, measures: Mapping[str, Column], key: str, tiles: int) -> DataFrame:
     """Add a column per measure that equals ``ntile(tiles)`` ordered by the measure, then ``key``.
 
@@ -115,6 +129,12 @@ def exact_medians(rows: DataFrame, group: str, value: str, spread_by: str) -> Da
     return ranked.where(in_middle).groupBy(group).agg(F.avg(value).alias("median"))
 
 
+def _in_ranges(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
+    # Range borders are sampled anew on each evaluation, so the sorted rows are fixed in storage.
+    places = {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    return materialize(rows.orderBy(*order_by).withColumns(places))
+
+
 def _tile_borders(values: DataFrame, tiles: int) -> list[Row]:
     """The ``measure``, ``value`` and ``key`` of the row that ends each tile but the last.
 

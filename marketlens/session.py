@@ -12,6 +12,8 @@ RUNTIME_DEFAULTS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Keep one sketch per month and state in memory instead of sorting the input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # Hand Python workers a batch of bounded size, however long the texts in it are.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     # Streams accept rows however late they are, so their state has to be able to outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

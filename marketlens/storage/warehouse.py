@@ -27,6 +27,13 @@ def write_parquet(rows: DataFrame, path: str) -> None:
     rows.write.mode("overwrite").options(**options).parquet(path)
 
 
+def read_complete(spark: SparkSession, path: str) -> DataFrame:
+    """The table that ``write_parquet`` wrote. A half-written one is refused."""
+    if not Location(spark, path).is_complete():
+        raise IncompleteTableError(f"No complete table at {path}")
+    return spark.read.parquet(path)
+
+
 class Warehouse:
     """A folder of Parquet tables. Without a folder, it takes a new one in the shared space."""
 
@@ -42,10 +49,7 @@ class Warehouse:
 
     def read(self, name: str) -> DataFrame:
         """A table stored earlier. A half-written one is refused."""
-        path = table_path(self.folder, name)
-        if not Location(self.spark, path).is_complete():
-            raise IncompleteTableError(f"No complete table at {path}")
-        return self.spark.read.parquet(path)
+        return read_complete(self.spark, table_path(self.folder, name))
 
     def read_all(self, *names: str) -> dict[str, DataFrame]:
         """Several stored tables, by name."""
