@@ -144,7 +144,8 @@ def _joined(rows: DataFrame, lexicon: DataFrame, name: str, text: Column) -> Dat
         return _signatures(terms, _memberships(terms.values))
 
     keyed = rows.withColumn("_digest", F.unhex(F.sha2(text, 256)))
-    postings = map_batches(keyed.select("_digest", text), list_terms, "_digest binary, term bigint")
+    texts = keyed.select("_digest", text.alias("text"))
+    postings = map_batches(texts, list_terms, "_digest binary, term bigint")
     known = postings.join(lexicon, "term", "semi").groupBy("_digest")
     terms = known.agg(F.collect_set("term").alias("terms"))
     signed = terms.select("_digest", sign("terms").alias(name))
