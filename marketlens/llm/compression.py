@@ -13,7 +13,7 @@ from marketlens.storage.scratch import materialize
 
 # Texts are packed in independent blocks. Otherwise a long text would soon be its own dictionary,
 # and sizes would differ less the longer it is.
-BLOCK_BYTES = 8192
+BLOCK_BYTES = 2048
 
 
 @dataclass(frozen=True)

@@ -21,6 +21,9 @@ from marketlens.storage.scratch import materialize
 BAD, GOOD = 0, 1
 CALIBRATION_FOLDS = 5
 
+# A text of about this many bytes or fewer hardly compresses with any dictionary.
+SHORT_BYTES = 100
+
 # Newton's method needs about ten steps. The ridge keeps it defined when all gains are equal.
 NEWTON_STEPS = 50
 RIDGE = 1e-6
@@ -28,11 +31,15 @@ RIDGE = 1e-6
 
 @dataclass(frozen=True)
 class QualityModel:
-    """The dictionaries of bad and of good text, and the logistic curve from gain to probability."""
+    """The dictionaries of bad and of good text, and the logistic curve from gain to probability.
+
+    A short text cannot gain much, so the curve is shifted for it by up to ``short_shift``.
+    """
 
     dictionaries: Sequence[bytes]
     level: int
     slope: float
+    short_shift: float
     intercept: float
 
 
@@ -59,17 +66,18 @@ def fit_quality(
     ]
     own_fold = F.pmod(F.xxhash64("text"), CALIBRATION_FOLDS)
     gains = examples.withColumn("gain", _gain(without_fold, own_fold, settings.level))
-    points = sorted(gains.groupBy("gain", "label", "label_rows").count().collect())
+    points = sorted(gains.groupBy("gain", _shortness(), "label", "label_rows").count().collect())
     return QualityModel(_dictionaries(excerpts, settings), settings.level, *_fit_curve(points))
 
 
 def with_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Add ``gain`` and ``score``, the probability that the whole ``text`` is good, to every row.
 
-    Null and empty texts gain nothing, and get the score of any text that favours neither side.
+    Null and empty texts gain nothing, and get the score learned for the very shortest texts.
     """
     gain = _gain([model.dictionaries], F.lit(0), model.level)
-    score = 1 / (1 + F.exp(-(F.col("gain") * model.slope + model.intercept)))
+    logit = F.col("gain") * model.slope + _shortness() * model.short_shift + model.intercept
+    score = 1 / (1 + F.exp(-logit))
     return with_fields(docs, F.struct(gain), ["gain"]).withColumn("score", score)
 
 
@@ -80,6 +88,10 @@ def _dictionaries(excerpts: Sequence[Row], settings: DictionarySettings) -> list
     ]
 
 
+def _shortness() -> Column:
+    return SHORT_BYTES / (F.octet_length(text_or_empty()) + SHORT_BYTES)
+
+
 def _gain(pairs: Sequence[Sequence[bytes]], choice: Column, level: int) -> Column:
     """The gain of ``text`` under the pair of dictionaries whose number is ``choice``."""
 
@@ -91,34 +103,34 @@ def _gain(pairs: Sequence[Sequence[bytes]], choice: Column, level: int) -> Colum
             for number, compressors in enumerate(prepared):
                 chosen = np.flatnonzero(choices.to_numpy() == number)
                 own = texts.take(chosen).to_pylist()
-                sizes = compressors.sizes(own)
-                gains[chosen] = (sizes[:, BAD] - sizes[:, GOOD]) / [len(text) or 1 for text in own]
+                sizes, lengths = compressors.sizes(own), np.array([*map(len, own)])
+                gains[chosen] = (sizes[:, BAD] - sizes[:, GOOD]) / (lengths + SHORT_BYTES)
             yield pa.array(gains)
 
     return gain(text_or_empty().cast("binary"), choice)
 
 
-def _fit_curve(points: Sequence[Row]) -> tuple[float, float]:
+def _fit_curve(points: Sequence[Row]) -> list[float]:
     """Platt scaling, with each class weighted back to its share of all labelled rows."""
     if not points:
-        return 0.0, 0.0
-    gain, label, label_rows, count = map(np.array, zip(*points, strict=True))
+        return [0.0, 0.0, 0.0]
+    gain, shortness, label, label_rows, count = map(np.array, zip(*points, strict=True))
     sampled = np.bincount(label, count, minlength=2)
     weight = count * label_rows / sampled[label]
     # Targets just inside 0 and 1 keep the slope finite when the gain separates the classes.
     target = np.where(label == GOOD, 1 - 1 / (sampled[GOOD] + 2), 1 / (sampled[BAD] + 2))
-    inputs = np.column_stack([gain, np.ones(len(gain))])
+    inputs = np.column_stack([gain, shortness, np.ones(len(gain))])
 
     def loss(line: np.ndarray) -> float:
         logit = inputs @ line
         return weight @ (np.logaddexp(0, logit) - target * logit)
 
-    line = np.zeros(2)
+    line = np.zeros(3)
     for _ in range(NEWTON_STEPS):
         chance = (1 + np.tanh(inputs @ line / 2)) / 2
-        curvature = (inputs.T * weight * chance * (1 - chance)) @ inputs + RIDGE * np.eye(2)
+        curvature = (inputs.T * weight * chance * (1 - chance)) @ inputs + RIDGE * np.eye(3)
         step = np.linalg.solve(curvature, inputs.T @ (weight * (chance - target)))
         while loss(line - step) > loss(line):
             step /= 2
         line -= step
-    return float(line[0]), float(line[1])
+    return line.tolist()
