@@ -36,8 +36,9 @@ BROADCAST_TERM_LIMIT = 2_000_000
 def fit_lexicon(docs: DataFrame, idf_band: tuple[float, float] = IDF_BAND) -> DataFrame:
     """The hashed ``term`` and ``idf`` of each word whose IDF over all ``text`` lies in the band.
 
-    IDF is the natural logarithm of all rows over the rows that hold the word. Null, empty and
-    repeated texts count as rows. An empty or tiny table gives an empty lexicon.
+    Words are runs of letters and digits, in any case. IDF is the natural logarithm of all rows over
+    the rows that hold the word. Null, empty and repeated texts count as rows. An empty or tiny
+    table gives an empty lexicon.
     """
     texts = docs.select(text_or_empty().alias("text"))
     counts = map_batches(texts, _count_terms, "term bigint, rows bigint")

@@ -58,9 +58,9 @@ def near_duplicate_classes(
     """For each row: ``doc_id``, ``class_id``, the smallest id in its class, and ``is_duplicate``.
 
     A class holds all documents that a chain of links connects. Texts are linked if they are equal,
-    or if the probability Jaccard similarity of their weighted shingles reaches the threshold. Null
-    is the empty text, and a text without words is linked only to its exact copies. Rows with a null
-    id are left out. A row that repeats another, id included, is no duplicate of it.
+    or if the probability Jaccard similarity of their weighted shingles reaches the threshold. Case
+    is ignored. Null is the empty text, and a blank text is linked only to its exact copies. Rows
+    with a null id are left out. A row that repeats another, id included, is no duplicate of it.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text")).dropna()
     sketches = as_table(_sketches(texts, settings), "sketches")
@@ -149,7 +149,7 @@ def _pivot_tiles(members: DataFrame, settings: NearDuplicateSettings) -> DataFra
 
 
 def _contested(members: DataFrame) -> DataFrame:
-    """The members of neighbourhoods with several classes, with the loads of the largest and rest."""
+    """Members of neighbourhoods with several classes, with the loads of the largest and others."""
     members = members.select("pivot", "doc_id", "class_id", "load")
     classes = members.groupBy("pivot", "class_id").agg(F.sum("load").alias("load"))
     pivots = classes.groupBy("pivot").agg(

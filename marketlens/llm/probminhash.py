@@ -8,7 +8,15 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 
-from marketlens.llm.words import BASE, Ragged, hash_patterns, hash_runs, hash_words, scramble
+from marketlens.llm.words import (
+    BASE,
+    Ragged,
+    hash_patterns,
+    hash_runs,
+    hash_words,
+    is_not_space,
+    scramble,
+)
 
 # Of a 64-bit draw, these low bits choose the register and the others the waiting time.
 REGISTER_BITS = 24
@@ -20,10 +28,11 @@ TOLERANCE = 1e-9
 def weighted_shingles(texts: Sequence[str], width: int) -> tuple[Ragged, np.ndarray]:
     """Each text's distinct shingles of ``width`` words, and weights that add up to 1 per text.
 
+    Only white space parts words, so a text strewn with symbols never displaces its clean original.
     A shingle that occurs n times weighs 1 + ln(n), so that one repeated line cannot outweigh the
     rest. A text of fewer words has them all as its one shingle, and one without words has none.
     """
-    words = hash_words(texts)
+    words = hash_words(texts, is_not_space)
     padded, places = words.padded(width)
     hashes = scramble(hash_patterns(padded, range(width))[places])
     is_whole, is_first = padded[places + width - 1] != 0, padded[places - 1] == 0

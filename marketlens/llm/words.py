@@ -1,11 +1,11 @@
 """The words of a batch of texts as 64-bit hashes, computed with array operations.
 
-A word is a longest run of Unicode letters, marks and digits, compared without regard to case.
+A word is a longest run of word characters, compared without regard to case.
 """
 
 import unicodedata
 import zlib
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -77,13 +77,24 @@ def hash_patterns(values: np.ndarray, offsets: Sequence[int]) -> np.ndarray:
     return hashes
 
 
-def hash_words(texts: Sequence[str]) -> Ragged:
+def is_alphanumeric(char: str) -> bool:
+    """Whether the character is a Unicode letter, mark or digit."""
+    return unicodedata.category(char)[0] in "LMN"
+
+
+def is_not_space(char: str) -> bool:
+    return not char.isspace()
+
+
+def hash_words(
+    texts: Sequence[str], is_word_character: Callable[[str], bool] = is_alphanumeric
+) -> Ragged:
     """The hashes of each text's words, in order."""
     joined = " ".join(["", *texts, ""])
     hashes, starts, begin = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], 0
     while begin < len(joined) - 1:
         end = joined.find(" ", min(begin + SLICE_CHARS, len(joined) - 1))
-        values = _character_values(joined[begin:end])
+        values = _character_values(joined[begin:end], is_word_character)
         in_word = values != 0
         firsts = np.flatnonzero(in_word[1:] > in_word[:-1]) + 1
         hashes.append(hash_runs(values, firsts))
@@ -93,12 +104,12 @@ def hash_words(texts: Sequence[str]) -> Ragged:
     return Ragged(np.concatenate(hashes), np.searchsorted(np.concatenate(starts), text_starts))
 
 
-def _character_values(text: str) -> np.ndarray:
+def _character_values(text: str, is_word_character: Callable[[str], bool]) -> np.ndarray:
     """A number per character that is the same in either case, and 0 outside words."""
     points = np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.intp)
     present = np.flatnonzero(np.bincount(points))
     codes = [
-        zlib.crc32(char.casefold().encode()) + 1 if unicodedata.category(char)[0] in "LMN" else 0
+        zlib.crc32(char.casefold().encode()) + 1 if is_word_character(char) else 0
         for char in map(chr, present.tolist())
     ]
     table = np.zeros(present[-1] + 1, np.uint64)
