@@ -3,6 +3,7 @@
 A seed is a hash of the words under a mask that skips some positions. Seeds of the benchmark and of
 the documents are joined, and the words around each hit are compared. A Bloom filter of bounded size
 keeps almost all other seeds of the documents out of that join, and never keeps out a hit.
+Words are runs of letters and digits, so case and punctuation hide nothing.
 """
 
 from collections.abc import Iterator
@@ -20,7 +21,7 @@ from marketlens.llm.tasks import Batches, as_lists, map_batches
 from marketlens.llm.words import hash_patterns, hash_words
 from marketlens.operators.joins import join_summary
 from marketlens.operators.rows import with_computed_once
-from marketlens.storage.scratch import materialize
+from marketlens.storage.scratch import as_table
 
 # The filter looks at three stretches of a seed's bits, and takes 32 MB at most.
 PROBE_SHIFTS = (36, 18, 0)
@@ -76,7 +77,8 @@ def find_overlaps(
     with one text count once, under their smallest id, and so do repeats of a document's row.
     """
     texts = benchmark.groupBy(text_or_empty().alias("text")).agg(F.min("item_id").alias("item_id"))
-    items = materialize(_seeds(texts, "item_id", rule))
+    # As a table, the seeds are broadcast by their own size, not by that of the benchmark's text.
+    items = as_table(_seeds(texts, "item_id", rule), "benchmark-seeds")
     hits = _seeds(docs, "doc_id", rule, _seed_filter(items))
     pairs = hits.alias("doc").join(items.alias("item"), "seed")
 
