@@ -20,6 +20,7 @@ from marketlens.llm.corpus import text_or_empty
 from marketlens.llm.tasks import Batches, map_batches
 from marketlens.llm.words import BASE, Ragged, hash_runs, hash_words, scramble
 from marketlens.operators.joins import join_summary
+from marketlens.session import apply_defaults
 from marketlens.storage.scratch import materialize
 
 # Terms in at most 14% of the documents, and in at least one in 22,000.
@@ -58,12 +59,12 @@ def with_fingerprints(
     text. A text with no term in the lexicon gets a hash of itself, and so matches only its copies.
     Null is the empty text. A lexicon above ``broadcast_limit`` terms is joined, to the same result.
     """
-    columns = columns or {"fingerprint": "text"}
+    spark, columns = apply_defaults(rows.sparkSession), columns or {"fingerprint": "text"}
     texts = {name: text_or_empty(F.col("row")[column]) for name, column in columns.items()}
     signed = rows.select(F.struct("*").alias("row"))
     if lexicon.count() <= broadcast_limit:
         terms = lexicon.select("term").toArrow()["term"].to_numpy().view(np.uint64)
-        shared = rows.sparkSession.sparkContext.broadcast((pd.Index(terms), _memberships(terms)))
+        shared = spark.sparkContext.broadcast((pd.Index(terms), _memberships(terms)))
         for name, text in texts.items():
             signed = signed.withColumn(name, _looked_up(shared, text))
     else:

@@ -14,7 +14,6 @@ the bucket, yet its pairs are never listed:
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 from itertools import groupby
 
 import numpy as np
