@@ -14,13 +14,11 @@ from marketlens.llm.mixing import cycling_weights, mix_sources
 from marketlens.llm.near_duplicates import drop_near_duplicates
 from marketlens.llm.queries import SHARD_TREE, SOURCE_WEIGHT_CYCLE
 from marketlens.llm.sharding import with_shards
-from marketlens.session import apply_defaults
 from marketlens.storage.scratch import as_table
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or fit no learned language clearly best."""
-    apply_defaults(spark)
     return keep_identified(docs, fit_languages(docs.where(~is_held_out())))
 
 
