@@ -9,7 +9,7 @@ ANY_NUMBER_OF_PARTITIONS = 2**24
 BROADCAST_ROW_LIMIT = 500_000
 BROADCAST_TEXT_LIMIT = 32 * 2**20
 
-# A key with this many rows is hot, which this share of a table is enough to show.
+# A hot key has at least this many rows, which this share of a table is enough to show.
 HOT_KEY_ROWS = 10_000
 SAMPLED_SHARE = 0.003
 
@@ -27,18 +27,21 @@ def join_summary(
     return rows.join(summary.coalesce(ANY_NUMBER_OF_PARTITIONS), on, how)
 
 
-def hot_keys(table: DataFrame, key: str, most: int = 100) -> list:
-    """The ``most`` common values of ``key`` among those that are hot.
+def hot_keys(table: DataFrame, key: str) -> list:
+    """Every value of ``key`` that fills half of what one task of a shuffle should get, or more.
 
-    They are estimated from a sample. That decides only how a join is run, never what it returns.
+    So there are at most twice as many as shuffle partitions, and no other value can unbalance a
+    join. They are estimated from a sample, which decides how a join is run, never what it returns.
     """
     keys = table.select(key).dropna()
     if keys.rdd.getNumPartitions() <= 1:
         # A table that a single task can read is no burden for a single task to join.
         return []
     counts = keys.sample(SAMPLED_SHARE, seed=0).groupBy(key).count()
-    hot = counts.where(F.col("count") >= HOT_KEY_ROWS * SAMPLED_SHARE)
-    return [row[key] for row in hot.orderBy(F.desc("count")).take(most)]
+    tasks = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    half_a_task = counts.agg(F.sum("count") / (2 * tasks)).scalar()
+    least = F.greatest(half_a_task, F.lit(HOT_KEY_ROWS * SAMPLED_SHARE))
+    return [row[key] for row in counts.where(F.col("count") >= least).collect()]
 
 
 def left_join(rows: DataFrame, details: DataFrame, key: str, hot: Collection = ()) -> DataFrame:

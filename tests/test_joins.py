@@ -36,6 +36,23 @@ def test_a_hot_key_is_split_on_the_right_of_a_left_join(spark, as_on_a_cluster):
     assert largest_task_share(balanced) < 0.1
 
 
+def test_all_of_150_hot_keys_are_set_apart_if_each_fills_a_task(spark, configure, monkeypatch):
+    monkeypatch.setattr(joins, "SAMPLED_SHARE", 0.5)
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 100)
+    details = spark.range(60_000, numPartitions=4).select((F.col("id") % 150).alias("key"), "id")
+    rows = spark.range(200).toDF("key")
+    configure({"spark.sql.shuffle.partitions": "300"})
+    hot = joins.hot_keys(details, "key")
+    assert sorted(hot) == list(range(150))
+    assert joins.left_join(rows, details, "key", hot).count() == 60_050
+
+    # With few tasks, each gets so many of those keys that none of them stands out.
+    unmerged = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    configure({"spark.sql.shuffle.partitions": "8", **unmerged})
+    assert joins.hot_keys(details, "key") == []
+    assert largest_task_share(joins.left_join(rows, details, "key")) < 1.5 / 8
+
+
 def test_nulls_and_rare_values_are_not_hot_keys(spark):
     rows = skewed(spark).replace("hot", None)
     assert joins.hot_keys(rows, "key") == []
@@ -51,6 +68,12 @@ def test_only_a_table_within_the_limit_is_broadcast(spark, as_on_a_cluster):
     assert not is_broadcast(limit=9)
 
 
+def test_a_few_rows_of_long_text_are_not_broadcast(spark, as_on_a_cluster, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_TEXT_LIMIT", 99)
+    side = joins.broadcast_if_small(spark.range(10).withColumn("text", F.lit("ten bytes!")))
+    assert "BroadcastExchange" not in plan_of(spark.range(100).join(side, "id"))
+
+
 def test_a_version_holds_from_its_start_up_to_its_end(spark):
     def day(number: int | None) -> datetime | None:
         return number and datetime(2018, 1, number)

@@ -78,3 +78,12 @@ def test_medians_are_exact(spark):
     medians = ranking.exact_medians(table.withColumn("any", F.lit(0)), "name", "value", "any")
     expected = {name: statistics.median(values) for name, values in groups.items()}
     assert by_key(medians, "name", "median") == expected
+
+
+@pytest.mark.parametrize("within", [[], ["tied"]])
+def test_running_totals_equal_a_window_but_span_many_tasks(spark, as_on_a_cluster, within):
+    rows = measured_rows(spark, 5000)
+    before = F.sum("spread").over(Window.partitionBy(*within).orderBy("key")) - F.col("spread")
+    summed = ranking.with_total_before(rows, "spread", ["key"], within)
+    assert rows_of(summed) == rows_of(rows.withColumn("total_before", before))
+    assert largest_task_share(summed) < 0.2
