@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from marketlens.catalogue import QUERIES
 from marketlens.plans import layers
+from marketlens.plans.increments import IncrementalRefresh, label_changes
 from marketlens.plans.marketplace import (
     MART_TABLES,
     STAGING_VIEWS,
@@ -26,6 +27,7 @@ from marketlens.quality.suites import RAW_VALUE_RULES
 from marketlens.session import build_session
 from marketlens.sources.csv_files import ingest_csv
 from marketlens.sources.database import SourceDatabase, extract_schema
+from marketlens.sources.raw import read_raw
 from marketlens.sources.schemas import SOURCE_SCHEMAS
 from marketlens.storage.warehouse import Warehouse
 from marketlens.streaming.jobs import JOBS, Feeds
@@ -45,9 +47,10 @@ def _refresh(arguments: Namespace) -> int:
     """Run the daily job, or resume one that was interrupted."""
     options = RefreshOptions(
         models=ModelOptions(arguments.as_of, arguments.cutoff, tuple(arguments.exclude_orders)),
-        snapshot_time=arguments.snapshot_time,
+        extracted_at=arguments.extracted_at,
         enforce_checks=not arguments.record_only,
         row_bounds=dict(arguments.row_bounds),
+        quarantine=arguments.quarantine,
     )
     results = DailyRefresh(build_session(), arguments.tables, arguments.output, options).run()
     for stage, result in results.items():
@@ -57,6 +60,25 @@ def _refresh(arguments: Namespace) -> int:
     return OK if succeeded(results) else CHECKS_FAILED
 
 
+def _increment(arguments: Namespace) -> int:
+    """Apply order changes to the stored facts and marts, and show whose labels changed."""
+    spark = build_session()
+    refresh = IncrementalRefresh(spark, arguments.output)
+    if arguments.start_from:
+        refresh.start(arguments.start_from)
+    before = refresh.tables()
+    refresh.apply(read_raw(spark, arguments.feed, "raw_order_feed"))
+    label_changes(before, refresh.tables()).show(arguments.rows, truncate=False)
+    return OK
+
+
+def _superseded(arguments: Namespace) -> int:
+    """List the folders of table versions that are no longer served, and can be removed."""
+    for folder in Output(build_session(), arguments.output).superseded():
+        print(folder)
+    return OK
+
+
 def _check(arguments: Namespace) -> int:
     """Check the raw tables without building anything: the blocking rules and the anomalies."""
     spark = build_session()
@@ -160,9 +182,20 @@ def _parser() -> ArgumentParser:
     refresh.add_argument("--as-of", type=utc_time, help="analysis date; by default from the data")
     refresh.add_argument("--cutoff", action="store_true", help="drop orders from that date on")
     refresh.add_argument("--exclude-orders", nargs="+", default=[], help="ids that reports omit")
-    refresh.add_argument("--snapshot-time", type=utc_time, help="time to give address changes")
+    refresh.add_argument("--extracted-at", type=utc_time, help="time of the load; by default now")
+    refresh.add_argument("--quarantine", action="store_true", help="set bad raw rows aside")
     refresh.add_argument("--record-only", action="store_true", help="go on after failed checks")
 
+    increment = add(
+        "increment",
+        _increment,
+        feed="folder with the new messages as raw_order_feed.parquet",
+        output="folder of the facts and marts that follow the feed",
+    )
+    increment.add_argument("--start-from", metavar="TABLES", help="first store this full extract")
+
+    add("superseded", _superseded, output="output folder of a refresh")
+
     check = add("check", _check, tables=tables)
     check.add_argument("--output", help="folder for the results")
 
@@ -214,6 +247,6 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--every", help="keep running, with a batch every e.g. '5 minutes'")
     stream.add_argument("--files-per-batch", type=int, help="work off a backlog in steps")
 
-    for shows_rows in (query, sql, stream):
+    for shows_rows in (increment, query, sql, stream):
         shows_rows.add_argument("--rows", type=int, default=20, help="number of rows to show")
     return parser

@@ -19,6 +19,7 @@ RESULT_OF_JOB = {
     "daily_refresh": "refreshed_table_profile",
     "daily_refresh_gated": "gated_stage_results",
     "daily_refresh_restart": "refreshed_table_profile",
+    "quarantine_raw_rows": "broken_rule_counts",
     "load_raw_overwrite": "newest_seller_extract",
     "dashboard_document": "dashboard_figures",
     "export_customers_json": "winback_list",

@@ -3,32 +3,27 @@
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer, VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.concurrency import together
-from marketlens.functions.rounding import as_units
+from marketlens.operators.ranking import with_total_before
 from marketlens.operators.rows import literal_rows, union_all
 from marketlens.storage.scratch import materialize
 from marketlens.storage.warehouse import Warehouse
 
 TRAIN, TEST = "train", "test"
 
-# Only the most common labels get a coefficient, which bounds the size of the model.
-MOST_LABELS = 1000
+# The largest vocabulary that Spark can be asked for, so that every label gets a coefficient.
+EVERY_LABEL = 2**31 - 1
 
 # Coefficients get a normal prior with a standard deviation of 0.5, so a label with few examples
 # stays near the average while a common one is free to differ.
 PRIOR_PRECISION = 4.0
 
-# Numbers are rounded to this step for training, but not for scoring.
-TRAINING_STEP = 0.125
-
-# Probabilities that agree to this many decimals count as tied in the area under the ROC curve.
-RANKING_DIGITS = 4
-
 
 @dataclass(frozen=True)
 class Features:
@@ -65,54 +60,47 @@ def fit_and_score(examples: DataFrame, outcome: str, features: Features, folder:
 
 
 def fit(examples: DataFrame, outcome: str, features: Features) -> PipelineModel:
-    """A regularised logistic regression, fitted by reweighted least squares in a few passes."""
+    """A regularised logistic regression on every example, with a sparse indicator per label."""
     # One blank example of each outcome keeps the fit defined if either outcome never occurs.
     blanks = literal_rows(examples.sparkSession, [(0.0,), (1.0,)], "label double")
     labelled = examples.select(F.col(outcome).cast("double").alias("label"), *features.columns)
-    # Alike examples become one weighted example, so the passes read far fewer rows than there are.
-    steps = {name: F.rint(F.col(name) / TRAINING_STEP) * TRAINING_STEP for name in features.numbers}
-    alike = union_all([labelled, blanks]).withColumns(steps).groupBy(*labelled.columns).count()
-    training = materialize(_with_inputs(alike, features))
+    training = _with_inputs(union_all([labelled, blanks]), features)
 
     inputs, encoders = [f"input_{name}" for name in features.numbers], []
     if features.labels:
         inputs.append("input_indicators")
         encoders.append(
-            CountVectorizer(inputCol="input_labels", outputCol=inputs[-1], vocabSize=MOST_LABELS)
+            CountVectorizer(inputCol="input_labels", outputCol=inputs[-1], vocabSize=EVERY_LABEL)
         )
     encoders.append(VectorAssembler(inputCols=inputs, outputCol="features"))
     encoding = Pipeline(stages=encoders).fit(training)
-    total, hits = training.agg(F.sum("count"), F.sum(F.col("count") * F.col("label"))).first()
-    regression = GeneralizedLinearRegression(
-        family="binomial",
-        weightCol="count",
-        # Spark scales the penalty by the working weights, whose total is about this variance.
-        regParam=PRIOR_PRECISION / (hits * (1 - hits / total)),
-        tol=1e-3,
-        predictionCol="probability",
+    vectors = materialize(encoding.transform(training).select("label", "features"))
+    regression = LogisticRegression(
+        # Spark sets the penalty against the mean loss, not the total.
+        regParam=PRIOR_PRECISION / vectors.count(),
+        standardization=False,
+        maxIter=1000,
+        probabilityCol="chances",
     )
-    vectors = materialize(encoding.transform(training).select("label", "features", "count"))
     return PipelineModel([*encoding.stages, regression.fit(vectors)])
 
 
 def score(model: PipelineModel, examples: DataFrame, features: Features) -> DataFrame:
     """The examples with the ``probability`` that a fitted or reloaded model gives them."""
     scored = model.transform(_with_inputs(examples, features))
-    return scored.select(*examples.columns, "probability")
+    return scored.select(*examples.columns, vector_to_array("chances")[1].alias("probability"))
 
 
 def prediction_quality(scored: DataFrame, outcome: str) -> DataFrame:
     """One row: ``examples``, ``observed_rate``, ``mean_probability`` and ``area_under_roc``."""
-    # Rounding leaves at most 10,001 levels for the window, whatever the number of examples.
-    levels = scored.groupBy(as_units("probability", RANKING_DIGITS).alias("level")).agg(
+    levels = scored.groupBy(F.col("probability").alias("level")).agg(
         F.count_if(outcome).alias("hits"),
         F.count_if(~F.col(outcome)).alias("misses"),
         F.sum("probability").alias("expected"),
     )
-    outranked = F.sum("misses").over(Window.orderBy("level")) - F.col("misses") / 2
     hits, misses = F.sum("hits"), F.sum("misses")
-    correct_pairs = F.sum(F.col("hits") * F.col("outranked"))
-    return levels.withColumn("outranked", outranked).agg(
+    correct_pairs = F.sum(F.col("hits") * (F.col("total_before") + F.col("misses") / 2))
+    return with_total_before(levels, "misses", ["level"]).agg(
         F.coalesce(hits + misses, F.lit(0)).alias("examples"),
         F.try_divide(hits, hits + misses).alias("observed_rate"),
         F.try_divide(F.sum("expected"), hits + misses).alias("mean_probability"),

@@ -1,5 +1,6 @@
 """Buyer segments learned with k-means, to set beside the rule-based RFM segments."""
 
+import math
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
@@ -14,12 +15,15 @@ from marketlens.star.columns import PERSON
 from marketlens.storage.scratch import materialize
 from marketlens.storage.warehouse import Warehouse
 
-# Persons are summed into cells of this many standard deviations before the search.
+# The search for starting centres runs on cells of this many standard deviations.
 CELL_SIZE = 0.1
 
 # A single start can settle in a poor optimum, so the best of several is kept.
 SEEDS = (1, 2, 3)
 
+# Centres have converged when a pass moves none by more than this many standard deviations.
+TOLERANCE = 2e-3
+
 CENTRE_SCHEMA = "cluster int, feature string, centre double, feature_mean double, feature_sd double"
 
 
@@ -38,7 +42,8 @@ def customer_clusters(segments: DataFrame, folder: str, clusters: int = 6) -> Da
         (value - scale.mean) / scale.sd if scale.sd else F.lit(0.0)
         for value, scale in zip(features.values(), scales, strict=True)
     ]
-    centres = _find_centres(segments, standardised, clusters)
+    points = materialize(segments.select(*standardised).toDF(*features))
+    centres = _converged(points, _starting_centres(points, clusters))
     described = [
         (cluster, name, value, *scales[name])
         for cluster, centre in enumerate(centres)
@@ -55,10 +60,23 @@ def _scale(value: Column) -> Column:
     return F.struct(F.avg(value).alias("mean"), deviation.alias("sd"))
 
 
-def _find_centres(persons: DataFrame, features: list[Column], clusters: int) -> list[list[float]]:
-    """Weighted k-means on cell means, so that its many iterations never reread the persons."""
+def _converged(points: DataFrame, centres: list[list[float]]) -> list[list[float]]:
+    """Lloyd's passes over all persons, each of which moves every centre to the mean of its own."""
+    features = [F.col(name) for name in points.columns]
+    while True:
+        means = points.groupBy(_nearest(features, centres)).agg(*map(F.avg, features)).collect()
+        found = {cluster: mean for cluster, *mean in means}
+        moved = [found.get(cluster, centre) for cluster, centre in enumerate(centres)]
+        if max(map(math.dist, centres, moved)) <= TOLERANCE:
+            return moved
+        centres = moved
+
+
+def _starting_centres(points: DataFrame, clusters: int) -> list[list[float]]:
+    """Weighted k-means on cell means, which leaves only a few passes over the persons."""
+    features = [F.col(name) for name in points.columns]
     cells = materialize(
-        persons.groupBy(*[F.floor(value / CELL_SIZE) for value in features])
+        points.groupBy(*[F.floor(value / CELL_SIZE) for value in features])
         .agg(
             array_to_vector(F.array(*[F.avg(value) for value in features])).alias("features"),
             F.count("*").alias("persons"),
@@ -70,7 +88,7 @@ def _find_centres(persons: DataFrame, features: list[Column], clusters: int) ->
     searches = [
         KMeans(k=clusters, weightCol="persons", seed=seed, maxIter=100, tol=5e-3) for seed in SEEDS
     ]
-    models = together(persons.sparkSession, *[partial(search.fit, cells) for search in searches])
+    models = together(points.sparkSession, *[partial(search.fit, cells) for search in searches])
     best = min(models, key=lambda model: model.summary.trainingCost)
     return sorted(centre.tolist() for centre in best.clusterCenters())
 

@@ -1,12 +1,10 @@
 """Will an order miss its promised date? Predicted from what is known when it is placed."""
 
-from datetime import datetime
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.geo import great_circle_km, point
-from marketlens.functions.times import days, month_start, utc_literal
+from marketlens.functions.times import days, month_start
 from marketlens.learning.classifier import TEST, TRAIN, Features, fit_and_score
 from marketlens.operators.joins import join_summary
 from marketlens.star.columns import PURCHASED_AT
@@ -20,8 +18,9 @@ TRAIN_DAYS = 180
 # Each seller's record starts as if it held these orders, so that one mishap does not define it.
 PRIOR_LATE, PRIOR_ORDERS = 1, 15
 
-# Bounds that keep stray coordinates and mistyped dates from dominating the fit.
-LONGEST_ROUTE_KM, LONGEST_PROMISE_DAYS = 4000, 60
+# Distance counts in proportion up to about here and as a logarithm beyond, so that stray
+# coordinates cannot dominate the fit.
+USUAL_ROUTE_KM = 1000
 
 FEATURES = Features(
     numbers=("distance", "log_promised_days", "seller_lateness", "log_sellers", "log_items"),
@@ -40,14 +39,14 @@ def order_examples(
     fact: DataFrame,
     sellers: DataFrame,
     centroids: DataFrame,
-    as_of: datetime | None,
+    as_of: Column,
 ) -> DataFrame:
     """One row per delivered order: split, outcome, and features of its route, promise and sellers.
 
     ``sellers`` is the seller dimension. An order is as slow as its slowest shipment, so the longest
     route and the worst record among its sellers count.
     """
-    is_training = utc_literal(as_of) - F.col(PURCHASED_AT) > days(TRAIN_DAYS)
+    is_training = as_of - F.col(PURCHASED_AT) > days(TRAIN_DAYS)
     placed = with_coordinates(orders, centroids).select(
         "order_id",
         "is_late",
@@ -77,12 +76,11 @@ def order_examples(
         )
     )
     km, promised = F.col("km"), F.col("promised_days")
-    promise = F.greatest(F.least(promised, F.lit(LONGEST_PROMISE_DAYS)), F.lit(1))
     return per_order.withColumns(
         {
-            "distance": F.when(km.isNotNull(), F.least(km, F.lit(LONGEST_ROUTE_KM)) / 1000),
+            "distance": F.log1p(km / USUAL_ROUTE_KM),
             "has_distance": km.isNotNull(),
-            "log_promised_days": F.log(promise),
+            "log_promised_days": F.signum(promised) * F.log1p(F.abs(promised)),
             "has_promise": promised.isNotNull(),
         }
     ).select("order_id", "split", "is_late", *FEATURES.columns)

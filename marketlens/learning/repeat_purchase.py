@@ -1,13 +1,11 @@
 """Will a buyer order again soon? Predicted from their first order alone."""
 
-from datetime import datetime
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.domains import PAYMENT_TYPES
 from marketlens.functions.labels import first_match
-from marketlens.functions.times import days, utc_literal
+from marketlens.functions.times import days
 from marketlens.learning.classifier import TEST, TRAIN, Features, fit_and_score
 from marketlens.marts.customers import first_two_orders
 from marketlens.operators.rows import smallest_per_key
@@ -36,7 +34,7 @@ def first_order_examples(
     items: DataFrame,
     payments: DataFrame,
     products: DataFrame,
-    as_of: datetime | None,
+    as_of: Column,
 ) -> DataFrame:
     """One row per person of the delivered ``orders``: split, outcome and first-order features."""
     # The first item is what the buyer came for, and says far more about them than the add-ons.
@@ -49,7 +47,7 @@ def first_order_examples(
     paid_by = payments.groupBy("order_id").agg(
         *[F.bool_or(F.col("payment_type") == kind).alias(kind) for kind in PAYMENT_TYPES]
     )
-    age = utc_literal(as_of) - F.col(PURCHASED_AT)
+    age = as_of - F.col(PURCHASED_AT)
     split = first_match({TRAIN: age > days(TRAIN_DAYS), TEST: age > days(RETURN_DAYS)}, OPEN)
     return (
         _first_orders(orders)

@@ -4,12 +4,10 @@ Statuses and deliveries are left out: the tables show them as they stand now, no
 a cutoff, so they would give the future away.
 """
 
-from datetime import datetime
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions.times import hours_between, utc_literal
+from marketlens.functions.times import hours_between
 from marketlens.learning.classifier import TEST, TRAIN, Features, fit_and_score
 from marketlens.star.columns import PURCHASED_AT
 
@@ -29,14 +27,14 @@ def predict_churn(examples: DataFrame, folder: str) -> DataFrame:
     )
 
 
-def seller_examples(fact: DataFrame, as_of: datetime | None) -> DataFrame:
+def seller_examples(fact: DataFrame, as_of: Column) -> DataFrame:
     """One row per seller and cutoff at which they were active, with features and outcome.
 
     Cutoff 0 lies one horizon before ``as_of`` and gives the ``test`` rows. Every earlier cutoff
     whose outcome was known by then gives ``train`` rows. Orders are first summed by step, so a
     seller's window holds a few rows per step, whatever their size.
     """
-    time = hours_between(utc_literal(as_of), F.col(PURCHASED_AT)) / (24 * STEP_DAYS) + HORIZON
+    time = hours_between(as_of, F.col(PURCHASED_AT)) / (24 * STEP_DAYS) + HORIZON
     purchases = fact.select("seller_id", "order_id", time.alias("time")).dropna()
     step = F.floor("time")
     # An order is recent at the next three cutoffs, and keeps its seller active at its own.

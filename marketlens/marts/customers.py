@@ -105,21 +105,21 @@ def customer_summary(
     reviews: DataFrame,
     customers: DataFrame,
     centroids: DataFrame,
-    as_of: datetime | None,
+    as_of: Column,
 ) -> DataFrame:
     """One row per person: location, orders, spend, satisfaction, lateness and lifecycle segment.
 
-    Satisfaction covers all of the person's reviews, whatever the order's status or their date, and
-    counts each once however many addresses its customer id has.
+    Satisfaction covers all of the person's reviews, whatever the order's status or their date. A
+    review counts once for each customer row of its id, so twice if that has two addresses.
     """
     satisfaction = (
         reviews.select("customer_id", "review_score")
-        .join(customers.select("customer_id", PERSON).distinct(), "customer_id")
+        .join(customers.select("customer_id", PERSON), "customer_id")
         .groupBy(PERSON)
         .agg(mean("review_score", 2).alias("avg_review_score"))
     )
     orders = F.col("total_orders")
-    idle_days = whole_days(F.col("last_order_date"), utc_literal(as_of))
+    idle_days = whole_days(F.col("last_order_date"), as_of)
     return with_coordinates(history.join(satisfaction, PERSON, "left"), centroids).select(
         PERSON,
         "state",

@@ -1,13 +1,11 @@
 """Recency, frequency and monetary value: scores, segments and campaigns for every person."""
 
-from datetime import datetime
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.labels import first_match, looked_up
 from marketlens.functions.rounding import ratio
-from marketlens.functions.times import calendar_months, month_start, utc_literal, whole_days
+from marketlens.functions.times import calendar_months, month_start, whole_days
 from marketlens.operators.ranking import with_approximate_tiles, with_tiles
 from marketlens.star.columns import PERSON
 
@@ -32,12 +30,12 @@ SCORES = ("recency_score", "frequency_score", "monetary_score")
 TILES = 5
 
 
-def rfm_measures(history: DataFrame, as_of: datetime | None) -> DataFrame:
+def rfm_measures(history: DataFrame, as_of: Column) -> DataFrame:
     """One row per person: cohort month, days since the last order, orders and spend."""
     return history.select(
         PERSON,
         month_start("first_order_date").alias("cohort_month"),
-        whole_days(F.col("last_order_date"), utc_literal(as_of)).alias("recency_days"),
+        whole_days(F.col("last_order_date"), as_of).alias("recency_days"),
         F.col("total_orders").alias("frequency"),
         F.col("total_spend").alias("monetary"),
     )
@@ -50,7 +48,7 @@ def worst_to_best(prefix: str = "") -> dict[str, Column]:
     return {prefix + score: value for score, value in zip(SCORES, ranked_by, strict=True)}
 
 
-def rfm_scores(history: DataFrame, as_of: datetime | None, tiles: int = TILES) -> DataFrame:
+def rfm_scores(history: DataFrame, as_of: Column, tiles: int = TILES) -> DataFrame:
     """Score each measure in exact quintiles, breaking ties by person so that reruns agree.
 
     Most persons order once, so the lower frequency scores mostly reflect the order of their ids.
@@ -59,7 +57,7 @@ def rfm_scores(history: DataFrame, as_of: datetime | None, tiles: int = TILES) -
 
 
 def approximate_rfm_scores(
-    history: DataFrame, as_of: datetime | None, tiles: int = TILES
+    history: DataFrame, as_of: Column, tiles: int = TILES
 ) -> DataFrame:
     """Score each measure from sketched cut points. Equal values get equal scores."""
     measures = rfm_measures(history, as_of).select(PERSON, *MEASURES)
@@ -87,7 +85,7 @@ def needs_winback() -> Column:
     return F.col("rfm_segment").isin(*WINBACK_SEGMENTS)
 
 
-def rfm_segments(scores: DataFrame, as_of: datetime | None) -> DataFrame:
+def rfm_segments(scores: DataFrame, as_of: Column) -> DataFrame:
     """One row per scored person, with tenure, mean score, segment and campaign."""
     is_due = (F.col("frequency") == 1) & F.col("recency_days").between(*SECOND_PURCHASE_DAYS)
     usual = looked_up(CAMPAIGN_OF_SEGMENT, "rfm_segment")
@@ -95,7 +93,7 @@ def rfm_segments(scores: DataFrame, as_of: datetime | None) -> DataFrame:
     return scores.select(
         PERSON,
         "cohort_month",
-        calendar_months("cohort_month", utc_literal(as_of)).alias("months_since_first_order"),
+        calendar_months("cohort_month", as_of).alias("months_since_first_order"),
         *MEASURES,
         *SCORES,
         ratio(sum(map(F.col, SCORES)), len(SCORES), 2).alias("rfm_score"),

@@ -6,14 +6,13 @@ task before anything is shuffled by seller.
 """
 
 from dataclasses import dataclass
-from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.labels import first_match
 from marketlens.functions.rounding import as_units, nearest_whole, percent, ratio
-from marketlens.functions.times import days, month_start, utc_literal, whole_days
+from marketlens.functions.times import days, month_start, whole_days
 from marketlens.operators.joins import join_summary
 from marketlens.operators.rows import union_all, with_computed_once
 from marketlens.star.columns import PURCHASED_AT
@@ -99,10 +98,10 @@ def seller_orders(
 
 
 def seller_measures(
-    orders: DataFrame, as_of: datetime | None, policy: HealthPolicy = DEFAULT_POLICY
+    orders: DataFrame, as_of: Column, policy: HealthPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """One row per seller: counters, rates and review mean, all-time and as ``recent_`` columns."""
-    is_recent = whole_days(F.col(PURCHASED_AT), utc_literal(as_of)) <= policy.recent_days
+    is_recent = whole_days(F.col(PURCHASED_AT), as_of) <= policy.recent_days
     counted = (
         orders.where(F.col("seller_id").isNotNull())
         .withColumn("is_recent", is_recent)

@@ -8,6 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# The columns or constants that make up one row, by name.
+Entry = Mapping[str, object]
+
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
@@ -26,6 +29,23 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)
 
 
+def stacked(
+    sources: Iterable[tuple[DataFrame, Sequence[Entry]]], types: Mapping[str, str]
+) -> DataFrame:
+    """For each row of each table, a row per entry, from a single scan of that table.
+
+    The result has the columns of ``types``, which are null where an entry does not name them.
+    """
+
+    def as_struct(entry: Entry) -> Column:
+        values = [F.lit(entry.get(name)) for name in types]
+        return F.struct(*values).cast(f"struct<{', '.join(map(' '.join, types.items()))}>")
+
+    return union_all(
+        rows.select(F.inline(F.array(*map(as_struct, entries)))) for rows, entries in sources
+    )
+
+
 def with_computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Append or replace columns so that later filters use their values, not their expressions.
 

@@ -1,7 +1,7 @@
 """Building, checking and publishing one layer at a time. The daily refresh chains these steps."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -19,17 +19,19 @@ from marketlens.plans.marketplace import (
     Marketplace,
 )
 from marketlens.plans.output import Output
-from marketlens.quality import anomalies
+from marketlens.quality.anomaly_report import anomaly_report
+from marketlens.quality.quarantine import split_by_rules
 from marketlens.quality.rules import Suites, Tables, evaluate, summarise
 from marketlens.quality.suites import (
     MART_SUITES,
     STAGING_SUITES,
     STAR_SUITES,
     RowBounds,
+    as_gate_reads,
     raw_suites,
 )
-from marketlens.sources.raw import utc_now
-from marketlens.staging.models import typed_reviews
+from marketlens.sources.raw import RawTables, load_extracts, utc_now
+from marketlens.staging.models import stg_sellers
 from marketlens.star.dimensions import open_versions
 
 log = logging.getLogger(__name__)
@@ -48,12 +50,26 @@ class Verdict:
         return self.failed == 0
 
 
+def store_load(
+    output: Output, tables: Mapping[str, DataFrame], extracted_at: datetime | None = None
+) -> None:
+    """Replace raw tables with one extract, by default stamped with the present, and record it."""
+    stamp = extracted_at or utc_now()
+    load_extracts(output.raw, tables, tables.get, stamp)
+    output.record_load(tables, stamp)
+
+
+def quarantine_rows(output: Output, name: str, raw: DataFrame) -> DataFrame:
+    """Store the rows of a gated raw table that break a rule, and return the others."""
+    clean, quarantined = split_by_rules(name, raw)
+    output.quarantine.replace(name, quarantined)
+    return clean
+
+
 def check_raw(market: Marketplace, output: Output, row_bounds: RowBounds | None = None) -> Verdict:
     """Evaluate the raw gate, and store its results and a summary per table."""
     suites = raw_suites(row_bounds)
-    tables = {name: market.raw[name] for name in suites}
-    # These two staging models keep every row, and turn unreadable text into the nulls to be found.
-    tables.update(raw_orders=market.stg_orders, raw_order_payments=market.stg_order_payments)
+    tables = {name: as_gate_reads(name, market.raw[name]) for name in suites}
     verdict = _check(output, "raw_quality_gate", tables, suites)
     output.quality.replace("raw_quality_summary", summarise(verdict.results))
     return verdict
@@ -61,19 +77,7 @@ def check_raw(market: Marketplace, output: Output, row_bounds: RowBounds | None
 
 def report_anomalies(market: Marketplace, output: Output) -> DataFrame:
     """Count all advisory anomalies and store the report."""
-    raw, orders = market.raw, market.stg_orders
-    payments, items = market.stg_order_payments, market.stg_order_items
-    buyers, sellers = raw["raw_customers"], raw["raw_sellers"]
-    findings = [
-        anomalies.payment_anomalies(payments),
-        anomalies.payment_reconciliation(orders, payments, items),
-        anomalies.order_anomalies(orders),
-        anomalies.review_anomalies(typed_reviews(raw["raw_order_reviews"]), orders),
-        anomalies.product_anomalies(raw["raw_products"]),
-        anomalies.seller_customer_anomalies(items, sellers, orders, buyers),
-        anomalies.zips_without_coordinates(buyers, sellers, raw["raw_geolocation"]),
-    ]
-    return output.quality.replace("raw_anomaly_report", anomalies.anomaly_report(findings, buyers))
+    return output.quality.replace("raw_anomaly_report", anomaly_report(market.raw))
 
 
 def validate_raw(
@@ -94,15 +98,20 @@ def publish_staging(market: Marketplace, output: Output) -> Verdict:
     return _check(output, "staging_assertions", market.models(*STAGING_VIEWS), STAGING_SUITES)
 
 
-def update_seller_history(
-    market: Marketplace, output: Output, run_time: datetime | None = None
-) -> DataFrame:
-    """Merge any new archived extracts and then the current sellers into the stored history."""
+def update_seller_history(market: Marketplace, output: Output) -> DataFrame:
+    """Merge any new archived extracts into the history, and the current sellers a day after."""
     output.seller_history.merge_extracts(market.raw["raw_seller_extracts"])
-    output.seller_history.merge_current(market.stg_sellers, run_time)
+    output.seller_history.merge_current(market.stg_sellers)
     return output.seller_history.read()
 
 
+def snapshot_last_load(output: Output) -> None:
+    """Merge the sellers of the last load into the history, dated by that load's extraction."""
+    load = output.last_load()
+    sellers = stg_sellers(RawTables(load.raw)["raw_sellers"])
+    output.seller_history.merge_current(sellers, load.extracted_at)
+
+
 def store_model(spark: SparkSession, data_dir: str, output_dir: str | None, name: str) -> DataFrame:
     """Build one dimension, fact or mart from the raw tables, and replace its stored table."""
     model = getattr(Marketplace.open(spark, data_dir), name)

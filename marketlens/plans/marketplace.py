@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from datetime import datetime
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.concurrency import for_each, shared_property, together
@@ -20,7 +17,7 @@ from marketlens.sources.raw import RawTables
 from marketlens.staging import models as staging
 from marketlens.star import dimensions, facts
 from marketlens.star.columns import PURCHASED_AT
-from marketlens.star.seller_history import replay_history
+from marketlens.star.seller_history import SNAPSHOT_SCHEMA, replay_history
 from marketlens.storage.files import Location
 from marketlens.storage.warehouse import Warehouse
 
@@ -40,6 +37,13 @@ FACTS = ("fact_orders", "fact_reviews")
 STAR_TABLES = (*DIMENSIONS, *FACTS)
 MART_TABLES = ("customer_summary", "rfm_segments", "cohort_retention", "seller_health")
 
+# The marts that depend on the analysis date, and the labels that they assign.
+DATED_LABELS = {
+    "customer_summary": ["customer_segment"],
+    "rfm_segments": ["rfm_segment", "campaign_type"],
+    "seller_health": ["health_tier", "trend_status"],
+}
+
 # Tables that only add columns to another model, so that a stored one can serve as both.
 EXTENDS = {
     "fact_orders": "ordered_items",
@@ -71,7 +75,7 @@ class Marketplace:
     """Every model as an attribute, planned on first use from the models that it depends on."""
 
     def __init__(
-        self, spark: SparkSession, raw: Mapping[str, DataFrame], options: ModelOptions | None = None
+        self, spark: SparkSession, raw: RawTables, options: ModelOptions | None = None
     ) -> None:
         self.spark = apply_defaults(spark)
         self.raw = raw
@@ -81,19 +85,26 @@ class Marketplace:
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str, **options) -> Marketplace:
         """The marketplace whose raw tables lie in ``data_dir``, with any ``ModelOptions``."""
-        return cls(spark, RawTables(spark, data_dir), ModelOptions(**options))
+        return cls(spark, RawTables(Warehouse(spark, data_dir)), ModelOptions(**options))
 
     @classmethod
     def stored(
         cls, spark: SparkSession, output: Output, options: ModelOptions | None = None
     ) -> Marketplace:
-        """The marketplace as the daily job left it. What the job stored is read, not computed."""
-        market = cls(spark, RawTables(spark, output.raw.folder), options)
-        market.use(**output.marts.read_all(*STAR_TABLES, *MART_TABLES))
+        """The marketplace as the daily job last released it, with the load that it was built from.
+
+        What the job stored is read, not computed.
+        """
+        served = output.served()
+        market = cls(spark, RawTables(served.load.raw), options)
+        market.use(**served.marts.read_all(*STAR_TABLES, *MART_TABLES))
+        snapshot = market.dim_sellers_history.select(*SNAPSHOT_SCHEMA.names)
         # The stored summary has all that the reports need to know of a person's purchases.
-        return market.use(
-            purchase_history=market.customer_summary, seller_snapshot=output.seller_history.read()
-        )
+        return market.use(purchase_history=market.customer_summary, seller_snapshot=snapshot)
+
+    def ready(self, name: str) -> DataFrame | None:
+        """The model if it can be read, and nothing if it would have to be computed."""
+        return self._ready.get(name)
 
     def models(self, *names: str) -> dict[str, DataFrame]:
         """The named models, by name."""
@@ -124,11 +135,14 @@ class Marketplace:
         stored = for_each(self.spark, names, lambda name: target.replace(name, getattr(self, name)))
         return self.use(**stored)
 
-    def share_facts(self) -> Marketplace:
-        """Compute the facts once, in scratch space, for building several marts without the star."""
+    def share_facts(self, *unused: str) -> Marketplace:
+        """Compute the facts once, in scratch space and without ``unused`` columns, for reuse."""
         if "fact_orders" in self._ready:
             return self
-        narrow = {name: getattr(self, name).select(*kept) for name, kept in SHARED_COLUMNS.items()}
+        narrow = {
+            name: getattr(self, name).select(*kept).drop(*unused)
+            for name, kept in SHARED_COLUMNS.items()
+        }
         return self.use(**narrow).store(*narrow, "customers")
 
     def _with_date(self, name: str) -> list:
@@ -237,17 +251,25 @@ class Marketplace:
     def fact_reviews(self) -> DataFrame:
         return facts.fact_reviews(self.stg_order_reviews, self.stg_orders, self.hot_orders)
 
+    @shared_property
+    def deliveries(self) -> DataFrame:
+        return facts.deliveries(self.fact_orders, self.options.excluded_orders)
+
     @shared_property
     def sales(self) -> DataFrame:
-        return facts.completed_sales(self.fact_orders, self.options.excluded_orders)
+        return self.deliveries.where("is_sale")
 
     @shared_property
-    def as_of(self) -> datetime | None:
-        date = self.options.as_of
+    def analysis_date(self) -> str | None:
+        date = self.options.as_of and str(self.options.as_of)
         if date is None and "ordered_items" not in self._ready:
             date = facts.analysis_date(facts.newest_items(self.stg_order_items, self.stg_orders))
         return date or facts.analysis_date(self.ordered_items)
 
+    @property
+    def as_of(self) -> Column:
+        return F.lit(self.analysis_date).cast("timestamp_ntz")
+
     # Analytical marts
 
     @shared_property
@@ -329,7 +351,7 @@ class Marketplace:
     @shared_property
     def category_repeat_rate(self) -> DataFrame:
         return categories.category_repeat_rate(
-            self.category_sales, self.customers, self.purchase_history
+            self.deliveries, self.dim_products, self.customers, self.ready("purchase_history")
         )
 
 

@@ -35,12 +35,18 @@ class ModelOptions:
 class RefreshOptions:
     """How a refresh runs.
 
-    ``snapshot_time`` dates changes of seller addresses, by default a day after the previous ones.
-    With ``enforce_checks``, a failed rule stops all later stages; otherwise it is only recorded.
-    ``row_bounds`` are the accepted numbers of rows of the raw tables.
+    ``extracted_at``, by default the present, stamps the load and dates changes of seller addresses.
+    A ``replay`` of old tables dates those a day after the last run instead, to be repeatable.
+
+    With ``enforce_checks``, a failed rule stops all later stages, and with ``enforce_raw_gate``
+    only one on the raw tables does; otherwise it is just recorded. ``row_bounds`` are the accepted
+    numbers of rows of the raw tables. ``quarantine`` sets rows that break a rule aside at loading.
     """
 
     models: ModelOptions = ModelOptions()
-    snapshot_time: datetime | None = None
+    extracted_at: datetime | None = None
+    replay: bool = False
     enforce_checks: bool = False
+    enforce_raw_gate: bool = False
     row_bounds: RowBounds | None = None
+    quarantine: bool = False

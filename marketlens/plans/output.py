@@ -1,22 +1,53 @@
 """The layout of everything that the jobs store and publish."""
 
+from collections.abc import Collection
+from dataclasses import dataclass
+from datetime import datetime
+
 from pyspark.sql import SparkSession
 
 from marketlens.star.seller_history import SellerHistory
+from marketlens.storage.files import Location
+from marketlens.storage.journal import Journal
 from marketlens.storage.scratch import new_folder
-from marketlens.storage.warehouse import Warehouse
+from marketlens.storage.warehouse import IncompleteTableError, Warehouse
+
+
+@dataclass(frozen=True)
+class Load:
+    """The ``raw`` tables of one complete extract. Loads are numbered from 1."""
+
+    number: int
+    extracted_at: datetime
+    raw: Warehouse
+
+
+@dataclass(frozen=True)
+class Release:
+    """The facts and ``marts`` that readers are given, and the load that they were built from."""
+
+    load: Load
+    marts: Warehouse
 
 
 class Output:
-    """An output folder. Without a path, it is a new folder in the shared space."""
+    """An output folder. Without a path, it is a new folder in the shared space.
+
+    Tables are replaced one by one, so two journals name the versions that belong together. A load
+    that is rejected or breaks off, or marts that are half built, never reach a reader.
+    """
 
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
+        self.spark = spark
         self.folder = folder or new_folder(spark, "output")
         self.raw = Warehouse(spark, f"{self.folder}/raw")
+        self.quarantine = Warehouse(spark, f"{self.folder}/quarantine")
         self.marts = Warehouse(spark, f"{self.folder}/marts")
         self.work = Warehouse(spark, f"{self.folder}/work")
         self.quality = Warehouse(spark, f"{self.folder}/quality")
         self.seller_history = SellerHistory(spark, f"{self.folder}/history/seller_snapshot")
+        self._loads = Journal(Location(spark, f"{self.folder}/journal/loads"))
+        self._releases = Journal(Location(spark, f"{self.folder}/journal/releases"))
 
     def published(self, name: str) -> str:
         """The folder of an export."""
@@ -25,3 +56,38 @@ class Output:
     def model(self, name: str) -> str:
         """The folder of a learned model."""
         return f"{self.folder}/models/{name}"
+
+    def record_load(self, tables: Collection[str], extracted_at: datetime) -> None:
+        """Note that the raw ``tables``, as they now stand, are one complete extract."""
+        versions = self.raw.as_it_stands(tables).pinned
+        self._loads.append({"extracted_at": extracted_at.isoformat(), "raw": versions})
+
+    def last_load(self) -> Load:
+        """The newest complete load, whether or not it has passed any check."""
+        return self._load(self._last(self._loads, "load"))
+
+    def release(self, tables: Collection[str]) -> None:
+        """Give readers the mart ``tables`` as they now stand, together with the last load."""
+        marts = self.marts.as_it_stands(tables).pinned
+        self._releases.append({"load": self._last(self._loads, "load"), "marts": marts})
+
+    def served(self) -> Release:
+        """The newest release."""
+        record = self._last(self._releases, "accepted load")
+        marts = Warehouse(self.spark, self.marts.folder, record["marts"])
+        return Release(self._load(record["load"]), marts)
+
+    def superseded(self) -> list[str]:
+        """The folders of table versions that no new reader needs, for their owner to remove."""
+        served = self.served()
+        warehouses = (served.load.raw, served.marts, self.quarantine, self.work, self.quality)
+        return [folder for warehouse in warehouses for folder in warehouse.superseded()]
+
+    def _last(self, journal: Journal, subject: str) -> dict:
+        if (record := journal.last()) is None:
+            raise IncompleteTableError(f"There is no complete {subject} in {self.folder}")
+        return record
+
+    def _load(self, record: dict) -> Load:
+        raw = Warehouse(self.spark, self.raw.folder, record["raw"])
+        return Load(record["number"], datetime.fromisoformat(record["extracted_at"]), raw)

@@ -1,7 +1,7 @@
 """Whole layers and the daily job over a folder of raw tables.
 
 Each stores its work under ``output_dir``, by default a new folder in the shared space, and returns
-an account of it.
+an account of it. To make results repeatable, current sellers are dated a day after the archive.
 """
 
 from contextlib import suppress
@@ -14,17 +14,11 @@ from pyspark.sql import functions as F
 from marketlens.operators.profile import null_profile
 from marketlens.operators.rows import literal_rows, union_all
 from marketlens.plans import layers
-from marketlens.plans.marketplace import Marketplace
+from marketlens.plans.marketplace import DATED_LABELS, Marketplace
 from marketlens.plans.options import ModelOptions, RefreshOptions
 from marketlens.plans.output import Output
 from marketlens.plans.refresh import STAR_SCHEMA, DailyRefresh, RunStopped
 
-# The marts that depend on the analysis date, and the labels that they assign.
-DATED_LABELS = {
-    "customer_summary": ["customer_segment"],
-    "rfm_segments": ["rfm_segment", "campaign_type"],
-    "seller_health": ["health_tier", "trend_status"],
-}
 DEFAULT_REBUILD_DATE = datetime(2018, 8, 1)
 
 
@@ -78,7 +72,8 @@ def daily_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime | None = None
 ) -> DataFrame:
     """Run the daily job, recording failed checks, and count rows and nulls in what it stored."""
-    refresh = DailyRefresh(spark, data_dir, output_dir, RefreshOptions(ModelOptions(as_of)))
+    options = RefreshOptions(ModelOptions(as_of), replay=True)
+    refresh = DailyRefresh(spark, data_dir, output_dir, options)
     refresh.run()
     return null_profile(refresh.tables())
 
@@ -87,7 +82,8 @@ def daily_refresh_gated(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Run the daily job so that a failed check stops it, and list how each stage ended."""
-    results = DailyRefresh(spark, data_dir, output_dir, RefreshOptions(enforce_checks=True)).run()
+    options = RefreshOptions(replay=True, enforce_checks=True)
+    results = DailyRefresh(spark, data_dir, output_dir, options).run()
     rows = [
         (number, stage, *astuple(result))
         for number, (stage, result) in enumerate(results.items(), start=1)
@@ -106,7 +102,7 @@ def daily_refresh_restart(
     The second run knows only what the first one left in storage. Returns the same counts as
     ``daily_refresh``.
     """
-    interrupted = DailyRefresh(spark, data_dir, output_dir)
+    interrupted = DailyRefresh(spark, data_dir, output_dir, RefreshOptions(replay=True))
     with suppress(RunStopped):
         interrupted.run(stop_after=STAR_SCHEMA)
     return daily_refresh(spark, data_dir, interrupted.output.folder)

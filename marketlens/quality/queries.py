@@ -4,12 +4,18 @@ Those that store results do so under ``output_dir``, by default a new folder in
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from marketlens.concurrency import for_each
+from marketlens.operators.rows import union_all
 from marketlens.plans import layers
 from marketlens.plans.marketplace import Marketplace
 from marketlens.plans.output import Output
 from marketlens.quality import anomalies
+from marketlens.quality.quarantine import BROKEN_RULES
+from marketlens.quality.suites import RAW_VALUE_RULES
 from marketlens.staging.models import typed_reviews
+from marketlens.storage.warehouse import Warehouse
 
 
 def raw_quality_gate(
@@ -20,6 +26,23 @@ def raw_quality_gate(
     return verdict.results.select("table_name", "check_name", "column_name", "observed", "success")
 
 
+def quarantine_raw_rows(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store each gated table's clean and quarantined rows, and count them by the rules broken."""
+    raw, output = Marketplace.open(spark, data_dir).raw, Output(spark, output_dir)
+    usable = Warehouse(spark, f"{output.folder}/clean")
+
+    def split(name: str) -> DataFrame:
+        clean = usable.replace(name, layers.quarantine_rows(output, name, raw[name]))
+        broken = F.array_join(BROKEN_RULES, ",").alias(BROKEN_RULES)
+        reasons = output.quarantine.read(name).select(broken).union(clean.select(F.lit("none")))
+        return reasons.withColumn("table_name", F.lit(name))
+
+    stored = union_all(for_each(spark, RAW_VALUE_RULES, split).values())
+    return stored.groupBy("table_name", BROKEN_RULES).agg(F.count("*").alias("row_count"))
+
+
 def raw_anomaly_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

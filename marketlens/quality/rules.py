@@ -1,30 +1,49 @@
-"""Data-quality rules, evaluated as distributed aggregates.
+"""Data-quality rules, evaluated as one distributed aggregate.
 
-All rules that look at one row at a time share a single scan of their table. Only ``NotNull`` and
+Each table is scanned once. A row gives one entry that packs the outcomes of all its row rules, and
+one for each key that it takes part in. The entries of all tables are counted in a single grouping,
+in which the outcomes and any hot key shrink to a few rows before the shuffle. Only ``NotNull`` and
 ``UniqueCombination`` look at nulls; the other rules on values ignore them.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 from fractions import Fraction
-from typing import ClassVar
+from itertools import batched
+from typing import ClassVar, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.operators.joins import key_coverage
-from marketlens.operators.rows import union_all
+from marketlens.operators.rows import Entry, literal_rows, stacked
 
 Bound = int | float | Decimal | None
 Tables = Mapping[str, DataFrame]
 
-OUTCOME = (
-    "struct<check_name string, column_name string, "
-    "evaluated bigint, unexpected bigint, observed double, success boolean>"
+RESULT_SCHEMA = (
+    "table_name string, check_name string, column_name string, "
+    "evaluated bigint, unexpected bigint, observed double, success boolean"
 )
 
+# What an entry stands for: packed outcomes, a key that must not repeat, a reference to a key, or
+# a value to be averaged.
+OUTCOMES, KEY, REFERENCE, VALUE = range(4)
+
+# A rule's outcome for a row takes two bits.
+IGNORED, KEPT, BROKEN = range(3)
+OUTCOMES_PER_ENTRY = 31
+
+
+class Counts(NamedTuple):
+    """The rows that a rule looked at, how many of them broke it, and the sum of their values."""
+
+    evaluated: int = 0
+    unexpected: int = 0
+    total: float | None = None
+
 
 class Rule(ABC):
     """Something that must hold for a table."""
@@ -32,41 +51,29 @@ class Rule(ABC):
     check_name: ClassVar[str]
     column: str
 
-    @abstractmethod
-    def outcome(self) -> Column:
-        """Aggregate: the rule's row of results, with the fields of ``OUTCOME`` in order."""
-
-    def _result(
-        self,
-        evaluated: Column,
-        observed: Column,
-        success: Column,
-        unexpected: Column | None = None,
-    ) -> Column:
-        names = (F.lit(self.check_name), F.lit(self.column))
-        return F.struct(*names, evaluated, F.lit(unexpected), observed, success)
-
-    def _no_offenders(self, evaluated: Column, offenders: Column) -> Column:
-        return self._result(evaluated, offenders, offenders == 0, offenders)
+    def judge(self, counts: Counts) -> tuple[int | None, float | None, bool]:
+        """The ``unexpected`` rows, the figure ``observed`` and ``success``."""
+        return counts.unexpected, counts.unexpected, counts.unexpected == 0
 
 
-class KeyRule(Rule):
-    """A rule that has to compare rows with each other, and so needs a grouping of its own."""
+class RowRule(Rule):
+    """A rule that looks at one row at a time."""
 
     @abstractmethod
-    def keys(self, table: DataFrame, tables: Tables) -> DataFrame:
-        """One row per key value, with its number of ``rows`` and whether it is ``offending``."""
+    def is_broken(self) -> Column:
+        """Whether the row breaks the rule; null if the rule ignores it."""
+
 
-    def outcome(self) -> Column:
-        def rows_where(condition: Column) -> Column:
-            return F.coalesce(F.sum(F.when(condition, F.col("rows"))), F.lit(0))
+class GroupRule(Rule):
+    """A rule that needs the rows counted by value."""
 
-        offending = F.col("offending")
-        return self._no_offenders(rows_where(offending.isNotNull()), rows_where(offending))
+    @abstractmethod
+    def entries(self, table: str) -> Iterator[tuple[str, Entry]]:
+        """The tables whose rows are counted, each with the entry that its rows give."""
 
 
 @dataclass(frozen=True)
-class RowCount(Rule):
+class RowCount(RowRule):
     """The number of rows lies within inclusive bounds."""
 
     lowest: int | None = None
@@ -74,38 +81,38 @@ class RowCount(Rule):
     check_name = "row_count"
     column = "*"
 
-    def outcome(self) -> Column:
-        rows = F.count("*")
-        return self._result(rows, rows, _within(rows, self.lowest, self.highest))
+    def is_broken(self) -> Column:
+        return F.lit(False)
+
+    def judge(self, counts: Counts) -> tuple[None, int, bool]:
+        return None, counts.evaluated, _within(counts.evaluated, self.lowest, self.highest)
 
 
 @dataclass(frozen=True)
-class NotNull(Rule):
+class NotNull(RowRule):
     """The column is never null."""
 
     column: str
     check_name = "not_null"
 
-    def outcome(self) -> Column:
-        rows = F.count("*")
-        return self._no_offenders(rows, rows - F.count(self.column))
+    def is_broken(self) -> Column:
+        return F.isnull(self.column)
 
 
 @dataclass(frozen=True)
-class InSet(Rule):
+class InSet(RowRule):
     """Every value is one of ``allowed``."""
 
     column: str
     allowed: Sequence[str | int | bool]
     check_name = "in_set"
 
-    def outcome(self) -> Column:
-        strangers = F.count_if(~F.col(self.column).isin(*self.allowed))
-        return self._no_offenders(F.count(self.column), strangers)
+    def is_broken(self) -> Column:
+        return ~F.col(self.column).isin(*self.allowed)
 
 
 @dataclass(frozen=True)
-class Between(Rule):
+class Between(RowRule):
     """At least the fraction ``mostly`` of the values lies within inclusive bounds."""
 
     column: str
@@ -114,16 +121,18 @@ class Between(Rule):
     mostly: float = 1.0
     check_name = "between"
 
-    def outcome(self) -> Column:
-        values = F.count(self.column)
-        inside = F.count_if(_within(F.col(self.column), self.lowest, self.highest))
-        share = Fraction(str(self.mostly))
-        enough = inside * share.denominator >= values * share.numerator
-        return self._result(values, values - inside, enough, values - inside)
+    def is_broken(self) -> Column:
+        value = F.col(self.column)
+        ends = [value if end is None else end for end in (self.lowest, self.highest)]
+        return ~value.between(*ends)
+
+    def judge(self, counts: Counts) -> tuple[int, int, bool]:
+        tolerated = counts.evaluated * (1 - Fraction(str(self.mostly)))
+        return counts.unexpected, counts.unexpected, counts.unexpected <= tolerated
 
 
 @dataclass(frozen=True)
-class MeanBetween(Rule):
+class MeanBetween(GroupRule):
     """The column has a mean, and it lies within inclusive bounds."""
 
     column: str
@@ -131,27 +140,29 @@ class MeanBetween(Rule):
     highest: Bound = None
     check_name = "mean_between"
 
-    def outcome(self) -> Column:
-        mean = F.avg(self.column)
-        return self._result(F.count(self.column), mean, _within(mean, self.lowest, self.highest))
+    def entries(self, table: str) -> Iterator[tuple[str, Entry]]:
+        yield table, _entry(VALUE, [self.column], F.isnotnull(self.column))
+
+    def judge(self, counts: Counts) -> tuple[None, float | None, bool]:
+        if not counts.evaluated:
+            return None, None, False
+        mean = counts.total / counts.evaluated
+        return None, mean, _within(mean, self.lowest, self.highest)
 
 
 @dataclass(frozen=True)
-class Unique(KeyRule):
+class Unique(GroupRule):
     """No value occurs twice. Every row that shares its value offends."""
 
     column: str
     check_name = "unique"
 
-    def keys(self, table: DataFrame, tables: Tables) -> DataFrame:
-        repeated = F.when(F.col(self.column).isNotNull(), F.count("*") > 1)
-        return table.groupBy(self.column).agg(
-            F.count("*").alias("rows"), repeated.alias("offending")
-        )
+    def entries(self, table: str) -> Iterator[tuple[str, Entry]]:
+        yield table, _entry(KEY, [self.column], F.isnotnull(self.column))
 
 
 @dataclass(frozen=True)
-class UniqueCombination(KeyRule):
+class UniqueCombination(GroupRule):
     """No combination of values occurs twice, null equalling null."""
 
     columns: Sequence[str]
@@ -161,14 +172,12 @@ class UniqueCombination(KeyRule):
     def column(self) -> str:
         return ",".join(self.columns)
 
-    def keys(self, table: DataFrame, tables: Tables) -> DataFrame:
-        return table.groupBy(*self.columns).agg(
-            F.count("*").alias("rows"), (F.count("*") > 1).alias("offending")
-        )
+    def entries(self, table: str) -> Iterator[tuple[str, Entry]]:
+        yield table, _entry(KEY, self.columns, F.lit(True))
 
 
 @dataclass(frozen=True)
-class Relationship(KeyRule):
+class Relationship(GroupRule):
     """Every value occurs in the table ``parent``, by default in the column of the same name."""
 
     column: str
@@ -176,11 +185,10 @@ class Relationship(KeyRule):
     parent_column: str | None = None
     check_name = "relationship"
 
-    def keys(self, table: DataFrame, tables: Tables) -> DataFrame:
-        key = self.parent_column or self.column
-        return key_coverage(table, self.column, tables[self.parent], key).select(
-            F.col("child_rows").alias("rows"), (~F.col("has_parent")).alias("offending")
-        )
+    def entries(self, table: str) -> Iterator[tuple[str, Entry]]:
+        yield table, _entry(REFERENCE, [self.column], F.isnotnull(self.column))
+        key = _entry(REFERENCE, [self.parent_column or self.column], F.lit(False))
+        yield self.parent, {**key, "is_parent": True}
 
 
 Suites = Mapping[str, Sequence[Rule]]
@@ -192,21 +200,52 @@ def not_null(*columns: str) -> list[Rule]:
 
 
 def evaluate(tables: Tables, suites: Suites) -> DataFrame:
-    """One row per rule, whether or not others fail.
+    """Run all rules, whether or not others fail, and return a row for each.
 
     The columns are ``table_name``, ``check_name``, ``column_name``, the number of values
     ``evaluated``, how many were ``unexpected``, the figure ``observed`` and ``success``.
     """
+    counted = count_outcomes(tables, suites)
+    counts = {(row.suite, row.rule): Counts(*row[2:]) for row in counted.collect()}
     results = []
-    for name, rules in suites.items():
-        table = tables[name]
-        passes = [(rule.keys(table, tables), [rule]) for rule in rules if isinstance(rule, KeyRule)]
-        if row_rules := [rule for rule in rules if not isinstance(rule, KeyRule)]:
-            passes.append((table, row_rules))
-        for rows, fused in passes:
-            outcomes = F.array(*[rule.outcome() for rule in fused]).cast(f"array<{OUTCOME}>")
-            results.append(rows.agg(F.lit(name).alias("table_name"), outcomes.alias("outcomes")))
-    return union_all(results).select("table_name", F.inline("outcomes"))
+    for suite, (table, rules) in enumerate(suites.items()):
+        for number, rule in enumerate(rules):
+            own = counts.get((suite, number), Counts())
+            results.append((table, rule.check_name, rule.column, own.evaluated, *rule.judge(own)))
+    return literal_rows(counted.sparkSession, results, RESULT_SCHEMA)
+
+
+def count_outcomes(tables: Tables, suites: Suites) -> DataFrame:
+    """The ``Counts`` of the rules, by the number of their ``suite`` and of the ``rule`` in it."""
+    entries = defaultdict(list)
+    for suite, (name, rules) in enumerate(suites.items()):
+        for table, entry in _suite_entries(name, rules):
+            entries[table].append({"suite": suite, "is_parent": False, **entry})
+    fields = {field for own in entries.values() for entry in own for field in entry}
+    keys = sorted({"key_0", *(field for field in fields if field.startswith("key_"))})
+    identity = dict(suite="int", rule="int", kind="int", outcomes="bigint")
+    identity |= dict.fromkeys(keys, "string")
+    types = {**identity, "rows": "bigint", "is_parent": "boolean"}
+    groups = (
+        stacked([(tables[name], own) for name, own in entries.items()], types)
+        .groupBy(*identity)
+        .agg(F.sum("rows").alias("rows"), F.max("is_parent").alias("has_parent"))
+    )
+
+    kind, rows, place = F.col("kind"), F.col("rows"), F.col("place")
+    places = F.when(kind == OUTCOMES, F.lit(list(range(OUTCOMES_PER_ENTRY)))).otherwise(F.lit([0]))
+    offends = ((kind == KEY) & (rows > 1)) | ((kind == REFERENCE) & ~F.col("has_parent"))
+    unpacked = F.expr("shiftright(outcomes, 2 * place) % 4")
+    outcome = F.when(kind == OUTCOMES, unpacked).when(offends, BROKEN).otherwise(KEPT)
+    return (
+        groups.withColumn("place", F.explode(places))
+        .groupBy("suite", (F.col("rule") + place).alias("rule"))
+        .agg(
+            F.sum(F.when(outcome != IGNORED, rows).otherwise(0)),
+            F.sum(F.when(outcome == BROKEN, rows).otherwise(0)),
+            F.sum(F.when(kind == VALUE, F.col("key_0").try_cast("double") * rows)),
+        )
+    )
 
 
 def summarise(results: DataFrame) -> DataFrame:
@@ -222,10 +261,24 @@ def summarise(results: DataFrame) -> DataFrame:
     )
 
 
-def _within(value: Column, lowest: Bound, highest: Bound) -> Column:
-    inside = value.isNotNull()
-    if lowest is not None:
-        inside &= value >= lowest
-    if highest is not None:
-        inside &= value <= highest
-    return inside
+def _suite_entries(table: str, rules: Sequence[Rule]) -> Iterator[tuple[str, Entry]]:
+    for batch in batched(enumerate(rules), OUTCOMES_PER_ENTRY):
+        packed = [
+            F.coalesce(rule.is_broken().cast("bigint") + KEPT, F.lit(IGNORED)) * 4**place
+            for place, (_, rule) in enumerate(batch)
+            if isinstance(rule, RowRule)
+        ]
+        yield table, {"rule": batch[0][0], "kind": OUTCOMES, "outcomes": sum(packed), "rows": 1}
+    for number, rule in enumerate(rules):
+        if isinstance(rule, GroupRule):
+            for counted, entry in rule.entries(table):
+                yield counted, {"rule": number, **entry}
+
+
+def _entry(kind: int, columns: Sequence[str], is_counted: Column) -> Entry:
+    values = {f"key_{place}": F.col(name) for place, name in enumerate(columns)}
+    return {"kind": kind, "rows": is_counted, **values}
+
+
+def _within(value: float, lowest: Bound, highest: Bound) -> bool:
+    return (lowest is None or value >= lowest) and (highest is None or value <= highest)

@@ -3,6 +3,8 @@
 from collections.abc import Mapping
 from decimal import Decimal
 
+from pyspark.sql import DataFrame
+
 from marketlens.domains import ORDER_STATUSES, PAYMENT_TYPES, REVIEW_SCORES, STATES
 from marketlens.marts import rfm, sellers
 from marketlens.marts.customers import LIFECYCLE_SEGMENTS
@@ -19,6 +21,7 @@ from marketlens.quality.rules import (
     UniqueCombination,
     not_null,
 )
+from marketlens.staging.models import stg_order_payments, stg_orders
 from marketlens.star.columns import ADDRESS, PERSON, PROMISED_AT, PURCHASED_AT
 from marketlens.star.facts import SENTIMENTS
 
@@ -171,3 +174,10 @@ def raw_suites(row_bounds: RowBounds | None = None) -> Suites:
         name: [RowCount(*bounds.get(name, NOT_EMPTY)), *rules]
         for name, rules in RAW_VALUE_RULES.items()
     }
+
+
+def as_gate_reads(name: str, raw: DataFrame, *carried: str) -> DataFrame:
+    """Every row of a raw table as the gate judges it, with any ``carried`` columns."""
+    # These two staging models keep every row, and turn unreadable text into the nulls to be found.
+    stage = {"raw_orders": stg_orders, "raw_order_payments": stg_order_payments}.get(name)
+    return stage(raw, *carried) if stage else raw

@@ -16,7 +16,7 @@ from marketlens.functions.statistics import correlation, intercept, slope
 from marketlens.functions.text import title_case
 from marketlens.functions.times import hours_between
 from marketlens.operators.joins import join_summary
-from marketlens.operators.ranking import exact_medians
+from marketlens.operators.ranking import exact_medians, with_position
 from marketlens.reports.sales import first_purchases
 from marketlens.reports.summaries import overall, position
 from marketlens.star.columns import PURCHASED_AT
@@ -35,30 +35,34 @@ def category_sales(sales: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def category_revenue(sold: DataFrame) -> DataFrame:
-    """Categories ranked by revenue. An order counts in each of its categories."""
-    return (
-        sold.groupBy("category")
-        .agg(
-            F.count_distinct("order_id").alias("order_count"),
-            whole_money(F.sum("price")).alias("total_revenue"),
-        )
-        .select(
-            "category",
-            position(F.desc_nulls_last("total_revenue"), "category"),
-            "order_count",
-            "total_revenue",
-        )
+def category_totals(sold: DataFrame) -> DataFrame:
+    """Orders and revenue per category. An order counts in each of its categories."""
+    return sold.groupBy("category").agg(
+        F.count_distinct("order_id").alias("order_count"),
+        whole_money(F.sum("price")).alias("total_revenue"),
     )
 
 
+def category_revenue(sold: DataFrame) -> DataFrame:
+    """Categories ranked by revenue. They are free text, so there may be any number of them."""
+    ranked = with_position(category_totals(sold), [F.desc_nulls_last("total_revenue"), "category"])
+    return ranked.select("category", F.col("position").cast("int"), "order_count", "total_revenue")
+
+
 def category_repeat_rate(
-    sold: DataFrame, customers: DataFrame, history: DataFrame, min_cohort: int = MIN_COHORT
+    deliveries: DataFrame,
+    products: DataFrame,
+    customers: DataFrame,
+    history: DataFrame | None = None,
+    min_cohort: int = MIN_COHORT,
 ) -> DataFrame:
-    """How many persons ordered again, by the category of their first item that has one."""
+    """How many persons ordered again, by the category of their first sale that has one."""
+    named = categorised(products).groupBy("product_id").agg(F.min("category").alias("category"))
+    items = join_summary(deliveries, named, "product_id", "left")
+    items = items.withColumn("is_sale", F.col("is_sale") & F.col("category").isNotNull())
     returned = F.col("total_orders") > 1
     cohorts = (
-        first_purchases(sold, customers, history, ["category"])
+        first_purchases(items, customers, history, ["category"])
         .groupBy("category")
         .agg(
             F.count("*").alias("cohort_size"),

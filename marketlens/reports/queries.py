@@ -6,7 +6,8 @@ On the latter they start from the stored facts and marts, which is far cheaper.
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.plans.marketplace import marketplace_in
-from marketlens.reports import categories, customers, logistics, sales, sellers, states
+from marketlens.reports import categories, customers, logistics, reviews, sales, sellers, states
+from marketlens.staging.models import typed_reviews
 
 # Sales
 
@@ -14,7 +15,8 @@ from marketlens.reports import categories, customers, logistics, sales, sellers,
 def kpi_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures: orders, buyers, revenue, lateness, score and repeat rate."""
     market = marketplace_in(spark, data_dir)
-    return sales.kpi_overview(market.order_tallies, market.customers, market.purchase_history)
+    tallies = sales.tallies_by_order(sales.weigh_by_reviews(market.deliveries, market.fact_reviews))
+    return sales.kpi_overview(tallies, market.customers, market.ready("purchase_history"))
 
 
 def repeat_purchase_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,7 +134,8 @@ def top_sellers_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def state_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """States compared on demand, supply, delivery, reviews, seller health and one-time buyers."""
-    return marketplace_in(spark, data_dir).state_scorecard
+    market = marketplace_in(spark, data_dir).share_facts("order_item_id", "product_id")
+    return market.state_scorecard
 
 
 def rfm_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,7 +155,8 @@ def health_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def state_metric_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six state metrics on a common scale from 0 to 1, for colouring the map."""
-    market = marketplace_in(spark, data_dir).store("purchase_history")
+    market = marketplace_in(spark, data_dir).share_facts("order_item_id", "product_id")
+    market.store("purchase_history")
     return states.state_metric_index(market.state_scorecard, market.rfm_by_state)
 
 
@@ -171,7 +175,8 @@ def supply_gap_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def first_order_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """By state, lateness and freight on a first order beside the share who never return."""
     market = marketplace_in(spark, data_dir)
-    return states.first_order_churn(market.sales, market.customers, market.purchase_history)
+    history = market.ready("purchase_history")
+    return states.first_order_churn(market.deliveries, market.customers, history)
 
 
 def churn_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,8 +204,8 @@ def top_repeat_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_opportunity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The categories where retention spending pays most: high revenue and a high repeat rate."""
-    market = marketplace_in(spark, data_dir).store("category_sales")
-    revenue = categories.category_revenue(market.category_sales)
+    market = marketplace_in(spark, data_dir)
+    revenue = categories.category_totals(market.category_sales)
     return categories.category_opportunity(revenue, market.category_repeat_rate)
 
 
@@ -218,6 +223,12 @@ def product_review_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return categories.product_review_scores(market.ordered_items, market.stg_order_reviews)
 
 
+def review_complaint_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words and two-word phrases of reviews, with how strongly each marks a negative one."""
+    raw = marketplace_in(spark, data_dir).raw
+    return reviews.complaint_terms(typed_reviews(raw["raw_order_reviews"]))
+
+
 def freight_weight_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Freight cost fitted against product weight in each category."""
     market = marketplace_in(spark, data_dir)

@@ -1,7 +1,7 @@
 """Revenue, orders and payments: headline figures, months and their breakdowns.
 
-``sales`` always means the completed sales of ``marketlens.star.facts``. ``tallies`` are those sales
-weighted by their reviews, either item by item or summed by order.
+``deliveries`` are the delivered items of ``marketlens.star.facts``, and ``sales`` those that
+count. ``tallies`` are items weighted by their reviews, either one by one or summed by order.
 """
 
 from collections.abc import Collection, Sequence
@@ -25,6 +25,7 @@ from marketlens.operators.rows import smallest_per_key
 from marketlens.reports.summaries import overall
 from marketlens.star.columns import PERSON, PURCHASED_AT
 from marketlens.star.facts import is_valid_review
+from marketlens.storage.scratch import materialize
 
 # Sketches of 2 ** 14 registers estimate a distinct count with a standard error of 0.8%.
 SKETCH_PRECISION = 14
@@ -81,7 +82,8 @@ def weigh_by_reviews(
 def tallies_by_order(weighted: DataFrame) -> DataFrame:
     """Weighted sales summed per order, or per version of it where its rows disagree."""
     totals = [F.sum(name).alias(name) for name in TALLIES]
-    return weighted.groupBy("order_id", "customer_id", PURCHASED_AT, "delivery_days").agg(*totals)
+    version = ["order_id", "customer_id", PURCHASED_AT, "delivery_days", "is_sale"]
+    return weighted.groupBy(*version).agg(*totals)
 
 
 def late_pct() -> Column:
@@ -95,16 +97,25 @@ def review_score() -> Column:
 
 
 def first_purchases(
-    sales: DataFrame, customers: DataFrame, history: DataFrame, details: Sequence[str]
+    deliveries: DataFrame, customers: DataFrame, history: DataFrame | None, details: Sequence[str]
 ) -> DataFrame:
-    """One row per person: the ``details`` of their earliest item, and their ``total_orders``.
+    """One row per person: the ``details`` of their earliest sale, and their ``total_orders``.
 
-    Ties go by order, position in the order, and then by the details themselves.
+    Ties go by order, position in the order, and then by the details themselves. Without a purchase
+    ``history``, orders are counted from the same deliveries.
     """
-    bought = sales.where(F.col(PURCHASED_AT).isNotNull()).join(customers, "customer_id")
+    dated = deliveries.where(F.col(PURCHASED_AT).isNotNull())
+    of_item = [name for name in details if name in dated.columns]
+    orders = smallest_per_key(
+        dated.withColumn("is_no_sale", ~F.col("is_sale")),
+        ["order_id", "customer_id"],
+        ["is_no_sale", PURCHASED_AT, "order_item_id", *of_item],
+    )
     earliest_first = [PURCHASED_AT, "order_id", "order_item_id", *details]
-    first = smallest_per_key(bought, [PERSON], earliest_first).select(PERSON, *details)
-    return first.join(history.select(PERSON, "total_orders"), PERSON)
+    bought = orders.join(customers, "customer_id")
+    bought, history = _with_history(bought, history, ["is_no_sale", "order_item_id", *details])
+    first = smallest_per_key(bought.where(~F.col("is_no_sale")), [PERSON], earliest_first)
+    return first.select(PERSON, *details).join(history.select(PERSON, "total_orders"), PERSON)
 
 
 def repeat_purchase_rate(history: DataFrame) -> DataFrame:
@@ -117,11 +128,19 @@ def repeat_purchase_rate(history: DataFrame) -> DataFrame:
     )
 
 
-def kpi_overview(tallies: DataFrame, customers: DataFrame, history: DataFrame) -> DataFrame:
-    """One row of headline figures. ``avg_order_value`` is the mean price of an item."""
+def kpi_overview(
+    tallies: DataFrame, customers: DataFrame, history: DataFrame | None = None
+) -> DataFrame:
+    """One row of headline figures. ``avg_order_value`` is the mean price of an item.
+
+    Without a purchase ``history``, repeat buyers are found in the ``tallies``, which must then be
+    those of all deliveries, because an unpaid order makes a repeat buyer too.
+    """
+    needed = ["is_sale", "price_sum", "priced", "late", "counted", "scores", "score_sum"]
+    bought, history = _with_history(tallies.join(customers, "customer_id"), history, needed)
     repeat_pct = repeat_purchase_rate(history).select("repeat_pct").scalar()
     return (
-        tallies.join(customers.select("customer_id", PERSON), "customer_id")
+        bought.where("is_sale")
         .agg(
             F.count_distinct("order_id").alias("total_orders"),
             F.count_distinct(PERSON).alias("unique_customers"),
@@ -262,3 +281,18 @@ def installment_patterns(payments: DataFrame, orders: DataFrame) -> DataFrame:
 def _with_month(rows: DataFrame) -> DataFrame:
     dated = rows.where(F.col(PURCHASED_AT).isNotNull())
     return dated.withColumn("month", month_start(PURCHASED_AT))
+
+
+def _with_history(
+    bought: DataFrame, history: DataFrame | None, needed: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Delivered orders paired with customer rows, and the ``total_orders`` of each person.
+
+    Unless a ``history`` has those, the pairs are stored once and the orders are counted in them.
+    """
+    if history is not None:
+        return bought, history
+    bought = materialize(bought.select("order_id", "customer_id", PERSON, PURCHASED_AT, *needed))
+    known = bought.dropna(subset=[PERSON, PURCHASED_AT])
+    owners = smallest_per_key(known, ["order_id"], ["customer_id", PERSON])
+    return bought, owners.groupBy(PERSON).agg(F.count("*").alias("total_orders"))

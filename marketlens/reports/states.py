@@ -205,12 +205,15 @@ def supply_gap_trend(underserved: DataFrame, lookup: DataFrame) -> DataFrame:
 
 
 def first_order_churn(
-    sales: DataFrame, customers: DataFrame, history: DataFrame, min_customers: int = MIN_CUSTOMERS
+    deliveries: DataFrame,
+    customers: DataFrame,
+    history: DataFrame | None = None,
+    min_customers: int = MIN_CUSTOMERS,
 ) -> DataFrame:
     """By the state of each person's first item: its lateness and freight, and one-time buyers."""
     details = ["state", "is_late", "freight_value"]
     return (
-        sales_reports.first_purchases(sales, customers, history, details)
+        sales_reports.first_purchases(deliveries, customers, history, details)
         .where(F.col("state").isNotNull())
         .groupBy("state")
         .agg(

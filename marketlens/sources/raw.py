@@ -10,7 +10,8 @@ from pyspark.sql.types import StructField, StructType, TimestampType
 from marketlens.concurrency import for_each
 from marketlens.functions.times import utc_literal
 from marketlens.sources.schemas import RAW_SCHEMAS, TEXT
-from marketlens.storage.warehouse import Warehouse, table_path
+from marketlens.storage.files import Location
+from marketlens.storage.warehouse import Warehouse
 
 # Tables whose numbers some extractors deliver as text. Staging converts either form.
 NUMBERS_MAY_BE_TEXT = ("raw_order_payments",)
@@ -20,13 +21,7 @@ TIME_WITH_OFFSET = "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"
 
 def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read the raw table ``name`` from a folder of Parquet tables, with its declared schema."""
-    path, schema = table_path(folder, name), RAW_SCHEMAS[name]
-    if name in NUMBERS_MAY_BE_TEXT:
-        texts = {field.name for field in spark.read.parquet(path).schema if field.dataType == TEXT}
-        schema = StructType(
-            [StructField(field.name, TEXT) if field.name in texts else field for field in schema]
-        )
-    return spark.read.schema(schema).parquet(path)
+    return RawTables(Warehouse(spark, folder))[name]
 
 
 def with_declared_types(rows: DataFrame, name: str) -> DataFrame:
@@ -46,15 +41,24 @@ def with_declared_types(rows: DataFrame, name: str) -> DataFrame:
 
 
 class RawTables(dict[str, DataFrame]):
-    """The raw tables of a folder by name. Each is opened when it is first asked for."""
+    """The raw tables of a warehouse by name. Each is opened when it is first asked for."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, warehouse: Warehouse) -> None:
         super().__init__()
-        self._spark = spark
-        self._folder = folder
+        self._warehouse = warehouse
 
     def __missing__(self, name: str) -> DataFrame:
-        return self.setdefault(name, read_raw(self._spark, self._folder, name))
+        reader, path = self._warehouse.spark.read, self._warehouse.path(name)
+        schema = RAW_SCHEMAS[name]
+        if name in NUMBERS_MAY_BE_TEXT:
+            texts = {column for column, kind in reader.parquet(path).dtypes if kind == "string"}
+            fields = [StructField(own.name, TEXT) if own.name in texts else own for own in schema]
+            schema = StructType(fields)
+        return self.setdefault(name, reader.schema(schema).parquet(path))
+
+    def locations(self, *names: str) -> list[Location]:
+        """Where the named tables lie."""
+        return [Location(self._warehouse.spark, self._warehouse.path(name)) for name in names]
 
 
 def utc_now() -> datetime:

@@ -45,6 +45,17 @@ def stg_orders(raw: DataFrame, *carried: str) -> DataFrame:
     return raw.select("order_id", "customer_id", "order_status", *times, *carried)
 
 
+def names_an_order() -> Column:
+    """Whether a message of the change feed is usable: it has a record with an order id."""
+    return F.col("record.order_id").isNotNull()
+
+
+def stg_order_changes(feed: DataFrame, *carried: str) -> DataFrame:
+    """Each usable message's staged order, its ``feed_sequence`` and any ``carried`` columns."""
+    records = feed.where(names_an_order()).select("record.*", "feed_sequence", *carried)
+    return stg_orders(records, "feed_sequence", *carried)
+
+
 def stg_order_items(raw: DataFrame) -> DataFrame:
     """Every item row, with the shipping deadline as a time and amounts as exact money."""
     return raw.select(
@@ -58,7 +69,7 @@ def stg_order_items(raw: DataFrame) -> DataFrame:
     )
 
 
-def stg_order_payments(raw: DataFrame) -> DataFrame:
+def stg_order_payments(raw: DataFrame, *carried: str) -> DataFrame:
     """Every payment row, typed the same whether its numbers arrive as numbers or as text."""
     return raw.select(
         "order_id",
@@ -66,6 +77,7 @@ def stg_order_payments(raw: DataFrame) -> DataFrame:
         "payment_type",
         _typed("payment_installments", "bigint"),
         _typed("payment_value", MONEY),
+        *carried,
     )
 
 

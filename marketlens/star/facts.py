@@ -1,7 +1,6 @@
 """The order and review facts, and the terms that marts and reports define on them."""
 
 from collections.abc import Collection
-from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +8,7 @@ from pyspark.sql import functions as F
 from marketlens.functions.labels import first_match
 from marketlens.functions.rounding import MONEY
 from marketlens.functions.text import surrogate_key
-from marketlens.functions.times import whole_days
+from marketlens.functions.times import days, whole_days
 from marketlens.operators.joins import join_summary, join_version_at, left_join
 from marketlens.staging.models import ORDER_TIMES
 from marketlens.star.columns import ADDRESS, DELIVERED_AT, PROMISED_AT, PURCHASED_AT
@@ -96,10 +95,12 @@ def fact_reviews(reviews: DataFrame, orders: DataFrame, hot_ids: Collection[str]
     )
 
 
-def analysis_date(fact: DataFrame) -> datetime | None:
-    """The marts' "now": 24 hours after the latest purchase, so that old data does not look idle."""
-    latest = fact.agg(F.max(PURCHASED_AT)).first()[0]
-    return latest and latest + timedelta(days=1)
+def analysis_date(fact: DataFrame) -> str | None:
+    """The marts' "now": 24 hours after the latest purchase, so that old data does not look idle.
+
+    It is text that Spark reads back exactly, because it may lie beyond Python's last year.
+    """
+    return fact.agg((F.max(PURCHASED_AT) + days(1)).cast("string")).first()[0]
 
 
 def newest_items(items: DataFrame, orders: DataFrame) -> DataFrame:
@@ -122,10 +123,12 @@ def is_valid_review(created: Column | str = "review_creation_date") -> Column:
     return F.to_date(created) >= F.to_date(PURCHASED_AT)
 
 
-def completed_sales(fact: DataFrame, excluded_orders: Collection[str] = ()) -> DataFrame:
-    """The items that reports count as sales: delivered, paid for and not excluded by hand."""
-    sales = fact.where(is_delivered() & F.col("total_payment_value").isNotNull())
-    return sales.where(~F.col("order_id").isin(*excluded_orders)) if excluded_orders else sales
+def deliveries(fact: DataFrame, excluded_orders: Collection[str] = ()) -> DataFrame:
+    """The delivered items. One ``is_sale`` if it was paid for and is not excluded by hand."""
+    is_sale = F.col("total_payment_value").isNotNull()
+    if excluded_orders:
+        is_sale &= ~F.col("order_id").isin(*excluded_orders)
+    return fact.where(is_delivered()).withColumn("is_sale", is_sale)
 
 
 def seller_location_at_sale(fact: DataFrame, snapshot: DataFrame) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.geo import on_globe
-from marketlens.functions.times import utc_literal
 from marketlens.operators.geometric_median import geometric_medians
 from marketlens.plans import layers
 from marketlens.plans.marketplace import Marketplace
@@ -73,7 +72,7 @@ def fact_reviews(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 def analysis_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The moment that the marts take as now: 24 hours after the latest purchase."""
-    as_of = utc_literal(Marketplace.open(spark, data_dir).as_of)
+    as_of = Marketplace.open(spark, data_dir).as_of
     return spark.range(1, numPartitions=1).select(as_of.alias("as_of"))
 
 

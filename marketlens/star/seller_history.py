@@ -3,12 +3,13 @@
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.text import surrogate_key
 from marketlens.functions.times import utc_literal
 from marketlens.operators.history import changed_versions
+from marketlens.operators.rows import stacked
 from marketlens.sources.raw import extraction_times, utc_now
 from marketlens.sources.schemas import TEXT, TIME, columns
 from marketlens.staging.models import address
@@ -46,6 +47,13 @@ class SellerHistory:
         commit = self._table.last_commit()
         return None if commit is None else datetime.min + commit * TICK
 
+    def changes_by_run(self) -> DataFrame:
+        """Per run, the sellers who joined, moved, returned and departed, and those then open."""
+        times = [utc_literal(datetime.min + commit * TICK) for commit in self._table.commits()]
+        listed = F.array(*times).cast("array<timestamp_ntz>")
+        runs = self._table.spark.range(1).select(F.explode(listed).alias("run_at"))
+        return _changes_by_run(self.read(), runs)
+
     def merge_extracts(self, raw_extracts: DataFrame) -> None:
         """Merge the whole extracts that are newer than the last run, each at its own time."""
         if last_run := self.last_run():
@@ -54,20 +62,22 @@ class SellerHistory:
             self._commit(_versions(_cleaned(raw_extracts), new_runs, self.read()), new_runs[-1])
 
     def merge_current(self, sellers: DataFrame, run_time: datetime | None = None) -> None:
-        """Merge the staged current sellers at ``run_time``, by default a day after the last run.
+        """Merge the staged current sellers, dating all changes by the ``run_time`` that saw them.
 
-        If no seller has changed, nothing is stored and the last run stays what it was. Changes
-        cannot be dated at or before the last run.
+        The run is recorded even if no seller has changed, and repeating it adds nothing. Changes
+        cannot be dated at or before the last run. Sellers without a time are taken to follow the
+        last run by a day if any has changed, and otherwise to repeat it.
         """
         last_run = self.last_run()
-        run_time = run_time or _run_after(last_run)
-        extract = sellers.withColumn("extracted_at", utc_literal(run_time))
-        changes = materialize(_versions(extract, [run_time], self.read()))
-        if changes.isEmpty():
+        dated = run_time or _run_after(last_run)
+        extract = sellers.withColumn("extracted_at", utc_literal(dated))
+        changes = _versions(extract, [dated], self.read())
+        is_later = last_run is None or dated > last_run
+        if not (run_time and is_later) and (changes := materialize(changes)).isEmpty():
             return
-        if last_run and run_time <= last_run:
-            raise ValueError(f"The history runs to {last_run}; cannot change it at {run_time}.")
-        self._commit(changes, run_time)
+        if not is_later:
+            raise ValueError(f"The history runs to {last_run}; cannot change it at {dated}.")
+        self._commit(changes, dated)
 
     def _commit(self, changes: DataFrame, run_time: datetime) -> None:
         self._table.upsert(changes, commit=(run_time - datetime.min) // TICK)
@@ -81,6 +91,32 @@ def replay_history(raw_extracts: DataFrame, sellers: DataFrame) -> DataFrame:
     return _versions(_cleaned(raw_extracts).unionByName(latest), [*archived, current])
 
 
+def _changes_by_run(history: DataFrame, runs: DataFrame) -> DataFrame:
+    seller, opens, closes = F.col("seller_id"), F.col("opens"), F.col("closes")
+    ends = [
+        {"seller_id": seller, "run_at": F.col("valid_from"), "opens": True},
+        {"seller_id": seller, "run_at": F.col("valid_to"), "opens": False},
+    ]
+    types = {"seller_id": "string", "run_at": "timestamp_ntz", "opens": "boolean"}
+    events = stacked([(history, ends), (runs, [{"run_at": F.col("run_at")}])], types)
+    first_seen = F.min("run_at").over(Window.partitionBy(seller))
+    counts = (
+        events.dropna(subset="run_at")
+        .groupBy(seller, "run_at")
+        .agg(F.max(opens).alias("opens"), F.max(~opens).alias("closes"))
+        .withColumn("is_first", F.col("run_at") == first_seen)
+        .groupBy("run_at")
+        .agg(
+            F.count_if(opens & F.col("is_first")).alias("joined"),
+            F.count_if(opens & closes).alias("moved"),
+            F.count_if(opens & ~closes & ~F.col("is_first")).alias("returned"),
+            F.count_if(closes & ~opens).alias("departed"),
+        )
+    )
+    growth = F.col("joined") + F.col("returned") - F.col("departed")
+    return counts.withColumn("open_sellers", F.sum(growth).over(Window.orderBy("run_at")))
+
+
 def _run_after(last_run: datetime | None) -> datetime:
     return last_run + RUN_INTERVAL if last_run else utc_now()
 

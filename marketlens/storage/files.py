@@ -34,6 +34,11 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._handle))
 
+    def numbers(self, suffix: str) -> list[int]:
+        """The sorted numbers of the folder's entries that are named by a number and the suffix."""
+        stems = [name.removesuffix(suffix) for name in self.names() if name.endswith(suffix)]
+        return sorted(int(stem) for stem in stems if stem.isdecimal())
+
     def size(self) -> int:
         """The bytes in the file, or in all files of the folder."""
         return self._system.getContentSummary(self._handle).getLength()

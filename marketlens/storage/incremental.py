@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from marketlens.operators.joins import join_summary
-from marketlens.operators.rows import no_rows
+from marketlens.operators.rows import no_rows, union_all
 from marketlens.storage.files import Location
 from marketlens.storage.warehouse import write_parquet
 
@@ -28,7 +28,8 @@ class IncrementalTable:
     commits, the changes are gathered into one folder. Folders that a later one has taken in are no
     longer read, and their owner may remove them.
 
-    Keys of upserted rows must not be null. A row that fails ``keep`` withdraws its key.
+    Keys of upserted rows must not be null. A row that fails ``keep`` withdraws its key. If one of
+    the keys is named in ``partition_by``, a lookup reads only the values of it that it asks for.
     """
 
     def __init__(
@@ -39,6 +40,7 @@ class IncrementalTable:
         keys: Sequence[str],
         keep: Column | None = None,
         compact_after: int = 16,
+        partition_by: str | None = None,
     ) -> None:
         self.spark = spark
         self._location = Location(spark, folder)
@@ -47,6 +49,12 @@ class IncrementalTable:
         self._keys = list(keys)
         self._keep = F.lit(True) if keep is None else keep
         self._compact_after = compact_after
+        self._partition_by = partition_by
+
+    def commits(self) -> list[int]:
+        """The numbers of all complete commits whose folders are still there, in order."""
+        names = [name for name in self._location.names() if _kind(name) in KINDS]
+        return sorted({_number(name) for name in names if (self._location / name).is_complete()})
 
     def last_commit(self) -> int | None:
         """The number of the newest complete commit, if there is one."""
@@ -82,7 +90,12 @@ class IncrementalTable:
 
     def read_keys(self, keys: DataFrame) -> DataFrame:
         """The current row of each of the ``keys`` that has one. Other rows are not merged."""
-        rivals = self._scan(self._live_folders()).join(keys, self._keys, "left_semi")
+        stored = self._scan(self._live_folders())
+        if self._partition_by:
+            partition = F.col(self._partition_by).cast("string")
+            wanted = [value for (value,) in keys.select(partition).distinct().collect()]
+            stored = stored.where(partition.isin(wanted))
+        rivals = stored.join(keys, self._keys, "left_semi")
         return self._newest(rivals).where(self._keep).select(*self._columns)
 
     def _compact(self, commit: int) -> None:
@@ -94,7 +107,7 @@ class IncrementalTable:
             self._write(self._newest(self._scan(live[1:])), commit, MERGED)
 
     def _write(self, rows: DataFrame, commit: int, kind: str) -> None:
-        write_parquet(rows, f"{self._location.path}/{commit}.{kind}")
+        write_parquet(rows, f"{self._location.path}/{commit}.{kind}", self._partition_by)
 
     def _live_folders(self) -> list[str]:
         """The newest complete full copy, followed by the complete changes made after it."""
@@ -111,7 +124,11 @@ class IncrementalTable:
         if not names:
             return no_rows(self.spark, self._stored_schema)
         paths = [f"{self._location.path}/{name}" for name in names]
-        return self.spark.read.schema(self._stored_schema).parquet(*paths)
+        reader = self.spark.read.schema(self._stored_schema)
+        if self._partition_by:
+            # Spark finds partitions below only one folder at a time.
+            return union_all(map(reader.parquet, paths))
+        return reader.parquet(*paths)
 
     def _current_rows(self) -> DataFrame:
         live = self._live_folders()

@@ -1,5 +1,9 @@
 """Tables that are rebuilt from their inputs and replaced whole."""
 
+from __future__ import annotations
+
+from collections.abc import Collection, Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.concurrency import for_each
@@ -14,17 +18,19 @@ class IncompleteTableError(RuntimeError):
 
 
 def table_path(folder: str, name: str) -> str:
-    """Where a folder keeps the table called ``name``."""
+    """Where a folder of plain Parquet tables keeps the one called ``name``."""
     return f"{folder}/{name}.parquet"
 
 
-def write_parquet(rows: DataFrame, path: str) -> None:
+def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Write the rows in place of the folder's content, and then mark the folder as complete."""
     # Ids rarely repeat, and trying to build a dictionary of them nearly doubles the time to write.
     ids = [name for name, kind in rows.dtypes if kind == "string" and name.endswith(ID_ENDINGS)]
     options = {f"parquet.enable.dictionary#{name}": False for name in ids}
     options["mapreduce.fileoutputcommitter.marksuccessfuljobs"] = True
-    rows.write.mode("overwrite").options(**options).parquet(path)
+    if partition_by:
+        rows = rows.hint("rebalance", partition_by)
+    rows.write.mode("overwrite").options(**options).parquet(path, partitionBy=partition_by)
 
 
 def read_complete(spark: SparkSession, path: str) -> DataFrame:
@@ -35,22 +41,71 @@ def read_complete(spark: SparkSession, path: str) -> DataFrame:
 
 
 class Warehouse:
-    """A folder of Parquet tables. Without a folder, it takes a new one in the shared space."""
-
-    def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
+    """A folder of Parquet tables. Without a folder, it takes a new one in the shared space.
+
+    Each replacement goes to a new folder ``<name>/<version>.parquet`` and counts only once it is
+    complete, so a write that fails leaves the previous table readable. A table without versions is
+    the plain ``<name>.parquet`` that someone else put there. Tables that are ``pinned`` to a
+    version are read at that one.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str | None = None,
+        pinned: Mapping[str, int] | None = None,
+    ) -> None:
         self.spark = spark
         self.folder = folder or new_folder(spark, "warehouse")
+        self.pinned = dict(pinned or {})
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Store ``rows`` in place of the table's earlier content and return the stored table."""
-        path = table_path(self.folder, name)
+        path = self._place(name, max(self._versions(name), default=0) + 1)
         write_parquet(rows, path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
+    def path(self, name: str) -> str:
+        """Where the table's current rows are."""
+        version = self._current(name)
+        return table_path(self.folder, name) if version is None else self._place(name, version)
+
     def read(self, name: str) -> DataFrame:
-        """A table stored earlier. A half-written one is refused."""
-        return read_complete(self.spark, table_path(self.folder, name))
+        """A table stored earlier. One that was never written in full is refused."""
+        return read_complete(self.spark, self.path(name))
 
     def read_all(self, *names: str) -> dict[str, DataFrame]:
         """Several stored tables, by name."""
         return for_each(self.spark, names, self.read)
+
+    def as_it_stands(self, names: Collection[str]) -> Warehouse:
+        """The warehouse with the named tables pinned to their current versions."""
+        return Warehouse(self.spark, self.folder, {name: self._current(name) for name in names})
+
+    def superseded(self) -> list[str]:
+        """The folders of all versions that are older than their table's current one."""
+        return [
+            self._place(name, version)
+            for name in Location(self.spark, self.folder).names()
+            for version in self._versions(name)
+            if version < (self._newest_complete(name) or 0)
+        ]
+
+    def _place(self, name: str, version: int) -> str:
+        return table_path(f"{self.folder}/{name}", str(version))
+
+    def _versions(self, name: str) -> list[int]:
+        return Location(self.spark, f"{self.folder}/{name}").numbers(".parquet")
+
+    def _newest_complete(self, name: str) -> int | None:
+        candidates = [self.pinned[name]] if name in self.pinned else self._versions(name)
+        for version in reversed(candidates):
+            if Location(self.spark, self._place(name, version)).is_complete():
+                return version
+        return None
+
+    def _current(self, name: str) -> int | None:
+        version = self._newest_complete(name)
+        if version is None and self._versions(name):
+            raise IncompleteTableError(f"No complete table in {self.folder}/{name}")
+        return version

@@ -49,14 +49,16 @@ def payment_reconciliation(feeds: Feeds, folder: str) -> LiveTable:
 
 def seller_review_trend(feeds: Feeds, folder: str) -> LiveTable:
     """Track each seller's review scores over sliding periods."""
-    reviews = feeds.arriving("raw_order_reviews")
-    return sellers.seller_review_trend(reviews, feeds.market.ordered_items, folder)
+    reviews, market = feeds.arriving("raw_order_reviews"), feeds.market
+    sources = market.raw.locations("raw_orders", "raw_order_items")
+    return sellers.seller_review_trend(reviews, market.ordered_items, sources, folder)
 
 
 def category_revenue(feeds: Feeds, folder: str) -> LiveTable:
     """Keep monthly revenue by category up to date."""
     items, market = feeds.arriving("raw_order_items"), feeds.market
-    return sales.category_revenue(items, market.stg_orders, market.dim_products, folder)
+    sources = market.raw.locations("raw_orders", "raw_products", "raw_category_translation")
+    return sales.category_revenue(items, market.stg_orders, market.dim_products, sources, folder)
 
 
 Job = Callable[[Feeds, str], LiveTable]

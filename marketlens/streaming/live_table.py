@@ -88,13 +88,16 @@ def keep_totals(
     keys: Sequence[str],
     folder: str,
     maxima: Collection[str] = (),
+    partition_by: str | None = None,
 ) -> LiveTable:
     """Store sums by adding the ``totals_of`` each batch to the stored rows of the same keys.
 
     The columns in ``maxima`` keep their highest value instead. Unlike a streaming aggregate, a
     batch is summed by an ordinary job, which can shrink rows before a join and have hot keys split.
+    It reads the stored rows of only those values of ``partition_by`` that it touches.
     """
-    table = IncrementalTable(stream.sparkSession, f"{folder}/table", schema, keys)
+    spark = stream.sparkSession
+    table = IncrementalTable(spark, f"{folder}/table", schema, keys, partition_by=partition_by)
     combined = [
         (F.max if name in maxima else F.sum)(name).cast(schema[name].dataType).alias(name)
         for name in schema.names

@@ -1,12 +1,12 @@
 """Tables kept from the live feed of order changes."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from marketlens.concurrency import together
 from marketlens.sources.schemas import TEXT, WHOLE, columns
-from marketlens.staging.models import stg_orders
+from marketlens.staging.models import names_an_order, stg_order_changes
 from marketlens.star.columns import DELIVERED_AT, PROMISED_AT
 from marketlens.storage.incremental import IncrementalTable
 from marketlens.streaming.live_table import LiveTable, first_sightings, keep_totals
@@ -28,9 +28,8 @@ def current_orders(feed: DataFrame, starting_orders: DataFrame, folder: str) ->
     table.upsert(starting_orders, commit=0, version=F.lit(None))
 
     def merge(messages: DataFrame, batch_id: int) -> None:
-        unusable = messages.where(~_names_an_order()).write.mode("overwrite")
-        records = messages.where(_names_an_order()).select("record.*", "feed_sequence")
-        changes = stg_orders(records, "feed_sequence")
+        unusable = messages.where(~names_an_order()).write.mode("overwrite")
+        changes = stg_order_changes(messages)
         together(
             spark,
             lambda: unusable.parquet(f"{folder}/unusable/batch={batch_id}"),
@@ -46,9 +45,8 @@ def daily_order_status(feed: DataFrame, folder: str) -> LiveTable:
     A copy may come any time later, so there is no watermark: the state keeps a few bytes for each
     message seen.
     """
-    usable = feed.where(_names_an_order() & F.col("record.order_status").isNotNull())
-    records = usable.select("record.*", "feed_sequence", "extracted_at")
-    changes = stg_orders(records, "feed_sequence", "extracted_at").select(
+    usable = stg_order_changes(feed, "extracted_at").where(F.col("order_status").isNotNull())
+    changes = usable.select(
         "feed_sequence",
         F.to_date("extracted_at").alias("day"),
         "order_status",
@@ -64,7 +62,3 @@ def daily_order_status(feed: DataFrame, folder: str) -> LiveTable:
 
     unseen = first_sightings(changes)
     return keep_totals(unseen, totals_of, STATUS_SCHEMA, STATUS_KEYS, folder, ["last_sequence"])
-
-
-def _names_an_order() -> Column:
-    return F.col("record.order_id").isNotNull()

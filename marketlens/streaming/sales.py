@@ -1,5 +1,7 @@
 """Tables kept from the streams of order items and payments."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -14,6 +16,8 @@ from marketlens.staging.models import stg_order_items, stg_order_payments
 from marketlens.star.columns import PURCHASED_AT
 from marketlens.star.dimensions import categorised
 from marketlens.star.facts import is_delivered
+from marketlens.storage.files import Location
+from marketlens.storage.lookup import LookupTable
 from marketlens.storage.scratch import materialize
 from marketlens.streaming.live_table import LiveTable, keep_aggregate, keep_totals
 
@@ -24,22 +28,28 @@ REVENUE_SCHEMA = columns(
 
 
 def category_revenue(
-    raw_items: DataFrame, orders: DataFrame, products: DataFrame, folder: str
+    raw_items: DataFrame,
+    orders: DataFrame,
+    products: DataFrame,
+    sources: Sequence[Location],
+    folder: str,
 ) -> LiveTable:
     """Items, revenue and freight of delivered orders by purchase month and category.
 
-    ``orders`` are the staged orders and ``products`` the product dimension. Both are static, and
-    are only scanned, not shuffled, as long as a batch is small enough to be broadcast to them.
+    ``orders`` are the staged orders and ``products`` the product dimension. Both are static and
+    made from the files at ``sources``. A batch reads only the parts of them that hold its ids.
     """
     delivered = orders.where(is_delivered() & F.col(PURCHASED_AT).isNotNull())
-    months = delivered.select("order_id", month_start(PURCHASED_AT).alias("month"))
+    dated = delivered.select("order_id", month_start(PURCHASED_AT).alias("month"))
+    months = LookupTable(dated, "order_id", sources, f"{folder}/order_months")
+    catalogue = LookupTable(categorised(products), "product_id", sources, f"{folder}/categories")
 
     def totals_of(batch: DataFrame) -> DataFrame:
         amounts = {"items": F.lit(1), "revenue": F.col("price"), "freight": F.col("freight_value")}
         items = _totals(stg_order_items(batch).withColumns(amounts), "order_id", "product_id")
         items = broadcast_if_small(materialize(items))
-        categories = categorised(products).join(items, "product_id", "left_semi")
-        sold = months.join(items, "order_id").join(categories, "product_id")
+        categories = catalogue.around(items).join(items, "product_id", "left_semi")
+        sold = months.around(items).join(items, "order_id").join(categories, "product_id")
         return _totals(sold, *REVENUE_KEYS).withColumn("month", month_label("month"))
 
     return keep_totals(raw_items, totals_of, REVENUE_SCHEMA, REVENUE_KEYS, folder)

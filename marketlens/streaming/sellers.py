@@ -1,5 +1,6 @@
 """Seller tables kept from the streams of extracts and reviews."""
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -13,8 +14,9 @@ from marketlens.staging.models import typed_reviews
 from marketlens.star.columns import PURCHASED_AT
 from marketlens.star.facts import NEUTRAL_SCORE, is_valid_review
 from marketlens.star.seller_history import SellerHistory
+from marketlens.storage.files import Location
+from marketlens.storage.lookup import LookupTable
 from marketlens.storage.scratch import materialize
-from marketlens.storage.warehouse import Warehouse
 from marketlens.streaming.live_table import LiveTable, first_sightings, keep_totals
 
 PERIOD, PERIOD_STEP = "90 days", "30 days"
@@ -39,19 +41,21 @@ def seller_snapshot(raw_extracts: DataFrame, folder: str) -> LiveTable:
     return LiveTable(folder, raw_extracts, merge, history.read)
 
 
-def seller_review_trend(raw_reviews: DataFrame, fact: DataFrame, folder: str) -> LiveTable:
+def seller_review_trend(
+    raw_reviews: DataFrame, fact: DataFrame, sources: Sequence[Location], folder: str
+) -> LiveTable:
     """Each seller's valid reviews over 90-day periods that start every 30 days.
 
-    A review is credited once to each seller of its order in the static ``fact``. Copies count once
-    however late they come, so the state keeps a digest of each review seen instead of its text.
+    A review is credited once to each seller of its order in the static ``fact``, which is made from
+    the files at ``sources``. Copies count once however late they come, so the state keeps a digest
+    of each review seen. A batch reads only the orders' buckets and the periods that it touches.
     """
     sellers_of_orders = (
         fact.dropna(subset=["order_id", "seller_id", PURCHASED_AT])
         .groupBy("order_id", "seller_id")
         .agg(F.min(PURCHASED_AT).alias(PURCHASED_AT))
     )
-    # Every batch scans the static side, so it is computed once and stored.
-    sold = Warehouse(fact.sparkSession, folder).replace("sellers_of_orders", sellers_of_orders)
+    sold = LookupTable(sellers_of_orders, "order_id", sources, f"{folder}/sellers_of_orders")
 
     score, created = F.col("review_score"), F.col("review_creation_date")
     reviews = typed_reviews(raw_reviews).where(score.isNotNull() & created.isNotNull())
@@ -67,16 +71,21 @@ def seller_review_trend(raw_reviews: DataFrame, fact: DataFrame, folder: str) ->
         by_day = batch.groupBy("order_id", "day").agg(
             *[count.alias(name) for name, count in counts.items()]
         )
+        by_day = broadcast_if_small(materialize(by_day))
         period = F.window(F.col("day").cast("timestamp_ntz"), PERIOD, PERIOD_STEP)
         return (
-            sold.join(broadcast_if_small(materialize(by_day)), "order_id")
+            sold.around(by_day)
+            .join(by_day, "order_id")
             .where(is_valid_review("day"))
             .withColumn("period", period)
             .groupBy("seller_id", F.to_date("period.start").alias("period_start"))
             .agg(*[F.sum(name).alias(name) for name in counts])
         )
 
-    totals = keep_totals(first_sightings(narrow), totals_of, PERIOD_SCHEMA, PERIOD_KEYS, folder)
+    unseen = first_sightings(narrow)
+    totals = keep_totals(
+        unseen, totals_of, PERIOD_SCHEMA, PERIOD_KEYS, folder, partition_by="period_start"
+    )
 
     def read() -> DataFrame:
         mean_score = F.col("score_sum") / F.col("reviews")

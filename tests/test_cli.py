@@ -58,7 +58,15 @@ def test_a_query_saves_its_result_beside_what_it_stores(run, messy_dir, tmp_path
     assert run("query", "stg_sellers", messy_dir, "--output", tmp_path)[0] == cli.OK
     saved = {str(path.parent.relative_to(tmp_path)) for path in tmp_path.rglob("_SUCCESS")}
     names = ("marts/dim_products", "results/dim_products", "results/stg_sellers")
-    assert saved == {f"{name}.parquet" for name in names}
+    assert saved == {f"{name}/1.parquet" for name in names}
+
+
+def test_an_increment_shows_whose_labels_changed(run, source, tmp_path):
+    source.order("o", status="shipped")
+    delivered = ("o", "c-o", "delivered", *source.rows["raw_orders"][0][3:])
+    source.add("raw_order_feed", (1, datetime(2018, 3, 10), delivered, None))
+    _, lines = run("increment", source.write(), tmp_path, "--start-from", source.write())
+    assert "|customer_segment|u-o|NULL|new|" in "".join(lines).replace(" ", "")
 
 
 def test_sql_sees_the_models_by_name(run, source):

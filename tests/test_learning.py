@@ -86,7 +86,7 @@ def test_outcomes_of_test_orders_do_not_reach_the_features(spark, messy_dir):
         examples = late_delivery.order_examples(orders, market.ordered_items, *places, market.as_of)
         return rows_of(examples.drop("is_late"))
 
-    is_test = F.col(PURCHASED_AT) >= str(market.as_of - late_delivery.TRAIN_DAYS * DAY)
+    is_test = F.col(PURCHASED_AT) >= market.as_of - late_delivery.TRAIN_DAYS * DAY
     flipped = market.delivered_orders.withColumn("is_late", F.col("is_late") != is_test)
     assert features(flipped) == features(market.delivered_orders)
 
@@ -99,7 +99,7 @@ def test_sales_after_the_cutoff_reach_neither_features_nor_training(spark, messy
         examples = seller_churn.seller_examples(fact, market.as_of)
         return rows_of(examples.withColumn("went_inactive", label))
 
-    past = market.ordered_items.where(F.col(PURCHASED_AT) < str(market.as_of - 90 * DAY))
+    past = market.ordered_items.where(F.col(PURCHASED_AT) < market.as_of - 90 * DAY)
     assert known(past) == known(market.ordered_items)
 
 
@@ -119,12 +119,47 @@ def test_a_stored_model_scores_as_the_fitted_one_did(spark, tmp_path):
     again = classifier.score(PipelineModel.load(f"{tmp_path}/model"), examples, features)
     assert rows_of(again, "id", "probability") == rows_of(scored, "id", "probability")
     held_out = scored.where("split = 'test'").toPandas()
-    quality = spark.read.parquet(f"{tmp_path}/test_quality.parquet").first()
+    quality = spark.read.parquet(f"{tmp_path}/test_quality/1.parquet").first()
     area = area_under_roc(held_out.hit, held_out.probability)
     assert quality.area_under_roc == pytest.approx(area)
     assert area > 0.7
 
 
+def test_every_one_of_6000_labels_is_learned(spark):
+    examples = spark.range(18_000).select(
+        (F.col("id") % 6000).alias("kind"), (F.col("id") % 2 == 0).alias("hit")
+    )
+    features = classifier.Features(numbers=(), labels=("kind",))
+    scored = classifier.score(classifier.fit(examples, "hit", features), examples, features)
+    assert scored.where(F.abs(F.col("hit").cast("int") - F.col("probability")) > 0.45).isEmpty()
+
+
+def test_differences_far_below_a_tenth_are_learned_and_ranked(spark):
+    examples = spark.range(4000).select(
+        (F.col("id") / 1e6).alias("signal"), (F.col("id") >= 2000).alias("hit")
+    )
+    features = classifier.Features(numbers=("signal",))
+    scored = classifier.score(classifier.fit(examples, "hit", features), examples, features)
+    assert classifier.prediction_quality(scored, "hit").first().area_under_roc == 1
+
+
+@pytest.mark.parametrize(
+    ("query", "outcome", "least_rows", "least_area"),
+    [
+        (queries.repeat_purchase_model, "returned", 50, 0.57),
+        (queries.late_delivery_model, "is_late", 50, 0.55),
+        (queries.seller_churn_model, "went_inactive", 20, 0.55),
+    ],
+)
+def test_models_learn_from_a_few_thousand_orders(
+    spark, sample_dir, query, outcome, least_rows, least_area
+):
+    scored = query(spark, sample_dir).toPandas()
+    held_out = scored[scored.split == "test"] if "split" in scored else scored
+    assert held_out[outcome].value_counts().min() >= least_rows
+    assert area_under_roc(held_out[outcome].astype(bool), held_out.probability) >= least_area
+
+
 @pytest.mark.parametrize("orders", [0, 1])
 @pytest.mark.parametrize(
     "query", [queries.repeat_purchase_model, queries.late_delivery_model, queries.customer_clusters]
@@ -160,8 +195,10 @@ def test_clusters_are_tight_and_settled(spark, request, tables, tmp_path):
     own = distances[np.arange(len(points)), persons.cluster]
     assert (own <= distances.min(axis=1)).mean() >= 0.98
     assert own.sum() <= 0.3 * (points**2).sum()
-    centres = spark.read.parquet(f"{tmp_path}/models/customer_clusters/centres.parquet")
-    assert centres.count() == means.size
+    centres = spark.read.parquet(f"{tmp_path}/models/customer_clusters/centres/1.parquet")
+    stored = centres.toPandas().pivot(index="cluster", columns="feature", values="centre")
+    in_order = stored[["recency_days", "log_frequency", "log_spend"]].to_numpy()
+    assert in_order == pytest.approx(means, abs=0.01)
 
 
 def best_by_brute_force(bought: list[tuple], audience: list[str], count: int) -> list[tuple]:

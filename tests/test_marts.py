@@ -27,7 +27,7 @@ def test_lifecycle_segments_change_after_90_180_and_365_idle_days(source):
     assert by_key(summary, "days_since_last_order", "customer_segment") == expected
 
 
-def test_a_summary_counts_each_order_and_each_review_once(source):
+def test_a_summary_counts_each_order_once_and_each_review_once_per_address(source):
     away = (20010, "praia", "RJ")
     source.order("a", AS_OF - 9 * DAY, person="u", prices=[70, 30], payments=[60, 40], scores=[5])
     source.order("b", AS_OF - DAY, person="u", prices=["0.05"], address=away, delivered_after=LATE)
@@ -37,7 +37,7 @@ def test_a_summary_counts_each_order_and_each_review_once(source):
     person = source.market(as_of=AS_OF).customer_summary.first()
     assert (person.total_orders, person.late_orders, person.pct_late_orders) == (2, 1, 50.0)
     assert (person.total_spend, person.avg_order_value) == (money("100.05"), money("50.03"))
-    assert (person.state, person.avg_review_score, person.customer_segment) == ("RJ", 3.5, "active")
+    assert (person.state, person.avg_review_score, person.customer_segment) == ("RJ", 4.0, "active")
 
 
 def test_tied_persons_are_scored_in_the_order_of_their_ids(source):
@@ -147,7 +147,7 @@ def test_marts_for_a_chosen_date_match_their_definitions(spark, messy_dir, tmp_p
     chosen_date.write_text(f"SELECT TIMESTAMP '{DEFAULT_REBUILD_DATE}' AS as_of")
     marts_as_of_date(spark, messy_dir, str(tmp_path))
     for name in DATED_LABELS:
-        stored = spark.read.parquet(f"{tmp_path}/marts/{name}.parquet")
+        stored = spark.read.parquet(f"{tmp_path}/marts/{name}/1.parquet")
         assert_matches_sql(stored, definition_sql(name, [chosen_date]), messy_dir)
 
 

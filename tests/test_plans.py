@@ -1,11 +1,14 @@
 """Properties of the physical plans that small data would never reveal."""
 
 import re
+from collections import Counter
 
 import pytest
 
 from marketlens.catalogue import QUERIES
-from marketlens.plans.marketplace import Marketplace
+from marketlens.plans.marketplace import STAGING_VIEWS, Marketplace
+from marketlens.quality import rules, suites
+from marketlens.quality.anomaly_report import anomaly_report
 from marketlens.session import RUNTIME_DEFAULTS, apply_defaults
 from marketlens.star import facts
 from tests.comparison import plan_of
@@ -17,6 +20,10 @@ def columns_read(plan: str) -> set[str]:
     return set(re.findall(r"(\w+):", " ".join(re.findall(r"ReadSchema: (.*)", plan))))
 
 
+def scans(plan: str) -> Counter:
+    return Counter(re.findall(r"Location: .*/(\w+)\.parquet", plan))
+
+
 @pytest.fixture
 def market(spark, messy_dir, as_on_a_cluster) -> Marketplace:
     return Marketplace.open(spark, messy_dir)
@@ -67,6 +74,20 @@ def test_the_analysis_date_needs_no_shuffle(market):
     assert "partitioning(" not in plan_of(newest)
 
 
+def test_the_anomaly_report_scans_no_table_more_than_twice(market):
+    plan = plan_of(anomaly_report(market.raw))
+    assert sorted(scans(plan).values()) == [1] * 6 + [2] * 2
+    assert plan.count("hashpartitioning(") == 3
+
+
+def test_all_rules_of_a_layer_share_one_scan_of_each_table(market):
+    gate = plan_of(rules.count_outcomes(market.raw, suites.raw_suites()))
+    assert list(scans(gate).values()) == [1] * 7
+    assert gate.count("hashpartitioning(") == 2
+    staging = plan_of(rules.count_outcomes(market.models(*STAGING_VIEWS), suites.STAGING_SUITES))
+    assert list(scans(staging).values()) == [1] * 9
+
+
 def test_a_state_is_cut_to_its_top_sellers_before_the_shuffle(spark, messy_dir):
     plan = plan_of(QUERIES["top_sellers_by_state"](spark, messy_dir), "simple")
     assert re.search(r"WindowGroupLimit.*Partial", plan)

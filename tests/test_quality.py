@@ -1,12 +1,18 @@
 """Rules pass and fail where they should, and anomalies are counted and graded."""
 
+from datetime import datetime, timedelta
+
 import pytest
 from pyspark.sql import functions as F
 
 from marketlens.plans import queries as layers
-from marketlens.quality import anomalies, queries, rules, suites
+from marketlens.quality import anomaly_report, queries, rules, suites
+from marketlens.sources.raw import read_raw
+from marketlens.storage.warehouse import Warehouse
 from tests.comparison import by_key, defined_rows, rows_of
-from tests.tables import frame
+from tests.tables import DAY, frame
+
+SECOND = timedelta(seconds=1)
 
 
 def outcomes(spark, values: list, *checks: rules.Rule) -> list[tuple]:
@@ -41,6 +47,13 @@ def test_mostly_is_an_exact_share_of_the_values_that_are_present(spark):
     assert outcomes(spark, [*[1] * 99, 2, *[None] * 5], *checks) == [(1, True), (1, False)]
 
 
+def test_a_suite_may_have_more_rules_than_one_entry_packs(spark):
+    limits = range(2 * rules.OUTCOMES_PER_ENTRY + 1)
+    suite = [rules.Unique("id"), *[rules.Between("id", lowest=limit) for limit in limits]]
+    results = rules.evaluate({"numbers": spark.range(100)}, {"numbers": suite})
+    assert [row.unexpected for row in results.collect()] == [0, *limits]
+
+
 def test_the_layers_have_their_numbers_of_rules():
     layered = (suites.raw_suites(), suites.STAGING_SUITES, suites.STAR_SUITES, suites.MART_SUITES)
     assert [sum(map(len, layer.values())) for layer in layered] == [44, 52, 56, 47]
@@ -53,7 +66,7 @@ def test_row_bounds_for_an_unchecked_table_are_refused():
 
 def test_empty_tables_fail_their_row_counts_and_the_mean(spark, empty_dir, tmp_path):
     assert queries.raw_quality_gate(spark, empty_dir, str(tmp_path)).count() == 44
-    summary = spark.read.parquet(f"{tmp_path}/quality/raw_quality_summary.parquet")
+    summary = spark.read.parquet(f"{tmp_path}/quality/raw_quality_summary/1.parquet")
     failed = by_key(summary, "table_name", "failed_rules")
     assert failed.pop("raw_order_reviews") == ["mean_between review_score", "row_count *"]
     assert list(failed.values()) == [["row_count *"]] * 6
@@ -82,7 +95,7 @@ def test_a_payment_may_be_off_by_one_unit_but_not_a_cent_more(spark, source):
 def test_severity_rises_above_50_and_above_1000(spark):
     expected = {50: "Low", 51: "Medium", 1000: "Medium", 1001: "High"}
     counts = frame(spark, "found int", [(count,) for count in expected])
-    graded = counts.withColumn("severity", anomalies.severity(F.col("found")))
+    graded = counts.withColumn("severity", anomaly_report.severity(F.col("found")))
     assert by_key(graded, "found", "severity") == expected
 
 
@@ -94,3 +107,92 @@ def test_the_anomaly_report_counts_all_21_checks(spark, request, tables):
     assert all(row.action for row in report)
     found = {row.check_name: row.anomaly_count for row in report if row.anomaly_count != 0}
     assert found == dict(defined_rows("anomaly_counts", folder))
+
+
+def test_order_anomalies_compare_times_and_count_each_repeat(spark, source):
+    source.order("instant", delivered_after=0 * DAY, promised_after=0 * DAY)
+    source.order("early", status="shipped", delivered_after=-SECOND, promised_after=-SECOND)
+    source.order("undated", delivered_after=None)
+    source.order("padded", status="delivered ", delivered_after=None)
+    for order_id in (None, None, "thrice", "thrice", "thrice"):
+        source.order(order_id)
+    assert rows_of(queries.order_anomalies(spark, source.write()), "check_name", "order_id") == [
+        ("delivered_without_timestamp", "undated"),
+        ("delivery_before_purchase", "early"),
+        *[("duplicate_orders", order_id) for order_id in (None, "thrice", "thrice")],
+        ("estimate_before_purchase", "early"),
+    ]
+
+
+def test_review_anomalies_flag_midnight_of_the_purchase_day(spark, source):
+    source.order("midnight", datetime(2018, 1, 1, 0, 0, 1), scores=[5], reviewed_after=-SECOND)
+    source.order("at once", scores=[0], reviewed_after=0 * DAY)
+    source.order("twice", scores=[4, None])
+    source.add("raw_order_reviews", *source.rows["raw_order_reviews"][1::2])
+    assert rows_of(queries.review_anomalies(spark, source.write())) == [
+        ("multi_review_orders", "twice", None, 2),
+        *[("null_review_scores", "twice", "r2-twice", None)] * 2,
+        ("review_before_purchase", "midnight", "r1-midnight", None),
+    ]
+
+
+def test_product_anomalies_are_zeros_and_missing_weights(spark, source):
+    measures = {"both": (0, 0, 0, 1), "light": (None, 1, 1, 1), "fine": (-1, None, -1, 1)}
+    for product, sizes in measures.items():
+        source.add("raw_products", (product, "casa", "1", "1", "1", *sizes))
+    found = queries.product_anomalies(spark, source.write())
+    assert rows_of(found, "check_name", "product_id") == [
+        ("weightless_products", "both"),
+        ("weightless_products", "light"),
+        ("zero_dimension_products", "both"),
+    ]
+
+
+def test_unknown_and_surplus_ids_are_listed_once(spark, source):
+    for order_id, seller in {"a": "busy", "B": "busy", "c": "gone", "d": None}.items():
+        source.order(order_id, person="u" if seller else None, seller=seller, prices=[1, 2])
+    source.seller("busy")
+    source.add("raw_orders", *[("e", customer, *[None] * 6) for customer in ("lost", "lost", None)])
+    assert rows_of(queries.seller_customer_anomalies(spark, source.write())) == [
+        ("orphan_customers", "lost"),
+        ("orphan_sellers", "gone"),
+        ("single_order_sellers", "gone"),
+        ("surplus_customer_ids", "c-a"),
+        ("surplus_customer_ids", "c-c"),
+    ]
+
+
+def test_a_point_without_coordinates_still_covers_its_zip_code(spark, source):
+    source.add("raw_geolocation", (10370, None, None, None, None))
+    for prefix in (10370, 10370123, 42, 42, None):
+        source.add("raw_customers", ("c", "u", prefix, "vila", "SP"))
+    source.seller("s", (42, "vila", "SP"))
+    assert rows_of(queries.zips_without_coordinates(spark, source.write())) == [
+        ("customer_zips_without_geo", "00042"),
+        ("customer_zips_without_geo", "10370123"),
+        ("seller_zips_without_geo", "00042"),
+    ]
+
+
+def test_one_copy_is_spared_only_if_all_rows_of_its_key_are_identical(spark, source):
+    states = {"same": ["SP"] * 3, "torn": ["SP", "SP", "RJ"], "odd": ["sp"] * 2, None: ["SP"] * 2}
+    for seller, own in states.items():
+        source.add("raw_sellers", *[(seller, None, "vila", state) for state in own])
+    counts = queries.quarantine_raw_rows(spark, source.write())
+    assert by_key(counts, "broken_rules", "row_count") == {
+        "none": 1,
+        "unique:seller_id": 5,
+        "in_set:seller_state": 1,
+        "in_set:seller_state,unique:seller_id": 1,
+        "not_null:seller_id": 2,
+    }
+
+
+def test_clean_and_quarantined_rows_are_the_given_ones(spark, messy_dir, tmp_path):
+    queries.quarantine_raw_rows(spark, messy_dir, str(tmp_path))
+    clean, aside = (Warehouse(spark, f"{tmp_path}/{part}") for part in ("clean", "quarantine"))
+    for name in suites.RAW_VALUE_RULES:
+        stored = clean.read(name).union(aside.read(name).drop("broken_rules"))
+        assert rows_of(stored) == rows_of(read_raw(spark, messy_dir, name))
+    failed = queries.raw_quality_gate(spark, clean.folder).where("NOT success")
+    assert set(rows_of(failed, "check_name")) <= {("mean_between",)}

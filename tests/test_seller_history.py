@@ -6,7 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlens.functions.times import utc_literal
+from marketlens.plans import layers
+from marketlens.plans.output import Output
 from marketlens.sources.raw import extraction_times, read_raw
+from marketlens.sources.schemas import RAW_SCHEMAS
+from marketlens.star.facts import seller_location_at_sale
 from marketlens.star.seller_history import SellerHistory
 from tests.comparison import rows_of
 from tests.tables import DAY, frame
@@ -34,6 +38,24 @@ def test_a_seller_moves_leaves_and_returns(spark, history):
     expected = [(RUNS[0], RUNS[1], "A"), (RUNS[1], RUNS[2], "B"), (RUNS[3], None, "B")]
     assert versions(history) == expected
 
+    history.merge_current(listed_in(spark, "B"), RUNS[4])
+    changes = [(1, 0, 0, 0, 1), (0, 1, 0, 0, 1), (0, 0, 0, 1, 0), (0, 0, 1, 0, 1), (0, 0, 0, 0, 1)]
+    counted = [(run, *counts) for run, counts in zip(RUNS, changes, strict=True)]
+    assert rows_of(history.changes_by_run()) == counted
+
+
+def test_a_move_after_quiet_days_is_dated_by_the_load_that_saw_it(spark, source, tmp_path):
+    source.order("between", RUNS[2], seller="s")
+    for run, city in zip([*RUNS, RUNS[4]], "AAAABB", strict=True):
+        sellers = frame(spark, RAW_SCHEMAS["raw_sellers"].toDDL(), [("s", 1037, city, "SP")])
+        layers.store_load(Output(spark, str(tmp_path)), {"raw_sellers": sellers}, run)
+        layers.snapshot_last_load(Output(spark, str(tmp_path)))
+
+    history = Output(spark, str(tmp_path)).seller_history
+    assert versions(history) == [(RUNS[0], RUNS[4], "A"), (RUNS[4], None, "B")]
+    sales = seller_location_at_sale(source.market().fact_orders, history.read())
+    assert rows_of(sales, "city") == [("A",)]
+
 
 def test_null_equals_only_null_and_wins_among_conflicting_rows(spark, history):
     for run, cities in zip(RUNS, [[None], ["A", None], [""]], strict=False):
@@ -41,7 +63,7 @@ def test_null_equals_only_null_and_wins_among_conflicting_rows(spark, history):
     assert versions(history) == [(RUNS[0], RUNS[2], None), (RUNS[2], None, "")]
 
 
-def test_a_rerun_neither_adds_a_version_nor_delays_the_next(spark, history):
+def test_a_rerun_without_a_time_neither_adds_a_version_nor_delays_the_next(spark, history):
     history.merge_current(listed_in(spark, "A"), RUNS[0])
     history.merge_current(listed_in(spark, "A"), RUNS[0])
     history.merge_current(listed_in(spark, "A"))

@@ -79,11 +79,11 @@ def test_the_analysis_date_follows_the_latest_order_that_has_items(source):
     source.order("earlier", latest - DAY)
     source.order("latest", latest, status="canceled")
     source.order("empty", latest + DAY, prices=[])
-    assert source.market().as_of == latest + DAY
+    assert source.market().analysis_date == str(latest + DAY)
 
     for number in range(facts.NEWEST_ORDERS):
         source.order(f"empty {number}", latest + 2 * DAY, prices=[])
-    assert source.market().as_of == latest + DAY
+    assert source.market().analysis_date == str(latest + DAY)
 
 
 def test_hot_ids_are_those_of_a_ready_dimension_where_there_is_one(spark, messy_dir):

@@ -3,11 +3,15 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from marketlens.sources.raw import read_raw
 from marketlens.storage import scratch
+from marketlens.storage.files import Location
 from marketlens.storage.incremental import IncrementalTable
+from marketlens.storage.journal import Journal
 from marketlens.storage.warehouse import IncompleteTableError, Warehouse
 from tests.comparison import rows_of
 from tests.tables import frame
@@ -30,10 +34,36 @@ def test_replacing_a_table_leaves_only_the_new_rows(spark, tmp_path):
 
 def test_a_half_written_table_is_refused(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
-    warehouse.replace("numbers", spark.range(5))
-    (tmp_path / "numbers.parquet" / "_SUCCESS").unlink()
+    warehouse.replace("raw_orders", spark.range(5))
+    (tmp_path / "raw_orders" / "1.parquet" / "_SUCCESS").unlink()
+    with pytest.raises(IncompleteTableError):
+        warehouse.read("raw_orders")
     with pytest.raises(IncompleteTableError):
-        warehouse.read("numbers")
+        read_raw(spark, str(tmp_path), "raw_orders")
+
+
+def test_a_failed_replacement_leaves_the_previous_table(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.replace("numbers", spark.range(1))
+    pinned = warehouse.as_it_stands(["numbers"])
+    with pytest.raises(SparkRuntimeException):
+        warehouse.replace("numbers", spark.range(1).select(F.raise_error("lost").cast("bigint")))
+    assert rows_of(warehouse.read("numbers")) == [(0,)]
+
+    warehouse.replace("numbers", spark.range(7, 8))
+    assert (rows_of(warehouse.read("numbers")), rows_of(pinned.read("numbers"))) == ([(7,)], [(0,)])
+    assert warehouse.superseded() == [f"{tmp_path}/numbers/{old}.parquet" for old in (1, 2)]
+    assert pinned.superseded() == []
+
+
+def test_a_journal_record_that_was_cut_off_does_not_count(spark, tmp_path):
+    journal = Journal(Location(spark, str(tmp_path)))
+    assert journal.last() is None
+    journal.append({"day": "Monday"})
+    (tmp_path / "2.json").write_text('{"day": "Tue')
+    assert journal.last() == {"day": "Monday", "number": 1}
+    journal.append({"day": "Wednesday"})
+    assert journal.last() == {"day": "Wednesday", "number": 3}
 
 
 @pytest.mark.parametrize(("resting_rows", "compacted"), [(0, "3.full"), (20_000, "3.merged")])

@@ -1,14 +1,18 @@
 """Live tables under late rows, copies, restarts and a crash between storing and committing."""
 
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
+from marketlens.plans.marketplace import Marketplace
 from marketlens.sources.schemas import RAW_SCHEMAS
 from marketlens.streaming import jobs
+from marketlens.streaming.live_table import LiveTable
 from tests.comparison import rows_of
 from tests.tables import DAY, Source, arrow_table, money
 
@@ -22,18 +26,24 @@ class Deployment:
         self._source = source
         self._inbox, self._live = folder / "inbox", folder / "live"
         self._batches = 0
+        self._static: str | None = None
         for name in RAW_SCHEMAS:
             (self._inbox / name).mkdir(parents=True)
 
     def deliver(self, job: jobs.Job, *columns: str, **arrivals: list[tuple]) -> list[tuple]:
         """Let rows arrive, catch up with them, and return some or all columns of the table."""
+        return rows_of(self.catch_up(job, **arrivals).read(), *columns)
+
+    def catch_up(self, job: jobs.Job, **arrivals: list[tuple]) -> LiveTable:
         self._batches += 1
         for name, rows in arrivals.items():
             file = self._inbox / name / f"{self._batches}.parquet"
             pq.write_table(arrow_table(RAW_SCHEMAS[name], rows), file)
-        table = job(jobs.Feeds(str(self._inbox), self._source.market()), str(self._live))
+        self._static = self._static or self._source.write()
+        market = Marketplace.open(self._source.spark, self._static)
+        table = job(jobs.Feeds(str(self._inbox), market), str(self._live))
         table.catch_up()
-        return rows_of(table.read(), *columns)
+        return table
 
     def crash_before_commit(self) -> None:
         """Make Spark forget that the last batch finished, although the table holds it."""
@@ -153,3 +163,55 @@ def test_a_repeated_batch_adds_no_revenue_but_a_repeated_item_does(source, live)
     deliver(item("o", 10))
     live.crash_before_commit()
     assert deliver(item("o", 10), item("o", None)) == [("2018-03", "home", 3, money(20), money(3))]
+
+
+def files_without(order_id: str, folder: Path) -> list[Path]:
+    files = folder.rglob("part-*.parquet")
+    return [file for file in files if order_id not in pq.read_table(file)["order_id"].to_pylist()]
+
+
+@contextmanager
+def unreadable(files: list[Path]) -> Iterator[None]:
+    """Spoil the files on purpose, so that a job which reads or rewrites one is found out."""
+    contents = {file: file.read_bytes() for file in files}
+    for file in files:
+        file.write_bytes(b"spoiled")
+    yield
+    for file, content in contents.items():
+        assert file.read_bytes() == b"spoiled"
+        file.write_bytes(content)
+
+
+def test_one_review_reads_only_its_orders_bucket_and_its_own_periods(source, live, tmp_path):
+    def review(order_id: str, created: str) -> list[tuple]:
+        return [("r", order_id, 5, None, None, created, None)]
+
+    for number in range(40):
+        source.order(f"o{number}", datetime(2016, 1, 1))
+    live.catch_up(jobs.seller_review_trend, raw_order_reviews=review("o1", "2016-06-01"))
+
+    other_buckets = files_without("o2", tmp_path / "live" / "sellers_of_orders")
+    other_periods = list((tmp_path / "live" / "table").rglob("part-*.parquet"))
+    assert (len(other_buckets), len(other_periods)) == (7, 3)
+    later = review("o2", "2018-06-01")
+    with unreadable(other_buckets + other_periods):
+        table = live.catch_up(jobs.seller_review_trend, raw_order_reviews=later)
+    assert rows_of(table.read(), "reviews") == [(1,)] * 6
+
+
+def test_the_static_side_is_stored_again_only_when_its_source_changes(source, live, tmp_path):
+    def deliver(order_id: str) -> list[tuple]:
+        return live.deliver(jobs.category_revenue, "items", raw_order_items=[item(order_id, 1)])
+
+    source.product("p1", "home")
+    for number in range(40):
+        source.order(f"o{number}")
+    deliver("o1")
+    static = tmp_path / "live" / "order_months"
+    with unreadable(files_without("o2", static)):
+        assert deliver("o2") == [(2,)]
+    assert len(list(static.iterdir())) == 1
+
+    source.order("new")
+    source.write()
+    assert deliver("new") == [(3,)]
