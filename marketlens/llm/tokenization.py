@@ -3,10 +3,10 @@
 import json
 import os
 from collections.abc import Sequence
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -16,8 +16,11 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
 # A worker forgets the pieces that it has encoded once they and their ids take this much memory.
 MEMORY_BYTES = 48 * 2**20
-PIECES_PER_CALL = 4096
-ID_LISTS = pa.large_list(pa.int32())
+PIECES_PER_CALL = 512
+ID_LISTS = pa.list_(pa.int32())
+
+# A space and the letters after it, and how a byte-level vocabulary spells that space.
+SPACED_WORD, SPACE_MARK = r"^ \pL+$", "Ġ"
 
 
 def default_vocabulary() -> str:
@@ -47,7 +50,9 @@ class Encoder:
         self.size = tokenizer.get_vocab_size()
         self._special_as_text = special_as_text
         self._added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-        self._cuts_words = _is_plain_byte_level(json.loads(tokenizer.to_str()))
+        self._cuts_words = _keeps_words_apart(json.loads(tokenizer.to_str()))
+        spaced = [n for token, n in tokenizer.get_vocab().items() if token.startswith(SPACE_MARK)]
+        self._starts_word = np.bincount(spaced, minlength=self.size) > 0
         # A worker unpacks a broadcast once and keeps it, and with it the pieces that it adds.
         self._state = spark.sparkContext.broadcast({"tokenizer": tokenizer})
 
@@ -59,49 +64,77 @@ class Encoder:
         for text, start, stop in zip(texts, bounds, bounds[1:], strict=False):
             if not self._cuts_words or any(token in text for token in self._added):
                 is_cut[start:stop] = False
-        # A border before a text's last byte was judged by the first byte of the next text.
+        # A border before a text's last byte was judged by the start of the next text.
         is_cut[bounds - 1] = False
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
 
-        buffers = pa.py_buffer(cuts), pa.py_buffer(content)
-        ids = self._encode_pieces(pa.LargeStringArray.from_buffers(len(cuts) - 1, *buffers))
+        buffers = pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(content)
+        ids = self._encode_pieces(pa.StringArray.from_buffers(len(cuts) - 1, *buffers))
         return Ragged(ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, bounds)])
 
     def decode(self, ids: np.ndarray) -> str:
         return self._state.value["tokenizer"].decode(ids.tolist(), skip_special_tokens=False)
 
-    def _encode_pieces(self, pieces: pa.Array) -> pa.LargeListArray:
-        # Spark already runs one task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
         state = self._state.value
-        tokenizer = state["tokenizer"]
-        tokenizer.encode_special_tokens = self._special_as_text
         known, known_ids = state.pop("pieces", (pieces[:0], pa.array([], ID_LISTS)))
 
-        numbered = pa.concat_arrays([known, pieces]).dictionary_encode()
+        # The batch's few distinct pieces make the hash table, and the many known ones probe it.
+        numbered = pieces.dictionary_encode()
+        distinct = numbered.dictionary
+        found, places = pc.index_in(known, distinct), np.full(len(distinct), -1)
+        places[found.drop_null().to_numpy()] = pc.indices_nonzero(found.is_valid()).to_numpy()
+
+        new = np.flatnonzero(places < 0)
+        is_word = np.array(pc.match_substring_regex(distinct.take(new), SPACED_WORD))
+        is_word &= self._cuts_words
         parts = [known_ids]
-        for new in batched(numbered.dictionary[len(known) :].to_pylist(), PIECES_PER_CALL):
-            encodings = tokenizer.encode_batch_fast(list(new), add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in encodings], ID_LISTS))
-        ids = pa.concat_arrays(parts)
-        if numbered.dictionary.nbytes + ids.nbytes <= MEMORY_BYTES:
-            state["pieces"] = numbered.dictionary, ids
-        return ids.take(numbered.indices[len(known) :])
+        for group, encode in ((new[is_word], self._run_together), (new[~is_word], self._each)):
+            texts = distinct.take(group)
+            places[group] = len(known) + np.arange(len(group))
+            known = pa.concat_arrays([known, texts])
+            for start in range(0, len(texts), PIECES_PER_CALL):
+                parts.append(encode(texts[start : start + PIECES_PER_CALL].to_pylist()))
+        known_ids = pa.concat_arrays(parts)
+        if known.nbytes + known_ids.nbytes <= MEMORY_BYTES:
+            state["pieces"] = known, known_ids
+        return known_ids.take(places).take(numbered.indices)
+
+    def _each(self, texts: list[str]) -> pa.ListArray:
+        # Spark already runs one task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        tokenizer = self._state.value["tokenizer"]
+        tokenizer.encode_special_tokens = self._special_as_text
+        encodings = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return pa.array([encoding.ids for encoding in encodings], ID_LISTS)
 
+    def _run_together(self, words: list[str]) -> pa.ListArray:
+        """Encode spaced words as one text, which takes half the time, and part their ids again."""
+        ids = self._each(["".join(words)]).values
+        starts = np.flatnonzero(self._starts_word[ids.to_numpy()])
+        return pa.ListArray.from_arrays(np.append(starts, len(ids)).astype(np.int32), ids)
 
-def _is_plain_byte_level(description: dict) -> bool:
+
+def _keeps_words_apart(description: dict) -> bool:
     splitter = description["pre_tokenizer"] or {}
-    wanted = {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}
+    byte_level = {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}
+    added = [token["content"].replace(" ", "") for token in description["added_tokens"]]
     varies = description["normalizer"] or description["model"].get("dropout")
-    return not varies and all(splitter.get(key) == value for key, value in wanted.items())
+    return byte_level.items() <= splitter.items() and not (varies or any(map(str.isalpha, added)))
 
 
 def _word_borders(content: np.ndarray) -> np.ndarray:
-    """Where no token can reach across: after an ASCII word, and before a space that leads one."""
-    is_letter = ((content | 32) - ord("a")) < 26
-    is_ascii, is_visible = content < 128, (content > 32) & (content < 127)
+    """Where no token can reach across: after a Latin word, and before a space that leads one."""
+    starts_letter = ((content | 32) - ord("a")) < 26
+    is_other_ascii, ends_letter = (content < 128) & ~starts_letter, starts_letter.copy()
+    # In UTF-8 this byte starts the accented letters of Latin-1, and the signs × and ÷.
+    is_accented = (content[:-1] == 0xC3) & ((content[1:] | 32) != 0xB7)
+    starts_letter[:-1] |= is_accented
+    ends_letter[1:] |= is_accented
+    starts_visible = starts_letter | ((content > 32) & (content < 127))
+
     borders = np.zeros(len(content) + 1, bool)
-    borders[1:-1] = is_letter[:-1] & is_ascii[1:] & ~is_letter[1:]
-    borders[:-2] |= (content[:-1] == ord(" ")) & is_visible[1:]
+    borders[1:-1] = ends_letter[:-1] & is_other_ascii[1:]
+    borders[:-2] |= (content[:-1] == ord(" ")) & starts_visible[1:]
     return borders
