@@ -27,7 +27,7 @@ from marketlens.llm.warc import GZIP, RESPONSE, Record, read_archive, read_manif
 from marketlens.operators.joins import join_summary
 from marketlens.operators.ranking import with_position, with_total_before
 from marketlens.operators.rows import union_all
-from marketlens.storage.scratch import materialize, new_folder
+from marketlens.storage.scratch import as_table, materialize, new_folder
 from marketlens.storage.warehouse import read_complete, write_parquet
 
 BLOCK_SCHEMA = (
@@ -121,7 +121,8 @@ def capture_histories(index: DataFrame) -> DataFrame:
     ``payload_bytes`` and ``payload_at`` come from the response that holds a capture's payload. They
     are null for a revisit whose response is not among the given rows.
     """
-    index = materialize(index)
+    # Spark would take the index to be as small as its table of blocks, and broadcast it.
+    index = as_table(index, "captures")
     keys = index.groupBy("url_key").agg(
         F.min("position").alias("first"), F.count("*").alias("captures")
     )
