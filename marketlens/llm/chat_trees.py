@@ -18,7 +18,9 @@ from marketlens.llm.chat_template import MARKERS, parse_turns, turn_pieces, unes
 from marketlens.llm.corpus import text_or_empty
 from marketlens.llm.tasks import Batches, as_columns, as_rows, map_batches
 from marketlens.llm.tokenization import Encoder
+from marketlens.operators.joins import broadcast_if_small
 from marketlens.operators.ranking import with_position
+from marketlens.storage.scratch import materialize
 
 TRAINED_ROLE = "assistant"
 TREE_CONVERSATIONS = 128
@@ -58,12 +60,13 @@ def build_chat_trees(
         text_or_empty("role").alias("role"),
         text_or_empty().alias("text"),
     )
-    said = _in_order(F.struct("role", "text")).alias("turns")
+    on_its_own = F.array("conversation.id", F.lit(-1))
     ordered = (
-        rows.groupBy("conversation")
-        .agg(said)
-        .join(_families(rows, max_conversations), "conversation")
+        rows.join(_families(rows, max_conversations), "conversation", "left")
+        .withColumn("family", F.coalesce("family", on_its_own))
         .repartition("family")
+        .groupBy("family", "conversation")
+        .agg(_in_order(F.struct("role", "text")).alias("turns"))
         .sortWithinPartitions("family", "turns", "conversation")
         .select("family", "conversation.id", "turns")
     )
@@ -90,7 +93,7 @@ def _in_order(value: Column) -> Column:
 
 
 def _families(rows: DataFrame, size: int) -> DataFrame:
-    """Deal conversations with one first turn into families of ``size``, the most alike together.
+    """Deal conversations that share a first turn into families of ``size``, like with like.
 
     Only hashes of turns are sorted, in ranges, so a first turn may be as common as it likes.
     """
@@ -98,7 +101,8 @@ def _families(rows: DataFrame, size: int) -> DataFrame:
     rooted = paths.withColumn("root", F.col("path")[0])
     placed = with_position(rooted, ["path", "conversation"], within=["root"])
     family = F.array("root", F.floor((F.col("position") - 1) / size))
-    return placed.select("conversation", family.alias("family"))
+    sharing = placed.where(F.col("out_of") > 1).select("conversation", family.alias("family"))
+    return broadcast_if_small(materialize(sharing))
 
 
 class _Turn(NamedTuple):
