@@ -1,5 +1,6 @@
 """From items to orders to persons: the customer summary and the steps that lead to it."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -54,16 +55,21 @@ def delivered_orders(fact: DataFrame, customers: DataFrame) -> DataFrame:
     return chosen.select("order_id", "identity.*", "total_payment_value", *details)
 
 
+def of_latest_order(columns: Sequence[str]) -> Column:
+    """Aggregate over orders: a struct with columns of the latest; ties go to the smallest id."""
+    newest_first = (utc_literal(EPOCH) - F.col(PURCHASED_AT)).alias("newest_first")
+    return F.min(F.struct(newest_first, "order_id", *columns))
+
+
 def purchase_history(orders: DataFrame) -> DataFrame:
     """One row per person: totals of their delivered orders, and the latest one's address."""
-    newest_first = (utc_literal(EPOCH) - F.col(PURCHASED_AT)).alias("newest_first")
     totals = orders.groupBy(PERSON).agg(
         F.count("*").alias("total_orders"),
         F.min(PURCHASED_AT).alias("first_order_date"),
         F.max(PURCHASED_AT).alias("last_order_date"),
         total_money("total_payment_value").alias("total_spend"),
         F.count_if("is_late").alias("late_orders"),
-        F.min(F.struct(newest_first, "order_id", *ADDRESS)).alias("latest"),
+        of_latest_order(ADDRESS).alias("latest"),
     )
     return totals.select("*", *[f"latest.{name}" for name in ADDRESS]).drop("latest")
 

@@ -135,14 +135,11 @@ class Marketplace:
         stored = for_each(self.spark, names, lambda name: target.replace(name, getattr(self, name)))
         return self.use(**stored)
 
-    def share_facts(self, *unused: str) -> Marketplace:
-        """Compute the facts once, in scratch space and without ``unused`` columns, for reuse."""
+    def share_facts(self) -> Marketplace:
+        """Compute the facts once, in scratch space, for building several marts without the star."""
         if "fact_orders" in self._ready:
             return self
-        narrow = {
-            name: getattr(self, name).select(*kept).drop(*unused)
-            for name, kept in SHARED_COLUMNS.items()
-        }
+        narrow = {name: getattr(self, name).select(*kept) for name, kept in SHARED_COLUMNS.items()}
         return self.use(**narrow).store(*narrow, "customers")
 
     def _with_date(self, name: str) -> list:
@@ -323,14 +320,21 @@ class Marketplace:
     def order_tallies(self) -> DataFrame:
         return sales.tallies_by_order(self.weighted_sales)
 
+    @shared_property
+    def delivery_tallies(self) -> DataFrame:
+        once_per_item = self.options.once_per_item
+        items = sales.weigh_by_reviews(self.deliveries, self.fact_reviews, once_per_item)
+        return sales.tallies_by_order(items)
+
     @shared_property
     def state_scorecard(self) -> DataFrame:
+        history = self.ready("purchase_history")
         return states.state_scorecard(
-            self.order_tallies,
+            self.delivery_tallies if history is None else self.order_tallies,
             self.customers,
             self.current_sellers,
             self.seller_health,
-            self.purchase_history,
+            history,
             self.raw["state_lookup"],
         )
 

@@ -15,8 +15,8 @@ from marketlens.staging.models import typed_reviews
 def kpi_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures: orders, buyers, revenue, lateness, score and repeat rate."""
     market = marketplace_in(spark, data_dir)
-    tallies = sales.tallies_by_order(sales.weigh_by_reviews(market.deliveries, market.fact_reviews))
-    return sales.kpi_overview(tallies, market.customers, market.ready("purchase_history"))
+    history = market.ready("purchase_history")
+    return sales.kpi_overview(market.delivery_tallies, market.customers, history)
 
 
 def repeat_purchase_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,8 +134,7 @@ def top_sellers_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def state_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """States compared on demand, supply, delivery, reviews, seller health and one-time buyers."""
-    market = marketplace_in(spark, data_dir).share_facts("order_item_id", "product_id")
-    return market.state_scorecard
+    return marketplace_in(spark, data_dir).state_scorecard
 
 
 def rfm_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,8 +154,7 @@ def health_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def state_metric_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six state metrics on a common scale from 0 to 1, for colouring the map."""
-    market = marketplace_in(spark, data_dir).share_facts("order_item_id", "product_id")
-    market.store("purchase_history")
+    market = marketplace_in(spark, data_dir).store("purchase_history")
     return states.state_metric_index(market.state_scorecard, market.rfm_by_state)
 
 

@@ -20,10 +20,11 @@ from marketlens.functions.rounding import (
     whole_money,
 )
 from marketlens.functions.times import month_label, month_start
+from marketlens.marts.customers import of_latest_order
 from marketlens.operators.joins import join_summary, left_join
 from marketlens.operators.rows import smallest_per_key
 from marketlens.reports.summaries import overall
-from marketlens.star.columns import PERSON, PURCHASED_AT
+from marketlens.star.columns import ADDRESS, PERSON, PURCHASED_AT
 from marketlens.star.facts import is_valid_review
 from marketlens.storage.scratch import materialize
 
@@ -96,6 +97,25 @@ def review_score() -> Column:
     return ratio(F.sum("score_sum"), F.sum("scores"), 2)
 
 
+def with_buyers(
+    orders: DataFrame, customers: DataFrame, history: DataFrame | None, needed: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Delivered ``orders`` paired with their customer rows, and each person's ``total_orders``.
+
+    Unless a purchase ``history`` has those, the ``needed`` columns of the pairs are stored once and
+    the orders are counted in them. If the address is needed, each person gets their latest one.
+    """
+    bought = orders.join(customers, "customer_id")
+    if history is not None:
+        return bought, history
+    identity = ["customer_id", PERSON, PURCHASED_AT]
+    address = ADDRESS if set(ADDRESS) <= set(needed) else ()
+    bought = materialize(bought.select("order_id", *identity, *needed))
+    owned = smallest_per_key(bought.dropna(subset=identity), ["order_id"], [*identity, *address])
+    latest = [of_latest_order(address)[name].alias(name) for name in address]
+    return bought, owned.groupBy(PERSON).agg(F.count("*").alias("total_orders"), *latest)
+
+
 def first_purchases(
     deliveries: DataFrame, customers: DataFrame, history: DataFrame | None, details: Sequence[str]
 ) -> DataFrame:
@@ -112,8 +132,8 @@ def first_purchases(
         ["is_no_sale", PURCHASED_AT, "order_item_id", *of_item],
     )
     earliest_first = [PURCHASED_AT, "order_id", "order_item_id", *details]
-    bought = orders.join(customers, "customer_id")
-    bought, history = _with_history(bought, history, ["is_no_sale", "order_item_id", *details])
+    needed = ["is_no_sale", "order_item_id", *details]
+    bought, history = with_buyers(orders, customers, history, needed)
     first = smallest_per_key(bought.where(~F.col("is_no_sale")), [PERSON], earliest_first)
     return first.select(PERSON, *details).join(history.select(PERSON, "total_orders"), PERSON)
 
@@ -137,7 +157,7 @@ def kpi_overview(
     those of all deliveries, because an unpaid order makes a repeat buyer too.
     """
     needed = ["is_sale", "price_sum", "priced", "late", "counted", "scores", "score_sum"]
-    bought, history = _with_history(tallies.join(customers, "customer_id"), history, needed)
+    bought, history = with_buyers(tallies, customers, history, needed)
     repeat_pct = repeat_purchase_rate(history).select("repeat_pct").scalar()
     return (
         bought.where("is_sale")
@@ -281,18 +301,3 @@ def installment_patterns(payments: DataFrame, orders: DataFrame) -> DataFrame:
 def _with_month(rows: DataFrame) -> DataFrame:
     dated = rows.where(F.col(PURCHASED_AT).isNotNull())
     return dated.withColumn("month", month_start(PURCHASED_AT))
-
-
-def _with_history(
-    bought: DataFrame, history: DataFrame | None, needed: Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
-    """Delivered orders paired with customer rows, and the ``total_orders`` of each person.
-
-    Unless a ``history`` has those, the pairs are stored once and the orders are counted in them.
-    """
-    if history is not None:
-        return bought, history
-    bought = materialize(bought.select("order_id", "customer_id", PERSON, PURCHASED_AT, *needed))
-    known = bought.dropna(subset=[PERSON, PURCHASED_AT])
-    owners = smallest_per_key(known, ["order_id"], ["customer_id", PERSON])
-    return bought, owners.groupBy(PERSON).agg(F.count("*").alias("total_orders"))

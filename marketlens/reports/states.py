@@ -24,7 +24,7 @@ from marketlens.marts.sellers import TIERS
 from marketlens.operators.joins import join_summary
 from marketlens.reports import sales as sales_reports
 from marketlens.reports.summaries import fitted_lines, overall, position
-from marketlens.star.columns import PERSON
+from marketlens.star.columns import ADDRESS, PERSON
 
 # States with fewer persons are left out, because their rates are mostly noise.
 MIN_CUSTOMERS = 100
@@ -75,14 +75,18 @@ def state_scorecard(
     customers: DataFrame,
     sellers: DataFrame,
     health: DataFrame,
-    history: DataFrame,
+    history: DataFrame | None,
     lookup: DataFrame,
     min_customers: int = MIN_CUSTOMERS,
 ) -> DataFrame:
-    """One row per state for the map. Here ``churn_rate_pct`` is the share of one-time buyers."""
+    """One row per state for the map. Here ``churn_rate_pct`` is the share of one-time buyers.
+
+    Without a purchase ``history``, the ``tallies`` must be those of all deliveries.
+    """
+    needed = ["is_sale", "delivery_days", *sales_reports.TALLIES, *ADDRESS]
+    bought, history = sales_reports.with_buyers(tallies, customers, history, needed)
     service = (
-        _timed(tallies)
-        .join(customers.select("customer_id", "state"), "customer_id")
+        _timed(bought.where("is_sale"))
         .groupBy("state")
         .agg(
             F.count_distinct("order_id").alias("orders"),
