@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlens.definitions import definition_sql
+from marketlens.functions.times import utc_literal
 from marketlens.marts import rfm, sellers
 from marketlens.plans.queries import DATED_LABELS, DEFAULT_REBUILD_DATE, marts_as_of_date
 from marketlens.star.columns import PERSON
@@ -62,7 +63,7 @@ def test_scores_decide_the_segment_and_the_segment_the_campaign(spark):
     scores = frame(spark, ", ".join(f"{name} int" for name in given), list(expected)).withColumns(
         {PERSON: F.lit("u"), "cohort_month": F.lit(date(2017, 11, 1)), "monetary": F.lit(0)}
     )
-    segments = rfm.rfm_segments(scores, AS_OF)
+    segments = rfm.rfm_segments(scores, utc_literal(AS_OF))
     rows = rows_of(segments, *given, "rfm_segment", "campaign_type")
     assert {row[:5]: row[5:] for row in rows} == expected
     assert segments.first().months_since_first_order == 11
