@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.corpus import text_or_empty, without_documents
-from marketlens.llm.tasks import Batches, as_lists, map_batches
+from marketlens.llm.tasks import Batches, as_lists, in_slices, map_batches
 from marketlens.llm.words import hash_patterns, hash_words
 from marketlens.operators.joins import join_summary
 from marketlens.operators.rows import with_computed_once
@@ -140,7 +140,7 @@ def _seeds(
 
 def _seed_batches(rule: OverlapRule, only: Broadcast | None, batches: Batches) -> Iterator[tuple]:
     around, output_rows = np.arange(-rule.lead, rule.window), 2**15
-    for batch in batches:
+    for batch in in_slices(batches):
         words = hash_words(batch[1].to_pylist())
         owners, lengths = words.owners(), words.lengths()
         padded, places = words.padded(rule.window)

@@ -29,7 +29,7 @@ from marketlens.llm.probminhash import (
     sketch,
     weighted_shingles,
 )
-from marketlens.llm.tasks import Batches, as_lists, map_batches, map_rows
+from marketlens.llm.tasks import Batches, as_lists, in_slices, map_batches, map_rows
 from marketlens.operators.joins import broadcast_if_small, join_summary
 from marketlens.storage.scratch import as_table, materialize
 
@@ -93,7 +93,7 @@ def _sketches(texts: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
     """Each document's ``digest``, its band ``buckets`` and the ``load`` that it puts on a tile."""
 
     def run(batches: Batches) -> Iterator[tuple]:
-        for batch in batches:
+        for batch in in_slices(batches):
             shingles, weights = weighted_shingles(batch["text"].to_pylist(), settings.shingle_words)
             registers = sketch(shingles, weights, settings.bands * settings.band_registers)
             buckets = as_lists(band_keys(registers, settings.bands))
@@ -163,7 +163,7 @@ def _hopeful(members: DataFrame, texts: DataFrame, settings: NearDuplicateSettin
     """The members that could still reach another class: no similarity exceeds the shared weight."""
 
     def list_shingles(batches: Batches) -> Iterator[tuple]:
-        for batch in batches:
+        for batch in in_slices(batches):
             shingles, weights = weighted_shingles(batch["text"].to_pylist(), settings.shingle_words)
             owners = batch.select(["doc_id", "class_id"]).take(shingles.owners())
             yield *owners.columns, shingles.values.view(np.int64), weights

@@ -36,6 +36,12 @@ def map_rows(
     return map_batches(rows, lambda batches: as_columns(function(as_rows(batches))), schema)
 
 
+def in_slices(batches: Batches, rows: int = 500) -> Batches:
+    """The batches cut smaller, for work that takes many times the memory of its input."""
+    for batch in batches:
+        yield from (batch.slice(start, rows) for start in range(0, len(batch), rows))
+
+
 def as_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     """The rows of the batches, as tuples."""
     for batch in batches:
