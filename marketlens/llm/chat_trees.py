@@ -18,6 +18,7 @@ from marketlens.llm.chat_template import MARKERS, parse_turns, turn_pieces, unes
 from marketlens.llm.corpus import text_or_empty
 from marketlens.llm.tasks import Batches, as_columns, as_rows, map_batches
 from marketlens.llm.tokenization import Encoder
+from marketlens.llm.words import Ragged
 from marketlens.operators.joins import broadcast_if_small
 from marketlens.operators.ranking import with_position
 from marketlens.storage.scratch import materialize
@@ -25,6 +26,7 @@ from marketlens.storage.scratch import materialize
 TRAINED_ROLE = "assistant"
 TREE_CONVERSATIONS = 128
 TREE_TOKENS = 32_768
+DECODED_TOKENS = 2**18
 TREE_SCHEMA = """
     tree_id bigint, input_ids array<int>, position_ids array<int>, loss_mask array<boolean>,
     turns array<struct<
@@ -83,9 +85,13 @@ def read_conversations(trees: DataFrame, encoder: Encoder) -> DataFrame:
     Columns are ``conv_id``, ``tree_id``, the ``formatted`` text, the ``turns`` parsed from it, and
     ``loss_text``, the unescaped text under the loss mask.
     """
-    needed = trees.select("tree_id", "turns", "conversations", "input_ids", "loss_mask")
-    decode = partial(_conversations, encoder)
-    return map_batches(needed, lambda batches: as_columns(decode(batches)), CONVERSATION_SCHEMA)
+
+    def last_turn(member: Column) -> Column:
+        return F.get("turns", member["last_turn"]).withField("conv_id", member["conv_id"])
+
+    last_turns = F.transform("conversations", last_turn).alias("last_turns")
+    needed = trees.select("tree_id", last_turns, "input_ids", "loss_mask")
+    return map_batches(needed, partial(_conversations, encoder), CONVERSATION_SCHEMA)
 
 
 def _in_order(value: Column) -> Column:
@@ -162,14 +168,14 @@ def _visible(place: dict) -> list[dict]:
 def _encoded(batches: Batches, encoder: Encoder) -> Iterator[tuple[list, int, list[_Turn]]]:
     markers = {marker: np.int32([encoder.size + n]) for n, marker in enumerate(MARKERS)}
     for batch in batches:
-        said = batch["turns"].flatten().to_pylist()
-        formatted = [turn_pieces(turn["role"], turn["text"]) for turn in said]
+        roles, said = (field.to_pylist() for field in batch["turns"].flatten().flatten())
+        formatted = [*map(turn_pieces, roles, said)]
         texts = list(dict.fromkeys(text for pieces in formatted for text in pieces[1::2]))
         encoded = encoder.encode(texts)
         ids = markers | dict(zip(texts, np.split(encoded.values, encoded.bounds[1:]), strict=False))
         turns = [
-            _Turn(pieces, np.concatenate([*map(ids.get, pieces)]), turn["role"] == TRAINED_ROLE)
-            for turn, pieces in zip(said, formatted, strict=True)
+            _Turn(pieces, np.concatenate([*map(ids.get, pieces)]), role == TRAINED_ROLE)
+            for role, pieces in zip(roles, formatted, strict=True)
         ]
         bounds = pairwise(np.cumsum([0, *batch["turns"].value_lengths().to_pylist()]))
         for key, (start, stop) in zip(as_rows([batch.select([0, 1])]), bounds, strict=True):
@@ -189,19 +195,33 @@ def _trees(conversations: Iterator[tuple], max_tokens: int) -> Iterator[tuple]:
 
 
 def _conversations(encoder: Encoder, batches: Batches) -> Iterator[tuple]:
+    for group in _in_token_groups(_attended(batches)):
+        conv_ids, tree_ids, seen, learned = zip(*group, strict=True)
+        formatted = encoder.decode(Ragged.of(seen), MARKERS)
+        loss_texts = [*map(unescape, encoder.decode(Ragged.of(learned), MARKERS))]
+        yield conv_ids, tree_ids, formatted, [*map(parse_turns, formatted)], loss_texts
+
+
+def _attended(batches: Batches) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Each conversation's id and tree, the ids that it sees, and those under its loss mask."""
     for batch in batches:
-        for row, (tree_id, places, members) in enumerate(as_rows([batch.select([0, 1, 2])])):
+        for row, (tree_id, last_turns) in enumerate(as_rows([batch.select([0, 1])])):
             ids = batch["input_ids"][row].values.to_numpy()
             loss = batch["loss_mask"][row].values.to_numpy(zero_copy_only=False)
-            for member in members:
-                spans = _visible(places[member["last_turn"]])
+            for turn in last_turns:
+                spans = _visible(turn)
                 seen = np.concatenate([np.arange(span["start"], span["stop"]) for span in spans])
-                formatted = _decoded(ids[seen], encoder)
-                learned = unescape(_decoded(ids[seen[loss[seen]]], encoder))
-                yield member["conv_id"], tree_id, formatted, parse_turns(formatted), learned
-
-
-def _decoded(ids: np.ndarray, encoder: Encoder) -> str:
-    first, *marked = np.split(ids, np.flatnonzero(ids >= encoder.size))
-    rest = (MARKERS[run[0] - encoder.size] + encoder.decode(run[1:]) for run in marked)
-    return encoder.decode(first) + "".join(rest)
+                yield turn["conv_id"], tree_id, ids[seen], ids[seen[loss[seen]]]
+
+
+def _in_token_groups(conversations: Iterator[tuple]) -> Iterator[list[tuple]]:
+    """Groups of about ``DECODED_TOKENS``, since a small tree can unfold into very many tokens."""
+    group, tokens = [], 0
+    for conversation in conversations:
+        group.append(conversation)
+        tokens += len(conversation[2])
+        if tokens >= DECODED_TOKENS:
+            yield group
+            group, tokens = [], 0
+    if group:
+        yield group

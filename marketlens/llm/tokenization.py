@@ -3,6 +3,7 @@
 import json
 import os
 from collections.abc import Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,9 @@ ID_LISTS = pa.list_(pa.int32())
 # A space and the letters after it, and how a byte-level vocabulary spells that space.
 SPACED_WORD, SPACE_MARK = r"^ \pL+$", "Ġ"
 
+# A byte-level vocabulary spells these bytes, in order, with the characters from U+0100 on.
+INVISIBLE_BYTES = (*range(0x21), *range(0x7F, 0xA1), 0xAD)
+
 
 def default_vocabulary() -> str:
     """The byte-level vocabulary in the folder that ``TOKENIZER_DIR`` names."""
@@ -50,7 +54,9 @@ class Encoder:
         self.size = tokenizer.get_vocab_size()
         self._special_as_text = special_as_text
         self._added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-        self._cuts_words = _keeps_words_apart(json.loads(tokenizer.to_str()))
+        description = json.loads(tokenizer.to_str())
+        self._cuts_words = _keeps_words_apart(description)
+        self._spells_bytes = (description["decoder"] or {}).get("type") == "ByteLevel"
         spaced = [n for token, n in tokenizer.get_vocab().items() if token.startswith(SPACE_MARK)]
         self._starts_word = np.bincount(spaced, minlength=self.size) > 0
         # A worker unpacks a broadcast once and keeps it, and with it the pieces that it adds.
@@ -73,8 +79,27 @@ class Encoder:
         ids = self._encode_pieces(pa.StringArray.from_buffers(len(cuts) - 1, *buffers))
         return Ragged(ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, bounds)])
 
-    def decode(self, ids: np.ndarray) -> str:
-        return self._state.value["tokenizer"].decode(ids.tolist(), skip_special_tokens=False)
+    def decode(self, ids: Ragged, extra: Sequence[str] = ()) -> list[str]:
+        """The text of each list of ids. The ``extra`` strings have the ids after the vocabulary.
+
+        A byte-level token always stands for the same bytes, so a whole batch is one table lookup.
+        """
+        if not self._spells_bytes:
+            return [self._decode_one(ids.values[a:b], extra) for a, b in pairwise(ids.bounds)]
+        state = self._state.value
+        if "spellings" not in state:
+            state["spellings"] = _spellings(state["tokenizer"])
+        table = pa.concat_arrays([state["spellings"], pa.array(extra, pa.large_binary())])
+        tokens = pa.LargeListArray.from_arrays(ids.bounds, table.take(ids.values))
+        joined = pc.binary_join(tokens, pa.scalar(b"", table.type))
+        return [content.decode(errors="replace") for content in joined.to_pylist()]
+
+    def _decode_one(self, ids: np.ndarray, extra: Sequence[str]) -> str:
+        def plain(run: np.ndarray) -> str:
+            return self._state.value["tokenizer"].decode(run.tolist(), skip_special_tokens=False)
+
+        first, *rest = np.split(ids, np.flatnonzero(ids >= self.size))
+        return plain(first) + "".join(extra[run[0] - self.size] + plain(run[1:]) for run in rest)
 
     def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
         state = self._state.value
@@ -116,6 +141,16 @@ class Encoder:
         return pa.ListArray.from_arrays(np.append(starts, len(ids)).astype(np.int32), ids)
 
 
+def _spellings(tokenizer: Tokenizer) -> pa.Array:
+    """The bytes that each id of a byte-level vocabulary stands for."""
+    as_bytes = dict(enumerate(INVISIBLE_BYTES, 0x100))
+    tokens = (tokenizer.id_to_token(n) or "" for n in range(tokenizer.get_vocab_size()))
+    spelled = [token.translate(as_bytes).encode("latin-1", "replace") for token in tokens]
+    for n, added in tokenizer.get_added_tokens_decoder().items():
+        spelled[n] = added.content.encode()
+    return pa.array(spelled, pa.large_binary())
+
+
 def _keeps_words_apart(description: dict) -> bool:
     splitter = description["pre_tokenizer"] or {}
     byte_level = {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}

@@ -24,6 +24,11 @@ class Ragged(NamedTuple):
     values: np.ndarray
     bounds: np.ndarray
 
+    @classmethod
+    def of(cls, lists: Sequence[np.ndarray]) -> "Ragged":
+        """One or more lists, end to end."""
+        return cls(np.concatenate(lists), np.cumsum([0, *map(len, lists)]))
+
     def lengths(self) -> np.ndarray:
         return np.diff(self.bounds)
 

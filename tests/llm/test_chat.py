@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from marketlens.llm import chat_template
-from marketlens.llm.chat_trees import build_chat_trees, read_conversations
+from marketlens.llm.chat_trees import DECODED_TOKENS, build_chat_trees, read_conversations
 from tests.comparison import by_key, largest_task_share, rows_of
 from tests.llm.texts import prose, with_clashes
 from tests.tables import frame
@@ -94,5 +94,16 @@ def test_a_first_turn_that_all_conversations_share_spans_many_tasks(spark, encod
     assert largest_task_share(trees) < 0.3
 
 
+def test_a_small_tree_unfolds_into_conversations_of_several_batches(spark, encoder):
+    shared = prose(1, 5000)
+    said = {n: [("system", shared), ("assistant", f"answer {n}")] for n in range(100)}
+    rows = [(n, turn, *own) for n, turns in said.items() for turn, own in enumerate(turns)]
+    assert len(said) * len(encoder.encode([shared]).values) > 2 * DECODED_TOKENS
+    found = read_conversations(build_chat_trees(frame(spark, TURNS, rows), encoder), encoder)
+    assert {row.conv_id: (row.tree_id, row.turns, row.loss_text) for row in found.collect()} == {
+        n: (0, turns, f"answer {n}") for n, turns in said.items()
+    }
+
+
 def test_an_empty_table_gives_no_trees(spark, encoder):
     assert read_conversations(build_chat_trees(frame(spark, TURNS, []), encoder), encoder).isEmpty()

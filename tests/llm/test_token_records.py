@@ -16,6 +16,7 @@ from marketlens.llm import queries, token_records, tokenization
 from marketlens.llm.corpus import read_table
 from marketlens.llm.token_records import read_index, read_token_records, write_token_records
 from marketlens.llm.tokenization import Encoder, default_vocabulary
+from marketlens.llm.words import Ragged
 from tests.comparison import rows_of
 from tests.llm.texts import documents, prose, with_clashes
 from tests.tables import frame
@@ -47,6 +48,19 @@ def scan(folder: Path) -> list[tuple]:
     return records
 
 
+@pytest.mark.parametrize("vocabulary", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_decoding_a_batch_equals_the_tokenizer_for_every_id(spark, vocabulary):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], vocabulary)
+    encoder, tokenizer = Encoder(spark, path), Tokenizer.from_file(path)
+    every_id = np.random.default_rng(1).permutation(encoder.size)
+    lists = [every_id[:0], *np.array_split(every_id, 5000), every_id[:0]]
+    expected = tokenizer.decode_batch([ids.tolist() for ids in lists], skip_special_tokens=False)
+    assert encoder.decode(Ragged.of(lists)) == expected
+
+    marked = np.array([encoder.size + 1, *lists[1], encoder.size])
+    assert encoder.decode(Ragged.of([marked]), ["»", "«"]) == [f"«{expected[1]}»"]
+
+
 @pytest.mark.parametrize("special_as_text", [False, True])
 @pytest.mark.parametrize("vocabulary", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_encoding_by_pieces_equals_encoding_whole(spark, monkeypatch, vocabulary, special_as_text):
