@@ -37,7 +37,8 @@ def category_revenue(
     """Items, revenue and freight of delivered orders by purchase month and category.
 
     ``orders`` are the staged orders and ``products`` the product dimension. Both are static and
-    made from the files at ``sources``. A batch reads only the parts of them that hold its ids.
+    made from the files at ``sources``. A batch reads only the parts of them that hold its ids, and
+    only the stored months that it adds to.
     """
     delivered = orders.where(is_delivered() & F.col(PURCHASED_AT).isNotNull())
     dated = delivered.select("order_id", month_start(PURCHASED_AT).alias("month"))
@@ -52,7 +53,9 @@ def category_revenue(
         sold = months.around(items).join(items, "order_id").join(categories, "product_id")
         return _totals(sold, *REVENUE_KEYS).withColumn("month", month_label("month"))
 
-    return keep_totals(raw_items, totals_of, REVENUE_SCHEMA, REVENUE_KEYS, folder)
+    return keep_totals(
+        raw_items, totals_of, REVENUE_SCHEMA, REVENUE_KEYS, folder, partition_by="month"
+    )
 
 
 def unbalanced_orders(raw_payments: DataFrame, raw_items: DataFrame, folder: str) -> LiveTable:

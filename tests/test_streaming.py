@@ -199,6 +199,19 @@ def test_one_review_reads_only_its_orders_bucket_and_its_own_periods(source, liv
     assert rows_of(table.read(), "reviews") == [(1,)] * 6
 
 
+def test_an_item_reads_only_the_stored_revenue_of_its_own_month(source, live, tmp_path):
+    source.product("p1", "home")
+    source.order("march", datetime(2018, 3, 31))
+    source.order("april", datetime(2018, 4, 1))
+    live.catch_up(jobs.category_revenue, raw_order_items=[item("march", 1), item("april", 2)])
+
+    march = list((tmp_path / "live" / "table").rglob("month=2018-03/part-*.parquet"))
+    assert march
+    with unreadable(march):
+        table = live.catch_up(jobs.category_revenue, raw_order_items=[item("april", 3)])
+    assert rows_of(table.read(), "month", "revenue") == [("2018-03", 1), ("2018-04", 5)]
+
+
 def test_the_static_side_is_stored_again_only_when_its_source_changes(source, live, tmp_path):
     def deliver(order_id: str) -> list[tuple]:
         return live.deliver(jobs.category_revenue, "items", raw_order_items=[item(order_id, 1)])
