@@ -20,8 +20,8 @@ from marketlens.llm.corpus import text_or_empty, without_documents
 from marketlens.llm.tasks import Batches, as_lists, in_slices, map_batches
 from marketlens.llm.words import hash_patterns, hash_words
 from marketlens.operators.joins import join_summary
-from marketlens.operators.rows import with_computed_once
-from marketlens.storage.scratch import as_table
+from marketlens.operators.rows import smallest_per_key, with_computed_once
+from marketlens.storage.scratch import as_table, materialize
 
 # The filter looks at three stretches of a seed's bits, and takes 32 MB at most.
 PROBE_SHIFTS = (36, 18, 0)
@@ -76,22 +76,7 @@ def find_overlaps(
     counting words from 0, and its length in ``words``. Null and empty texts overlap nothing. Items
     with one text count once, under their smallest id, and so do repeats of a document's row.
     """
-    texts = benchmark.groupBy(text_or_empty().alias("text")).agg(F.min("item_id").alias("item_id"))
-    # As a table, the seeds are broadcast by their own size, not by that of the benchmark's text.
-    items = as_table(_seeds(texts, "item_id", rule), "benchmark-seeds")
-    hits = _seeds(docs, "doc_id", rule, _seed_filter(items))
-    pairs = hits.alias("doc").join(items.alias("item"), "seed")
-
-    compared = pairs.select(
-        F.col("doc.id").alias("doc_id"),
-        F.col("item.id").alias("item_id"),
-        (F.col("doc.word") - F.col("item.word")).alias("shift"),
-        (F.col("doc.word") - rule.lead).alias("origin"),
-        F.least("item.words", F.lit(rule.matches)).alias("needed"),
-        F.inline(F.array(F.struct(_equal_bits(rule).alias("equal")))),
-    )
-    bits = F.col("covered")
-    verified = with_computed_once(compared, {"covered": _covered_bits(rule)}).where(bits != 0)
+    verified, bits = _verified(*_hits_and_seeds(docs, benchmark, rule), rule), F.col("covered")
     first = F.min(F.col("origin") + F.bit_count(bits.bitwiseAND(-bits) - 1))
     stop = F.max(F.col("origin") + F.length(F.bin(bits)))
     spans = verified.groupBy("doc_id", "item_id", "shift").agg(
@@ -125,8 +110,42 @@ def contamination_report(docs: DataFrame, overlaps: DataFrame) -> DataFrame:
 def decontaminate(
     docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()
 ) -> DataFrame:
-    """The rows that ``contamination_report`` would not mark, unchanged."""
-    return without_documents(docs, find_overlaps(docs, benchmark, rule))
+    """The rows that ``contamination_report`` would not mark, unchanged.
+
+    One overlap is enough to drop a document, so each hit first meets just one item with its seed.
+    That settles the documents that quote a template of many items, at one comparison per hit. Only
+    the hits of documents that still look clean then meet all items.
+    """
+    hits, items = _hits_and_seeds(docs, benchmark, rule)
+    hits = as_table(hits.dropna(subset="id"), "seed-hits")
+    one_each = smallest_per_key(items, ["seed"], items.drop("seed").columns)
+    settled = materialize(_verified(hits, one_each, rule).select("doc_id").distinct())
+    unsettled = hits.join(settled.toDF("id"), "id", "anti")
+    others = _verified(unsettled, items, rule).select("doc_id").distinct()
+    return without_documents(docs, settled.union(others))
+
+
+def _hits_and_seeds(
+    docs: DataFrame, benchmark: DataFrame, rule: OverlapRule
+) -> tuple[DataFrame, DataFrame]:
+    """The documents' seeds that the benchmark may have, and all seeds of its distinct items."""
+    texts = benchmark.groupBy(text_or_empty().alias("text")).agg(F.min("item_id").alias("item_id"))
+    # As a table, the seeds are broadcast by their own size, not by that of the benchmark's text.
+    items = as_table(_seeds(texts, "item_id", rule), "benchmark-seeds")
+    return _seeds(docs, "doc_id", rule, _seed_filter(items)), items
+
+
+def _verified(hits: DataFrame, items: DataFrame, rule: OverlapRule) -> DataFrame:
+    """The hits around which an item overlaps, with a ``covered`` bit per word from ``origin``."""
+    compared = join_summary(hits.alias("doc"), items.alias("item"), "seed").select(
+        F.col("doc.id").alias("doc_id"),
+        F.col("item.id").alias("item_id"),
+        (F.col("doc.word") - F.col("item.word")).alias("shift"),
+        (F.col("doc.word") - rule.lead).alias("origin"),
+        F.least("item.words", F.lit(rule.matches)).alias("needed"),
+        F.inline(F.array(F.struct(_equal_bits(rule).alias("equal")))),
+    )
+    return with_computed_once(compared, {"covered": _covered_bits(rule)}).where("covered != 0")
 
 
 def _seeds(

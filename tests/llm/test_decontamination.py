@@ -56,6 +56,34 @@ def test_any_two_substitutions_in_a_window_are_caught_and_no_three(spark):
     assert rows_of(found, "doc_id") == [(number,) for number in range(78)]
 
 
+def test_a_template_of_many_items_costs_one_comparison_per_hit(spark, monkeypatch):
+    template, compared, verify = prose(1, 20), [], decontamination._verified
+
+    def counting(hits, items, rule):
+        compared.append(hits.join(items, "seed").count())
+        return verify(hits, items, rule)
+
+    monkeypatch.setattr(decontamination, "_verified", counting)
+    items = [(n, f"{template} {prose(100 + n, 20)}") for n in range(300)]
+    docs = documents(spark, [prose(2, 50), *[f"{prose(n, 9)} {template}" for n in range(300)]])
+    assert rows_of(decontaminate(docs, frame(spark, ITEMS, items)), "doc_id") == [(0,)]
+    assert sum(compared) <= 300 * 20 * len(OverlapRule.masks)
+
+
+def test_a_hit_that_the_first_item_does_not_confirm_meets_all_others(spark):
+    items = [f"{prose(1, 9)} {prose(10 + n, 4)}" for n in range(4)]
+    places = [*combinations(range(9, 13), 2), *combinations(range(9, 13), 3)]
+    texts = [swapped(item, *own) for item in items for own in places]
+    clean = [
+        (doc_id,)
+        for doc_id, text in enumerate(texts)
+        if not any(overlaps_by_brute_force(words_of(text), words_of(item)) for item in items)
+    ]
+    kept = decontaminate(documents(spark, texts), frame(spark, ITEMS, list(enumerate(items))))
+    assert len(clean) == 16
+    assert rows_of(kept, "doc_id") == clean
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="No mask survives"):
         OverlapRule(masks=("1111111",))
