@@ -26,11 +26,12 @@ from marketlens.storage.scratch import materialize
 # Terms in at most 14% of the documents, and in at least one in 22,000.
 IDF_BAND = (2.0, 10.0)
 
-# Subset i keeps the share exp(-i / SUBSETS_PER_STEP) of the lexicon.
-SUBSETS = 64
-SUBSETS_PER_STEP = 6
+# Subset i keeps the share exp(-i / SUBSETS_PER_STEP) of the lexicon. Texts that share half of their
+# terms agree in no signature about once in 2 ** SUBSETS_PER_STEP times.
+SUBSETS = 128
+SUBSETS_PER_STEP = 12
 
-# A lexicon of this many terms takes 32 MB.
+# A lexicon of this many terms takes 48 MB.
 BROADCAST_TERM_LIMIT = 2_000_000
 
 
@@ -98,22 +99,21 @@ def _count_terms(batches: Batches) -> Iterator[tuple]:
 
 
 def _memberships(terms: np.ndarray) -> np.ndarray:
-    """For each term, a bit per subset that says whether the subset keeps it."""
-    bits, draw = np.zeros(len(terms), np.uint64), terms
+    """A column of bytes per term, with a bit per subset that says whether the subset keeps it."""
+    planes, draw = np.zeros((SUBSETS // 8, len(terms)), np.uint8), terms
     for subset in range(SUBSETS):
         draw = scramble(draw + BASE)
         kept = (draw >> 32) < round(2**32 * math.exp(-subset / SUBSETS_PER_STEP))
-        bits |= kept.astype(np.uint64) << subset
-    return bits
+        planes[subset // 8] |= kept.view(np.uint8) << (subset % 8)
+    return planes
 
 
 def _signatures(terms: Ragged, memberships: np.ndarray) -> pa.Array:
     """The fingerprints of sorted, distinct lexicon terms; null for a text that has none."""
     signatures = np.zeros((len(terms.bounds) - 1, SUBSETS), ">u4")
-    planes = memberships.astype("<u8").view(np.uint8).reshape(-1, 8).T.copy()
     for subset in range(SUBSETS):
         plane, bit = divmod(subset, 8)
-        kept = terms.take(np.flatnonzero((planes[plane] & (1 << bit)) != 0))
+        kept = terms.take(np.flatnonzero((memberships[plane] & (1 << bit)) != 0))
         filled = np.flatnonzero(kept.lengths())
         hashes = scramble(hash_runs(kept.values, kept.bounds[filled]) + subset)
         signatures[filled, subset] = np.maximum(hashes >> 32, 1)
@@ -128,7 +128,7 @@ def _looked_up(lexicon: Broadcast, text: Column) -> Column:
         terms = _distinct_terms(texts)
         entries = index.get_indexer(terms.values)
         known = np.flatnonzero(entries >= 0)
-        return _signatures(terms.take(known), memberships[entries[known]])
+        return _signatures(terms.take(known), memberships.take(entries[known], axis=1))
 
     return sign(text)
 

@@ -62,6 +62,15 @@ def test_likeness_estimates_the_overlap_of_terms(spark, lexicon, terms, kept):
     assert np.mean(found) == pytest.approx(np.mean(overlaps), abs=0.05)
 
 
+def test_a_text_with_a_third_replaced_is_hardly_ever_taken_for_a_stranger(spark, lexicon):
+    pairs = [(prose(n, 300), f"{prose(n, 200)} {prose(n + 9999, 100)}") for n in range(1000)]
+    names = {"first": "text", "second": "other"}
+    signed = with_fingerprints(frame(spark, "text string, other string", pairs), lexicon, names)
+    found = np.array(rows_of(signed.select(likeness("first", "second"))))
+    assert (found < 0.1).mean() < 0.005
+    assert found.std() < 0.14
+
+
 def test_a_joined_lexicon_gives_what_a_broadcast_one_does(spark, lexicon, terms):
     long = "the " * 500_000 + min(terms)
     docs = with_clashes(documents(spark, [long, min(terms), *CORPUS[-9:]]))
