@@ -20,6 +20,7 @@ from marketlens.storage.scratch import materialize
 
 BAD, GOOD = 0, 1
 CALIBRATION_FOLDS = 5
+MEASURES = ("gain", "packed_share")
 
 # A text of about this many bytes or fewer hardly compresses with any dictionary.
 SHORT_BYTES = 100
@@ -33,13 +34,16 @@ RIDGE = 1e-6
 class QualityModel:
     """The dictionaries of bad and of good text, and the logistic curve from gain to probability.
 
-    A short text cannot gain much, so the curve is shifted for it by up to ``short_shift``.
+    Two kinds of text gain little with any dictionary, so the curve is shifted for them: by up to
+    ``short_shift`` for a short one, and by ``packed_shift`` times the share of its bytes that
+    packing leaves, which is small in one that repeats itself.
     """
 
     dictionaries: Sequence[bytes]
     level: int
     slope: float
     short_shift: float
+    packed_shift: float
     intercept: float
 
 
@@ -65,20 +69,23 @@ def fit_quality(
         for fold in range(CALIBRATION_FOLDS)
     ]
     own_fold = F.pmod(F.xxhash64("text"), CALIBRATION_FOLDS)
-    gains = examples.withColumn("gain", _gain(without_fold, own_fold, settings.level))
-    points = sorted(gains.groupBy("gain", _shortness(), "label", "label_rows").count().collect())
+    measured = with_fields(examples, _measures(without_fold, own_fold, settings.level), MEASURES)
+    alike = measured.groupBy(*MEASURES, _shortness(), "label", "label_rows")
+    points = sorted(alike.count().collect())
     return QualityModel(_dictionaries(excerpts, settings), settings.level, *_fit_curve(points))
 
 
 def with_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """Add ``gain`` and ``score``, the probability that the whole ``text`` is good, to every row.
+    """Add ``score``, the probability that the whole ``text`` is good, to every row.
 
-    Null and empty texts gain nothing, and get the score learned for the very shortest texts.
+    It comes with the text's ``gain`` and ``packed_share``, the share of its bytes that the better
+    dictionary leaves. Null and empty texts gain nothing and do not shrink, so they get the score
+    learned for the very shortest texts.
     """
-    gain = _gain([model.dictionaries], F.lit(0), model.level)
-    logit = F.col("gain") * model.slope + _shortness() * model.short_shift + model.intercept
-    score = 1 / (1 + F.exp(-logit))
-    return with_fields(docs, F.struct(gain), ["gain"]).withColumn("score", score)
+    measures = _measures([model.dictionaries], F.lit(0), model.level)
+    shift = _shortness() * model.short_shift + F.col("packed_share") * model.packed_shift
+    logit = F.col("gain") * model.slope + shift + model.intercept
+    return with_fields(docs, measures, MEASURES).withColumn("score", 1 / (1 + F.exp(-logit)))
 
 
 def _dictionaries(excerpts: Sequence[Row], settings: DictionarySettings) -> list[bytes]:
@@ -92,43 +99,44 @@ def _shortness() -> Column:
     return SHORT_BYTES / (F.octet_length(text_or_empty()) + SHORT_BYTES)
 
 
-def _gain(pairs: Sequence[Sequence[bytes]], choice: Column, level: int) -> Column:
-    """The gain of ``text`` under the pair of dictionaries whose number is ``choice``."""
+def _measures(pairs: Sequence[Sequence[bytes]], choice: Column, level: int) -> Column:
+    """The ``MEASURES`` of ``text`` under the pair of dictionaries whose number is ``choice``."""
 
-    @F.arrow_udf("double")
-    def gain(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    @F.arrow_udf("gain double, packed_share double")
+    def measure(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         prepared = [Compressors(pair, level) for pair in pairs]
         for texts, choices in batches:
-            gains = np.zeros(len(texts))
+            gains, shares = np.zeros((2, len(texts)))
             for number, compressors in enumerate(prepared):
                 chosen = np.flatnonzero(choices.to_numpy() == number)
                 own = texts.take(chosen).to_pylist()
                 sizes, lengths = compressors.sizes(own), np.array([*map(len, own)])
                 gains[chosen] = (sizes[:, BAD] - sizes[:, GOOD]) / (lengths + SHORT_BYTES)
-            yield pa.array(gains)
+                shares[chosen] = (sizes.min(axis=1) + SHORT_BYTES) / (lengths + SHORT_BYTES)
+            yield pa.StructArray.from_arrays([gains, shares], MEASURES)
 
-    return gain(text_or_empty().cast("binary"), choice)
+    return measure(text_or_empty().cast("binary"), choice)
 
 
 def _fit_curve(points: Sequence[Row]) -> list[float]:
     """Platt scaling, with each class weighted back to its share of all labelled rows."""
     if not points:
-        return [0.0, 0.0, 0.0]
-    gain, shortness, label, label_rows, count = map(np.array, zip(*points, strict=True))
+        return [0.0] * 4
+    gain, share, shortness, label, label_rows, count = map(np.array, zip(*points, strict=True))
     sampled = np.bincount(label, count, minlength=2)
     weight = count * label_rows / sampled[label]
     # Targets just inside 0 and 1 keep the slope finite when the gain separates the classes.
     target = np.where(label == GOOD, 1 - 1 / (sampled[GOOD] + 2), 1 / (sampled[BAD] + 2))
-    inputs = np.column_stack([gain, shortness, np.ones(len(gain))])
+    inputs = np.column_stack([gain, shortness, share, np.ones(len(gain))])
 
     def loss(line: np.ndarray) -> float:
         logit = inputs @ line
         return weight @ (np.logaddexp(0, logit) - target * logit)
 
-    line = np.zeros(3)
+    line, ridge = np.zeros(inputs.shape[1]), RIDGE * np.eye(inputs.shape[1])
     for _ in range(NEWTON_STEPS):
         chance = (1 + np.tanh(inputs @ line / 2)) / 2
-        curvature = (inputs.T * weight * chance * (1 - chance)) @ inputs + RIDGE * np.eye(3)
+        curvature = (inputs.T * weight * chance * (1 - chance)) @ inputs + ridge
         step = np.linalg.solve(curvature, inputs.T @ (weight * (chance - target)))
         while loss(line - step) > loss(line):
             step /= 2

@@ -18,6 +18,11 @@ def junk(seed: int, words: int) -> str:
     return prose(seed, words).upper().replace(" ", "!!! ")
 
 
+def stutter(seed: int, words: int) -> str:
+    """Prose that is spoiled on purpose for the test, by saying each word four times."""
+    return " ".join(word for word in prose(seed, words // 4).split() for _ in range(4))
+
+
 @pytest.fixture(scope="module")
 def docs(spark):
     return with_clashes(documents(spark, [*[(junk, prose)[n % 2](n, 80) for n in range(60)], None]))
@@ -43,6 +48,14 @@ def test_held_out_labels_change_nothing(spark, sample_dir, tmp_path):
     assert rows_of(again) == rows_of(queries.document_quality(spark, sample_dir))
 
 
+def test_text_that_only_repeats_good_words_is_told_from_good_text(spark):
+    kinds = (junk, stutter, prose, prose)
+    docs = documents(spark, [kinds[n % 4](n, 80) for n in range(400)])
+    model = fit_quality(docs, frame(spark, LABELS, [(n, int(n % 4 > 1)) for n in range(200)]))
+    scores = by_key(with_quality(docs, model), "doc_id", "score")
+    assert all((scores[n] > 0.5) == (n % 4 > 1) for n in range(200, 400))
+
+
 def test_odd_labels_are_ignored_and_every_whole_text_is_scored(spark, docs):
     odd = [(0, 0), (1, None), (None, 1), (2, 7), (60, 0), (999, 1)]
     model = fit_quality(docs, frame(spark, LABELS, [(n, n % 2) for n in range(60)] + odd))
