@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.tasks import map_rows
@@ -18,7 +18,9 @@ def connected_components(links: DataFrame, task_links: int = TASK_LINKS) -> Data
 
     Each pass merges every node into the one among itself and its neighbours that ranks first in a
     fresh random order (Łącki, Mirrokni and Włodarczyk, 2018), so even a long chain is gone after a
-    logarithmic number of passes. Once at most ``task_links`` links remain, one task joins those.
+    logarithmic number of passes. The first pass ranks by id instead: a family of copies is a star
+    around its smallest id, which a random order would only halve. Once at most ``task_links`` links
+    remain, one task joins those.
     """
     links, merges = materialize(links.select("a", "b")), []
     while links.count() > task_links:
@@ -35,9 +37,13 @@ def connected_components(links: DataFrame, task_links: int = TASK_LINKS) -> Data
     return materialize(join_summary(labels, smallest, "root").select("node", "component"))
 
 
-def _leaders(links: DataFrame, salt: int) -> DataFrame:
-    ranked = [F.struct(F.xxhash64(end, F.lit(salt)), F.col(end).alias("id")) for end in "ab"]
-    ends = links.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("best"))
+def _leaders(links: DataFrame, passes_done: int) -> DataFrame:
+    def rank(end: str) -> Column:
+        draw = F.xxhash64(end, F.lit(passes_done)) if passes_done else F.lit(0)
+        return F.struct(draw.alias("draw"), F.col(end).alias("id"))
+
+    best = F.least(rank("a"), rank("b")).alias("best")
+    ends = links.select(F.explode(F.array("a", "b")).alias("node"), best)
     return ends.groupBy("node").agg(F.min("best")["id"].alias("leader"))
 
 

@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from marketlens.llm import near_duplicates, probminhash
+from marketlens.llm import components, near_duplicates, probminhash
 from marketlens.llm.components import connected_components
 from marketlens.llm.near_duplicates import (
     NearDuplicateSettings,
@@ -78,6 +78,20 @@ def test_components_of_a_chain_a_star_and_scattered_links(spark, task_links):
     assert by_key(found, "node", "component") == smallest_reachable(nodes, links)
 
 
+def test_stars_around_their_smallest_ids_take_one_pass(spark, monkeypatch):
+    passes, leaders = [], components._leaders
+
+    def counting(links, passes_done):
+        passes.append(passes_done)
+        return leaders(links, passes_done)
+
+    monkeypatch.setattr(components, "_leaders", counting)
+    links = frame(spark, "a bigint, b bigint", [(leaf % 3, leaf) for leaf in range(3, 6000)])
+    found = connected_components(links, task_links=0)
+    assert by_key(found, "node", "component") == {node: node % 3 for node in range(6000)}
+    assert passes == [0]
+
+
 @pytest.mark.parametrize("block_rows", [3, 128])
 def test_classes_equal_those_of_comparing_all_pairs(spark, block_rows):
     rng, original, passage = random.Random(2), prose(1, 90), prose(2, 80)
