@@ -4,6 +4,9 @@ A single hash changes with any one term, so a fingerprint holds one signature fo
 random subsets of the lexicon (Kołcz, Chowdhury and Alspector, 2004). Each subset keeps a smaller
 share than the one before. The large ones tell near copies apart and the small ones survive heavy
 edits, so the number of equal signatures measures likeness for short and long texts alike.
+
+The lexicon says little about a text whose terms lie mostly outside it, as when its own near copies
+have made them common. Such a text also gets secondary signatures, of the same subsets of all terms.
 """
 
 import math
@@ -19,13 +22,18 @@ from pyspark.sql import functions as F
 from marketlens.llm.corpus import text_or_empty
 from marketlens.llm.tasks import Batches, map_batches
 from marketlens.llm.words import BASE, Ragged, hash_runs, hash_words, scramble
-from marketlens.operators.joins import join_summary
+from marketlens.operators.joins import broadcast_if_small, join_summary
 from marketlens.session import apply_defaults
 from marketlens.storage.scratch import materialize
 
-# Terms in at most 14% of the documents, and in at least one in 22,000.
+# Terms in at most 14% of the distinct texts, and in at least one in 22,000.
 IDF_BAND = (2.0, 10.0)
 
+# A text with under a quarter of its terms in the lexicon needs secondary signatures. Replacing a
+# third of its terms can raise that share to a half, so texts below a half carry them as spares.
+NEEDED_SHARE, NEEDED_MARK = 0.25, "!"
+SPARE_SHARE, SPARE_MARK = 0.5, "/"
+
 # Subset i keeps the share exp(-i / SUBSETS_PER_STEP) of the lexicon. Texts that share half of their
 # terms agree in no signature about once in 2 ** SUBSETS_PER_STEP times.
 SUBSETS = 128
@@ -38,13 +46,19 @@ BROADCAST_TERM_LIMIT = 2_000_000
 def fit_lexicon(docs: DataFrame, idf_band: tuple[float, float] = IDF_BAND) -> DataFrame:
     """The hashed ``term`` and ``idf`` of each word whose IDF over all ``text`` lies in the band.
 
-    Words are runs of letters and digits, in any case. IDF is the natural logarithm of all rows over
-    the rows that hold the word. Null, empty and repeated texts count as rows. An empty or tiny
-    table gives an empty lexicon.
+    Words are runs of letters and digits, in any case. IDF is the natural logarithm of all distinct
+    texts over those that hold the word, so copies count once. Null is the empty text. An empty or
+    tiny table gives an empty lexicon.
     """
-    texts = docs.select(text_or_empty().alias("text"))
-    counts = map_batches(texts, _count_terms, "term bigint, rows bigint")
-    idf = F.log(F.lit(docs.count()) / F.sum("rows")).alias("idf")
+    texts = docs.select(text_or_empty().alias("text")).withColumn("digest", _digest("text"))
+    repeated = materialize(texts.groupBy("digest").count().where(F.col("count") > 1))
+    surplus = repeated.agg(F.sum(F.col("count") - 1)).first()[0] or 0
+
+    # The copies of a text share a weight of one, because dropping them would shuffle every text.
+    weight = (1 / F.coalesce("count", F.lit(1))).alias("weight")
+    weighted = join_summary(texts, broadcast_if_small(repeated), "digest", "left")
+    counts = map_batches(weighted.select("text", weight), _count_terms, "term bigint, texts double")
+    idf = F.log(F.lit(docs.count() - surplus) / F.rint(F.sum("texts"))).alias("idf")
     return materialize(counts.groupBy("term").agg(idf).where(F.col("idf").between(*idf_band)))
 
 
@@ -57,7 +71,8 @@ def with_fingerprints(
     """Add the ``fingerprint`` of each whole ``text``, or one for each name and text in ``columns``.
 
     A fingerprint lists, in hexadecimal, the signature of every subset that holds a term of the
-    text. A text with no term in the lexicon gets a hash of itself, and so matches only its copies.
+    text. If most of its terms are outside the lexicon, a mark and the secondary signatures follow.
+    A text without a word has nothing to sign; it gets a hash of itself and matches only its copies.
     Null is the empty text. A lexicon above ``broadcast_limit`` terms is joined, to the same result.
     """
     spark, columns = apply_defaults(rows.sparkSession), columns or {"fingerprint": "text"}
@@ -82,20 +97,31 @@ def likeness(first: Column | str, second: Column | str) -> Column:
     """From two fingerprints, an estimate of the Jaccard similarity of their texts' lexicon terms.
 
     Texts of similarity J agree in about ``-SUBSETS_PER_STEP * ln(1 - J)`` signatures, and this
-    inverts that. Equal fingerprints give 1, and those with no signature in common give 0.
+    inverts that. Equal signatures give 1, and none in common gives 0. If either text needs its
+    secondary signatures and both have them, those are compared, and the estimate is over all terms.
     """
+    parts = [F.split(own, f"[{NEEDED_MARK}{SPARE_MARK}]") for own in (first, second)]
+    last_in_both = F.least(*map(F.size, parts)) - 1
+    part = F.when(F.concat(first, second).contains(NEEDED_MARK), last_in_both).otherwise(0)
+    first, second = (F.get(own, part) for own in parts)
     shared = F.size(F.array_intersect(F.split(first, " "), F.split(second, " ")))
     estimate = 1 - F.pow(1 - 1 / SUBSETS_PER_STEP, shared)
     return F.when(F.equal_null(first, second), 1.0).otherwise(estimate)
 
 
+def _digest(text: Column | str) -> Column:
+    return F.unhex(F.sha2(text, 256))
+
+
 def _distinct_terms(texts: pa.Array) -> Ragged:
     return hash_words(texts.to_pylist()).distinct()[0]
 
 
 def _count_terms(batches: Batches) -> Iterator[tuple]:
     for batch in batches:
-        yield np.unique(_distinct_terms(batch[0]).values.view(np.int64), return_counts=True)
+        terms = _distinct_terms(batch[0])
+        entries, found = pd.factorize(terms.values.view(np.int64))
+        yield found, np.bincount(entries, batch[1].to_numpy()[terms.owners()])
 
 
 def _memberships(terms: np.ndarray) -> np.ndarray:
@@ -108,8 +134,8 @@ def _memberships(terms: np.ndarray) -> np.ndarray:
     return planes
 
 
-def _signatures(terms: Ragged, memberships: np.ndarray) -> pa.Array:
-    """The fingerprints of sorted, distinct lexicon terms; null for a text that has none."""
+def _signatures(terms: Ragged, memberships: np.ndarray) -> list[str]:
+    """The signatures of each text's sorted, distinct terms, in hexadecimal."""
     signatures = np.zeros((len(terms.bounds) - 1, SUBSETS), ">u4")
     for subset in range(SUBSETS):
         plane, bit = divmod(subset, 8)
@@ -117,8 +143,19 @@ def _signatures(terms: Ragged, memberships: np.ndarray) -> pa.Array:
         filled = np.flatnonzero(kept.lengths())
         hashes = scramble(hash_runs(kept.values, kept.bounds[filled]) + subset)
         signatures[filled, subset] = np.maximum(hashes >> 32, 1)
-    spelled = [own[own != 0].tobytes().hex(" ", 4) or None for own in signatures]
-    return pa.array(spelled, pa.string())
+    return [own[own != 0].tobytes().hex(" ", 4) for own in signatures]
+
+
+def _fingerprints(terms: Ragged, known: Ragged, memberships: np.ndarray) -> pa.Array:
+    """From all terms, and those in the lexicon with their memberships; null if there is no term."""
+    spelled = _signatures(known, memberships)
+    sizes = terms.lengths()
+    needs, carries = (known.lengths() < share * sizes for share in (NEEDED_SHARE, SPARE_SHARE))
+    whole = Ragged(terms.values[carries.repeat(sizes)], np.cumsum([0, *sizes[carries]]))
+    secondary = _signatures(whole, _memberships(whole.values))
+    for place, signatures in zip(np.flatnonzero(carries), secondary, strict=True):
+        spelled[place] += (NEEDED_MARK if needs[place] else SPARE_MARK) + signatures
+    return pa.array([own or None for own in spelled], pa.string())
 
 
 def _looked_up(lexicon: Broadcast, text: Column) -> Column:
@@ -128,7 +165,7 @@ def _looked_up(lexicon: Broadcast, text: Column) -> Column:
         terms = _distinct_terms(texts)
         entries = index.get_indexer(terms.values)
         known = np.flatnonzero(entries >= 0)
-        return _signatures(terms.take(known), memberships.take(entries[known], axis=1))
+        return _fingerprints(terms, terms.take(known), memberships.take(entries[known], axis=1))
 
     return sign(text)
 
@@ -139,16 +176,21 @@ def _joined(rows: DataFrame, lexicon: DataFrame, name: str, text: Column) -> Dat
             terms = _distinct_terms(batch[1])
             yield batch[0].take(terms.owners()), terms.values.view(np.int64)
 
-    @F.arrow_udf("string")
-    def sign(lists: pa.Array) -> pa.Array:
+    def in_order(lists: pa.Array) -> Ragged:
         bounds = lists.offsets.to_numpy()
-        terms = Ragged(lists.flatten().to_numpy().view(np.uint64), bounds - bounds[0]).distinct()[0]
-        return _signatures(terms, _memberships(terms.values))
+        return Ragged(lists.flatten().to_numpy().view(np.uint64), bounds - bounds[0]).distinct()[0]
+
+    @F.arrow_udf("string")
+    def sign(all_terms: pa.Array, known_terms: pa.Array) -> pa.Array:
+        known = in_order(known_terms)
+        return _fingerprints(in_order(all_terms), known, _memberships(known.values))
 
-    keyed = rows.withColumn("_digest", F.unhex(F.sha2(text, 256)))
+    keyed = rows.withColumn("_digest", _digest(text))
     texts = keyed.select("_digest", text.alias("text"))
     postings = map_batches(texts, list_terms, "_digest binary, term bigint")
-    known = postings.join(lexicon, "term", "semi").groupBy("_digest")
-    terms = known.agg(F.collect_set("term").alias("terms"))
-    signed = terms.select("_digest", sign("terms").alias(name))
+    marked = join_summary(postings, lexicon.selectExpr("term", "term AS known"), "term", "left")
+    terms = marked.groupBy("_digest").agg(
+        F.collect_set("term").alias("terms"), F.collect_set("known").alias("known")
+    )
+    signed = terms.select("_digest", sign("terms", "known").alias(name))
     return join_summary(keyed, signed, "_digest", "left")

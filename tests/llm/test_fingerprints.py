@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -23,8 +24,9 @@ def lexicon(spark):
 
 @pytest.fixture(scope="module")
 def terms() -> dict[str, float]:
-    counts = Counter(word for text in CORPUS for word in set(words_of(text)))
-    idf = {word: math.log(len(CORPUS) / count) for word, count in counts.items()}
+    texts = {text or "" for text in CORPUS}
+    counts = Counter(word for text in texts for word in set(words_of(text)))
+    idf = {word: math.log(len(texts) / count) for word, count in counts.items()}
     return {word: value for word, value in idf.items() if BAND[0] <= value <= BAND[1]}
 
 
@@ -35,6 +37,11 @@ def test_the_lexicon_is_the_band_of_all_documents(lexicon, terms):
     assert not terms.keys() & {"the", "only1"}
 
 
+def test_copies_of_a_text_do_not_change_the_lexicon(spark, lexicon):
+    docs = documents(spark, [*CORPUS, *[CORPUS[0]] * 102]).select("text").repartition(5)
+    assert by_key(fit_lexicon(docs, BAND), "term", "idf") == by_key(lexicon, "term", "idf")
+
+
 def test_order_case_repeats_and_words_outside_the_band_do_not_matter(spark, lexicon, terms):
     words = words_of(CORPUS[0])
     shuffled = ", ".join(sorted(words * 2)).upper() + " the only7 unheard"
@@ -71,6 +78,42 @@ def test_a_text_with_a_third_replaced_is_hardly_ever_taken_for_a_stranger(spark,
     assert found.std() < 0.14
 
 
+@pytest.mark.parametrize(("exact", "near"), [(150, 0), (75, 75), (0, 150)])
+def test_copies_that_fill_a_third_of_the_rows_are_still_recognised(spark, exact, near):
+    original, others = prose(999, 300), [prose(n, 300) for n in range(300)]
+    copies = [original] * exact + [f"{prose(999, 295)} {prose(n + 5000, 5)}" for n in range(near)]
+    crowded = fit_lexicon(documents(spark, [*others, *copies]))
+    rows = [
+        (text, original, f"{prose(999, 200)} {prose(n, 100)}", others[n])
+        for n, text in enumerate(copies)
+    ]
+    texts = frame(spark, "copy string, original string, edited string, stranger string", rows)
+    signed = with_fingerprints(texts, crowded, {f"of_{name}": name for name in texts.columns})
+    scores = [likeness("of_copy", f"of_{name}").alias(name) for name in texts.columns[1:]]
+    found = signed.select(scores).toPandas()
+    assert found.original.min() > 0.8
+    assert found.edited.min() > 0.2
+    assert found.edited.mean() < 0.8
+    assert found.stranger.mean() < 0.1
+
+
+def test_texts_stay_comparable_whatever_share_of_them_is_in_the_lexicon(spark, lexicon, terms):
+    known, unknown = sorted(terms)[:100], [f"unheard{n}" for n in range(100)]
+    texts = [" ".join(known[:count] + unknown[count:]) for count in range(101)]
+    pairs = frame(spark, "text string, other string", list(pairwise(texts)))
+    signed = with_fingerprints(pairs, lexicon, {"first": "text", "second": "other"})
+    assert np.min(rows_of(signed.select(likeness("first", "second")))) > 0.8
+
+
+def test_a_joined_lexicon_gives_the_same_secondary_signatures(spark, lexicon, terms):
+    texts = ["the unheard", "Unheard, the", f"the unheard {min(terms)}", CORPUS[0], "?!", None]
+    docs = documents(spark, texts)
+    found = by_key(with_fingerprints(docs, lexicon, broadcast_limit=0), "doc_id", "fingerprint")
+    assert found == by_key(with_fingerprints(docs, lexicon), "doc_id", "fingerprint")
+    assert found[0] == found[1]
+    assert len(set(found.values())) == 5
+
+
 def test_a_joined_lexicon_gives_what_a_broadcast_one_does(spark, lexicon, terms):
     long = "the " * 500_000 + min(terms)
     docs = with_clashes(documents(spark, [long, min(terms), *CORPUS[-9:]]))
