@@ -5,8 +5,8 @@ random subsets of the lexicon (Kołcz, Chowdhury and Alspector, 2004). Each subs
 share than the one before. The large ones tell near copies apart and the small ones survive heavy
 edits, so the number of equal signatures measures likeness for short and long texts alike.
 
-The lexicon says little about a text whose terms lie mostly outside it, as when its own near copies
-have made them common. Such a text also gets secondary signatures, of the same subsets of all terms.
+The lexicon says little about a text whose terms lie mostly outside it. Such a text also gets
+secondary signatures, which take the same subsets of all its terms.
 """
 
 import math
@@ -47,8 +47,9 @@ def fit_lexicon(docs: DataFrame, idf_band: tuple[float, float] = IDF_BAND) -> Da
     """The hashed ``term`` and ``idf`` of each word whose IDF over all ``text`` lies in the band.
 
     Words are runs of letters and digits, in any case. IDF is the natural logarithm of all distinct
-    texts over those that hold the word, so copies count once. Null is the empty text. An empty or
-    tiny table gives an empty lexicon.
+    texts over those that hold the word, so copies count once. Many near copies make their own words
+    too common, so for such words the texts that hold little else count once together. Null is the
+    empty text. An empty or tiny table gives an empty lexicon.
     """
     texts = docs.select(text_or_empty().alias("text")).withColumn("digest", _digest("text"))
     repeated = materialize(texts.groupBy("digest").count().where(F.col("count") > 1))
@@ -57,9 +58,15 @@ def fit_lexicon(docs: DataFrame, idf_band: tuple[float, float] = IDF_BAND) -> Da
     # The copies of a text share a weight of one, because dropping them would shuffle every text.
     weight = (1 / F.coalesce("count", F.lit(1))).alias("weight")
     weighted = join_summary(texts, broadcast_if_small(repeated), "digest", "left")
-    counts = map_batches(weighted.select("text", weight), _count_terms, "term bigint, texts double")
-    idf = F.log(F.lit(docs.count() - surplus) / F.rint(F.sum("texts"))).alias("idf")
-    return materialize(counts.groupBy("term").agg(idf).where(F.col("idf").between(*idf_band)))
+    weighted = weighted.select("text", weight)
+    idf = F.log(F.lit(docs.count() - surplus) / F.col("texts"))
+    counts = materialize(_count_terms(weighted).where(idf <= idf_band[1]))
+
+    common = counts.where(idf < idf_band[0])
+    crowds = _count_terms(weighted, docs.sparkSession.sparkContext.broadcast(_index(common)))
+    thinned = common.join(crowds.withColumnRenamed("texts", "crowd"), "term")
+    counts = counts.union(thinned.select("term", F.col("texts") - F.col("crowd") + 1))
+    return materialize(counts.where(idf.between(*idf_band)).select("term", idf.alias("idf")))
 
 
 def with_fingerprints(
@@ -79,8 +86,8 @@ def with_fingerprints(
     texts = {name: text_or_empty(F.col("row")[column]) for name, column in columns.items()}
     signed = rows.select(F.struct("*").alias("row"))
     if lexicon.count() <= broadcast_limit:
-        terms = lexicon.select("term").toArrow()["term"].to_numpy().view(np.uint64)
-        shared = spark.sparkContext.broadcast((pd.Index(terms), _memberships(terms)))
+        index = _index(lexicon)
+        shared = spark.sparkContext.broadcast((index, _memberships(index.to_numpy())))
         for name, text in texts.items():
             signed = signed.withColumn(name, _looked_up(shared, text))
     else:
@@ -117,11 +124,25 @@ def _distinct_terms(texts: pa.Array) -> Ragged:
     return hash_words(texts.to_pylist()).distinct()[0]
 
 
-def _count_terms(batches: Batches) -> Iterator[tuple]:
-    for batch in batches:
-        terms = _distinct_terms(batch[0])
-        entries, found = pd.factorize(terms.values.view(np.int64))
-        yield found, np.bincount(entries, batch[1].to_numpy()[terms.owners()])
+def _index(terms: DataFrame) -> pd.Index:
+    return pd.Index(terms.select("term").toArrow()["term"].to_numpy().view(np.uint64))
+
+
+def _count_terms(weighted: DataFrame, common: Broadcast | None = None) -> DataFrame:
+    """How many ``texts`` hold each ``term``; with ``common``, only those that hold little else."""
+
+    def count(batches: Batches) -> Iterator[tuple]:
+        for batch in batches:
+            terms = _distinct_terms(batch[0])
+            if common is not None:
+                others = terms.take(np.flatnonzero(common.value.get_indexer(terms.values) < 0))
+                in_crowd = others.lengths() < NEEDED_SHARE * terms.lengths()
+                terms = terms.take(np.flatnonzero(in_crowd[terms.owners()]))
+            entries, found = pd.factorize(terms.values.view(np.int64))
+            yield found, np.bincount(entries, batch[1].to_numpy()[terms.owners()]).astype(float)
+
+    counts = map_batches(weighted, count, "term bigint, texts double")
+    return counts.groupBy("term").agg(F.rint(F.sum("texts")).alias("texts"))
 
 
 def _memberships(terms: np.ndarray) -> np.ndarray:

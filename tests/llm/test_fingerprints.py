@@ -97,6 +97,16 @@ def test_copies_that_fill_a_third_of_the_rows_are_still_recognised(spark, exact,
     assert found.stranger.mean() < 0.1
 
 
+def test_near_copies_of_a_repetitive_text_survive_an_edit_that_brings_most_terms(spark):
+    line, others = prose(999, 40, "bb"), [prose(n, 60) for n in range(300)]
+    copies = [f"{line} " * 5 + f"only{n}" for n in range(150)]
+    crowded = fit_lexicon(documents(spark, [*others, *copies]))
+    pairs = [(text, f"{line} " * 3 + others[n]) for n, text in enumerate(copies)]
+    names = {"first": "text", "second": "other"}
+    signed = with_fingerprints(frame(spark, "text string, other string", pairs), crowded, names)
+    assert (np.array(rows_of(signed.select(likeness("first", "second")))) > 0).mean() > 0.95
+
+
 def test_texts_stay_comparable_whatever_share_of_them_is_in_the_lexicon(spark, lexicon, terms):
     known, unknown = sorted(terms)[:100], [f"unheard{n}" for n in range(100)]
     texts = [" ".join(known[:count] + unknown[count:]) for count in range(101)]
