@@ -98,7 +98,8 @@ def test_copies_that_fill_a_third_of_the_rows_are_still_recognised(spark, exact,
 
 
 def test_near_copies_of_a_repetitive_text_survive_an_edit_that_brings_most_terms(spark):
-    line, others = prose(999, 40, "bb"), [prose(n, 60) for n in range(300)]
+    line = prose(999, 40, "bb")
+    others = [" ".join(f"word{7 * n + k}" for k in range(60)) for n in range(300)]
     copies = [f"{line} " * 5 + f"only{n}" for n in range(150)]
     crowded = fit_lexicon(documents(spark, [*others, *copies]))
     pairs = [(text, f"{line} " * 3 + others[n]) for n, text in enumerate(copies)]
