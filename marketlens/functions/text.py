@@ -35,11 +35,11 @@ def or_missing_mark(text: Column) -> Column:
     return F.coalesce(F.nullif(text, F.lit("")), F.lit(MISSING_MARK))
 
 
-def surrogate_key(*columns: str) -> Column:
+def surrogate_key(*columns: Column | str) -> Column:
     """A stable, non-null key that is equal exactly when all columns are, null equalling null.
 
     Each value is hashed with its length, so no choice of values can imitate a separator or a null.
     """
-    values = [F.col(name).cast("string") for name in columns]
+    values = [(F.col(own) if isinstance(own, str) else own).cast("string") for own in columns]
     parts = [F.concat_ws(":", F.octet_length(value), value) for value in values]
     return F.md5(F.concat_ws("|", *parts))

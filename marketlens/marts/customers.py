@@ -22,19 +22,19 @@ NEW_DAYS, ACTIVE_DAYS, AT_RISK_DAYS = 90, 180, 365
 EPOCH = datetime(1970, 1, 1)
 
 
-def delivered_orders(fact: DataFrame, customers: DataFrame) -> DataFrame:
+def delivered_orders(fact: DataFrame, customers: DataFrame, even: bool = False) -> DataFrame:
     """One row per delivered order with a known person, so that its payment total counts once.
 
     Where repeated order or customer rows disagree, the smallest by the output columns counts.
+    Items are first reduced to orders, unless the fact is ``even``: without a hot order or customer.
     """
     # Separate aggregates let Spark skip payments, lateness and addresses for readers that don't
     # use them. The payment total is the same on all rows of an order, so it never breaks a tie.
     payment_total = F.max("total_payment_value").alias("total_payment_value")
-    orders = (
-        fact.where(is_delivered() & F.col(PURCHASED_AT).isNotNull())
-        .groupBy("order_id", "customer_id", PURCHASED_AT)
-        .agg(payment_total, F.min("is_late").alias("is_late"))
-    )
+    orders = fact.where(is_delivered() & F.col(PURCHASED_AT).isNotNull())
+    if not even:
+        by_order = orders.groupBy("order_id", "customer_id", PURCHASED_AT)
+        orders = by_order.agg(payment_total, F.min("is_late").alias("is_late"))
     buyers = (
         customers.where(F.col(PERSON).isNotNull())
         .groupBy("customer_id")
@@ -43,7 +43,7 @@ def delivered_orders(fact: DataFrame, customers: DataFrame) -> DataFrame:
     identity = ["customer_id", PERSON, PURCHASED_AT]
     address = [F.col("home")[name].alias(name) for name in ADDRESS]
     chosen = (
-        join_summary(orders, buyers, "customer_id")
+        join_summary(orders, buyers, "customer_id", even=even)
         .groupBy("order_id")
         .agg(
             F.min(F.struct(*identity)).alias("identity"),

@@ -63,15 +63,21 @@ DEFAULT_POLICY = HealthPolicy()
 
 
 def seller_orders(
-    fact: DataFrame, reviews: DataFrame | None, policy: HealthPolicy = DEFAULT_POLICY
+    fact: DataFrame,
+    reviews: DataFrame | None,
+    policy: HealthPolicy = DEFAULT_POLICY,
+    even: bool = False,
 ) -> DataFrame:
     """One row per seller, order and purchase time, with what it adds to each counter.
 
     Every seller on an order is credited with each distinct score among its valid reviews. Without
-    ``reviews`` the two review counters are zero. Items that name no seller keep their rows.
+    ``reviews`` the two review counters are zero. Items that name no seller keep their rows. If
+    order ids are ``even``, one shuffle of each table serves all the steps.
     """
     grain = ["seller_id", "order_id", PURCHASED_AT]
     outcomes = fact.select(*grain, "order_status", "is_late")
+    if even and reviews is not None:
+        return _gathered_orders(outcomes, grain, reviews, policy)
     cancelled = F.col("order_status").isin(*policy.cancelled_statuses)
     orders = (
         outcomes.distinct()
@@ -86,9 +92,7 @@ def seller_orders(
     if reviews is None:
         return orders.withColumns({"scores": F.lit(0), "score_sum": F.lit(0)})
 
-    scores = reviews.groupBy(F.col("order_id").alias("reviewed_order"), "review_score").agg(
-        F.max("review_creation_date").alias("last_given")
-    )
+    scores = _last_given(reviews)
     credited = (F.col("order_id") == F.col("reviewed_order")) & is_valid_review("last_given")
     return (
         join_summary(orders, scores, credited, "left")
@@ -244,6 +248,46 @@ def seller_health_backfill(orders: DataFrame, policy: HealthPolicy = DEFAULT_POL
     )
 
 
+def _gathered_orders(
+    outcomes: DataFrame, grain: list[str], reviews: DataFrame, policy: HealthPolicy
+) -> DataFrame:
+    """``seller_orders`` from the small sets of each order's distinct outcomes and scores.
+
+    Without shuffles between them, a chain of groupings would all hold their tables in one task.
+    """
+    credited = (F.col("order_id") == F.col("reviewed_order")) & is_valid_review("last_given")
+    gathered = (
+        outcomes.join(_last_given(reviews.repartition("order_id")), credited, "left")
+        .groupBy(*grain)
+        .agg(
+            F.collect_set(F.struct("order_status", "is_late")).alias("outcomes"),
+            F.collect_set("review_score").alias("given"),
+        )
+    )
+
+    def count(values: Column | str) -> Column:
+        return F.size(values).cast("bigint")
+
+    delivered = F.filter("outcomes", lambda own: own["order_status"] == "delivered")
+    cancelled = F.filter("outcomes.order_status", lambda own: own.isin(*policy.cancelled_statuses))
+    score_sum = F.aggregate("given", F.lit(0).cast("bigint"), lambda total, score: total + score)
+    return gathered.select(
+        *grain,
+        count("outcomes").alias("total_orders"),
+        count(delivered).alias("delivered_orders"),
+        count(cancelled).alias("cancelled_orders"),
+        count(F.filter(delivered, lambda own: own["is_late"])).alias("late_orders"),
+        count("given").alias("scores"),
+        F.when(count("given") > 0, score_sum).alias("score_sum"),
+    )
+
+
+def _last_given(reviews: DataFrame) -> DataFrame:
+    return reviews.groupBy(F.col("order_id").alias("reviewed_order"), "review_score").agg(
+        F.max("review_creation_date").alias("last_given")
+    )
+
+
 def _next_month(time: Column) -> Column:
     return F.add_months(month_start(time), 1)
 

@@ -15,7 +15,11 @@ SAMPLED_SHARE = 0.003
 
 
 def join_summary(
-    rows: DataFrame, summary: DataFrame, on: str | Sequence[str] | Column, how: str = "inner"
+    rows: DataFrame,
+    summary: DataFrame,
+    on: str | Sequence[str] | Column,
+    how: str = "inner",
+    even: bool = False,
 ) -> DataFrame:
     """Join ``rows``, where a key may be hot, to a ``summary`` that was grouped by that key.
 
@@ -23,8 +27,9 @@ def join_summary(
     from a shuffle. A side that was just grouped by the join key does not, and the hot key would go
     to one task. ``coalesce`` to a count that is never reached merges nothing, but it hides the
     summary's partitioning, so the summary gets a narrow shuffle of its own and the split applies.
+    That shuffle is spared where the key is known to be ``even``.
     """
-    return rows.join(summary.coalesce(ANY_NUMBER_OF_PARTITIONS), on, how)
+    return rows.join(summary if even else summary.coalesce(ANY_NUMBER_OF_PARTITIONS), on, how)
 
 
 def hot_keys(table: DataFrame, key: str) -> list:
@@ -44,6 +49,14 @@ def hot_keys(table: DataFrame, key: str) -> list:
     return [row[key] for row in counts.where(F.col("count") >= least).collect()]
 
 
+def is_even(table: DataFrame, *keys: str) -> bool:
+    """Whether none of the ``keys`` has a hot value, null included.
+
+    The table can then be shuffled by such a key once, for all groupings and joins that contain it.
+    """
+    return not any(hot_keys(table.select(F.xxhash64(key).alias(key)), key) for key in keys)
+
+
 def left_join(rows: DataFrame, details: DataFrame, key: str, hot: Collection = ()) -> DataFrame:
     """A left join that stays balanced when the ``hot`` values of ``key`` fill much of ``details``.
 

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.concurrency import for_each, shared_property, together
+from marketlens.functions.ids import pack_ids, unpack_ids
 from marketlens.functions.times import utc_literal
 from marketlens.marts import cohorts, customers, rfm, sellers
-from marketlens.operators.joins import hot_keys
+from marketlens.operators.joins import hot_keys, is_even
 from marketlens.plans.options import ModelOptions
 from marketlens.plans.output import Output
 from marketlens.reports import categories, sales, states
@@ -74,6 +77,9 @@ SHARED_COLUMNS = {
 class Marketplace:
     """Every model as an attribute, planned on first use from the models that it depends on."""
 
+    # Whether the raw items, the raw reviews and the facts are known to have no hot key.
+    even_items = even_reviews = even_facts = False
+
     def __init__(
         self, spark: SparkSession, raw: RawTables, options: ModelOptions | None = None
     ) -> None:
@@ -81,6 +87,7 @@ class Marketplace:
         self.raw = raw
         self.options = options or ModelOptions()
         self._ready: dict[str, DataFrame] = {}
+        self.packed = self if isinstance(self, PackedMarketplace) else PackedMarketplace(self)
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str, **options) -> Marketplace:
@@ -120,9 +127,10 @@ class Marketplace:
         for name, table in tables.items():
             if not isinstance(getattr(Marketplace, name, None), shared_property):
                 raise AttributeError(f"There is no model called {name}.")
-            for served in (name, EXTENDS.get(name, name)):
-                self._ready[served] = table
-                setattr(self, served, table)
+            for market, form in {self: unpack_ids, self.packed: pack_ids}.items():
+                served = dict.fromkeys((name, EXTENDS.get(name, name)), form(table))
+                market._ready.update(served)
+                vars(market).update(served)
         return self
 
     def store(self, *names: str, warehouse: Warehouse | None = None) -> Marketplace:
@@ -132,14 +140,18 @@ class Marketplace:
         several times from computing it several times.
         """
         target = warehouse or Warehouse(self.spark)
-        stored = for_each(self.spark, names, lambda name: target.replace(name, getattr(self, name)))
-        return self.use(**stored)
+
+        def replace(name: str) -> DataFrame:
+            return target.replace(name, unpack_ids(getattr(self.packed, name)))
+
+        return self.use(**for_each(self.spark, names, replace))
 
     def share_facts(self) -> Marketplace:
         """Compute the facts once, in scratch space, for building several marts without the star."""
         if "fact_orders" in self._ready:
             return self
-        narrow = {name: getattr(self, name).select(*kept) for name, kept in SHARED_COLUMNS.items()}
+        whole = self.packed.models(*SHARED_COLUMNS)
+        narrow = {name: whole[name].select(*kept) for name, kept in SHARED_COLUMNS.items()}
         return self.use(**narrow).store(*narrow, "customers")
 
     def _with_date(self, name: str) -> list:
@@ -190,7 +202,7 @@ class Marketplace:
 
     @shared_property
     def stg_order_reviews(self) -> DataFrame:
-        return staging.stg_order_reviews(self.raw["raw_order_reviews"])
+        return staging.stg_order_reviews(self.raw["raw_order_reviews"], self.even_reviews)
 
     @shared_property
     def stg_products(self) -> DataFrame:
@@ -242,7 +254,7 @@ class Marketplace:
 
     @shared_property
     def fact_orders(self) -> DataFrame:
-        return facts.fact_orders(self.ordered_items, self.order_payment_totals)
+        return facts.fact_orders(self.ordered_items, self.order_payment_totals, self.even_items)
 
     @shared_property
     def fact_reviews(self) -> DataFrame:
@@ -271,7 +283,7 @@ class Marketplace:
 
     @shared_property
     def delivered_orders(self) -> DataFrame:
-        return customers.delivered_orders(self.fact_orders, self.customers)
+        return customers.delivered_orders(self.fact_orders, self.customers, self.even_facts)
 
     @shared_property
     def purchase_history(self) -> DataFrame:
@@ -298,7 +310,7 @@ class Marketplace:
     @shared_property
     def seller_orders(self) -> DataFrame:
         policy = self.options.health_policy
-        return sellers.seller_orders(self.ordered_items, self.fact_reviews, policy)
+        return sellers.seller_orders(self.ordered_items, self.fact_reviews, policy, self.even_facts)
 
     @shared_property
     def seller_measures(self) -> DataFrame:
@@ -314,7 +326,8 @@ class Marketplace:
 
     @shared_property
     def weighted_sales(self) -> DataFrame:
-        return sales.weigh_by_reviews(self.sales, self.fact_reviews, self.options.once_per_item)
+        once_per_item = self.options.once_per_item
+        return sales.weigh_by_reviews(self.sales, self.fact_reviews, once_per_item, self.even_facts)
 
     @shared_property
     def order_tallies(self) -> DataFrame:
@@ -359,6 +372,60 @@ class Marketplace:
         )
 
 
+class PackedMarketplace(Marketplace):
+    """The models of a marketplace with packed ids, as the jobs that store and check them plan them.
+
+    It follows the tables that the marketplace is told to use. Ids are packed where a table is read,
+    and whoever writes or returns them unpacks them.
+    """
+
+    def __init__(self, plain: Marketplace) -> None:
+        super().__init__(plain.spark, _PackedTables(plain.raw), plain.options)
+        self._plain = plain
+
+    @shared_property
+    def even_orders(self) -> bool:
+        return is_even(self._plain.raw["raw_orders"], "order_id")
+
+    @shared_property
+    def even_items(self) -> bool:
+        return is_even(self._plain.raw["raw_order_items"], "order_id") and self.even_orders
+
+    @shared_property
+    def even_reviews(self) -> bool:
+        return is_even(self._plain.raw["raw_order_reviews"], "order_id") and self.even_orders
+
+    @shared_property
+    def even_facts(self) -> bool:
+        items, reviews = map(self._plain.ready, FACTS)
+        if items is None or reviews is None:
+            # Facts that are not stored would have to be computed to be sampled.
+            return False
+        return is_even(items, "order_id", "customer_id") and is_even(reviews, "order_id")
+
+    @shared_property
+    def analysis_date(self) -> str | None:
+        return self._plain.analysis_date
+
+    @shared_property
+    def seller_snapshot(self) -> DataFrame:
+        return pack_ids(self._plain.seller_snapshot)
+
+    @shared_property
+    def rfm_scores(self) -> DataFrame:
+        history, as_of = self._with_date("purchase_history")
+        return pack_ids(rfm.rfm_scores(unpack_ids(history), as_of))
+
+
+class _PackedTables(dict[str, DataFrame]):
+    def __init__(self, tables: Mapping[str, DataFrame]) -> None:
+        super().__init__()
+        self._tables = tables
+
+    def __missing__(self, name: str) -> DataFrame:
+        return self.setdefault(name, pack_ids(self._tables[name]))
+
+
 def marketplace_in(spark: SparkSession, data_dir: str) -> Marketplace:
     """The marketplace in a folder of raw tables, or in an output folder of the daily job."""
     output = Output(spark, data_dir)

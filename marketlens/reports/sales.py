@@ -46,15 +46,18 @@ TALLIES = (
 
 
 def weigh_by_reviews(
-    sales: DataFrame, reviews: DataFrame, once_per_item: bool = False
+    sales: DataFrame, reviews: DataFrame, once_per_item: bool = False, even: bool = False
 ) -> DataFrame:
     """The sales with the ``TALLIES`` that each adds to the dashboard's figures.
 
     The dashboard counts an item once per valid review of its order, or once if there is none, so
     two reviews double its revenue. Here the reviews of one day become a weight, and are not paired
     with the items one by one. With ``once_per_item``, all of an order's reviews count as a single
-    one, dated by the latest, while each of their scores still enters the mean.
+    one, dated by the latest, while each of their scores still enters the mean. If order ids are
+    ``even``, the reviews are shuffled only once.
     """
+    if even:
+        reviews = reviews.repartition("order_id")
     score, date = F.col("review_score"), F.to_date("review_creation_date")
     by_day = reviews.groupBy(
         F.col("order_id").alias("reviewed_order"), F.lit(None) if once_per_item else date
@@ -66,7 +69,7 @@ def weigh_by_reviews(
     )
     is_valid = (F.col("order_id") == F.col("reviewed_order")) & is_valid_review("reviewed_on")
     weight, price, freight = F.coalesce("reviews", F.lit(1)), F.col("price"), F.col("freight_value")
-    return join_summary(sales, by_day, is_valid, "left").select(
+    return join_summary(sales, by_day, is_valid, "left", even).select(
         *sales.columns,
         weight.alias("counted"),
         (F.col("is_late").cast("int") * weight).alias("late"),

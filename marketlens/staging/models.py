@@ -94,9 +94,13 @@ def typed_reviews(raw: DataFrame) -> DataFrame:
     )
 
 
-def stg_order_reviews(raw: DataFrame) -> DataFrame:
-    """Distinct typed reviews. Neither ``review_id`` nor ``order_id`` is unique."""
-    return typed_reviews(raw).distinct()
+def stg_order_reviews(raw: DataFrame, even: bool = False) -> DataFrame:
+    """Distinct typed reviews. Neither ``review_id`` nor ``order_id`` is unique.
+
+    With ``even`` order ids, the shuffle that finds the repeats also serves a join with the orders.
+    """
+    reviews = typed_reviews(raw)
+    return (reviews.repartition("order_id") if even else reviews).distinct()
 
 
 def stg_products(raw: DataFrame, translation: DataFrame) -> DataFrame:

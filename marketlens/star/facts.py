@@ -5,6 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.functions.ids import id_text
 from marketlens.functions.labels import first_match
 from marketlens.functions.rounding import MONEY
 from marketlens.functions.text import surrogate_key
@@ -49,13 +50,14 @@ def ordered_items(items: DataFrame, orders: DataFrame, hot_ids: Collection[str]
     return left_join(items, measured, "order_id", hot_ids).fillna(False, "is_late")
 
 
-def fact_orders(items: DataFrame, payment_totals: DataFrame) -> DataFrame:
+def fact_orders(items: DataFrame, payment_totals: DataFrame, even: bool = False) -> DataFrame:
     """The ordered items with a surrogate key and their order's payments.
 
-    The payment total repeats on each item of the order, so it must not be summed here.
+    The payment total repeats on each item of the order, so it must not be summed here. The items
+    are ``even`` if no order id is hot in them.
     """
-    return join_summary(items, payment_totals, "order_id", "left").select(
-        surrogate_key("order_id", "order_item_id").alias("order_item_sk"),
+    return join_summary(items, payment_totals, "order_id", "left", even).select(
+        surrogate_key(id_text(items, "order_id"), "order_item_id").alias("order_item_sk"),
         "order_id",
         "order_item_id",
         "customer_id",
@@ -127,7 +129,7 @@ def deliveries(fact: DataFrame, excluded_orders: Collection[str] = ()) -> DataFr
     """The delivered items. One ``is_sale`` if it was paid for and is not excluded by hand."""
     is_sale = F.col("total_payment_value").isNotNull()
     if excluded_orders:
-        is_sale &= ~F.col("order_id").isin(*excluded_orders)
+        is_sale &= ~id_text(fact, "order_id").isin(*excluded_orders)
     return fact.where(is_delivered()).withColumn("is_sale", is_sale)
 
 

@@ -7,11 +7,10 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.concurrency import for_each
+from marketlens.functions.ids import ID_ENDINGS
 from marketlens.storage.files import Location
 from marketlens.storage.scratch import new_folder
 
-ID_ENDINGS = ("_id", "_sk")
-
 
 class IncompleteTableError(RuntimeError):
     """The table was never stored, or the job that wrote it did not finish."""
@@ -28,6 +27,8 @@ def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -
     ids = [name for name, kind in rows.dtypes if kind == "string" and name.endswith(ID_ENDINGS)]
     options = {f"parquet.enable.dictionary#{name}": False for name in ids}
     options["mapreduce.fileoutputcommitter.marksuccessfuljobs"] = True
+    # Snappy stores hex digits as they are, and Zstandard in about half the bytes.
+    options["compression"] = "zstd"
     if partition_by:
         rows = rows.hint("rebalance", partition_by)
     rows.write.mode("overwrite").options(**options).parquet(path, partitionBy=partition_by)

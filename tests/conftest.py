@@ -3,11 +3,14 @@
 import os
 import uuid
 from collections.abc import Callable, Iterator, Mapping
+from threading import Lock
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.session import build_session
+from marketlens.storage.warehouse import Warehouse
+from tests.comparison import plan_of
 from tests.messy_tables import messy_tables
 from tests.tables import Source, write_tables
 
@@ -91,6 +94,20 @@ def as_on_a_cluster(configure: Callable[[Mapping[str, str]], None]) -> None:
     )
 
 
+@pytest.fixture
+def stored_plans(monkeypatch: pytest.MonkeyPatch) -> dict[str, str]:
+    """The plan by which each table was last stored during the test, by the table's name."""
+    plans, replace, one_at_a_time = {}, Warehouse.replace, Lock()
+
+    def recording(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
+        with one_at_a_time:
+            plans[name] = plan_of(rows)
+        return replace(warehouse, name, rows)
+
+    monkeypatch.setattr(Warehouse, "replace", recording)
+    return plans
+
+
 @pytest.fixture
 def database_url(spark: SparkSession) -> str:
     """A new database in the memory of this process, which opens no port and writes no log."""
