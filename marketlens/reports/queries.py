@@ -26,7 +26,7 @@ def repeat_purchase_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered orders, revenue and review score for each month."""
-    return sales.monthly_revenue(marketplace_in(spark, data_dir).weighted_sales)
+    return sales.monthly_revenue(marketplace_in(spark, data_dir).packed.weighted_sales)
 
 
 def monthly_seller_activity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from marketlens.catalogue import QUERIES
 from marketlens.plans.marketplace import STAGING_VIEWS, Marketplace
 from marketlens.quality import rules, suites
 from marketlens.quality.anomaly_report import anomaly_report
+from marketlens.reports import queries as reports
 from marketlens.session import RUNTIME_DEFAULTS, apply_defaults
 from marketlens.star import facts
 from tests.comparison import plan_of
@@ -98,3 +99,10 @@ def test_settings_that_the_user_chose_are_left_alone(spark, configure):
     assert spark.conf.get(key) == RUNTIME_DEFAULTS[key]
     configure({key: "false"})
     assert apply_defaults(spark).conf.get(key) == "false"
+
+
+def test_monthly_revenue_shuffles_stored_reviews_once_and_with_packed_ids(market, monkeypatch):
+    monkeypatch.setattr(reports, "marketplace_in", lambda *_: market.share_facts())
+    plan = plan_of(reports.monthly_revenue(market.spark, "stored"))
+    assert "unhex(order_id" in plan
+    assert len(re.findall(r"hashpartitioning\((?:order_id|reviewed_order)", plan)) == 2
