@@ -6,10 +6,12 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from marketlens.exports import alert, customers, queries, sellers
+from marketlens.exports import alert, customers, dashboard, queries, sellers
 from marketlens.exports.sellers import SellerSelection
+from marketlens.plans import layers
 from marketlens.plans.marketplace import Marketplace
-from tests.comparison import rows_of
+from marketlens.plans.output import Output
+from tests.comparison import plan_of, rows_of
 from tests.tables import frame
 
 
@@ -117,3 +119,13 @@ def test_the_dashboard_is_one_document_with_ordered_sections(spark, messy_dir, t
     for section in ("rfm", "campaigns", "cats"):
         assert column(section, "position") == list(range(1, len(document[section]) + 1))
     assert document["geo"][0]["rfm"]["lost"] > 0
+
+
+def test_the_dashboard_joins_and_counts_packed_ids(spark, source, monkeypatch):
+    source.order("only", scores=[4])
+    monkeypatch.setattr(dashboard, "assemble", lambda reports, _: reports)
+    monkeypatch.setattr(dashboard, "write_document", lambda reports, _: reports)
+    market = source.market().share_facts().store("purchase_history")
+    reports = layers.publish_document(market, Output(spark))
+    assert all("unhex(" in plan_of(reports[name]) for name in ("kpi", "geo", "monthly", "cats"))
+    assert rows_of(reports["kpi"], "total_orders", "unique_customers") == [(1, 1)]
