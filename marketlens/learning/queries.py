@@ -6,6 +6,7 @@ Those that store a model do so under ``output_dir``, by default a new folder in
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.functions.ids import unpack_ids
 from marketlens.learning import (
     clusters,
     late_delivery,
@@ -62,7 +63,7 @@ def seller_churn_model(
 ) -> DataFrame:
     """Each active seller's probability of going 90 days without an order."""
     market = marketplace_in(spark, data_dir)
-    examples = seller_churn.seller_examples(market.ordered_items, market.as_of)
+    examples = unpack_ids(seller_churn.seller_examples(market.packed.ordered_items, market.as_of))
     return seller_churn.predict_churn(examples, Output(spark, output_dir).model("seller_churn"))
 
 

@@ -36,19 +36,7 @@ def seller_examples(fact: DataFrame, as_of: Column) -> DataFrame:
     """
     time = hours_between(as_of, F.col(PURCHASED_AT)) / (24 * STEP_DAYS) + HORIZON
     purchases = fact.select("seller_id", "order_id", time.alias("time")).dropna()
-    step = F.floor("time")
-    # An order is recent at the next three cutoffs, and keeps its seller active at its own.
-    cutoffs = purchases.distinct().withColumn("cutoff", F.explode(F.sequence(step, step + HORIZON)))
-    age = F.col("cutoff") - F.col("time")
-    per_order = cutoffs.groupBy("seller_id", "order_id", "cutoff").agg(
-        F.min(F.when(age > 0, age)).alias("age"), F.bool_or(age <= 0).alias("follows")
-    )
-    activity = per_order.groupBy("seller_id", "cutoff").agg(
-        F.count("age").alias("recent_orders"),
-        F.count_if(F.col("age") <= 1).alias("latest_orders"),
-        F.min("age").alias("idle"),
-        F.bool_or("follows").alias("sold_next_step"),
-    )
+    activity = _activity(purchases)
 
     in_time = Window.partitionBy("seller_id").orderBy("cutoff")
 
@@ -69,3 +57,35 @@ def seller_examples(fact: DataFrame, as_of: Column) -> DataFrame:
         F.log1p(cutoff - F.min("cutoff").over(in_time)).alias("log_tenure"),
     )
     return examples.where(F.col("split").isNotNull() & (F.col("recent_orders") > 0))
+
+
+def _activity(purchases: DataFrame) -> DataFrame:
+    """Per seller and cutoff: their distinct orders before it, and whether one follows in its step.
+
+    A purchase is recent at the next three cutoffs, and keeps its seller active at its own. Orders
+    are counted before they are spread over those cutoffs, so no task holds each order four times.
+    """
+    step, cutoff = F.col("step"), F.col("cutoff")
+    latest = F.max("time").alias("time")
+    orders = purchases.groupBy("seller_id", "order_id", F.floor("time").alias("step")).agg(latest)
+    # Where an order's rows disagree on its time, a later one takes over, so that it counts once.
+    next_step = F.lead(step).over(Window.partitionBy("order_id", "seller_id").orderBy(step))
+    spans = (
+        orders.withColumn("last_cutoff", F.least(step + HORIZON, next_step))
+        .groupBy("seller_id", step, "last_cutoff")
+        .agg(F.count("*").alias("orders"), latest)
+    )
+
+    def orders_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("orders")).otherwise(0))
+
+    return (
+        spans.withColumn("cutoff", F.explode(F.sequence(step, "last_cutoff")))
+        .groupBy("seller_id", cutoff)
+        .agg(
+            orders_where(cutoff > step).alias("recent_orders"),
+            orders_where(cutoff == step + 1).alias("latest_orders"),
+            F.min(F.when(cutoff > step, cutoff - F.col("time"))).alias("idle"),
+            F.bool_or(cutoff == step).alias("sold_next_step"),
+        )
+    )

@@ -13,7 +13,7 @@ from marketlens.definitions import definition_sql
 from marketlens.learning import classifier, late_delivery, queries, recommendations, seller_churn
 from marketlens.plans.marketplace import Marketplace
 from marketlens.star.columns import PERSON, PURCHASED_AT
-from tests.comparison import connect, defined_rows, rows_of
+from tests.comparison import connect, defined_rows, plan_of, rows_of
 from tests.tables import DAY, frame
 
 
@@ -276,3 +276,18 @@ def test_everyone_in_the_nurture_campaign_gets_five_products(spark, request, tab
     offers = rows_of(queries.nurture_recommendations(spark, folder), PERSON, "position")
     audience = [row[0] for row in defined_rows("rfm_segments", folder) if row[-1] == "nurture"]
     assert offers == [(person, place) for person in sorted(audience) for place in range(1, 6)]
+
+
+def test_orders_are_counted_once_before_they_are_spread_over_cutoffs(spark):
+    as_of = datetime(2018, 12, 1)
+    ages = [("a", 5), ("a", 5), ("a", 6), ("a", 40), ("b", 90), ("c", 0), ("d", 91), ("d", 31)]
+    rows = [("s", order, as_of - (90 + age) * DAY) for order, age in ages]
+    fact = frame(spark, f"seller_id string, order_id string, {PURCHASED_AT} timestamp_ntz", rows)
+    examples = seller_churn.seller_examples(fact, F.lit(str(as_of)).cast("timestamp_ntz"))
+
+    spreading = [step for step in plan_of(examples, "simple").splitlines() if "Generate" in step]
+    assert spreading and not any("order_id" in step for step in spreading)
+    [latest] = examples.where(F.col("split") == classifier.TEST).collect()
+    assert (latest.recent_orders, latest.went_inactive) == (3, False)
+    found = (latest.idle, latest.log_latest_orders, latest.log_earlier_orders)
+    assert found == pytest.approx((5 / 30, np.log(2), np.log(2)))
