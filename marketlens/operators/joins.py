@@ -5,6 +5,8 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.storage.scratch import materialize
+
 ANY_NUMBER_OF_PARTITIONS = 2**24
 BROADCAST_ROW_LIMIT = 500_000
 BROADCAST_TEXT_LIMIT = 32 * 2**20
@@ -72,10 +74,42 @@ def left_join(rows: DataFrame, details: DataFrame, key: str, hot: Collection = (
 
 def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Measure flat, materialized ``rows``, and mark them for broadcast if they are small enough."""
-    lengths = [F.sum(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string"]
-    count, *text_bytes = rows.agg(F.count("*"), *lengths).first()
-    is_small = count <= limit and sum(filter(None, text_bytes)) <= BROADCAST_TEXT_LIMIT
-    return F.broadcast(rows) if is_small else rows
+    return F.broadcast(rows) if _is_small(rows, limit) else rows
+
+
+class KeySet:
+    """The values of a table's ``key``, for dividing much larger tables by them.
+
+    Few values are broadcast. Of many, only a bitmap of their hashes is, in at most ``limit`` words.
+    A row whose bit is unset stays where it is, and only the others are shuffled and compared.
+    """
+
+    def __init__(self, table: DataFrame, key: str, limit: int = BROADCAST_ROW_LIMIT) -> None:
+        self._key, self._words = key, limit
+        values = materialize(table.select(key).dropna().distinct())
+        self._is_small = _is_small(values.select(F.col(key).cast("string")), limit)
+        self._values = F.broadcast(values) if self._is_small else values
+
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key is in the set."""
+        return join_summary(self._candidates(rows), self._values, self._key, "semi")
+
+    def others(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key is null or not in the set."""
+        compared = join_summary(self._candidates(rows), self._values, self._key, "anti")
+        return compared if self._is_small else compared.unionByName(self._by_bit(rows, False))
+
+    def _candidates(self, rows: DataFrame) -> DataFrame:
+        return rows if self._is_small else self._by_bit(rows, True)
+
+    def _by_bit(self, rows: DataFrame, is_set: bool) -> DataFrame:
+        hashed = F.xxhash64(self._key)
+        word = F.pmod(F.shiftright(hashed, 6), F.lit(self._words))
+        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(hashed, 64).cast("int"))
+        bitmap = self._values.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+        marked = rows.withColumn("_word", word).join(F.broadcast(bitmap), "_word", "left")
+        found = F.zeroifnull("_bits").bitwiseAND(bit) != 0
+        return marked.where(found == is_set).select(*rows.columns)
 
 
 def join_version_at(
@@ -113,3 +147,9 @@ def key_coverage(child: DataFrame, column: str, parent: DataFrame, key: str) ->
         )
         .where(F.col("child_rows") > 0)
     )
+
+
+def _is_small(rows: DataFrame, limit: int) -> bool:
+    lengths = [F.sum(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string"]
+    count, *text_bytes = rows.agg(F.count("*"), *lengths).first()
+    return count <= limit and sum(filter(None, text_bytes)) <= BROADCAST_TEXT_LIMIT

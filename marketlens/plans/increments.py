@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.concurrency import for_each
-from marketlens.operators.joins import broadcast_if_small, join_summary
+from marketlens.functions.ids import pack_ids, unpack_ids
+from marketlens.operators.joins import KeySet
 from marketlens.operators.rows import no_rows, union_all
 from marketlens.plans import layers
 from marketlens.plans.marketplace import DATED_LABELS, FACTS, MART_TABLES, Marketplace
@@ -21,13 +22,17 @@ from marketlens.storage.warehouse import Warehouse
 FACT_PARTS = ("stg_order_items", "order_payment_totals", "stg_order_reviews")
 MART_PARTS = ("customers", "current_sellers", "zip_centroids")
 
+# What the marts need to know of each order, which depends on no other order.
+ORDER_MODELS = ("delivered_orders", "seller_orders")
+
 
 class IncrementalRefresh:
     """The two facts and four marts in ``folder``, by default a new one in the shared space.
 
     The facts of the full extract are never rewritten. Beside them lie the fact rows of the orders
-    that have changed since, which take the place of their earlier ones. The marts are rebuilt from
-    those, because a new analysis date and new quintiles can alter any of their rows.
+    that have changed since, which take the place of their earlier ones. Only those orders are
+    matched with their buyers and reviews again. The marts are rebuilt whole, because a new analysis
+    date and new quintiles can alter any of their rows.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
@@ -41,10 +46,11 @@ class IncrementalRefresh:
         market = Marketplace.open(self.spark, data_dir)
         market.store(*FACT_PARTS, *MART_PARTS, warehouse=self._extract)
         market.store(*FACTS, warehouse=self._extract)
+        market.store(*ORDER_MODELS, warehouse=self._extract)
         nothing = no_rows(self.spark, RAW_SCHEMAS["raw_order_feed"])
         unchanged = {name: fact.limit(0) for name, fact in market.models(*FACTS).items()}
         self._store_changes(orders=stg_order_changes(nothing), unusable=nothing, **unchanged)
-        self._rebuild_marts()
+        layers.store_marts(market, self.output)
 
     def apply(self, messages: DataFrame) -> None:
         """Merge messages of the feed into what is stored. No source table is read.
@@ -56,22 +62,20 @@ class IncrementalRefresh:
         newest = F.max_by(F.struct("*"), "feed_sequence").alias("row")
         latest = known.groupBy("order_id").agg(newest).select("row.*")
         unusable = self.unusable().unionByName(messages.where(~names_an_order())).distinct()
-        orders = self._store_changes(orders=latest, unusable=unusable)["orders"]
+        orders = pack_ids(self._store_changes(orders=latest, unusable=unusable)["orders"])
 
-        changed = broadcast_if_small(orders.select("order_id"))
-        items, totals, reviews = (
-            part.join(changed, "order_id", "semi")
-            for part in self._extract.read_all(*FACT_PARTS).values()
-        )
+        changed, parts = KeySet(orders, "order_id"), self._extract.read_all(*FACT_PARTS)
+        items, totals, reviews = (changed.matching(pack_ids(part)) for part in parts.values())
         self._store_changes(
-            fact_orders=facts.fact_orders(facts.ordered_items(items, orders), totals),
-            fact_reviews=facts.fact_reviews(reviews, orders),
+            fact_orders=unpack_ids(facts.fact_orders(facts.ordered_items(items, orders), totals)),
+            fact_reviews=unpack_ids(facts.fact_reviews(reviews, orders)),
         )
-        self._rebuild_marts()
+        self._rebuild_marts(changed)
 
     def tables(self) -> dict[str, DataFrame]:
         """The six tables as they now stand. Later increments do not alter these DataFrames."""
-        return self._facts() | self.output.marts.read_all(*MART_TABLES)
+        current = {name: unpack_ids(fact) for name, fact in self._facts().items()}
+        return current | self.output.marts.read_all(*MART_TABLES)
 
     def unusable(self) -> DataFrame:
         """The messages that named no order, each once."""
@@ -82,16 +86,22 @@ class IncrementalRefresh:
 
     def _facts(self) -> dict[str, DataFrame]:
         def current(name: str) -> DataFrame:
-            newer = self._changes.read(name)
-            replaced = broadcast_if_small(newer.select("order_id").distinct())
-            older = join_summary(self._extract.read(name), replaced, "order_id", "anti")
+            newer = pack_ids(self._changes.read(name))
+            older = KeySet(newer, "order_id").others(pack_ids(self._extract.read(name)))
             return newer.unionByName(older)
 
         return for_each(self.spark, FACTS, current)
 
-    def _rebuild_marts(self) -> None:
-        market = Marketplace(self.spark, RawTables(self._extract))
+    def _rebuild_marts(self, changed: KeySet) -> None:
+        raw, newer = RawTables(self._extract), self._changes.read_all(*FACTS)
+        market = Marketplace(self.spark, raw)
         market.use(**self._facts(), **self._extract.read_all(*MART_PARTS))
+        buyers = KeySet(pack_ids(newer["fact_orders"]), "customer_id")
+        renewed = Marketplace(self.spark, raw)
+        renewed.use(**newer, customers=buyers.matching(market.packed.customers))
+        for name, rows in renewed.packed.models(*ORDER_MODELS).items():
+            kept = changed.others(pack_ids(self._extract.read(name)))
+            market.use(**{name: rows.unionByName(kept)})
         layers.store_marts(market, self.output)
 
 
@@ -103,7 +113,9 @@ def label_changes(before: Mapping[str, DataFrame], after: Mapping[str, DataFrame
 
     def compare(mart: str, dimensions: list[str]) -> DataFrame:
         member = F.col(before[mart].columns[0]).alias("member_id")
-        old, new = (state[mart].select(member, F.struct(*dimensions)) for state in (before, after))
+        old, new = (
+            pack_ids(state[mart].select(member, F.struct(*dimensions))) for state in (before, after)
+        )
         both = old.toDF("member_id", "old").join(new.toDF("member_id", "new"), "member_id", "full")
         labels = [
             F.struct(
@@ -117,4 +129,4 @@ def label_changes(before: Mapping[str, DataFrame], after: Mapping[str, DataFrame
         return both.select(F.inline(F.array(*labels)))
 
     labels = union_all(compare(*labelled) for labelled in DATED_LABELS.items())
-    return labels.where(~F.equal_null("old_label", "new_label"))
+    return unpack_ids(labels.where(~F.equal_null("old_label", "new_label")))

@@ -148,7 +148,8 @@ def store_marts(market: Marketplace, output: Output, names: Sequence[str] = MART
     later_marts = [name for name in names if name not in (*seller_marts, "customer_summary")]
 
     def store_customer_marts() -> None:
-        market.store("delivered_orders", warehouse=output.work)
+        if market.ready("delivered_orders") is None:
+            market.store("delivered_orders", warehouse=output.work)
         if "customer_summary" in names:
             market.store("customer_summary", warehouse=output.marts)
             market.use(purchase_history=market.customer_summary)

@@ -142,7 +142,11 @@ class Marketplace:
         target = warehouse or Warehouse(self.spark)
 
         def replace(name: str) -> DataFrame:
-            return target.replace(name, unpack_ids(getattr(self.packed, name)))
+            rows = getattr(self.packed, name)
+            if name == "fact_orders":
+                # Side by side, an order's items compress well in the file and in later shuffles.
+                rows = rows.sortWithinPartitions("order_id")
+            return target.replace(name, unpack_ids(rows))
 
         return self.use(**for_each(self.spark, names, replace))
 

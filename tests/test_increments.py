@@ -64,3 +64,14 @@ def test_overlapping_increments_in_any_order_give_the_merged_tables(spark, messy
 
     unusable = feed.where("record.order_id IS NULL").select("feed_sequence").distinct()
     assert rows_of(refresh().unusable(), "feed_sequence") == rows_of(unusable) != []
+
+
+def test_an_increment_leaves_the_items_of_unchanged_orders_alone(spark, source, stored_plans):
+    source.order("unchanged", scores=[4])
+    data_dir, refresh = source.write(), IncrementalRefresh(spark)
+    refresh.start(data_dir)
+    stored_plans.clear()
+    refresh.apply(read_raw(spark, data_dir, "raw_order_feed"))
+    assert "/extract/seller_orders/" in stored_plans["seller_health"]
+    assert [name for name, plan in stored_plans.items() if "/extract/fact_orders/" in plan] == []
+    assert rows_of(refresh.tables()["seller_health"], "seller_id", "total_orders") == [("s1", 1)]

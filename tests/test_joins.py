@@ -2,6 +2,7 @@
 
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from marketlens.operators import joins
@@ -95,3 +96,12 @@ def test_many_copies_of_one_row_come_from_many_tasks(spark):
     copies = numbered_copies(rows, "copy", chunk=10)
     assert rows_of(copies) == [*[("a", number) for number in range(1, 1002)], ("b", 1)]
     assert largest_task_share(copies) < 0.3
+
+
+@pytest.mark.parametrize("limit", [1, 20, 1000])
+def test_a_key_set_divides_rows_exactly_however_few_keys_fit_a_broadcast(spark, limit):
+    rows = skewed(spark, 3000).replace("1", None)
+    keys = skewed(spark, 300).replace("2", None)
+    chosen = joins.KeySet(keys, "key", limit)
+    assert rows_of(chosen.matching(rows)) == rows_of(rows.join(keys, "key", "semi"))
+    assert rows_of(chosen.others(rows)) == rows_of(rows.join(keys, "key", "anti"))
